@@ -1,0 +1,95 @@
+"""The ten published marts: the grain and the measures of each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.dates import month_label
+from lossbook.functions.ratios import percentage
+from lossbook.marts.tallies import measures, tally
+from lossbook.plans.fact import reported_tier
+from lossbook.rules import DEFAULT_RULES, HEALTH_LIFE, PROPERTY_CASUALTY, BusinessRules
+
+
+@dataclass(frozen=True)
+class Mart:
+    """One row per observed combination of ``keys``, null included, followed by ``measures``.
+
+    ``portfolio`` limits the mart to that portfolio's products. ``share`` names a last column that
+    holds each row's percentage of all claims.
+    """
+
+    keys: tuple[str, ...]
+    measures: tuple[str, ...]
+    portfolio: str | None = None
+    share: str | None = None
+
+    def build(self, tallies: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+        """Compute the mart from tallies that still hold the columns it is grouped by."""
+        if self.portfolio:
+            tallies = tallies.where(in_portfolio(self.portfolio, rules))
+        if "customer_tier" in self.keys:
+            tallies = tallies.withColumn("customer_tier", reported_tier(rules))
+        if "claim_month" in self.keys:
+            tallies = tallies.withColumn("claim_month", F.col("month"))
+        mart = tallies.groupBy(*self.keys).agg(*measures(*self.measures))
+        if "claim_month" in self.keys:
+            mart = mart.withColumn("claim_month", month_label("claim_month"))
+        if self.share:
+            all_claims = tallies.agg(*measures("total_claims")).scalar()
+            mart = mart.withColumn(self.share, percentage("claim_count", all_claims))
+        return mart
+
+
+_AMOUNTS = ("total_claim_amount", "average_claim_amount")
+_VOLUME = ("claim_count", *_AMOUNTS)
+_APPROVALS = (*_VOLUME, "approved_claims", "approval_rate")
+_DECIDED = ("approved_claims", "rejected_claims")
+_RATES = ("approval_rate", "rejection_rate", "pending_rate")
+_PRICING = ("avg_premium", "commission_rate")
+_ESTIMATES = ("estimated_premium", "estimated_commission")
+_PRODUCT_RESULTS = (*_VOLUME, *_DECIDED, *_PRICING, "approval_rate", *_ESTIMATES)
+
+# The published names and column orders, on which the marts' readers rely.
+MARTS = {
+    "kpi_summary": Mart((), ("total_claims", *_AMOUNTS, *_DECIDED, "pending_claims", *_RATES)),
+    "product_summary": Mart(
+        ("product_code", "product_name", "product_version", "risk_category"), _PRODUCT_RESULTS
+    ),
+    "risk_summary": Mart(("risk_category",), _APPROVALS),
+    "customer_tier_summary": Mart(
+        ("customer_tier",),
+        (*_VOLUME, "average_customer_lifetime_value", "unique_customers", "claims_per_customer"),
+    ),
+    "country_summary": Mart(("claim_country",), (*_VOLUME, *_DECIDED, "approval_rate")),
+    "status_summary": Mart(("status",), _VOLUME, share="claim_percentage"),
+    "monthly_summary": Mart(("claim_month",), _APPROVALS),
+    "customer_summary": Mart(
+        ("customer_id", "customer_name", "tier", "claim_country"),
+        (*_VOLUME, "latest_claim_date", "lifetime_value"),
+    ),
+    "health_life_portfolio": Mart(
+        ("customer_tier", "claim_country", "product_code", "product_name"),
+        (*_VOLUME, *_DECIDED, "pending_claims", "approval_rate"),
+        portfolio=HEALTH_LIFE,
+    ),
+    "property_casualty_portfolio": Mart(
+        ("claim_country", "risk_category", "product_code", "product_name", "product_version"),
+        _PRODUCT_RESULTS,
+        portfolio=PROPERTY_CASUALTY,
+    ),
+}
+
+PORTFOLIO_MARTS = {mart.portfolio: mart for mart in MARTS.values() if mart.portfolio}
+
+
+def in_portfolio(portfolio: str, rules: BusinessRules = DEFAULT_RULES) -> Column:
+    """Whether a fact row belongs to the portfolio. A claim without a version belongs to none."""
+    return F.col("product_code").isin(*rules.portfolios[portfolio])
+
+
+def marts_from_fact(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """All ten marts by name, as lazy plans over a fact that is already stored or cached."""
+    tallies = tally(fact, rules)
+    return {name: mart.build(tallies, rules) for name, mart in MARTS.items()}

@@ -1,0 +1,41 @@
+"""Spark session set-up, and a way to run independent actions side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+# Settings that only affect speed; no result depends on them.
+TUNING = {
+    # Join by hash instead of by sorting when every measured partition of one side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Sketches are kept for a few thousand groups; the default sorts the input beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+
+def build_session(app_name: str, master: str | None = None) -> SparkSession:
+    """Start or join a session. Whatever the cluster or ``spark-submit`` sets is left alone."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
+
+    All actions are allowed to end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = {
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
+    return {name: future.result() for name, future in futures.items()}

@@ -1,0 +1,52 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lossbook.sources.storage import join_path, make_temporary_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that all executors can reach. It lasts until the application ends."""
+    path = join_path(_shared_root(spark), f"lossbook-{purpose}-{uuid.uuid4().hex}")
+    make_temporary_folder(spark, path)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and continue from a written copy.
+
+    Unlike a cache, the copy survives the loss of executors and cuts the lineage. It also tells the
+    planner the true size of the rows, which decides whether they may be broadcast.
+    """
+    spark = rows.sparkSession
+    path = join_path(scratch_folder(spark, "step"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several actions in a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lossbook-"))
+    return context.getCheckpointDir()

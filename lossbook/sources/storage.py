@@ -1,0 +1,71 @@
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def join_path(root: str, *names: str) -> str:
+    """Join as text, because ``pathlib`` would turn ``s3a://bucket`` into ``s3a:/bucket``."""
+    return "/".join([str(root).rstrip("/"), *names])
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a single file lies at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def folders_holding(spark: SparkSession, root: str, file_name: str) -> list[str]:
+    """Names of the folders directly under ``root`` that hold a file of this name."""
+    file_system, pattern = _locate(spark, join_path(escape_glob(root), "*", file_name))
+    matches = file_system.globStatus(pattern) or []
+    return [match.getPath().getParent().getName() for match in matches]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files at or under the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def copy_only_part(spark: SparkSession, folder: str, target: str) -> None:
+    """Copy the single data file that Spark wrote into ``folder`` to the file ``target``."""
+    source_system, pattern = _locate(spark, join_path(escape_glob(folder), "part-*"))
+    (part,) = source_system.globStatus(pattern)
+    target_system, location = _locate(spark, target)
+    delete_source = False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        source_system,
+        part.getPath(),
+        target_system,
+        location,
+        delete_source,
+        target_system.getConf(),
+    )
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. It must not exist yet."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
