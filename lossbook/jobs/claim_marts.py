@@ -26,7 +26,7 @@ from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import claims_with_versions
 from lossbook.quality import profiles
 from lossbook.quality.gate import QualityReport, enforce_gate
-from lossbook.rules import DEFAULT_RULES, BusinessRules
+from lossbook.rules import DEFAULT_RULES, BusinessRules, load_rules
 from lossbook.session import run_together
 from lossbook.sources import schemas
 from lossbook.sources.scratch import cached, materialize
@@ -58,7 +58,7 @@ def run_claim_marts(
     rules_path: str | None = None,
 ) -> QualityReport:
     """Read the three Parquet sources and the rules file, if any, and :func:`refresh_marts`."""
-    rules = BusinessRules.from_file(rules_path) if rules_path else DEFAULT_RULES
+    rules = load_rules(rules_path)
     return refresh_marts(
         read_source(spark, claims_path, schemas.CLAIMS),
         read_source(spark, customers_path, schemas.CUSTOMERS),

@@ -25,11 +25,6 @@ class BusinessRules:
     customer_tiers: tuple[str, ...]
     unknown_customer_tier: str
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> Self:
-        """Load the rules from a UTF-8 JSON file."""
-        return cls.from_json(Path(path).read_text(encoding="utf-8-sig"))
-
     @classmethod
     def from_json(cls, text: str) -> Self:
         """Parse and validate a rules document. Only ``customer_tiers`` may be left out."""
@@ -71,6 +66,13 @@ class BusinessRules:
         return tuple(sorted(set().union(*self.portfolios.values())))
 
 
+def load_rules(path: str | Path | None) -> BusinessRules:
+    """The rules in a UTF-8 JSON file, or the default rules if no path is given."""
+    if path is None:
+        return DEFAULT_RULES
+    return BusinessRules.from_json(Path(path).read_text(encoding="utf-8-sig"))
+
+
 def _require(section: Any, title: str, *names: str) -> None:
     if not isinstance(section, dict):
         raise RulesError(f"{title} must be a JSON object")
