@@ -9,6 +9,7 @@ from lossbook.operators.joins import as_of, lookup
 from lossbook.operators.ordered import running_totals
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import claims_by_day, reported_tier
+from lossbook.plans.feeds import tier_states
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.sources.scratch import materialize
 
@@ -113,18 +114,24 @@ def claim_velocity(claims: DataFrame) -> DataFrame:
 
 
 def tier_migration(
-    claims: DataFrame, states: DataFrame, rules: BusinessRules = DEFAULT_RULES
+    claims: DataFrame,
+    customers: DataFrame,
+    customer_updates: DataFrame,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Claims by the tier that the customer held on the day of the loss and the tier held now.
 
-    ``states`` are the customers' :func:`~lossbook.plans.feeds.tier_states`.
+    No tier changes before the feed starts, so all earlier claims of a customer are taken together.
     """
-    daily = claims.groupBy("customer_id", F.col("claim_date").cast("date").alias("day")).agg(
+    day = F.col("claim_date").cast("date")
+    eve_of_feed = customer_updates.agg(F.date_sub(F.min("updated_at"), 1)).scalar()
+    placed = claims.withColumn("day", F.when(day.isNotNull(), F.greatest(day, eve_of_feed)))
+    daily = placed.groupBy("customer_id", "day").agg(
         F.count("*").alias("rows"),
         F.sum(to_cents("claim_amount")).alias("cents"),
         F.count_if(F.col("status") == rules.approved).alias("approved"),
     )
-    dated = as_of(daily, states, "customer_id", "day").withColumn(
+    dated = as_of(daily, tier_states(customers, customer_updates), "customer_id", "day").withColumn(
         "tier", F.when(F.col("day").isNotNull(), F.col("then.tier"))
     )
     return dated.groupBy(

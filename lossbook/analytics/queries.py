@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.analytics import claimants, estimates, reserving, review, severity, trends
-from lossbook.plans.feeds import current_claims, latest_claim_messages, tier_states
+from lossbook.plans.feeds import current_claims, latest_claim_messages
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.sources.scratch import scratch_folder
 from lossbook.sources.tables import Tables
@@ -65,8 +65,7 @@ def claims_by_tier_at_claim_date(
     """The current claims by their customer's tier on the day of the loss and their tier now."""
     tables = Tables(spark, data_dir)
     claims = current_claims(tables.claims, latest_claim_messages(tables.claim_updates))
-    states = tier_states(tables.customers, tables.customer_updates)
-    return claimants.tier_migration(claims, states, rules)
+    return claimants.tier_migration(claims, tables.customers, tables.customer_updates, rules)
 
 
 def claim_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.hashing import row_hash
 from lossbook.operators.components import connected_components, link_by_key
 from lossbook.operators.joins import lookup
 from lossbook.sources.schemas import CUSTOMERS
@@ -91,7 +92,6 @@ def _prepare(customers: DataFrame) -> DataFrame:
     words = F.trim(F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+0*", " "))
     first_word, rest = (F.get(F.split(words, " ", 2), part) for part in (0, 1))
     hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in FIELDS]
-    content = [term for name in CUSTOMERS.names for term in (name, F.col(name).isNull())]
     node = F.struct(
         F.col("customer_id").isNull().alias("anonymous"),
         F.coalesce("customer_id", "fingerprint").alias("number"),
@@ -103,7 +103,7 @@ def _prepare(customers: DataFrame) -> DataFrame:
         .select(
             *CUSTOMERS.names,
             F.monotonically_increasing_id().alias("record"),
-            F.xxhash64(*content).alias("fingerprint"),
+            row_hash(CUSTOMERS.names).alias("fingerprint"),
             F.array(*hashes).alias("values"),
         )
         .withColumn("node", node)

@@ -30,13 +30,14 @@ def refresh_customer_mart(
 ) -> DataFrame:
     """Insert, update and delete mart rows as the feed demands, and return a report of the changes.
 
-    ``claims`` are those from which the stored mart was built. A latest claim date cannot be taken
-    back by subtraction, so each touched group is computed again from all of its current claims.
+    ``claims`` is the extract from which the mart was first built, and ``claim_updates`` all
+    messages since. A latest claim date cannot be taken back by subtraction, so each group that a
+    claim has left, entered or passed through is computed again from all of its current claims.
     """
     latest = materialize(latest_claim_messages(claim_updates))
     group = ["customer_id", "country"]
-    left, entered = replaced_claims(claims, latest).select(group), latest.select(group)
-    touched = materialize(left.unionByName(entered).distinct())
+    left, mentioned = replaced_claims(claims, latest).select(group), claim_updates.select(group)
+    touched = materialize(left.unionByName(mentioned).distinct())
     members = current_claims(lookup(claims, touched, group, "left_semi", null_safe=True), latest)
 
     before = table.rows_for(touched.toDF(*_GROUP))

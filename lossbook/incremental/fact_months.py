@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import money_sum
-from lossbook.plans.fact import join_dimensions
+from lossbook.plans.fact import claims_by_day, join_dimensions
 from lossbook.plans.feeds import current_claims, latest_claim_messages, replaced_claims
+from lossbook.sources.schemas import CLAIMS
 from lossbook.sources.scratch import materialize
 from lossbook.sources.storage import join_path
 
@@ -31,12 +33,19 @@ def refresh_fact(
 ) -> Months:
     """Rebuild the months that the feed touches, and return them. No other file is changed.
 
-    ``claims`` are those from which the stored fact was built. A claim whose date moves touches the
-    month that it leaves and the one that it enters. Nothing is read from the stored fact, so
-    running again repairs whatever a stopped refresh left behind.
+    ``claims`` is the extract from which the fact was first built, and ``claim_updates`` all
+    messages since. A claim whose date moves touches the month that it leaves and the one that it
+    enters. Months are rebuilt from these sources and never from the stored rows, so running again
+    repairs whatever a stopped refresh left behind.
     """
     latest = materialize(latest_claim_messages(claim_updates))
     entered, left = _months_of(latest), _months_of(replaced_claims(claims, latest))
+    # An earlier refresh may have put a claim into the month of a message that is now outdated.
+    if passed_through := _months_of(claim_updates) - entered - left:
+        stored = read_fact(claims.sparkSession, path, claims_by_day(claims).schema)
+        suspects = stored.where(is_among(F.col("claim_month"), passed_through))
+        left |= _months_of(replaced_claims(suspects, latest))
+
     touched = entered | left
     in_touched = claims.where(is_among(_claim_month(), touched))
     _write_months(path, current_claims(in_touched, latest), conformed, products, "dynamic")
@@ -51,9 +60,15 @@ def refresh_fact(
     return touched
 
 
+def read_fact(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Some columns of the stored fact, and its ``claim_month``. A fact without rows has no files."""
+    month = StructField("claim_month", StringType())
+    return spark.read.schema(StructType([*columns, month])).parquet(path)
+
+
 def month_totals(spark: SparkSession, path: str) -> DataFrame:
     """The number of ``rows`` and their ``amount`` in each stored month."""
-    stored = spark.read.schema("claim_amount double, claim_month string").parquet(path)
+    stored = read_fact(spark, path, StructType([CLAIMS["claim_amount"]]))
     totals = [F.count("*").alias("rows"), money_sum("claim_amount").alias("amount")]
     return stored.groupBy("claim_month").agg(*totals)
 

@@ -29,7 +29,7 @@ from lossbook.quality.gate import QualityReport, enforce_gate
 from lossbook.rules import DEFAULT_RULES, BusinessRules, load_rules
 from lossbook.session import run_together
 from lossbook.sources import schemas
-from lossbook.sources.scratch import cached, materialize
+from lossbook.sources.scratch import cached
 from lossbook.sources.storage import join_path
 from lossbook.sources.tables import read_source
 
@@ -95,9 +95,10 @@ def prepare_marts(
     """Profile and gate a delivery. Its marts are cheap to compute until the block is left."""
     fact = claims_with_versions(claims, products)
     tallies = tally(fact, rules)
+    by_product = condense(tallies, *_PRODUCT_GRAIN)
     by_customer = customer_tallies(tallies, conform_customers(customers), *_CUSTOMER_GRAIN)
     # Unlike a written copy, a cache keeps the partitioning by customer, which two marts reuse.
-    with cached(by_customer):
+    with cached(by_customer), cached(by_product):
         quality = _report(
             claims.sparkSession,
             claims=profiles.claims_profile(claims, rules),
@@ -106,7 +107,6 @@ def prepare_marts(
             fact=profiles.fact_profile(fact, claims, by_customer),
         )
         enforce_gate(quality)
-        by_product = materialize(condense(tallies, *_PRODUCT_GRAIN))
         marts = {
             name: mart.build(by_customer if name in _CUSTOMER_MARTS else by_product, rules)
             for name, mart in MARTS.items()

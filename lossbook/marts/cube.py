@@ -1,6 +1,8 @@
 """Every subtotal over product, country, customer tier and year, with exact distinct claimants."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.marts.tallies import COUNTERS, condense, measures, tally
@@ -10,6 +12,9 @@ from lossbook.rules import DEFAULT_RULES, BusinessRules
 
 # A row's level is the sum of the weights of the dimensions that it totals over.
 LEVEL_WEIGHTS = {"product_code": 8, "claim_country": 4, "customer_tier": 2, "claim_year": 1}
+# The dimensions in which the claims of one customer can differ.
+_VARYING = ("product_code", "claim_country", "claim_year")
+_MEASURES = ("claim_count", "total_claim_amount", "average_claim_amount", "approved_claims")
 
 
 def build_cube(
@@ -20,46 +25,48 @@ def build_cube(
 ) -> DataFrame:
     """All 16 levels of the cube. ``level`` tells a subtotal's null from a missing value.
 
-    A plain cube with a distinct count would shuffle every claim 16 times. Here each customer's
-    condensed claims are brought together once, so the cells in which the customer appears are found
-    without another shuffle. A customer has one tier, so claimants simply add up over tiers.
+    A plain cube with a distinct count would shuffle every claim 16 times. Here, for each level,
+    exactly one of a customer's rows in every cell is marked. Marks add up like any other counter,
+    so only the finest level is computed from the claims and all others from that.
     """
-    varying = ("product_code", "claim_country", "claim_year")
     tallies = tally(claims_with_versions(claims, products), rules)
-    own = condense(tallies.withColumn("claim_year", F.year("claim_date")), "customer_id", *varying)
-    tiered = attach_customers(
-        own.repartition("customer_id"), conform_customers(customers), grouped=True
-    ).withColumns({"customer_tier": reported_tier(rules), "level": F.lit(0)})
-
-    cell = ("level", *LEVEL_WEIGHTS)
-    by_tier = (
-        condense(_with_subtotals(tiered, *varying), "customer_id", *cell)
-        .groupBy(*cell)
-        .agg(
-            *[F.sum(counter).alias(counter) for counter in COUNTERS],
-            F.count("customer_id").alias("claimants"),
-        )
+    own = condense(tallies.withColumn("claim_year", F.year("claim_date")), "customer_id", *_VARYING)
+    marks = _first_of_customer()
+    finest = (
+        attach_customers(own, conform_customers(customers), grouped=True)
+        .withColumns({f"first_{level}": mark.cast("int") for level, mark in marks.items()})
+        .withColumn("customer_tier", reported_tier(rules))
+        .groupBy(*LEVEL_WEIGHTS)
+        .agg(*[F.sum(name).alias(name) for name in (*COUNTERS, *(f"first_{n}" for n in marks))])
     )
-    return (
-        _with_subtotals(by_tier, "customer_tier")
-        .groupBy(*cell)
-        .agg(
-            *measures("claim_count", "total_claim_amount", "average_claim_amount"),
-            *measures("approved_claims"),
-            F.sum("claimants").alias("unique_customers"),
-        )
+    varying_level = F.grouping_id().bitwiseAND(~LEVEL_WEIGHTS["customer_tier"])
+    claimants = [F.when(varying_level == level, F.sum(f"first_{level}")) for level in marks]
+    cube = finest.cube(*LEVEL_WEIGHTS).agg(
+        F.grouping_id().cast("int").alias("level"),
+        *measures(*_MEASURES),
+        F.coalesce(*claimants).alias("unique_customers"),
     )
+    return cube.select("level", *LEVEL_WEIGHTS, *_MEASURES, "unique_customers")
+
+
+def _first_of_customer() -> dict[int, Column]:
+    """By level, whether a row is its customer's first in its cell.
+
+    Every subset of three dimensions leads one of their three rotations, so three sorts suffice.
+    """
+    marks = {}
+    for start in range(len(_VARYING)):
+        order = _VARYING[start:] + _VARYING[:start]
+        previous = F.lag(F.struct(*order)).over(Window.partitionBy("customer_id").orderBy(*order))
+        for kept in range(len(order) + 1):
+            level = sum(LEVEL_WEIGHTS[name] for name in order[kept:])
+            if level not in marks:
+                marks[level] = F.col("customer_id").isNotNull() & _differs(previous, order[:kept])
+    return marks
 
 
-def _with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
-    """Repeat each row for every subset of the dimensions, blanking them and raising its level."""
-    subsets = [0]
-    for name in dimensions:
-        subsets += [subset + LEVEL_WEIGHTS[name] for subset in subsets]
-    totalled = F.col("totalled")
-    blanked = {
-        name: F.when(totalled.bitwiseAND(LEVEL_WEIGHTS[name]) == 0, F.col(name))
-        for name in dimensions
-    }
-    repeated = rows.withColumn("totalled", F.explode(F.lit(subsets)))
-    return repeated.withColumns({**blanked, "level": F.col("level") + totalled})
+def _differs(previous: Column, columns: Sequence[str]) -> Column:
+    differs = previous.isNull()
+    for name in columns:
+        differs |= ~previous[name].eqNullSafe(F.col(name))
+    return differs

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_sum_or_zero
 from lossbook.functions.ratios import percentage, ratio, sum_or_zero
-from lossbook.marts.catalog import PORTFOLIO_MARTS, in_portfolio
+from lossbook.marts.catalog import PORTFOLIO_MARTS
 from lossbook.marts.tallies import tally
 from lossbook.operators.reshape import stack
-from lossbook.plans.customers import conform_customers
-from lossbook.plans.fact import attach_customers, claims_with_versions
+from lossbook.plans.fact import build_fact, claims_with_versions
 from lossbook.rules import DEFAULT_RULES, HEALTH_LIFE, PROPERTY_CASUALTY, BusinessRules
 
 # The column by which each portfolio is segmented.
@@ -29,8 +28,8 @@ def health_life_mart(
     rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The health and life mart. Only the portfolio's own claims reach the customer join."""
-    covered = claims_with_versions(claims, products).where(in_portfolio(HEALTH_LIFE, rules))
-    fact = attach_customers(covered, conform_customers(customers))
+    own = claims.where(F.col("claim_type").isin(*rules.portfolios[HEALTH_LIFE]))
+    fact = build_fact(own, customers, products)
     return PORTFOLIO_MARTS[HEALTH_LIFE].build(tally(fact, rules), rules)
 
 

@@ -6,7 +6,7 @@ all claims from that day on, so a scored claim's own outcome never reaches the m
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.ratios import clamp
@@ -22,7 +22,11 @@ _TREND_YEARS = 10
 def approval_probabilities(
     enriched: DataFrame, cutoff: date, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The chance of approval, by logistic regression on the approved and rejected claims."""
+    """The chance of approval, by logistic regression on the approved and rejected claims.
+
+    Large claims are approved less often. The year is a predictor too, since otherwise inflation
+    alone would make later claims look less likely to be approved.
+    """
     amount, tenure = F.col("claim_amount"), F.datediff("claim_date", "registration_date")
     described = enriched.withColumns(
         {
@@ -33,11 +37,12 @@ def approval_probabilities(
             .when(tenure >= 365, "established"),
             "has_amount": (amount > 0).cast("string"),
             "log_thousands": F.coalesce(F.rint(F.log(amount / 1000) * 4) / 4, F.lit(0.0)),
+            "years": _years_since(cutoff),
         }
     )
     predictors = Predictors(
         factors=("claim_type", "claim_country", "tier", "abroad", "tenure", "has_amount"),
-        numbers=("log_thousands",),
+        numbers=("log_thousands", "years"),
     )
     earlier, later = _split(described, cutoff)
     scores = fit_classes(earlier, "status", (rules.rejected, rules.approved), predictors)
@@ -50,8 +55,7 @@ def typical_amounts(enriched: DataFrame, cutoff: date) -> DataFrame:
 
     Amounts are long-tailed, so this estimates their median. It is not an expected cost.
     """
-    years = F.year("claim_date") - cutoff.year
-    described = enriched.withColumn("years", clamp(years, -_TREND_YEARS, _TREND_YEARS))
+    described = enriched.withColumn("years", _years_since(cutoff))
     predictors = Predictors(factors=("claim_type", "claim_country", "tier"), numbers=("years",))
     earlier, later = _split(described, cutoff)
     paid = earlier.where(F.col("claim_amount") > 0)
@@ -60,6 +64,10 @@ def typical_amounts(enriched: DataFrame, cutoff: date) -> DataFrame:
     return later.select("claim_id", "claim_type", "claim_amount", predicted)
 
 
+def _years_since(cutoff: date) -> Column:
+    return clamp(F.year("claim_date") - cutoff.year, -_TREND_YEARS, _TREND_YEARS)
+
+
 def _split(claims: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("claim_date") < F.lit(cutoff)
     return claims.where(is_earlier), claims.where(~is_earlier)

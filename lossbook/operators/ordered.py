@@ -15,6 +15,8 @@ from lossbook.operators.skew import find_hot_keys
 from lossbook.sources.scratch import materialize
 
 _BLOCK = "_block"
+_GROUP = "_group"
+_CARRY = "_carry"
 
 
 def running_totals(
@@ -33,25 +35,30 @@ def running_totals(
     of moderate size. Without one, the rows are range-partitioned and written once.
     """
     rows = _in_ranges(rows, [*keys, *order]) if block is None else rows.withColumn(_BLOCK, block)
-    blocks = [*keys, _BLOCK]
-    group = Window.partitionBy(*keys)
+    # In a struct null equals null, so the window and the join below can share one shuffle.
+    group_key = [_GROUP] if keys else []
+    rows = rows.withColumns({name: F.struct(*keys) for name in group_key})
+    blocks = [_BLOCK, *group_key]
+
+    group = Window.partitionBy(*group_key)
     earlier_blocks = group.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*[F.sum(name).over(earlier_blocks).alias(name) for name in values])
     offsets = (
         rows.groupBy(blocks)
         .agg(*[F.sum(value).alias(name) for name, value in values.items()])
         .select(
             *blocks,
-            *[F.sum(name).over(earlier_blocks).alias(f"{name}_through") for name in values],
+            carry.alias(_CARRY),
             *[F.sum(name).over(group).alias(f"{name}_total") for name in values],
         )
     )
     in_block = Window.partitionBy(blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_on(rows, offsets, blocks, null_safe=bool(keys)).withColumns(
-        {
-            f"{name}_through": F.coalesce(f"{name}_through", F.lit(0)) + F.sum(value).over(in_block)
-            for name, value in values.items()
-        }
-    )
+    inside = {f"{name}_through": F.sum(value).over(in_block) for name, value in values.items()}
+    carried = {
+        f"{name}_through": F.col(f"{name}_through") + F.coalesce(F.col(_CARRY)[name], F.lit(0))
+        for name in values
+    }
+    return rows.withColumns(inside).join(offsets, blocks).withColumns(carried).drop(*blocks, _CARRY)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.hashing import row_hash
 from lossbook.operators.ordered import running_totals
+from lossbook.operators.skew import find_hot_keys
 
+# A stratum is cut into at least this many blocks, and into several for each shuffle partition.
+_MIN_BLOCKS = 1000
 # Copies of one drawn row are produced in chunks of this size, which different tasks can take.
 _COPIES_PER_CHUNK = 10_000
 
@@ -20,16 +24,11 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
 
     Adds ``stratum_rows``, and the ``weight`` by which the sample adds up to the stratum.
     """
-    content = [term for name in rows.columns for term in (name, F.col(name).isNull())]
-    distinct = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_ticket", F.xxhash64(F.lit(seed), *content))
-    )
+    ticketed = _count_copies(rows).withColumn("_ticket", row_hash(rows.columns, seed))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.shiftright("_ticket", 64 - (4 * partitions).bit_length())
+    block = F.shiftright("_ticket", 64 - max(4 * partitions, _MIN_BLOCKS).bit_length())
     order = ["_ticket", *rows.columns]
-    placed = running_totals(distinct, strata, order, {"_rows": F.col("_copies")}, block)
+    placed = running_totals(ticketed, strata, order, {"_rows": F.col("_copies")}, block)
 
     size = F.col("_rows_total")
     quota = F.ceil(size / one_in)
@@ -37,7 +36,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     def draws_before(place: Column) -> Column:
         return F.floor(place / size) * quota + F.ceil(place % size / one_in)
 
-    end = F.col("_rows_through") + F.pmod(F.xxhash64(F.lit(seed), *strata), size)
+    end = F.col("_rows_through") + F.pmod(row_hash(strata, seed), size)
     drawn = placed.select(
         *rows.columns,
         size.alias("stratum_rows"),
@@ -47,6 +46,17 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     return _repeat(drawn.where(F.col("_draws") > 0), "_draws")
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Add the number of ``_copies`` that a row stands for, which is 1 unless the row is hot."""
+    single = rows.withColumn("_copies", F.lit(1))
+    hot = find_hot_keys(rows, rows.columns)
+    if hot is None:
+        return single
+    is_hot = hot.contain(rows.columns)
+    counted = rows.where(is_hot).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    return single.where(~is_hot).unionByName(counted)
+
+
 def _repeat(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row ``times`` times, without one task producing all copies of a frequent row."""
     chunk_size = F.lit(_COPIES_PER_CHUNK)

@@ -46,6 +46,9 @@ def copy_only_part(spark: SparkSession, folder: str, target: str) -> None:
     source_system, pattern = _locate(spark, join_path(escape_glob(folder), "part-*"))
     (part,) = source_system.globStatus(pattern)
     target_system, location = _locate(spark, target)
+    if target_system.getScheme() == "file":
+        # Hadoop's hidden checksum would make the file unreadable once another program saves it.
+        target_system = target_system.getRawFileSystem()
     delete_source = False
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
         source_system,

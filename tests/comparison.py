@@ -1,6 +1,8 @@
 """Comparing results with each other and with SQL run by DuckDB."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,13 @@ def assert_same_rows(actual, expected):
         assert len(ours) == len(theirs) and all(map(_agree, ours, theirs)), f"{ours} != {theirs}"
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def file_states(folder):
     """The size and modification time of every file under a folder."""
     files = [path for path in Path(folder).rglob("*") if path.is_file()]

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lossbook.sources import schemas
 
@@ -74,6 +75,13 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
+def table_of(spark, schema, rows):
+    """Tuples as a DataFrame with a schema such as ``id bigint, name string``."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def write_delivery(folder, files=1, **tables):
     """Write all six source tables, each split over ``files``. Tables not given are empty."""
     for table in SCHEMAS:

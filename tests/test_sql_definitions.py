@@ -1,10 +1,12 @@
 """Every query whose result SQL can state, against that statement, on three kinds of delivery."""
 
+import re
+
 import pytest
 
 from lossbook.catalog import all_queries
 from lossbook.sql_definitions import sql_definition
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
@@ -32,8 +34,9 @@ each_defined_query = pytest.mark.parametrize("name", sorted(QUERIES.keys() - WIT
 
 
 def check(spark, name, data_dir):
-    statement = sql_definition(SAME_RESULT.get(name, name))
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, data_dir, sql_definition(SAME_RESULT.get(name, name)))
 
 
 @each_defined_query
