@@ -33,7 +33,7 @@ def top_claimants(
         .withColumn("position", F.row_number().over(by_amount))
         .where(F.col("position") <= top)
     )
-    records = lookup(customers, winners.select("customer_id"), ["customer_id"], "left_semi")
+    records = lookup(customers, winners, ["customer_id"], "left_semi", few_keys=True)
     return winners.join(conform_customers(records), "customer_id", "left").select(
         "claim_country",
         F.col("position").cast("bigint"),
@@ -72,9 +72,9 @@ def cohort_frequency(claims: DataFrame, customers: DataFrame) -> DataFrame:
     sizes = registered.groupBy(cohort.alias("cohort_year")).agg(
         F.count("*").alias("cohort_customers")
     )
-    since_registration = F.col("claim_date") >= F.col("registration_date")
+    as_customer = F.col("claim_date") >= F.col("registration_date")
     activity = (
-        lookup(claims_by_day(claims), registered, ["customer_id"], "inner", where=since_registration)
+        lookup(claims_by_day(claims), registered, ["customer_id"], "inner", where=as_customer)
         .groupBy(cohort.alias("cohort_year"), (F.year("claim_date") - cohort).alias("years_since"))
         .agg(
             F.count("*").alias("claim_rows"),

@@ -14,7 +14,8 @@ def amount_percentiles(claims: DataFrame, products: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile per product and risk, and the mean from the 99th up."""
     keys = ["product_code", "risk_category"]
     targets = {f"p{percent}": reaches_percentile(percent) for percent in (50, 90, 99)}
-    found = lowest_amount_where(claims_with_versions(claims, products), keys, "claim_amount", targets)
+    fact = claims_with_versions(claims, products)
+    found = lowest_amount_where(fact, keys, "claim_amount", targets)
     tail_amount = from_cents(F.col("group_cents") - F.col("cents_below"))
     return found.groupBy(keys).agg(
         F.max("group_rows").alias("amount_count"),
@@ -41,7 +42,8 @@ def amount_outliers(claims: DataFrame, min_peers: int = 20) -> DataFrame:
         .withColumn("fence_cents", rounded_cents("upper_fence"))
     )
     above = rounded_cents("claim_amount") > F.col("fence_cents")
-    return lookup(positive, fences, keys, "inner", where=above, null_safe=True).drop("fence_cents")
+    outliers = lookup(positive, fences, keys, "inner", where=above, null_safe=True, few_keys=True)
+    return outliers.drop("fence_cents")
 
 
 def loss_caps(claims: DataFrame, retained_share: float = 0.95) -> DataFrame:
@@ -54,7 +56,8 @@ def loss_caps(claims: DataFrame, retained_share: float = 0.95) -> DataFrame:
     losses = claims.where(F.col("claim_amount") > 0).withColumn("claim_year", F.year("claim_date"))
     rows, retained = F.col("group_rows"), F.col("group_cents") * retained_share
     capped_here = F.col("cents_through") + to_cents("amount") * (rows - F.col("rows_through"))
-    return lowest_amount_where(losses, keys, "claim_amount", {"cap": capped_here >= retained}).select(
+    found = lowest_amount_where(losses, keys, "claim_amount", {"cap": capped_here >= retained})
+    return found.select(
         *keys,
         rows.alias("claim_rows"),
         from_cents("group_cents").alias("total_claim_amount"),

@@ -84,8 +84,8 @@ def surge_days(claims: DataFrame, factor: float = 4, min_claims: int = 5) -> Dat
             F.count("*").alias("claim_rows"), money_sum("claim_amount").alias("total_claim_amount")
         )
     )
-    before = Window.partitionBy("claim_type").orderBy(F.unix_date("claim_day")).rangeBetween(-28, -1)
-    prior = F.coalesce(F.sum("claim_rows").over(before), F.lit(0))
+    along = Window.partitionBy("claim_type").orderBy(F.unix_date("claim_day"))
+    prior = F.coalesce(F.sum("claim_rows").over(along.rangeBetween(-28, -1)), F.lit(0))
     surges = (
         daily.select(*keys, "claim_rows", prior.alias("prior_28d_rows"), "total_claim_amount")
         .where(F.col("claim_rows") >= min_claims)
@@ -93,7 +93,7 @@ def surge_days(claims: DataFrame, factor: float = 4, min_claims: int = 5) -> Dat
         .where(F.datediff("claim_day", daily.agg(F.min("claim_day")).scalar()) >= 28)
     )
     return (
-        lookup(dated.select(*keys, "customer_id"), surges, keys, "inner")
+        lookup(dated.select(*keys, "customer_id"), surges, keys, "inner", few_keys=True)
         .groupBy(surges.columns)
         .agg(F.count_distinct("customer_id").alias("claimants"))
     )
@@ -126,8 +126,9 @@ def pending_backlog(
         return F.sum(name).over(Window.orderBy(F.asc_nulls_first("day")))
 
     steps = union_all([changed, opening]).select("day", step("claims"), step("cents"))
-    span = [bound("updated_at").cast("date") for bound in (F.min, F.max)]
-    calendar = claim_updates.agg(F.sequence(*span).alias("days")).select(F.explode("days").alias("day"))
+    span = claim_updates.agg(F.min("updated_at").alias("first"), F.max("updated_at").alias("last"))
+    days = F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))
+    calendar = span.select(F.explode(days).alias("day"))
     return (
         union_all([steps, calendar])
         .groupBy("day")

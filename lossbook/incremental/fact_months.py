@@ -61,7 +61,7 @@ def refresh_fact(
 
 
 def read_fact(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Some columns of the stored fact, and its ``claim_month``. A fact without rows has no files."""
+    """Declared columns of the stored fact and its ``claim_month``, also if it has no files."""
     month = StructField("claim_month", StringType())
     return spark.read.schema(StructType([*columns, month])).parquet(path)
 

@@ -1,54 +1,58 @@
 """Sorting the messages of the claim feed into accepted and quarantined."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.operators.reshape import union_all
 from lossbook.quality.checks import claim_faults
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.storage import exists, join_path
+from lossbook.session import run_together
+from lossbook.sources.storage import join_path
 
+# The two folders under the output root.
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
-def screen_messages(claim_updates: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Each message once, with its number of ``deliveries`` and any ``reasons`` to refuse it."""
-    faults = claim_faults(rules)
-    broken = {
-        "NULL_CLAIM_ID": F.col("claim_id").isNull(),
-        "NEGATIVE_AMOUNT": faults["negative_claim_amounts"],
-        "INVALID_STATUS": faults["invalid_status"],
-        "INVALID_CLAIM_TYPE": faults["invalid_claim_type"],
-    }
-    reasons = F.concat_ws(",", *[F.when(check, reason) for reason, check in broken.items()])
-    return (
-        claim_updates.groupBy(claim_updates.columns)
-        .agg(F.count("*").alias("deliveries"))
-        .withColumn("reasons", F.nullif(reasons, F.lit("")))
-    )
-
-
-def outcome_folder(root: str, outcome: str) -> str:
-    """Where the accepted or the quarantined messages lie."""
-    return join_path(root, f"outcome={outcome}")
-
-
 def quarantine_feed(
     claim_updates: DataFrame, root: str, rules: BusinessRules = DEFAULT_RULES
 ) -> None:
-    """Replace the folders of accepted and of quarantined messages, in one pass over the feed."""
-    screened = screen_messages(claim_updates, rules)
-    outcome = F.when(F.col("reasons").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    writer = screened.withColumn("outcome", outcome).write.option("partitionOverwriteMode", "static")
-    writer.parquet(root, mode="overwrite", partitionBy="outcome")
-    # Readers can rely on both folders, also when one of them has no messages.
-    for folder in (outcome_folder(root, ACCEPTED), outcome_folder(root, QUARANTINED)):
-        if not exists(screened.sparkSession, folder):
-            screened.limit(0).write.parquet(folder)
+    """Replace the folders of accepted and of quarantined messages.
+
+    Every message is stored once and unchanged, with its number of ``deliveries``. A quarantined one
+    also has its ``reasons``. Spark filters before it groups, so each message is shuffled only once.
+    """
+    messages = claim_updates.groupBy(claim_updates.columns).agg(F.count("*").alias("deliveries"))
+    reasons = _broken_rules(rules)
+    outcomes = {
+        ACCEPTED: messages.where(reasons == ""),
+        QUARANTINED: messages.where(reasons != "").withColumn("reasons", reasons),
+    }
+    writes = {
+        folder: partial(rows.write.parquet, join_path(root, folder), mode="overwrite")
+        for folder, rows in outcomes.items()
+    }
+    run_together(claim_updates.sparkSession, writes)
 
 
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """What became of each stored message."""
-    accepted = (F.col("outcome") == ACCEPTED).alias("accepted")
-    stored = spark.read.parquet(root)
-    return stored.select("update_id", "claim_id", "deliveries", accepted, "reasons")
+    stored = union_all(
+        spark.read.parquet(join_path(root, folder)).withColumn("accepted", F.lit(accepted))
+        for folder, accepted in ((ACCEPTED, True), (QUARANTINED, False))
+    )
+    return stored.select("update_id", "claim_id", "deliveries", "accepted", "reasons")
+
+
+def _broken_rules(rules: BusinessRules) -> Column:
+    """The names of the rules that a message breaks, separated by commas."""
+    faults = claim_faults(rules)
+    broken = {
+        "NULL_CLAIM_ID": F.col("claim_id").isNull(),
+        "NEGATIVE_AMOUNT": faults["negative_claim_amounts"],
+        "INVALID_STATUS": faults["invalid_status"],
+        "INVALID_CLAIM_TYPE": faults["invalid_claim_type"],
+    }
+    return F.concat_ws(",", *[F.when(check, reason) for reason, check in broken.items()])

@@ -11,8 +11,9 @@ SELECT
     count(*) FILTER (status = 'APPROVED') AS approved_claims,
     count(*) FILTER (status = 'REJECTED') AS rejected_claims,
     count(*) FILTER (status = 'PENDING') AS pending_claims,
-    coalesce(round((approved_claims / nullif(claim_count, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2), 0)
-        ::DOUBLE AS approval_rate
+    coalesce(round(
+        (approved_claims / nullif(claim_count, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    ), 0)::DOUBLE AS approval_rate
 FROM fact_claims
 WHERE product_code IN ('HEALTH', 'LIFE')
 GROUP BY customer_tier, claim_country, product_code, product_name

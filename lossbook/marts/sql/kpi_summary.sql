@@ -7,10 +7,13 @@ SELECT
     count(*) FILTER (status = 'APPROVED') AS approved_claims,
     count(*) FILTER (status = 'REJECTED') AS rejected_claims,
     count(*) FILTER (status = 'PENDING') AS pending_claims,
-    coalesce(round((approved_claims / nullif(total_claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2), 0)
-        ::DOUBLE AS approval_rate,
-    coalesce(round((rejected_claims / nullif(total_claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2), 0)
-        ::DOUBLE AS rejection_rate,
-    coalesce(round((pending_claims / nullif(total_claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2), 0)
-        ::DOUBLE AS pending_rate
+    coalesce(round(
+        (approved_claims / nullif(total_claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    ), 0)::DOUBLE AS approval_rate,
+    coalesce(round(
+        (rejected_claims / nullif(total_claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    ), 0)::DOUBLE AS rejection_rate,
+    coalesce(round(
+        (pending_claims / nullif(total_claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    ), 0)::DOUBLE AS pending_rate
 FROM fact_claims

@@ -6,7 +6,8 @@ SELECT
     sum(claim_amount) AS total_claim_amount,
     avg(claim_amount) AS average_claim_amount,
     count(*) FILTER (status = 'APPROVED') AS approved_claims,
-    coalesce(round((approved_claims / nullif(claim_count, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2), 0)
-        ::DOUBLE AS approval_rate
+    coalesce(round(
+        (approved_claims / nullif(claim_count, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    ), 0)::DOUBLE AS approval_rate
 FROM fact_claims
 GROUP BY claim_month

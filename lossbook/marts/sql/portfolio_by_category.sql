@@ -2,8 +2,9 @@
 -- uses: portfolio_rows
 SELECT
     *,
-    coalesce(round((approved / nullif(claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2), 0)
-        ::DOUBLE AS approval_rate,
+    coalesce(round(
+        (approved / nullif(claims, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    ), 0)::DOUBLE AS approval_rate,
     row_number() OVER (PARTITION BY portfolio ORDER BY claims DESC, category NULLS LAST) AS position
 FROM (
     SELECT

@@ -12,8 +12,9 @@ SELECT
     count(*) FILTER (status = 'REJECTED') AS rejected_claims,
     min(avg_premium) AS avg_premium,
     min(commission_rate) AS commission_rate,
-    coalesce(round((approved_claims / nullif(claim_count, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2), 0)
-        ::DOUBLE AS approval_rate,
+    coalesce(round(
+        (approved_claims / nullif(claim_count, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    ), 0)::DOUBLE AS approval_rate,
     claim_count * min(avg_premium) AS estimated_premium,
     estimated_premium * min(commission_rate) / 100 AS estimated_commission
 FROM fact_claims

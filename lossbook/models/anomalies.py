@@ -79,14 +79,15 @@ def _compare_with_peers(claims: DataFrame) -> DataFrame:
 
     of_type, n = Window.partitionBy("claim_type"), F.col("n")
     type_n = F.sum(n).over(of_type)
-    type_mean, type_var = (F.sum(n * F.col(name)).over(of_type) / type_n for name in ("mean", "var"))
+    type_mean = F.sum(n * F.col("mean")).over(of_type) / type_n
+    type_var = F.sum(n * F.col("var")).over(of_type) / type_n
     peers = moments.select(
         *keys,
         leaning(n, F.col("mean"), type_mean).alias("peer_mean"),
         leaning(n, F.col("var"), leaning(type_n, type_var, F.lit(1.0))).alias("peer_var"),
     )
-    deviation = (log_amount - F.col("peer_mean")) / F.sqrt("peer_var")
-    return lookup(claims, materialize(peers), keys, null_safe=True).withColumn("deviation", deviation)
+    compared = lookup(claims, materialize(peers), keys, null_safe=True, few_keys=True)
+    return compared.withColumn("deviation", (log_amount - F.col("peer_mean")) / F.sqrt("peer_var"))
 
 
 def _customer_habits(claims: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ TOLERANCE = 1e-11
 MAX_PASSES = 1_000
 
 
-def balance_factors(cells: DataFrame, dimensions: Sequence[str], rows: str, total: str) -> DataFrame:
+def balance_factors(
+    cells: DataFrame, dimensions: Sequence[str], rows: str, total: str
+) -> DataFrame:
     """The ``factor`` of every ``dimension`` and ``level``, for cells with positive totals.
 
     A cell's fitted total is its ``rows`` times the factors of its levels. Null is a level.
@@ -90,7 +92,7 @@ def _balance_on_cluster(cells: DataFrame, dimensions: Sequence[str]) -> DataFram
         for name, factor in factors.items():
             scales = cells.groupBy(name).agg((F.sum("_total") / F.sum(fitted)).alias("_scale"))
             change = max(change, scales.agg(F.max(F.abs(F.log("_scale")))).first()[0])
-            scaled = lookup(cells, scales, [name], "inner", null_safe=True)
+            scaled = lookup(cells, scales, [name], "inner", null_safe=True, few_keys=True)
             scaled = scaled.withColumn(factor, F.col(factor) * F.col("_scale"))
             cells = materialize(scaled.drop("_scale"))
         if change < TOLERANCE:

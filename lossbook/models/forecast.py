@@ -16,7 +16,9 @@ GROWTH_PRIOR_CLAIMS = 50
 GROWTH_RANGE = (0.5, 2.0)
 
 
-def forecast_months(claims: DataFrame, year: int, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+def forecast_months(
+    claims: DataFrame, year: int, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
     """Forecast and actual claims for each valid type and each month of ``year``.
 
     A month's forecast is the mean of the same month in earlier years, each grown to ``year``. Storm

@@ -45,7 +45,7 @@ def expected_claims(
 
 
 def _history(claims: DataFrame, conformed: DataFrame, year: int, rules: BusinessRules) -> DataFrame:
-    """Per customer: a valid tier or null, claim counts, and the ``years`` behind the recent ones."""
+    """Per customer: a valid tier or null, claim counts, and the ``years`` of recent exposure."""
     cutoff, day = date(year, 1, 1), F.col("claim_date")
     is_prior = day < F.lit(cutoff)
     is_recent = is_prior & (day >= F.lit(cutoff - LOOKBACK))
@@ -59,7 +59,8 @@ def _history(claims: DataFrame, conformed: DataFrame, year: int, rules: Business
     counts = dated.groupBy("customer_id").agg(
         *[F.count_if(period).alias(name) for name, period in periods.items()]
     )
-    observed_since = F.greatest("registration_date", dated.where(is_recent).agg(F.min(day)).scalar())
+    first_recorded_day = dated.where(is_recent).agg(F.min(day)).scalar()
+    observed_since = F.greatest("registration_date", first_recorded_day)
     exposure = F.greatest(F.datediff(F.lit(cutoff), observed_since), F.lit(MIN_EXPOSURE_DAYS))
     return (
         conformed.where(F.col("registration_date") < F.lit(cutoff))

@@ -47,7 +47,7 @@ def fitted_averages(cells: DataFrame, factors: DataFrame) -> DataFrame:
     for name in DIMENSIONS:
         own = factors.where(F.col("dimension") == name).select(F.col("level").alias(name), "factor")
         rated = (
-            lookup(rated, own, [name], null_safe=True)
+            lookup(rated, own, [name], null_safe=True, few_keys=True)
             .withColumn("fitted_average", F.col("fitted_average") * F.col("factor"))
             .drop("factor")
         )

@@ -30,8 +30,6 @@ def impute_tiers(
     is_example = (F.col("tier").isin(*rules.customer_tiers) & is_early).eqNullSafe(True)
     predictors = Predictors(factors=("has_value", "country"), numbers=("log_thousands",))
     scores = fit_classes(described.where(is_example), "tier", rules.customer_tiers, predictors)
-    best = F.greatest(
-        *[F.struct(score.alias("score"), F.lit(tier).alias("tier")) for tier, score in scores.items()]
-    )
-    predicted = best["tier"].alias("predicted_tier")
+    ranked = [F.struct(score.alias("score"), F.lit(t).alias("tier")) for t, score in scores.items()]
+    predicted = F.greatest(*ranked)["tier"].alias("predicted_tier")
     return described.where(~is_example).select("customer_id", "tier", predicted)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lossbook.operators.reshape import union_all
 from lossbook.operators.skew import HotKeys, find_hot_keys
 
+# The size in bytes up to which a reference or summary table is broadcast.
+SMALL_TABLE_LIMIT = 16 * 1024 * 1024
+
 _SALT = "_salt"
 
 
@@ -19,21 +22,24 @@ def lookup(
     *,
     where: Column | None = None,
     null_safe: bool = False,
-    broadcast_limit: int | None = None,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a dimension on ``keys``, which both sides name alike, and on ``where``.
 
-    A dimension within ``broadcast_limit`` bytes, by default the session's threshold, is broadcast,
-    and ``rows`` stay where they are. A larger one is joined by shuffle, and the hot keys of
-    ``rows`` are salted. Spark's own skew handling cannot be relied on for that: it does not apply
-    when the dimension comes straight out of an aggregation on the same key.
+    A dimension within the session's broadcast threshold is broadcast, and ``rows`` stay where they
+    are. A larger one is joined by shuffle, and the hot keys of ``rows`` are salted. Spark's own
+    skew handling cannot be relied on for that: it does not apply when the dimension comes straight
+    out of an aggregation on the same key.
+
+    Shuffling on ``few_keys``, such as product codes or countries, is so costly that the limit for
+    broadcasting is then ``SMALL_TABLE_LIMIT``, whatever the session's threshold.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The result has the columns of
     ``rows`` followed by the dimension's other columns.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(dimension, broadcast_limit):
+    if fits_broadcast(dimension, SMALL_TABLE_LIMIT if few_keys else None):
         return join_on(rows, F.broadcast(dimension), keys, how, where=where, null_safe=null_safe)
     if hot := find_hot_keys(rows, keys):
         rows, dimension = _salted(rows, dimension, keys, hot)

@@ -14,6 +14,9 @@ from lossbook.operators.joins import join_on
 from lossbook.operators.skew import find_hot_keys
 from lossbook.sources.scratch import materialize
 
+# A block of a range-partitioned order holds up to 2**16 rows.
+_BLOCK_SIZE_BITS = 16
+
 _BLOCK = "_block"
 _GROUP = "_group"
 _CARRY = "_carry"
@@ -34,7 +37,11 @@ def running_totals(
     ``block`` may give an expression that never falls along ``order`` and cuts a group into pieces
     of moderate size. Without one, the rows are range-partitioned and written once.
     """
-    rows = _in_ranges(rows, [*keys, *order]) if block is None else rows.withColumn(_BLOCK, block)
+    if block is None:
+        rows = _in_ranges(rows, [*keys, *order])
+    else:
+        # A nullable block gets a filter on one side of the join, and the input is then run twice.
+        rows = rows.withColumn(_BLOCK, F.coalesce(block, F.lit(0)))
     # In a struct null equals null, so the window and the join below can share one shuffle.
     group_key = [_GROUP] if keys else []
     rows = rows.withColumns({name: F.struct(*keys) for name in group_key})
@@ -108,4 +115,6 @@ def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     Range bounds are sampled anew each time a plan runs, so the labels are written down before
     anything relies on them.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_SIZE_BITS)
+    return materialize(ranges.withColumn(_BLOCK, block))

@@ -58,7 +58,8 @@ def lowest_amount_where(
         "group_max",
     )
 
-    inside = lookup(amounts, materialize(bands), [*keys, "band"], "inner", null_safe=True)
+    bands = materialize(bands)
+    inside = lookup(amounts, bands, [*keys, "band"], "inner", null_safe=True, few_keys=True)
     # The band's highest amount is known to pass, even if sums of fractions now round otherwise.
     passing = _count_through(inside, searches).where(holds | (F.col("amount") == F.col("band_max")))
     answers = passing.select(

@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from lossbook.functions.dates import day_of
 from lossbook.operators.joins import lookup, within
 
-# Shuffling all claims on a handful of product codes is so costly that versions are broadcast up to
-# this size, whatever the session's threshold. Beyond it they are joined by a salted shuffle.
-VERSIONS_BROADCAST_LIMIT = 16 * 1024 * 1024
-
 
 def prepare_products(products: DataFrame) -> DataFrame:
-    """Turn both validity bounds into dates. Unreadable text becomes null, so such an end is open."""
+    """Turn both validity bounds into dates. Unreadable text becomes null: such an end is open."""
     bounds = ("effective_date", "end_date")
     return products.withColumns({name: day_of(products, name) for name in bounds})
 
@@ -40,5 +36,4 @@ def join_versions_in_force(claims: DataFrame, versions: DataFrame, how: str = "l
     versions overlap matches each of them. That is left visible for the quality gate to refuse.
     """
     in_force = within("claim_date", "product_effective_date", "product_end_date")
-    limit = VERSIONS_BROADCAST_LIMIT
-    return lookup(claims, versions, ["claim_type"], how, where=in_force, broadcast_limit=limit)
+    return lookup(claims, versions, ["claim_type"], how, where=in_force, few_keys=True)

@@ -7,11 +7,7 @@ from lossbook.functions.ratios import sum_or_zero
 from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import named
 from lossbook.plans.fact import attach_versions, claims_by_day, claims_with_versions
-from lossbook.plans.products import (
-    VERSIONS_BROADCAST_LIMIT,
-    join_versions_in_force,
-    product_versions,
-)
+from lossbook.plans.products import join_versions_in_force, product_versions
 from lossbook.quality.checks import flag_version_faults
 
 
@@ -58,7 +54,7 @@ def claims_without_version(claims: DataFrame, products: DataFrame) -> DataFrame:
         .otherwise("AFTER_LAST")
     )
     uncovered = join_versions_in_force(claims_by_day(claims), versions, "left_anti")
-    placed = lookup(uncovered, starts, ["claim_type"], broadcast_limit=VERSIONS_BROADCAST_LIMIT)
+    placed = lookup(uncovered, starts, ["claim_type"], few_keys=True)
     return placed.select("claim_id", "claim_type", day, "claim_amount", reason.alias("reason"))
 
 

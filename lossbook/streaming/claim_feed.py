@@ -47,7 +47,9 @@ class DecisionLatencyStream(StreamJob):
 
     schema = CLAIM_UPDATES
 
-    def __init__(self, spark: SparkSession, root: str, rules: BusinessRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, rules: BusinessRules = DEFAULT_RULES
+    ) -> None:
         super().__init__(spark, root)
         self.rules = rules
         self.decisions = BatchLog(spark, self.folder("decisions"))
@@ -61,7 +63,8 @@ class DecisionLatencyStream(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         is_opening = F.col("status") == self.rules.pending
         self.decisions.append(batch.where(~is_opening), number)
-        openings = batch.where(is_opening).select("claim_id", F.col("updated_at").alias("opened_at"))
+        opened_at = F.col("updated_at").alias("opened_at")
+        openings = batch.where(is_opening).select("claim_id", opened_at)
         if number > 0:
             openings = openings.unionByName(self.waits.rows_for(batch).select(openings.columns))
         opened = openings.groupBy("claim_id").agg(F.min("opened_at").alias("opened_at"))

@@ -166,9 +166,11 @@ def awkward_tables(seed, claims=12_000):
         rng.shuffle(rows)
         return rows
 
-    extract = [any_claim(rng.randrange(4 * claims), datetime(2022, 1, 1), 1_000) for _ in range(claims)]
+    ids = rng.choices(range(4 * claims), k=claims)
+    extract = [any_claim(claim_id, datetime(2022, 1, 1), 1_000) for claim_id in ids]
     storm = [any_claim(4 * claims + n, datetime(2023, 3, 26), 1) for n in range(claims // 60)]
-    recent = [row["claim_id"] for row in extract if (row["claim_date"] or datetime.min).year == 2024]
+    dated = [row for row in extract if row["claim_date"]]
+    recent = [row["claim_id"] for row in dated if row["claim_date"].year == 2024]
     changing = recent[: claims // 400] + list(range(5 * claims, 5 * claims + claims // 8))
     claim_messages = [
         any_claim(pick([changing[0], pick(changing), pick(changing)]), datetime(2024, 12, 1), 170)

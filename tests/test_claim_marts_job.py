@@ -35,8 +35,8 @@ def test_published_marts_and_profiles_equal_their_definitions(spark, tmp_path, c
     assert {folder.name for folder in root.iterdir()} == set(MARTS)
     for name in MARTS:
         assert_matches_sql(spark.read.parquet(str(root / name)), data_dir, sql_definition(name))
-    sources = {"claims": "claims", "customers": "customers", "products": "products", "fact": "products"}
-    for profile, source in sources.items():
+    for profile in ("claims", "customers", "products", "fact"):
+        source = "products" if profile == "fact" else profile
         expected = run_sql(data_dir, sql_definition(f"dq_{profile}_profile")).to_pylist()
         assert {"source": source, **quality[profile]} in expected
         assert f"{profile} profile" in caplog.text

@@ -66,19 +66,20 @@ def test_profile_reports_schemas_and_figures(data, capsys, caplog):
 
 
 @pytest.mark.parametrize(
-    ("command", "read", "counts"),
+    ("command", "keyed", "counts"),
     [
-        ("merge-claims", lambda spark, path: claims_table(spark, path).read(), (3, 4)),
-        ("merge-customers", lambda spark, path: customers_table(spark, path).read(), (1, 2)),
-        ("refresh-fact", lambda spark, path: spark.read.parquet(path), (3, 4)),
-        ("refresh-customer-mart", lambda spark, path: customer_mart_table(spark, path).read(), (1, 2)),
+        ("merge-claims", claims_table, (3, 4)),
+        ("merge-customers", customers_table, (1, 2)),
+        ("refresh-customer-mart", customer_mart_table, (1, 2)),
+        ("refresh-fact", None, (3, 4)),
     ],
 )
-def test_stored_tables_are_built_and_then_updated(spark, data, tmp_path, command, read, counts):
+def test_stored_tables_are_built_and_then_updated(spark, data, tmp_path, command, keyed, counts):
     table = str(tmp_path / "table")
     for flags, count in zip((["--init"], []), counts):
         assert main([command, f"--data={data}", f"--table={table}", *flags]) == 0
-        assert read(spark, table).count() == count
+        stored = keyed(spark, table).read() if keyed else spark.read.parquet(table)
+        assert stored.count() == count
 
 
 def test_quarantine_writes_both_folders(data, tmp_path):
@@ -87,7 +88,8 @@ def test_quarantine_writes_both_folders(data, tmp_path):
 
 
 def test_a_stream_catches_up_once_it_has_its_dimensions(spark, data, tmp_path, caplog):
-    command = ["stream", "monthly-summary", f"--source={data}/claims.parquet", f"--output={tmp_path}/s"]
+    folders = [f"--source={data}/claims.parquet", f"--output={tmp_path}/s"]
+    command = ["stream", "monthly-summary", *folders]
     assert main(command) == 1 and "needs --data for its products" in caplog.text
     assert main([*command, f"--data={data}"]) == 0
     mart = KeyedTable(spark, f"{tmp_path}/s/monthly_summary", ["claim_month"]).read()
@@ -96,10 +98,11 @@ def test_a_stream_catches_up_once_it_has_its_dimensions(spark, data, tmp_path, c
 
 def test_queries_are_listed_shown_and_written(spark, data, tmp_path, capsys, caplog):
     assert main(["list"]) == 0 and "kpi_summary: One row" in capsys.readouterr().out
-    assert main(["query", "kpi_summary", f"--data={data}"]) == 0 and "66.67" in capsys.readouterr().out
+    assert main(["query", "kpi_summary", f"--data={data}"]) == 0
+    assert "66.67" in capsys.readouterr().out
     assert main(["query", "kpi_summary", f"--data={data}", "--year=2023"]) == 1
     assert "does not take --year" in caplog.text
 
-    command = ["query", "monthly_claims_forecast", f"--data={data}", f"--output={tmp_path}/forecast"]
-    assert main([*command, "--year=2025"]) == 0
+    command = ["query", "monthly_claims_forecast", f"--data={data}", "--year=2025"]
+    assert main([*command, f"--output={tmp_path}/forecast"]) == 0
     assert spark.read.parquet(f"{tmp_path}/forecast").first().claim_month.startswith("2025")

@@ -46,15 +46,16 @@ def test_rolling_claimants_span_twelve_calendar_months(spark, data_dir):
         keys = [key for key in groups if key[0] == claim_type and too_early < key[1] <= month]
         return [row for key in keys for row in groups[key]]
 
-    found = {row[:2]: row[2:] for row in queries.approx_rolling_claimants(spark, data_dir).collect()}
-    assert found == {
+    found = queries.approx_rolling_claimants(spark, data_dir).collect()
+    assert {row[:2]: row[2:] for row in found} == {
         key: (len(rows), about_distinct(rows), about_distinct(year_to(*key)))
         for key, rows in groups.items()
     }
 
 
 def test_quantiles_are_own_amounts_within_half_a_percent_of_their_rank(spark, data_dir):
-    groups = grouped(data_dir, "FROM claims WHERE claim_amount IS NOT NULL", "claim_type", "country")
+    claims = "FROM claims WHERE claim_amount IS NOT NULL"
+    groups = grouped(data_dir, claims, "claim_type", "country")
     found = queries.approx_amount_quantiles(spark, data_dir).collect()
     assert Counter(row[:2] for row in found) == dict.fromkeys(groups, 6)
     for row in found:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lossbook.marts import portfolios
 from lossbook.marts.catalog import MARTS, marts_from_fact
-from lossbook.plans import products as product_plans
+from lossbook.operators import joins
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import build_fact
 from lossbook.plans.queries import fact_claims
@@ -84,7 +84,7 @@ class TestVersions:
     def test_versions_too_large_to_broadcast_give_the_same_fact(
         self, spark, sample_dir, as_if_large, monkeypatch
     ):
-        monkeypatch.setattr(product_plans, "VERSIONS_BROADCAST_LIMIT", 0)
+        monkeypatch.setattr(joins, "SMALL_TABLE_LIMIT", 0)
         fact = fact_claims(spark, sample_dir)
         assert "Broadcast" not in plan_of(fact)
         assert_matches_sql(fact, sample_dir, sql_definition("fact_claims"))
@@ -116,7 +116,8 @@ class TestMarts:
         claims = [claim(1, "2019-01-01", claim_type="HEALTH")]
         marts = marts_from_fact(fact_of(spark, claims, products=[product("HEALTH")]))
         assert marts["health_life_portfolio"].isEmpty()
-        assert marts["product_summary"].select("product_code", "claim_count").collect() == [(None, 1)]
+        (row,) = marts["product_summary"].collect()
+        assert (row.product_code, row.claim_count) == (None, 1)
 
     def test_lifetime_value_is_weighted_by_claims(self, spark):
         claims = [claim(1), claim(2), claim(3), claim(4, customer_id=2)]

@@ -34,7 +34,8 @@ def test_money_sums_keep_fractions_of_a_cent_and_huge_amounts(spark):
 
 def test_rounded_cents_round_half_away_from_zero(spark):
     rows = [(1.005,), (-1.005,), (0.1 + 0.2,), (19.99,), (None,)]
-    assert evaluate(spark, "a double", rows, money.rounded_cents("a")) == [101, -101, 30, 1999, None]
+    found = evaluate(spark, "amount double", rows, money.rounded_cents("amount"))
+    assert found == [101, -101, 30, 1999, None]
 
 
 def test_percentages_round_the_double_half_up(spark):
@@ -76,7 +77,8 @@ def test_hours_between_ignores_daylight_saving_time(spark):
 def test_only_exact_canonical_names_give_an_id(spark):
     names = ["Customer_12", "Customer_-3", "Customer_012", "Customer_12 ", "customer_12", None]
     names += ["Customer_", "Customer_" + "9" * 30]
-    assert evaluate(spark, "name string", zip(names), id_in_canonical_name()) == [12, -3] + [None] * 6
+    found = evaluate(spark, "name string", zip(names), id_in_canonical_name())
+    assert found == [12, -3] + [None] * 6
 
 
 def test_row_hash_tells_which_column_is_null(spark):

@@ -8,7 +8,7 @@ from lossbook.marts.customers import customer_mart
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import join_dimensions
 from lossbook.plans.feeds import current_claims, latest_claim_messages
-from lossbook.sources.schemas import CLAIM_UPDATES, CLAIMS, CUSTOMERS
+from lossbook.sources.schemas import CLAIMS, CUSTOMERS
 from lossbook.sources.tables import Tables
 from lossbook.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql, assert_same_rows, file_states
@@ -43,18 +43,17 @@ def test_customer_deliveries_can_be_merged_in_any_order_and_again(spark, awkward
     assert_same_rows(stored.read(3).collect(), stored.read(2).collect())
 
 
-def test_every_message_is_stored_once_and_a_rerun_replaces_both_folders(spark, tmp_path, configure):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+def test_every_message_is_stored_once_and_a_rerun_replaces_both_folders(spark, tmp_path):
     good = message(1, "2025-01-01", claim(1, status=None))
     bad = message(2, "2025-01-02", claim(None, claim_amount=-1.0, claim_type="auto"))
 
     def stored(outcome):
-        folder = quarantine.outcome_folder(str(tmp_path), outcome)
-        return spark.read.parquet(folder).select(*CLAIM_UPDATES.names, "reasons").collect()
+        return spark.read.parquet(str(tmp_path / outcome)).collect()
 
     quarantine.quarantine_feed(frame(spark, "claim_updates", [good, bad, bad]), str(tmp_path))
-    assert stored("accepted") == [(*good.values(), None)]
-    assert stored("quarantined") == [(*bad.values(), "NULL_CLAIM_ID,NEGATIVE_AMOUNT,INVALID_CLAIM_TYPE")]
+    reasons = "NULL_CLAIM_ID,NEGATIVE_AMOUNT,INVALID_CLAIM_TYPE"
+    assert stored("accepted") == [(*good.values(), 1)]
+    assert stored("quarantined") == [(*bad.values(), 2, reasons)]
 
     quarantine.quarantine_feed(frame(spark, "claim_updates", [good]), str(tmp_path))
     assert (len(stored("accepted")), stored("quarantined")) == (1, [])
@@ -65,7 +64,8 @@ def test_a_fact_refresh_rewrites_only_touched_months_and_repairs_a_stopped_one(s
     extract = frame(spark, "claims", [claim(*entry) for entry in days.items()])
     moves = [message(n, "2025-01-01", claim(n, "2024-04-01")) for n in (2, 3, 5, 6)]
     feed, path = frame(spark, "claim_updates", moves), str(tmp_path)
-    dimensions = frame(spark, "customers", [customer(1)]), frame(spark, "products", [product("AUTO")])
+    conformed = frame(spark, "customers", [customer(1)])
+    dimensions = conformed, frame(spark, "products", [product("AUTO")])
     rebuilt = join_dimensions(current_claims(extract, latest_claim_messages(feed)), *dimensions)
 
     fact_months.store_fact(path, extract, *dimensions)

@@ -16,7 +16,7 @@ def invented_people(rng, count):
     def word(syllables):
         return "".join(rng.choice("bdklmnrstv") + rng.choice("aeiouå") for _ in range(syllables))
 
-    placeholders = {"name": "Not Known", "registration_date": date(1900, 1, 1), "lifetime_value": 0.0}
+    defaults = {"name": "Not Known", "registration_date": date(1900, 1, 1), "lifetime_value": 0.0}
     for number in range(count):
         own = {
             "name": f"{word(2)} {word(3)}".title(),
@@ -24,7 +24,7 @@ def invented_people(rng, count):
             "registration_date": date(2015, 1, 1) + timedelta(rng.randrange(3_000)),
             "lifetime_value": round(rng.lognormvariate(8, 1), 2),
         }
-        yield customer(number, **own | (placeholders if number % 10 == 9 else {}))
+        yield customer(number, **own | (defaults if number % 10 == 9 else {}))
 
 
 def test_altered_copies_find_their_customer_and_strangers_stay_apart(spark):
@@ -39,7 +39,9 @@ def test_altered_copies_find_their_customer_and_strangers_stay_apart(spark):
 
     def altered(number, customer_id):
         person = people[number]
-        return person | alterations[number % 4](person) | {"customer_id": customer_id, "tier": str(number)}
+        # The tier is not compared, so it can carry the true customer.
+        labels = {"customer_id": customer_id, "tier": str(number)}
+        return person | alterations[number % 4](person) | labels
 
     named = [number for number in range(3_000) if number % 10 != 9]
     examples = [altered(number, number) for number in named[:400]]

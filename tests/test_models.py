@@ -37,8 +37,8 @@ class TestHeldOutAccuracy:
             SELECT claim_type, median(claim_amount) AS baseline
             FROM claims WHERE claim_date < '2024-01-01' AND claim_amount > 0 GROUP BY ALL
         """
-        scored = queries.claim_severity_model(spark, sample_dir).where("claim_amount > 0").toPandas()
-        scored = scored.merge(run_sql(sample_dir, medians).to_pandas())
+        scored = queries.claim_severity_model(spark, sample_dir).toPandas()
+        scored = scored[scored.claim_amount > 0].merge(run_sql(sample_dir, medians).to_pandas())
         model, baseline = (
             np.abs(np.log(scored[name] / scored.claim_amount)).mean()
             for name in ("predicted_amount", "baseline")
@@ -63,7 +63,8 @@ class TestHeldOutAccuracy:
         forecast = queries.monthly_claims_forecast(spark, sample_dir).toPandas()
         forecast = forecast.merge(run_sql(sample_dir, f"{means} GROUP BY ALL").to_pandas())
         model, flat = (
-            (forecast[name] - forecast.actual_claims).abs().sum() for name in ("forecast_claims", "flat")
+            (forecast[name] - forecast.actual_claims).abs().sum()
+            for name in ("forecast_claims", "flat")
         )
         assert len(forecast) == 48 and model <= 0.8 * flat
 
@@ -104,7 +105,8 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, small_dir, tmp_pa
     else:
         claims += held_out * 3
     altered = write_delivery(tmp_path / "altered", claims=claims, customers=customers)
-    assert_same_rows(*(query(spark, d).select(PREDICTIONS[query]).collect() for d in (original, altered)))
+    before, after = (query(spark, data).select(PREDICTIONS[query]) for data in (original, altered))
+    assert_same_rows(before.collect(), after.collect())
 
 
 @pytest.fixture(scope="module", params=["awkward", "no history", "one example"])
@@ -138,8 +140,10 @@ def test_predictions_are_complete_and_in_range_on_difficult_data(spark, difficul
     assert are_finite(predicted(queries.claim_anomaly_scores, "anomaly_score"), claims.count())
     frequencies = predicted(queries.claim_frequency_model)
     assert frequencies and are_finite(frequencies, len(frequencies))
-    assert set() < set(predicted(queries.customer_tier_imputation)) <= {*DEFAULT_RULES.customer_tiers}
-    assert set() < set(predicted(queries.customer_segments, "segment")) <= set(range(5))
+    tiers = set(predicted(queries.customer_tier_imputation))
+    assert tiers and tiers <= set(DEFAULT_RULES.customer_tiers)
+    segments = set(predicted(queries.customer_segments, "segment"))
+    assert segments and segments <= set(range(5))
 
 
 class TestRelativities:
@@ -153,12 +157,13 @@ class TestRelativities:
             levels = totals.groupby(cells[dimension], dropna=False).sum()
             np.testing.assert_allclose(levels.fitted_average, levels.actual_average, rtol=1e-10)
 
-    def assert_recovers_a_product(self, spark, rows_by_cell):
+    def assert_recovers_a_product(self, spark, sizes):
         """Averages that are products of factors must be fitted exactly."""
-        factor = {"a": 900.0, "b": 40.0, "c": 7.0, "x": 1.0, "y": 2.5, "z": 0.3, None: 0.8, "G": 1.9}
-        rows = [(*cell, n, n * math.prod(map(factor.get, cell))) for cell, n in rows_by_cell.items()]
+        factor = {"a": 900.0, "b": 40.0, "c": 7.0, "x": 1, "y": 2.5, "z": 0.3, None: 0.8, "G": 1.9}
+        rows = [(*cell, n, n * math.prod(map(factor.get, cell))) for cell, n in sizes.items()]
         cells = table_of(spark, f"{self.SCHEMA}, amount double", rows)
-        fitted = relativities.fitted_averages(cells, relativities.fit_relativities(cells)).toPandas()
+        factors = relativities.fit_relativities(cells)
+        fitted = relativities.fitted_averages(cells, factors).toPandas()
         assert len(fitted) == len(rows)
         np.testing.assert_allclose(fitted.fitted_average, fitted.actual_average, rtol=1e-7)
 
@@ -180,13 +185,14 @@ def test_planted_anomalies_come_first_and_name_their_signal(spark, tmp_path):
         usual = {"customer_id": rng.randrange(300), "claim_amount": rng.lognormvariate(7, 0.5)}
         return claim(claim_id, on, **usual | changes)
 
-    claims = [ordinary(n) for n in range(2_000)] + [ordinary(n, customer_id=0) for n in range(1_000)]
+    claims = [ordinary(n) for n in range(2_000)]
+    claims += [ordinary(n, customer_id=0) for n in range(1_000)]
     claims += [ordinary(-1, claim_amount=150_000.0), ordinary(-2, "2019-05-05", country="BE")]
     claims += [ordinary(-3, "2023-05-05", customer_id=299) for _ in range(12)]
-    customers = list(map(customer, range(300)))
-    data_dir = write_delivery(tmp_path, claims=claims, customers=customers, products=[product("AUTO")] * 2)
+    customers, products = list(map(customer, range(300))), [product("AUTO")] * 2
+    data_dir = write_delivery(tmp_path, claims=claims, customers=customers, products=products)
 
-    scored = queries.claim_anomaly_scores(spark, data_dir).orderBy(F.desc("anomaly_score")).collect()
+    scored = queries.claim_anomaly_scores(spark, data_dir).sort(F.desc("anomaly_score")).collect()
     assert len(scored) == len(claims)
     top = {(row.claim_id, row.main_signal) for row in scored[:14]}
     assert top == {(-1, "peer_amount"), (-2, "circumstances"), (-3, "burst")}

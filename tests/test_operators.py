@@ -8,7 +8,7 @@ from itertools import accumulate, combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook.operators import sampling
+from lossbook.operators import joins, sampling
 from lossbook.operators.components import connected_components
 from lossbook.operators.joins import as_of, fits_broadcast, join_on, lookup
 from lossbook.operators.ordered import running_totals, with_previous
@@ -42,7 +42,7 @@ class TestLookup:
 
     def test_hot_keys_are_found_and_even_keys_are_not(self, spark, skewed):
         hot = find_hot_keys(skewed, ["key"])
-        assert {key for (key,) in skewed.where(hot.contain(["key"])).distinct().collect()} == {7, None}
+        assert set(skewed.where(hot.contain(["key"])).distinct().collect()) == {(7,), (None,)}
         assert find_hot_keys(spark.range(60_000), ["id"]) is None
 
     @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -51,16 +51,19 @@ class TestLookup:
         salted = lookup(skewed, dimension, ["key"], how, null_safe=null_safe)
         plain = join_on(skewed, dimension, ["key"], how, null_safe=null_safe)
         assert "_salt" in plan_of(salted)
-        assert_same_rows(*(rows.groupBy(rows.columns).count().collect() for rows in (salted, plain)))
+        assert Counter(salted.collect()) == Counter(plain.collect())
 
     def test_identical_hot_rows_are_spread_over_tasks(self, skewed, dimension, configure):
         configure({"spark.sql.shuffle.partitions": "32"})
         assert largest_partition_share(join_on(skewed, dimension, ["key"], "left")) > 1 / 3
         assert largest_partition_share(lookup(skewed, dimension, ["key"])) < 0.1
 
-    def test_only_a_dimension_within_the_limit_is_broadcast(self, spark, skewed, dimension):
-        assert "Broadcast" in plan_of(lookup(skewed, dimension, ["key"], broadcast_limit=2**20))
-        assert "Broadcast" not in plan_of(lookup(skewed, dimension, ["key"], broadcast_limit=2**10))
+    def test_only_a_dimension_within_the_limit_is_broadcast(self, skewed, dimension, monkeypatch):
+        assert "Broadcast" in plan_of(lookup(skewed, dimension, ["key"], few_keys=True))
+        monkeypatch.setattr(joins, "SMALL_TABLE_LIMIT", 2**10)
+        assert "Broadcast" not in plan_of(lookup(skewed, dimension, ["key"], few_keys=True))
+
+    def test_a_filter_does_not_make_a_table_count_as_small(self, spark):
         assert not fits_broadcast(spark.range(10**12).where("id % 1000000 = 0"), 2**30)
 
     def test_joins_that_salting_would_break_are_refused(self, skewed, dimension):
@@ -125,7 +128,8 @@ def test_selection_finds_exact_ranks_in_any_distribution(spark):
     rows = [(key, amount) for key, amounts in groups.items() for amount in [*amounts, None]]
     percents = (1, 50, 99, 100)
     targets = {str(percent): reaches_percentile(percent) for percent in percents}
-    found = lowest_amount_where(table_of(spark, "key string, x double", rows), ["key"], "x", targets)
+    table = table_of(spark, "key string, loss double", rows)
+    found = lowest_amount_where(table, ["key"], "loss", targets)
 
     expected = []
     for (key, amounts), percent in product(groups.items(), percents):
@@ -152,7 +156,7 @@ class TestStratifiedSample:
         assert sum(row.weight for row in sample) == pytest.approx(len(rows))
         assert not Counter((row.stratum, row.value) for row in sample) - Counter(rows)
 
-    def test_copies_are_drawn_in_proportion_however_they_are_chunked(self, spark, rows, monkeypatch):
+    def test_copies_are_drawn_in_proportion_across_chunks(self, spark, rows, monkeypatch):
         monkeypatch.setattr(sampling, "_COPIES_PER_CHUNK", 7)
         assert sum(row.value == 10_000 for row in self.draw(spark, rows)) in (200, 201)
 

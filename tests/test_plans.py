@@ -12,21 +12,23 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 @pytest.fixture
 def plan(spark, sample_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"})
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     return lambda name: plan_of(all_queries()[name](spark, sample_dir))
 
 
 def claims_scan(plan):
-    return next(line for line in plan.splitlines() if "FileScan" in line and "/claims.parquet" in line)
+    return re.search(r"FileScan .*/claims\.parquet.*", plan).group()
 
 
 def test_the_fact_broadcasts_versions_and_salts_customers(plan):
     fact = plan("fact_claims")
-    assert len(re.findall(r"BroadcastHashJoin \[claim_type", fact)) == fact.count("BroadcastHash") == 1
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", fact) == ["claim_type"]
     assert re.search(r"SortMergeJoin \[customer_id#\w+, _salt", fact)
 
 
-@pytest.mark.parametrize("name", ["kpi_summary", "product_summary", "risk_summary", "monthly_summary"])
+@pytest.mark.parametrize(
+    "name", ["kpi_summary", "product_summary", "risk_summary", "monthly_summary"]
+)
 def test_marts_without_customers_shuffle_once_and_read_only_their_columns(plan, name):
     mart = plan(name)
     assert len(re.findall(r"\bExchange\b", mart)) == 1
@@ -50,3 +52,10 @@ def test_top_values_are_cut_before_they_meet(plan):
 def test_the_audit_sample_shuffles_the_claims_once(plan):
     _, join_onward = plan("claim_audit_sample").split("SortMergeJoin")
     assert join_onward.split("FileScan")[0].count("Exchange") == 1
+
+
+def test_selection_scans_the_claims_only_once_after_its_histogram(spark, sample_dir):
+    caps = all_queries()["large_loss_cap"](spark, sample_dir)
+    caps.collect()
+    executed, _ = plan_of(caps).split("Initial Plan")
+    assert len(re.findall(r"FileScan .*claim_amount", executed)) == 1

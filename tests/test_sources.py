@@ -1,6 +1,6 @@
 """Readers, CSV files, scratch space and the keyed table."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -67,7 +67,9 @@ class TestCsv:
         write_csv_file(table_of(spark, self.SCHEMA, []), str(path))
         assert path.read_text() == "first,amount,last\n"
 
-    @pytest.mark.parametrize("text", ["last,amount,first\na,1,b\n", "first,amount,last\na,much,b\n"])
+    @pytest.mark.parametrize(
+        "text", ["last,amount,first\na,1,b\n", "first,amount,last\na,much,b\n"]
+    )
     def test_a_wrong_header_or_cell_is_an_error(self, spark, tmp_path, text):
         path = tmp_path / "report.csv"
         path.write_text(text)
@@ -127,7 +129,9 @@ class TestKeyedTable:
         table.upsert(rows((1, "e")))
         assert_same_rows(table.read().collect(), [(1, "e"), (2, "c"), (None, "d")])
 
-    @pytest.mark.parametrize(("limit", "value"), [("MAX_CHANGE_FOLDERS", 1), ("MAX_CHANGE_SHARE", 0)])
+    @pytest.mark.parametrize(
+        ("limit", "value"), [("MAX_CHANGE_FOLDERS", 1), ("MAX_CHANGE_SHARE", 0)]
+    )
     def test_many_or_large_changes_become_a_snapshot(self, table, rows, monkeypatch, limit, value):
         monkeypatch.setattr(keyed_table, limit, value)
         table.upsert(rows((1, "e")))

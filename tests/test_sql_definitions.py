@@ -10,9 +10,6 @@ from tests.comparison import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
-# Streams that must end with the result of a batch query.
-SAME_RESULT = {"stream_fact_claims": "fact_claims", "stream_monthly_summary": "monthly_summary"}
-
 # Samples, estimates and models, which other test modules hold to their error bounds.
 WITHOUT_SQL = {
     "approx_amount_quantiles",
@@ -36,7 +33,7 @@ each_defined_query = pytest.mark.parametrize("name", sorted(QUERIES.keys() - WIT
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, data_dir, sql_definition(SAME_RESULT.get(name, name)))
+    assert_matches_sql(result, data_dir, sql_definition(name))
 
 
 @each_defined_query

@@ -19,8 +19,8 @@ from tests.deliveries import arrow_table, claim, frame, message, product
 
 # By the SQL definition of the final result: the job, its source, and the tables that stand still.
 JOBS = {
-    "fact_claims": (FactStream, "claims", ["customers", "products"]),
-    "monthly_summary": (MonthlyMartStream, "claims", ["products"]),
+    "stream_fact_claims": (FactStream, "claims", ["customers", "products"]),
+    "stream_monthly_summary": (MonthlyMartStream, "claims", ["products"]),
     "stream_claim_episodes": (EpisodeStream, "claims", []),
     "stream_customers_conformed": (ConformedCustomersStream, "customers", []),
     "stream_claims_upsert": (LatestClaimsStream, "claim_updates", []),
