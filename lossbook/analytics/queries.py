@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.analytics import claimants, estimates, reserving, review, severity, trends
+from lossbook.analytics import claimants, estimates, handling, reserving, review, severity, trends
 from lossbook.plans.feeds import current_claims, latest_claim_messages
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.sources.scratch import scratch_folder
@@ -35,6 +35,18 @@ def pending_backlog_daily(
     return trends.pending_backlog(tables.claims, tables.claim_updates, rules)
 
 
+def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how quickly claims in the feed go from one status to another."""
+    return handling.status_transitions(Tables(spark, data_dir).claim_updates)
+
+
+def decision_time_curve(
+    spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
+    """The share of pending claims still undecided after each number of days, per claim type."""
+    return handling.undecided_share_by_day(Tables(spark, data_dir).claim_updates, rules)
+
+
 def top_customers_by_country(
     spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_sum
 from lossbook.functions.ratios import sum_or_zero
-from lossbook.marts.catalog import MARTS
+from lossbook.marts.catalog import MARTS, in_portfolio
 from lossbook.marts.customers import customer_tallies
 from lossbook.marts.tallies import condense, tally
 from lossbook.operators.reshape import stack
@@ -26,7 +26,7 @@ from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import claims_with_versions
 from lossbook.quality import profiles
 from lossbook.quality.gate import QualityReport, enforce_gate
-from lossbook.rules import DEFAULT_RULES, BusinessRules, load_rules
+from lossbook.rules import DEFAULT_RULES, HEALTH_LIFE, BusinessRules, load_rules
 from lossbook.session import run_together
 from lossbook.sources import schemas
 from lossbook.sources.scratch import cached
@@ -37,7 +37,6 @@ log = logging.getLogger(__name__)
 
 _VERSION = ("product_code", "product_name", "product_version", "risk_category")
 _PRODUCT_GRAIN = (*_VERSION, "avg_premium", "commission_rate", "claim_country", "status", "month")
-_CUSTOMER_GRAIN = ("claim_country", "product_code", "product_name")
 _CUSTOMER_MARTS = ("customer_tier_summary", "customer_summary", "health_life_portfolio")
 
 
@@ -96,7 +95,7 @@ def prepare_marts(
     fact = claims_with_versions(claims, products)
     tallies = tally(fact, rules)
     by_product = condense(tallies, *_PRODUCT_GRAIN)
-    by_customer = customer_tallies(tallies, conform_customers(customers), *_CUSTOMER_GRAIN)
+    by_customer = _by_customer(tallies, conform_customers(customers), rules)
     # Unlike a written copy, a cache keeps the partitioning by customer, which two marts reuse.
     with cached(by_customer), cached(by_product):
         quality = _report(
@@ -151,6 +150,14 @@ def refused_totals(spark: SparkSession) -> DataFrame:
     )
 
 
+def _by_customer(tallies: DataFrame, conformed: DataFrame, rules: BusinessRules) -> DataFrame:
+    """Only the health and life mart asks for products by tier, so all others are taken together."""
+    wanted = in_portfolio(HEALTH_LIFE, rules)
+    product = {name: F.when(wanted, F.col(name)) for name in ("product_code", "product_name")}
+    joined = customer_tallies(tallies.withColumns(product), conformed, "claim_country", *product)
+    return joined.drop("customer_country", "registration_date")
+
+
 def _report(spark: SparkSession, **pending: DataFrame) -> QualityReport:
     rows = run_together(spark, {name: profile.first for name, profile in pending.items()})
     quality = {name: row.asDict() for name, row in rows.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import union_all
-from lossbook.operators.survivors import last_row
+from lossbook.operators.survivors import first_row, last_row
 from lossbook.plans.customers import conform_customers
 from lossbook.sources.schemas import MESSAGE_ORDER
 
@@ -27,6 +27,17 @@ def current_claims(claims: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.select(claims.columns))
 
 
+def with_first_decision(opened: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Give each claim the first ``decision`` at or after its ``opened_at``, with ``decided_at``."""
+    decisions = decisions.select("claim_id", *MESSAGE_ORDER, "status")
+    in_time = F.col("updated_at") >= F.col("opened_at")
+    candidates = lookup(decisions, opened, ["claim_id"], "left_semi", where=in_time)
+    first = first_row(candidates, ["claim_id"], MESSAGE_ORDER).select(
+        "claim_id", F.col("status").alias("decision"), F.col("updated_at").alias("decided_at")
+    )
+    return opened.join(first, "claim_id", "left")
+
+
 def daily_states(messages: DataFrame, key: str, *attributes: str) -> DataFrame:
     """The ``attributes`` of each non-null key at the end of every ``day`` on which it changed."""
     dated = messages.where(F.col(key).isNotNull()).select(

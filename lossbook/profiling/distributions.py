@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_mean, money_sum
+from lossbook.functions.ratios import sum_or_zero
+from lossbook.operators.joins import lookup
 from lossbook.operators.ordered import with_position
+from lossbook.operators.reshape import union_all
 from lossbook.quality.checks import is_negative
+from lossbook.sources.scratch import materialize
 
 _COLUMN = ("source", "column_name")
 
@@ -33,6 +37,33 @@ def ranked_values(counts: DataFrame, top: int | None = None) -> DataFrame:
     return best.withColumn("position", F.col("position").cast("bigint"))
 
 
+def distribution_drift(baseline: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far the mix of each column's values in ``recent`` has moved from that in ``baseline``.
+
+    ``shifted_share`` is the share of rows that would need another value for both to agree: 0 for
+    the same mix, 1 for no value in common, and null if a table is empty.
+    """
+    sides = {"baseline_rows": baseline, "recent_rows": recent}
+    totals = [sum_or_zero(name).alias(name) for name in sides]
+    counts = union_all(
+        value_counts(rows, columns).withColumnRenamed("row_count", name)
+        for name, rows in sides.items()
+    )
+    counts = materialize(counts.groupBy("column_name", "value").agg(*totals))
+    values = counts.toDF("column_name", "value", "before", "now")
+    before, now = F.col("before"), F.col("now")
+    shift = F.abs(F.try_divide(now, "recent_rows") - F.try_divide(before, "baseline_rows"))
+    return (
+        lookup(values, counts.groupBy("column_name").agg(*totals), ["column_name"], few_keys=True)
+        .groupBy("column_name", *sides)
+        .agg(
+            F.count_if(before == 0).alias("new_values"),
+            F.count_if(now == 0).alias("vanished_values"),
+            (F.sum(shift) / 2).alias("shifted_share"),
+        )
+    )
+
+
 def claim_ranges(claims: DataFrame) -> DataFrame:
     """One row with the period that the claims cover and a summary of their amounts."""
     return claims.agg(

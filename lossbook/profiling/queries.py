@@ -7,6 +7,9 @@ from lossbook.plans.customers import conform_customers
 from lossbook.profiling import customer_keys, delivery, distributions, versions
 from lossbook.sources.tables import Tables
 
+CLAIM_CATEGORIES = ("claim_type", "status", "country")
+CUSTOMER_CATEGORIES = ("tier", "country")
+
 
 def profile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from the sources through conformance and both joins to the fact."""
@@ -24,6 +27,17 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.ranked_values(_categorical_counts(Tables(spark, data_dir)), top=5)
 
 
+def profile_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of types, statuses, countries and tiers in each feed is from its extract."""
+    tables = Tables(spark, data_dir)
+    pairs = {
+        "claim_updates": (tables.claims, tables.claim_updates, CLAIM_CATEGORIES),
+        "customer_updates": (tables.customers, tables.customer_updates, CUSTOMER_CATEGORIES),
+    }
+    drift = {feed: distributions.distribution_drift(*pair) for feed, pair in pairs.items()}
+    return stack("source", drift)
+
+
 def profile_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that occur more than once, with the span of their registration dates."""
     return customer_keys.duplicate_groups(Tables(spark, data_dir).customers)
@@ -97,7 +111,7 @@ def product_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _categorical_counts(tables: Tables) -> DataFrame:
     counts = {
-        "claims": distributions.value_counts(tables.claims, ["claim_type", "status", "country"]),
-        "customers": distributions.value_counts(tables.customers, ["tier", "country"]),
+        "claims": distributions.value_counts(tables.claims, CLAIM_CATEGORIES),
+        "customers": distributions.value_counts(tables.customers, CUSTOMER_CATEGORIES),
     }
     return stack("source", counts)

@@ -47,28 +47,31 @@ def products_profile(products: DataFrame) -> DataFrame:
     ).select("row_count", repeated, *faults, wrongly_flagged)
 
 
-def fact_profile(fact: DataFrame, claims: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def fact_profile(
+    fact: DataFrame, claims: DataFrame, by_customer: DataFrame | None = None
+) -> DataFrame:
     """Reconcile the fact with the raw claims, and count the rows that a join left unmatched.
 
-    ``groups`` may give the same fact condensed to ``n_rows`` per ``product_code`` and
-    ``customer_match_status``, or to any finer grain. Rows are then counted there, and of ``fact``
-    only the claim ids are read.
+    It is cheaper to condense the fact to ``n_rows`` per customer before joining the customers. Pass
+    that as ``by_customer``, and ``fact`` need not have any customer columns.
     """
-    if groups is None:
-        groups = fact.withColumn("n_rows", F.lit(1))
-    subsets = {
-        "fact_row_count": F.lit(True),
-        "unmatched_products": F.col("product_code").isNull(),
-        "unmatched_customers": F.col("customer_match_status") == UNMATCHED,
-    }
-    sizes = [
-        sum_or_zero(F.when(member, F.col("n_rows"))).alias(name) for name, member in subsets.items()
-    ]
+    if by_customer is None:
+        by_customer = fact.withColumn("n_rows", F.lit(1))
+    rows, unmatched = F.col("n_rows"), F.col("customer_match_status") == UNMATCHED
+    by_claim = fact.groupBy("claim_id").agg(
+        F.count("*").alias("n_rows"), F.count("product_code").alias("covered")
+    )
     reconciled = F.col("fact_row_count") == F.col("raw_claim_count")
     return side_by_side(
-        groups.agg(*sizes),
         count_rows(claims, "raw_claim_count"),
-        checks.count_repeated_keys(fact, ["claim_id"], "duplicate_claim_ids"),
+        by_customer.agg(
+            sum_or_zero(rows).alias("fact_row_count"),
+            sum_or_zero(F.when(unmatched, rows)).alias("unmatched_customers"),
+        ),
+        by_claim.agg(
+            F.count_if(rows > 1).alias("duplicate_claim_ids"),
+            sum_or_zero(rows - F.col("covered")).alias("unmatched_products"),
+        ),
     ).select(
         "fact_row_count",
         "raw_claim_count",

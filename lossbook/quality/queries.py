@@ -40,7 +40,7 @@ def dq_fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def profile(products: DataFrame) -> DataFrame:
         fact = claims_with_versions(tables.claims, products)
-        groups = fact.groupBy("customer_id", "product_code").agg(F.count("*").alias("n_rows"))
+        groups = fact.groupBy("customer_id").agg(F.count("*").alias("n_rows"))
         matched = attach_customers(groups, conformed, grouped=True)
         return profiles.fact_profile(fact, tables.claims, matched)
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.session import overridden
 from lossbook.sources.storage import join_path, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,7 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions in a block. Lost parts are computed again."""
-    rows.persist()
+    # By default a cache has all shuffle partitions however small it is, and each reader pays.
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with overridden(rows.sparkSession, may_coalesce):
+        rows.persist()
     try:
         yield rows
     finally:

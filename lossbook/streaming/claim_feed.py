@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.dates import hours_between
-from lossbook.operators.joins import lookup
-from lossbook.operators.survivors import first_row, last_row
+from lossbook.operators.survivors import last_row
+from lossbook.plans.feeds import with_first_decision
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.sources.keyed_table import KeyedTable
 from lossbook.sources.schemas import CLAIM_UPDATES, CLAIMS, MESSAGE_ORDER
@@ -68,20 +68,9 @@ class DecisionLatencyStream(StreamJob):
         if number > 0:
             openings = openings.unionByName(self.waits.rows_for(batch).select(openings.columns))
         opened = openings.groupBy("claim_id").agg(F.min("opened_at").alias("opened_at"))
-        self.waits.upsert(self._pair(opened, self.decisions.read()), number)
+        paired = with_first_decision(opened, self.decisions.read())
+        wait = hours_between("opened_at", "decided_at")
+        self.waits.upsert(paired.withColumn("wait_hours", wait), number)
 
     def result(self) -> DataFrame:
         return self.waits.read()
-
-    @staticmethod
-    def _pair(opened: DataFrame, decisions: DataFrame) -> DataFrame:
-        in_time = F.col("updated_at") >= F.col("opened_at")
-        candidates = lookup(decisions, opened, ["claim_id"], "left_semi", where=in_time)
-        first = first_row(candidates, ["claim_id"], MESSAGE_ORDER)
-        return opened.join(first, "claim_id", "left").select(
-            "claim_id",
-            "opened_at",
-            F.col("status").alias("decision"),
-            F.col("updated_at").alias("decided_at"),
-            hours_between("opened_at", "updated_at").alias("wait_hours"),
-        )

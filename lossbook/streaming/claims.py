@@ -47,6 +47,8 @@ class MonthlyMartStream(StreamJob):
 
     schema = schemas.CLAIMS
     output_mode = "complete"
+    # Every partition of the state is saved in every batch, and this state is small.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(
         self,

@@ -1,6 +1,7 @@
 """What all streaming jobs share: the file source, the checkpoint and the trigger."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lossbook.session import overridden
 from lossbook.sources.storage import escape_glob, is_file, join_path
 
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -22,6 +24,8 @@ class StreamJob(ABC):
 
     schema: ClassVar[StructType]
     output_mode: ClassVar[str] = "append"
+    # Session settings that apply to this stream only.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -46,14 +50,15 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.schema)
         stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._pattern(source))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.folder("checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self.store)
-            .start()
         )
+        with overridden(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, source: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> Self:
         """Process every file that has arrived since the last run, and wait until that is done."""

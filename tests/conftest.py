@@ -1,11 +1,13 @@
 """The Spark session and the deliveries that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lossbook.session import overridden
 from tests.deliveries import awkward_tables, write_delivery
 
 
@@ -30,19 +32,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    previous = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

@@ -1,7 +1,6 @@
 """The commands, run as an operator would chain them."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -84,7 +83,8 @@ def test_stored_tables_are_built_and_then_updated(spark, data, tmp_path, command
 
 def test_quarantine_writes_both_folders(data, tmp_path):
     assert main(["quarantine", f"--data={data}", f"--output={tmp_path}/messages"]) == 0
-    assert len(list(Path(tmp_path, "messages").glob("outcome=*"))) == 2
+    written = {marker.parent.name for marker in tmp_path.glob("messages/*/_SUCCESS")}
+    assert written == {"accepted", "quarantined"}
 
 
 def test_a_stream_catches_up_once_it_has_its_dimensions(spark, data, tmp_path, caplog):

@@ -107,7 +107,8 @@ def test_an_earlier_opening_brings_an_earlier_decision_into_play(spark, tmp_path
 
     def wait_after(update_id, at, status):
         arrived = arrow_table("claim_updates", [message(update_id, at, claim(1, status=status))])
-        return job.catch_up(inbox.deliver(arrived)).result().select("decision", "wait_hours").collect()
+        job.catch_up(inbox.deliver(arrived))
+        return job.result().select("decision", "wait_hours").collect()
 
     assert wait_after(1, "2025-01-02", "REJECTED") == []
     assert wait_after(2, "2025-01-03", "PENDING") == [(None, None)]
