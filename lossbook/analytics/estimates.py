@@ -1,5 +1,6 @@
 """Quick estimates that shuffle small summaries instead of claims."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,8 @@ from lossbook.rules import DEFAULT_RULES, BusinessRules
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 1000
-# Expected sample rows of an account that just qualifies as heavy. The chance that it gets fewer
-# than half as many, and is overlooked, is below 1e-13.
-HEAVY_SAMPLE_ROWS = 200
+# Hash buckets for each account that could be heavy. Only one in this many can need a recount.
+BUCKETS_PER_HEAVY_ACCOUNT = 32
 
 
 def claimants_by_tier_and_country(
@@ -75,21 +75,18 @@ def amount_quantiles(
 def heavy_claimants(claims: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The accounts that hold at least ``min_share`` of all claims that name a customer.
 
-    A sample of fixed size nominates about ``2 / min_share`` accounts at most, and a second scan
-    counts only theirs. Neither step shuffles anything that grows with the number of customers.
+    A first scan counts claims in a fixed number of hash buckets. A bucket's count bounds that of
+    each account in it, so a second scan needs to count only the accounts of the few heavy buckets.
+    No account is missed, and the counts are exact.
     """
-    ids = claims.select("customer_id").where(F.col("customer_id").isNotNull())
-    total = ids.count()
-    heavy_rows = total * min_share
-    fraction = HEAVY_SAMPLE_ROWS / max(heavy_rows, HEAVY_SAMPLE_ROWS)
-    nominees = (
-        ids.sample(fraction, seed=0)
-        .groupBy("customer_id")
-        .count()
-        .where(F.col("count") >= heavy_rows * fraction / 2)
-    )
+    most = math.ceil(1 / min_share)
+    bucket = F.pmod(F.xxhash64("customer_id"), most * BUCKETS_PER_HEAVY_ACCOUNT)
+    ids = claims.where(F.col("customer_id").isNotNull()).withColumn("bucket", bucket)
+    counts = dict(ids.rollup("bucket").count().orderBy(F.desc("count")).take(most + 1))
+    total = counts.pop(None, 0)
+    heavy_buckets = [number for number, count in counts.items() if count / total >= min_share]
     return (
-        ids.join(F.broadcast(nominees), "customer_id", "left_semi")
+        ids.where(F.col("bucket").isin(heavy_buckets))
         .groupBy("customer_id")
         .agg(F.count("*").alias("approx_rows"), F.lit(total).cast("bigint").alias("total_rows"))
         .where(F.try_divide("approx_rows", "total_rows") >= min_share)

@@ -1,5 +1,4 @@
--- The accounts with at least a thousandth of the claims. Sampling only nominates them, so the
--- counts that the query returns are exact.
+-- The accounts with at least a thousandth of the claims. Their counts are exact.
 SELECT customer_id, count(*) AS approx_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
 FROM claims
 WHERE customer_id IS NOT NULL

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import money_sum
-from lossbook.plans.fact import claims_by_day, join_dimensions
+from lossbook.plans.fact import attach_customers, attach_versions, claims_by_day, join_dimensions
 from lossbook.plans.feeds import current_claims, latest_claim_messages, replaced_claims
 from lossbook.sources.schemas import CLAIMS
 from lossbook.sources.scratch import materialize
@@ -92,7 +92,10 @@ def _months_of(claims: DataFrame) -> Months:
 def _write_months(
     path: str, claims: DataFrame, conformed: DataFrame, products: DataFrame, overwrite: str
 ) -> None:
-    fact = join_dimensions(claims, conformed, products).withColumn("claim_month", _claim_month())
-    # Rebalancing gives each month few, well-filled files, and splits a month that is too large.
-    writer = fact.hint("rebalance", "claim_month").write.option("partitionOverwriteMode", overwrite)
+    enriched = attach_customers(claims_by_day(claims), conformed)
+    # Rebalancing gives each month few, well-filled files, and splits a month that is too large. It
+    # comes before the product join so that the product columns are not shuffled.
+    by_month = enriched.withColumn("claim_month", _claim_month()).hint("rebalance", "claim_month")
+    fact = attach_versions(by_month.sortWithinPartitions("claim_month"), products)
+    writer = fact.write.option("partitionOverwriteMode", overwrite)
     writer.parquet(path, mode="overwrite", partitionBy="claim_month")

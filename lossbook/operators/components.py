@@ -1,7 +1,7 @@
 """Connected components of a graph given as a table of edges.
 
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). It needs a number of passes logarithmic in the length of a chain, and never adds edges.
+(2014). It never adds edges, and a chain of n nodes takes about log2(n) passes.
 """
 
 from collections.abc import Sequence

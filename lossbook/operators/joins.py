@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossbook.operators.reshape import union_all
 from lossbook.operators.skew import HotKeys, find_hot_keys
 
-# The size in bytes up to which a reference or summary table is broadcast.
+# The size in bytes up to which a code list or a summary is broadcast.
 SMALL_TABLE_LIMIT = 16 * 1024 * 1024
 
 _SALT = "_salt"
@@ -29,7 +29,8 @@ def lookup(
     A dimension within the session's broadcast threshold is broadcast, and ``rows`` stay where they
     are. A larger one is joined by shuffle, and the hot keys of ``rows`` are salted. Spark's own
     skew handling cannot be relied on for that: it does not apply when the dimension comes straight
-    out of an aggregation on the same key.
+    out of an aggregation on the same key. If ``rows`` are few, as in a micro-batch, their keys are
+    broadcast instead, so that only the matching part of the dimension is shuffled.
 
     Shuffling on ``few_keys``, such as product codes or countries, is so costly that the limit for
     broadcasting is then ``SMALL_TABLE_LIMIT``, whatever the session's threshold.
@@ -41,6 +42,9 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(dimension, SMALL_TABLE_LIMIT if few_keys else None):
         return join_on(rows, F.broadcast(dimension), keys, how, where=where, null_safe=null_safe)
+    if fits_broadcast(rows):
+        wanted = F.broadcast(rows.select(*keys))
+        dimension = join_on(dimension, wanted, keys, "left_semi", null_safe=null_safe)
     if hot := find_hot_keys(rows, keys):
         rows, dimension = _salted(rows, dimension, keys, hot)
         keys = [*keys, _SALT]

@@ -1,11 +1,12 @@
 """Running figures on the claim feed. Each batch adds its difference to the previous figures."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_sum_or_zero
 from lossbook.functions.ratios import sum_or_zero
 from lossbook.marts.catalog import in_portfolio
+from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import named, union_all
 from lossbook.operators.survivors import last_row
 from lossbook.plans.customers import known_customer_ids
@@ -133,19 +134,12 @@ class QualityMonitorStream(StreamJob):
         return messages.join(repeats, "update_id", "left").fillna({"new": True})
 
     def _counts(self, messages: DataFrame) -> DataFrame:
-        """Counts per day, and further rows for the messages of each unknown customer and day."""
-
-        def count_new(condition: Column) -> Column:
-            return F.count_if(F.col("new") & condition)
-
-        dated = messages.withColumn("day", F.col("updated_at").cast("date"))
-        daily = dated.groupBy("day").agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count_if("new").alias("messages"),
-            *[count_new(F.col(fault)).alias(fault) for fault in self.faults],
-        )
-        senders = dated.groupBy("customer_id", "day").agg(
-            F.count_if("new").alias("unmatched_customers")
+        """What each message adds to its day. A repeat adds nothing but its deliveries."""
+        known = known_customer_ids(self.customers).withColumn("known", F.lit(True))
+        flags = {name: F.col(name) for name in self.faults}
+        flags |= {"messages": F.lit(True), "unmatched_customers": F.col("known").isNull()}
+        return lookup(messages, known, ["customer_id"]).select(
+            F.col("updated_at").cast("date").alias("day"),
+            "deliveries",
+            *[(F.col("new") & flag).cast("int").alias(name) for name, flag in flags.items()],
         )
-        unknown = senders.join(known_customer_ids(self.customers), "customer_id", "left_anti")
-        return union_all([daily, unknown.drop("customer_id")])

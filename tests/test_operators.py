@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise, product
 
@@ -63,6 +64,14 @@ class TestLookup:
         monkeypatch.setattr(joins, "SMALL_TABLE_LIMIT", 2**10)
         assert "Broadcast" not in plan_of(lookup(skewed, dimension, ["key"], few_keys=True))
 
+    @pytest.mark.parametrize("how", ["left", "left_anti"])
+    def test_few_rows_narrow_the_dimension_before_it_moves(self, spark, dimension, configure, how):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+        few = table_of(spark, "key int", [(7,), (7,), (8,), (None,)])
+        narrowed = lookup(few, dimension, ["key"], how)
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(narrowed))
+        assert_same_rows(narrowed.collect(), join_on(few, dimension, ["key"], how).collect())
+
     def test_a_filter_does_not_make_a_table_count_as_small(self, spark):
         assert not fits_broadcast(spark.range(10**12).where("id % 1000000 = 0"), 2**30)
 
