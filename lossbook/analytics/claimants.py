@@ -11,7 +11,7 @@ from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import claims_by_day, reported_tier
 from lossbook.plans.feeds import tier_states
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 
 def top_claimants(

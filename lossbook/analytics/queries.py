@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossbook.analytics import claimants, estimates, handling, reserving, review, severity, trends
 from lossbook.plans.feeds import current_claims, latest_claim_messages
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import scratch_folder
+from lossbook.runtime.scratch import scratch_folder
 from lossbook.sources.tables import Tables
 
 

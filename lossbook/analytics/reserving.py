@@ -7,8 +7,8 @@ from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import from_cents, to_cents
 from lossbook.operators.joins import lookup
 from lossbook.operators.survivors import first_row
+from lossbook.runtime.scratch import materialize
 from lossbook.sources.schemas import MESSAGE_ORDER
-from lossbook.sources.scratch import materialize
 
 
 def reporting_triangle(claims: DataFrame, claim_updates: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from lossbook.functions.money import from_cents, rounded_cents, to_cents
 from lossbook.operators.joins import lookup
 from lossbook.operators.selection import lowest_amount_where, reaches_percentile
 from lossbook.plans.fact import claims_with_versions
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 
 def amount_percentiles(claims: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from lossbook.operators.reshape import union_all
 from lossbook.plans.fact import claims_with_versions
 from lossbook.plans.feeds import daily_states
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 
 def monthly_series(claims: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from lossbook.marts.customers import customer_mart
 from lossbook.plans.customers import conform_customers
 from lossbook.quality.gate import GateError
 from lossbook.rules import RulesError, load_rules
-from lossbook.session import build_session
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
+from lossbook.runtime.session import build_session
 from lossbook.sources.tables import MissingColumnsError, Tables
 from lossbook.streaming.claim_feed import DecisionLatencyStream, LatestClaimsStream
 from lossbook.streaming.claims import EpisodeStream, FactStream, MonthlyMartStream

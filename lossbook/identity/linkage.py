@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lossbook.functions.hashing import row_hash
 from lossbook.operators.components import connected_components, link_by_key
 from lossbook.operators.joins import lookup
+from lossbook.runtime.scratch import materialize
 from lossbook.sources.schemas import CUSTOMERS
-from lossbook.sources.scratch import materialize
 
 # A name is compared in two parts, so that a typing error spoils only one of them.
 FIELDS = ("given_name", "family_name", "country", "registration_date", "lifetime_value")

@@ -8,7 +8,7 @@ from lossbook.operators.components import connected_components, link_by_key
 from lossbook.operators.joins import lookup
 from lossbook.operators.similarity import one_edit_pairs
 from lossbook.plans.customers import known_customer_ids
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 # Shorter names are mostly placeholders, and identify nobody.
 MIN_NAME_LENGTH = 5

@@ -8,8 +8,8 @@ from lossbook.incremental.changes import DELETED, INSERTED, UPDATED
 from lossbook.marts.customers import customer_mart
 from lossbook.operators.joins import join_on, lookup
 from lossbook.plans.feeds import current_claims, latest_claim_messages, replaced_claims
+from lossbook.runtime.scratch import materialize
 from lossbook.sources.keyed_table import KeyedTable
-from lossbook.sources.scratch import materialize
 
 _GROUP = ["customer_id", "claim_country"]
 # The measures whose changes are reported, by their name in the report.

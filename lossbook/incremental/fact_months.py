@@ -8,9 +8,9 @@ from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import money_sum
 from lossbook.plans.fact import attach_customers, attach_versions, claims_by_day, join_dimensions
 from lossbook.plans.feeds import current_claims, latest_claim_messages, replaced_claims
+from lossbook.runtime.scratch import materialize
+from lossbook.runtime.storage import join_path
 from lossbook.sources.schemas import CLAIMS
-from lossbook.sources.scratch import materialize
-from lossbook.sources.storage import join_path
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lossbook.operators.reshape import union_all
 from lossbook.quality.checks import claim_faults
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.session import run_together
-from lossbook.sources.storage import join_path
+from lossbook.runtime.session import run_together
+from lossbook.runtime.storage import join_path
 
 # The two folders under the output root.
 ACCEPTED = "accepted"

@@ -10,8 +10,8 @@ from lossbook.marts.customers import customer_mart
 from lossbook.operators.reshape import union_all
 from lossbook.plans.customers import conform_customers
 from lossbook.rules import DEFAULT_RULES, BusinessRules
+from lossbook.runtime.scratch import materialize, scratch_folder
 from lossbook.sources.schemas import CLAIMS
-from lossbook.sources.scratch import materialize, scratch_folder
 from lossbook.sources.tables import Tables
 
 

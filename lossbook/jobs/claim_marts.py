@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_sum
 from lossbook.functions.ratios import sum_or_zero
-from lossbook.marts.catalog import MARTS, in_portfolio
 from lossbook.marts.customers import customer_tallies
+from lossbook.marts.definitions import MARTS, in_portfolio
 from lossbook.marts.tallies import condense, tally
 from lossbook.operators.reshape import stack
 from lossbook.plans.customers import conform_customers
@@ -27,10 +27,10 @@ from lossbook.plans.fact import claims_with_versions
 from lossbook.quality import profiles
 from lossbook.quality.gate import QualityReport, enforce_gate
 from lossbook.rules import DEFAULT_RULES, HEALTH_LIFE, BusinessRules, load_rules
-from lossbook.session import run_together
+from lossbook.runtime.scratch import cached
+from lossbook.runtime.session import run_together
+from lossbook.runtime.storage import join_path
 from lossbook.sources import schemas
-from lossbook.sources.scratch import cached
-from lossbook.sources.storage import join_path
 from lossbook.sources.tables import read_source
 
 log = logging.getLogger(__name__)

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.marts.catalog import PORTFOLIO_MARTS
-from lossbook.session import run_together
+from lossbook.marts.definitions import PORTFOLIO_MARTS
+from lossbook.runtime.session import run_together
+from lossbook.runtime.storage import join_path
 from lossbook.sources.csv import read_csv_file, write_csv_file
-from lossbook.sources.storage import join_path
 
 # Types of the exported columns that are not text.
 _NUMERIC_COLUMNS = {

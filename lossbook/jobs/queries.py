@@ -11,8 +11,8 @@ from lossbook.jobs.source_profiling import profile_sources
 from lossbook.marts import portfolios
 from lossbook.operators.reshape import stack
 from lossbook.quality.gate import GateError, QualityReport
-from lossbook.sources.scratch import scratch_folder
-from lossbook.sources.storage import join_path
+from lossbook.runtime.scratch import scratch_folder
+from lossbook.runtime.storage import join_path
 from lossbook.sources.tables import Tables
 
 

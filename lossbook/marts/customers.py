@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lossbook.marts.catalog import MARTS
+from lossbook.marts.definitions import MARTS
 from lossbook.marts.tallies import condense, tally
 from lossbook.plans.fact import attach_customers, claims_with_versions
 from lossbook.rules import DEFAULT_RULES, BusinessRules

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_sum_or_zero
 from lossbook.functions.ratios import percentage, ratio, sum_or_zero
-from lossbook.marts.catalog import PORTFOLIO_MARTS
+from lossbook.marts.definitions import PORTFOLIO_MARTS
 from lossbook.marts.tallies import tally
 from lossbook.operators.reshape import stack
 from lossbook.plans.fact import build_fact, claims_with_versions

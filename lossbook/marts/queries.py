@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.marts import portfolios
-from lossbook.marts.catalog import MARTS
 from lossbook.marts.cube import build_cube
 from lossbook.marts.customers import customer_mart, tier_mart
+from lossbook.marts.definitions import MARTS
 from lossbook.marts.tallies import condense, tally
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import claims_with_versions
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 from lossbook.sources.tables import Tables
 
 

@@ -16,7 +16,7 @@ from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import named
 from lossbook.plans.fact import MATCHED, attach_customers, claims_by_day
 from lossbook.plans.products import join_versions_in_force, product_versions
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 # Small groups lean on wider ones as if these added so many claims: a country on its claim type,
 # and a customer on their peers.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import stack
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 # A rating table of up to this size is solved in memory. A larger one is balanced on the cluster.
 MAX_LOCAL_CELLS = 100_000

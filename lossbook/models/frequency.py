@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lossbook.plans.fact import claims_by_day
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 # Only this much history is taken to say something about a customer's present rate.
 LOOKBACK = timedelta(days=5 * 365)

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 # Each factor's most frequent levels get an effect of their own. Rarer and unseen ones get none.
 MAX_LEVELS = 50

@@ -17,7 +17,7 @@ from lossbook.models.tiers import impute_tiers
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import attach_customers, claims_by_day, claims_with_customers
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import materialize, scratch_folder
+from lossbook.runtime.scratch import materialize, scratch_folder
 from lossbook.sources.tables import Tables
 
 # Claims of this year and later are predicted, and never learnt from.

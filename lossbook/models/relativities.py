@@ -10,7 +10,7 @@ from lossbook.models.balancing import balance_factors
 from lossbook.operators.joins import lookup
 from lossbook.plans.fact import reported_tier
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 DIMENSIONS = ("claim_type", "claim_country", "customer_tier")
 

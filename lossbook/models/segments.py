@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_mean
-from lossbook.session import run_together
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
+from lossbook.runtime.session import run_together
 
 # Customers are clustered as weighted cells of this width, in standard deviations.
 CELL_WIDTH = 0.2

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 
 def link_by_key(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:

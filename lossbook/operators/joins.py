@@ -43,7 +43,7 @@ def lookup(
     if fits_broadcast(dimension, SMALL_TABLE_LIMIT if few_keys else None):
         return join_on(rows, F.broadcast(dimension), keys, how, where=where, null_safe=null_safe)
     if fits_broadcast(rows):
-        wanted = F.broadcast(rows.select(*keys))
+        wanted = F.broadcast(rows.select(*keys).distinct())
         dimension = join_on(dimension, wanted, keys, "left_semi", null_safe=null_safe)
     if hot := find_hot_keys(rows, keys):
         rows, dimension = _salted(rows, dimension, keys, hot)

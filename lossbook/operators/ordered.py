@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lossbook.functions import ColumnOrName
 from lossbook.operators.joins import join_on
 from lossbook.operators.skew import find_hot_keys
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 # A block of a range-partitioned order holds up to 2**16 rows.
 _BLOCK_SIZE_BITS = 16

@@ -13,7 +13,7 @@ from lossbook.functions.money import to_cents
 from lossbook.operators.joins import lookup
 from lossbook.operators.ordered import running_totals
 from lossbook.operators.survivors import first_row
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 # Bands per factor of e in the amount: coarse for the histogram, fine for counting inside a band.
 _COARSE = 64

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 
 def one_edit_pairs(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lossbook.operators.joins import lookup
 from lossbook.operators.ordered import with_position
 from lossbook.operators.reshape import union_all
 from lossbook.quality.checks import is_negative
-from lossbook.sources.scratch import materialize
+from lossbook.runtime.scratch import materialize
 
 _COLUMN = ("source", "column_name")
 

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.session import overridden
-from lossbook.sources.storage import join_path, make_temporary_folder
+from lossbook.runtime.session import overridden
+from lossbook.runtime.storage import join_path, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lossbook.sources.scratch import scratch_folder
-from lossbook.sources.storage import copy_only_part, join_path
+from lossbook.runtime.scratch import scratch_folder
+from lossbook.runtime.storage import copy_only_part, join_path
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim outer spaces on writing.
 _DIALECT = {

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import union_all
-from lossbook.sources import storage
+from lossbook.runtime import storage
 
 # A new snapshot is due at this many change folders, or when they reach this share of its size.
 MAX_CHANGE_FOLDERS = 16
@@ -42,8 +42,9 @@ class KeyedTable:
 
     Stored rows with a null key are never replaced, unless ``null_keys`` makes null a key value.
 
-    The writing methods take an optional ``version``. A version that is already stored is not
-    written again, so a stream that passes its batch number can replay a batch without harm.
+    The writing methods take an optional ``version``. The latest version is not written a second
+    time, so a stream that passes its batch number can replay a batch without harm. An older version
+    is refused: it means that a stream has lost its checkpoint, and would skip input unnoticed.
     """
 
     def __init__(
@@ -166,6 +167,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         latest = self.latest_version()
         version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, and cannot take {version}")
         if version > latest:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(storage.join_path(self.path, f"{version:012d}.{kind}"), mode="overwrite")

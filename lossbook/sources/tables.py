@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from lossbook.functions.dates import day_of, local_time_of
+from lossbook.runtime.storage import join_path
 from lossbook.sources import schemas
-from lossbook.sources.storage import join_path
 
 
 class MissingColumnsError(ValueError):

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_sum
-from lossbook.marts.catalog import MARTS
+from lossbook.marts.definitions import MARTS
 from lossbook.marts.tallies import condense, tally
 from lossbook.operators.intervals import merge_intervals, time_slot
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import attach_versions, claims_by_day, join_dimensions
 from lossbook.rules import DEFAULT_RULES, BusinessRules
+from lossbook.runtime.scratch import materialize
 from lossbook.sources import schemas
 from lossbook.sources.keyed_table import KeyedTable
-from lossbook.sources.scratch import materialize
 from lossbook.streaming.job import BatchLog, StreamJob
 
 

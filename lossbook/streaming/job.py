@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lossbook.session import overridden
-from lossbook.sources.storage import escape_glob, is_file, join_path
+from lossbook.runtime.session import overridden
+from lossbook.runtime.storage import escape_glob, is_file, join_path
 
 DEFAULT_FILES_PER_BATCH = 10_000
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.money import money_sum_or_zero
 from lossbook.functions.ratios import sum_or_zero
-from lossbook.marts.catalog import in_portfolio
+from lossbook.marts.definitions import in_portfolio
 from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import named, union_all
 from lossbook.operators.survivors import last_row

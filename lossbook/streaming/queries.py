@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.rules import DEFAULT_RULES, BusinessRules
-from lossbook.sources.scratch import scratch_folder
+from lossbook.runtime.scratch import scratch_folder
 from lossbook.sources.tables import Tables
 from lossbook.streaming.claim_feed import DecisionLatencyStream, LatestClaimsStream
 from lossbook.streaming.claims import EpisodeStream, FactStream, MonthlyMartStream

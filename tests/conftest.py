@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lossbook.session import overridden
+from lossbook.runtime.session import overridden
 from tests.deliveries import awkward_tables, write_delivery
 
 

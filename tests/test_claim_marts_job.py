@@ -6,7 +6,7 @@ import logging
 import pytest
 
 from lossbook.jobs.claim_marts import published_totals, refresh_marts, run_claim_marts
-from lossbook.marts.catalog import MARTS
+from lossbook.marts.definitions import MARTS
 from lossbook.quality.gate import DUPLICATE_CLAIM_IDS, ROW_COUNT_MISMATCH, GateError
 from lossbook.sources.tables import Tables
 from lossbook.sql_definitions import sql_definition

@@ -8,7 +8,7 @@ from lossbook.cli import main
 from lossbook.incremental.claims import claims_table
 from lossbook.incremental.customer_mart import customer_mart_table
 from lossbook.incremental.customers import customers_table
-from lossbook.session import TUNING
+from lossbook.runtime.session import TUNING
 from lossbook.sources.keyed_table import KeyedTable
 from tests.deliveries import claim, customer, message, product, write_delivery
 

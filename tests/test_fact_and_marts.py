@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.marts import portfolios
-from lossbook.marts.catalog import MARTS, marts_from_fact
+from lossbook.marts.definitions import MARTS, marts_from_fact
 from lossbook.operators import joins
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import build_fact

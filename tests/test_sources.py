@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from lossbook.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from lossbook.runtime.storage import join_path
 from lossbook.sources import keyed_table, schemas
 from lossbook.sources.csv import read_csv_file, write_csv_file
 from lossbook.sources.keyed_table import KeyedTable
-from lossbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from lossbook.sources.storage import join_path
 from lossbook.sources.tables import MissingColumnsError, as_source
 from tests.comparison import assert_same_rows, file_states
 from tests.deliveries import claim, frame, table_of
@@ -120,6 +120,11 @@ class TestKeyedTable:
         table.upsert(rows((1, "replayed")), version=1)
         assert before.items() < after.items() == file_states(table.path).items()
 
+    def test_a_stream_that_starts_over_on_an_old_table_is_refused(self, table, rows):
+        table.upsert(rows((1, "e")), version=1)
+        with pytest.raises(ValueError, match="is at version 1"):
+            table.upsert(rows((1, "from the start")), version=0)
+
     def test_a_write_that_stopped_is_invisible_and_can_be_repeated(self, table, rows):
         unfinished = Path(table.path) / "000000000001.changes"
         unfinished.mkdir()
