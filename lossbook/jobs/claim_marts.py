@@ -21,7 +21,7 @@ from lossbook.functions.ratios import sum_or_zero
 from lossbook.marts.customers import customer_tallies
 from lossbook.marts.definitions import MARTS, in_portfolio
 from lossbook.marts.tallies import condense, tally
-from lossbook.operators.reshape import stack
+from lossbook.operators.reshape import stack, union_all
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import claims_with_versions
 from lossbook.quality import profiles
@@ -126,23 +126,28 @@ def publish_marts(spark: SparkSession, marts: Mapping[str, DataFrame], output_ro
 def published_totals(spark: SparkSession, output_root: str) -> DataFrame:
     """Control totals of each mart, taken from its files. All but the portfolios must agree."""
 
-    def totals(name: str) -> DataFrame:
+    def figures(name: str) -> DataFrame:
         claims = "total_claims" if "total_claims" in MARTS[name].measures else "claim_count"
         reader = spark.read.schema(f"{claims} bigint, total_claim_amount double")
-        return reader.parquet(join_path(output_root, name)).agg(
+        return reader.parquet(join_path(output_root, name)).toDF("claims", "amount")
+
+    rows = stack("mart", {name: figures(name) for name in MARTS})
+    return (
+        union_all([rows, _mart_names(spark)])
+        .groupBy("mart")
+        .agg(
             F.lit(True).alias("written"),
-            F.count("*").alias("row_count"),
-            sum_or_zero(claims).alias("claim_count"),
-            money_sum("total_claim_amount").alias("total_claim_amount"),
+            F.count("claims").alias("row_count"),
+            sum_or_zero("claims").alias("claim_count"),
+            money_sum("amount").alias("total_claim_amount"),
         )
-
-    return stack("mart", {name: totals(name) for name in MARTS})
+    )
 
 
 def refused_totals(spark: SparkSession) -> DataFrame:
     """The layout of :func:`published_totals` for a run that the gate refused."""
-    return spark.range(1).select(
-        F.explode(F.lit(list(MARTS))).alias("mart"),
+    return _mart_names(spark).select(
+        "mart",
         F.lit(False).alias("written"),
         F.lit(None).cast("bigint").alias("row_count"),
         F.lit(None).cast("bigint").alias("claim_count"),
@@ -150,6 +155,10 @@ def refused_totals(spark: SparkSession) -> DataFrame:
     )
 
 
+def _mart_names(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(MARTS))).alias("mart"))
+
+
 def _by_customer(tallies: DataFrame, conformed: DataFrame, rules: BusinessRules) -> DataFrame:
     """Only the health and life mart asks for products by tier, so all others are taken together."""
     wanted = in_portfolio(HEALTH_LIFE, rules)

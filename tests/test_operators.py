@@ -59,6 +59,14 @@ class TestLookup:
         assert largest_partition_share(join_on(skewed, dimension, ["key"], "left")) > 1 / 3
         assert largest_partition_share(lookup(skewed, dimension, ["key"])) < 0.1
 
+    def test_a_repeated_task_sends_each_row_where_it_went_before(self, skewed, dimension):
+        def placement(order):
+            rows = skewed.withColumn("row", F.monotonically_increasing_id())
+            joined = lookup(rows.sortWithinPartitions("key", order), dimension, ["key"])
+            return set(joined.select("row", F.spark_partition_id()).collect())
+
+        assert placement(F.asc("row")) == placement(F.desc("row"))
+
     def test_only_a_dimension_within_the_limit_is_broadcast(self, skewed, dimension, monkeypatch):
         assert "Broadcast" in plan_of(lookup(skewed, dimension, ["key"], few_keys=True))
         monkeypatch.setattr(joins, "SMALL_TABLE_LIMIT", 2**10)
