@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from lossbook.runtime.session import overridden
 from tests.deliveries import awkward_tables, write_delivery
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +22,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving time, to show that local times are never shifted.
         .config("spark.sql.session.timeZone", "Europe/Vienna")
+        # Hundreds of tiny jobs spend most of their time on generating and compiling code.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -59,7 +59,11 @@ class TestLookup:
         assert largest_partition_share(join_on(skewed, dimension, ["key"], "left")) > 1 / 3
         assert largest_partition_share(lookup(skewed, dimension, ["key"])) < 0.1
 
-    def test_a_repeated_task_sends_each_row_where_it_went_before(self, skewed, dimension):
+    def test_a_retry_sends_each_row_where_it_went_before(self, skewed, dimension, monkeypatch):
+        """A retried task runs the same plan on the same rows, but may get them in another order."""
+        planned = find_hot_keys(skewed, ["key"])
+        monkeypatch.setattr(joins, "find_hot_keys", lambda rows, keys: planned)
+
         def placement(order):
             rows = skewed.withColumn("row", F.monotonically_increasing_id())
             joined = lookup(rows.sortWithinPartitions("key", order), dimension, ["key"])
