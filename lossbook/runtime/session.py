@@ -31,7 +31,7 @@ def build_session(app_name: str, master: str | None = None) -> SparkSession:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
+    """Change session settings for the length of a block. Other threads see the change too."""
     previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -8,9 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lossbook.runtime.session import overridden
-from tests.deliveries import awkward_tables, write_delivery
-
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.deliveries import AS_IF_LARGE, awkward_tables, write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +21,7 @@ def spark():
         # A zone with daylight saving time, to show that local times are never shifted.
         .config("spark.sql.session.timeZone", "Europe/Vienna")
         # Hundreds of tiny jobs spend most of their time on generating and compiling code.
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -44,13 +42,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small tables take the paths of large ones: no broadcast, and many partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Makes small tables take the paths of large ones."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

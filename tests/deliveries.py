@@ -20,6 +20,12 @@ SCHEMAS = {
     "customer_updates": schemas.CUSTOMER_UPDATES,
 }
 
+# Settings under which a small delivery is planned like a large one: no broadcast, many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def claim(claim_id, on="2023-06-15", **changes):
     """A valid claim, but for the given changes."""

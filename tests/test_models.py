@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lossbook.models import balancing, queries, relativities
 from lossbook.rules import DEFAULT_RULES
+from lossbook.runtime.session import run_together
 from lossbook.sources.tables import Tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.deliveries import claim, customer, product, table_of, write_delivery
@@ -105,7 +107,8 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, small_dir, tmp_pa
     else:
         claims += held_out * 3
     altered = write_delivery(tmp_path / "altered", claims=claims, customers=customers)
-    before, after = (query(spark, data).select(PREDICTIONS[query]) for data in (original, altered))
+    runs = run_together(spark, {data: partial(query, spark, data) for data in (original, altered)})
+    before, after = (result.select(PREDICTIONS[query]) for result in runs.values())
     assert_same_rows(before.collect(), after.collect())
 
 
@@ -127,9 +130,12 @@ def test_predictions_are_complete_and_in_range_on_difficult_data(spark, difficul
     claims = Tables(spark, difficult_dir).claims
     later = claims.where(F.year("claim_date") >= 2024).count()
 
+    models = [*PREDICTIONS, queries.claim_anomaly_scores, queries.customer_segments]
+    fitted = run_together(spark, {q.__name__: partial(q, spark, difficult_dir) for q in models})
+
     def predicted(query, column=None):
         column = column or PREDICTIONS[query][-1]
-        return [row[column] for row in query(spark, difficult_dir).collect()]
+        return [row[column] for row in fitted[query.__name__].collect()]
 
     def are_finite(values, count, lowest=0.0, highest=math.inf):
         return len(values) == count and all(lowest <= value < highest for value in values)

@@ -1,12 +1,15 @@
 """Every query whose result SQL can state, against that statement, on three kinds of delivery."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lossbook.catalog import all_queries
+from lossbook.runtime.session import overridden
 from lossbook.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql, plan_of
+from tests.deliveries import AS_IF_LARGE
 
 QUERIES = all_queries()
 
@@ -27,8 +30,6 @@ WITHOUT_SQL = {
     "severity_relativities",
 }
 
-each_defined_query = pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
@@ -36,19 +37,20 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, data_dir, sql_definition(name))
 
 
-@each_defined_query
-def test_realistic_delivery(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@each_defined_query
-def test_awkward_delivery_on_the_paths_of_large_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def outcomes(request, spark):
+    """The finished checks of the selected queries on one delivery, run four at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get("outcomes") == request.param]
+    settings = AS_IF_LARGE if request.param == "awkward_dir" else {}
+    with overridden(spark, settings), ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
 
-@each_defined_query
-def test_empty_delivery(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
+def test_query_equals_its_definition(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
