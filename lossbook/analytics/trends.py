@@ -123,6 +123,7 @@ def pending_backlog(
         return (F.col(name) - F.lag(name, default=0).over(timeline)).alias(name)
 
     def balance(name: str) -> Column:
+        """Runs over one row per calendar day."""
         return F.sum(name).over(Window.orderBy(F.asc_nulls_first("day")))
 
     steps = union_all([changed, opening]).select("day", step("claims"), step("cents"))

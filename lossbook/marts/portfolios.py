@@ -19,6 +19,8 @@ from lossbook.rules import DEFAULT_RULES, HEALTH_LIFE, PROPERTY_CASUALTY, Busine
 
 # The column by which each portfolio is segmented.
 CATEGORIES = {HEALTH_LIFE: "customer_tier", PROPERTY_CASUALTY: "risk_category"}
+# The keys of both marts, in an order that agrees with that of each.
+_ALL_KEYS = ("customer_tier", *PORTFOLIO_MARTS[PROPERTY_CASUALTY].keys)
 
 
 def health_life_mart(
@@ -70,13 +72,11 @@ def with_every_tier(health_life: DataFrame, rules: BusinessRules = DEFAULT_RULES
     return offered.groupBy(*mart.keys).agg(*map(figure, mart.measures))
 
 
-def combined(marts: Mapping[str, DataFrame], *leading: str) -> DataFrame:
+def combined(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of both marts in one layout, with null in the columns that a mart lacks."""
     return stack("portfolio", marts).select(
         "portfolio",
-        *leading,
-        "customer_tier",
-        *PORTFOLIO_MARTS[PROPERTY_CASUALTY].keys,
+        *_ALL_KEYS,
         "claim_count",
         "total_claim_amount",
         "average_claim_amount",
@@ -139,13 +139,13 @@ def by_category(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def preview(marts: Mapping[str, DataFrame], rows: int = 20) -> DataFrame:
     """The first rows of each mart in the order of its keys."""
-
-    def first_rows(portfolio: str) -> DataFrame:
-        keys = PORTFOLIO_MARTS[portfolio].keys
-        position = F.row_number().over(Window.orderBy(*keys)).cast("bigint")
-        return marts[portfolio].orderBy(*keys).limit(rows).withColumn("position", position)
-
-    return combined({portfolio: first_rows(portfolio) for portfolio in marts}, "position")
+    first = {
+        portfolio: mart.orderBy(*PORTFOLIO_MARTS[portfolio].keys).limit(rows)
+        for portfolio, mart in marts.items()
+    }
+    position = F.row_number().over(Window.partitionBy("portfolio").orderBy(*_ALL_KEYS))
+    both = combined(first)
+    return both.select("portfolio", position.cast("bigint").alias("position"), *both.columns[1:])
 
 
 def _busiest_first(label: str) -> Column:

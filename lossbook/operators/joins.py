@@ -27,10 +27,11 @@ def lookup(
     """Join ``rows`` to a dimension on ``keys``, which both sides name alike, and on ``where``.
 
     A dimension within the session's broadcast threshold is broadcast, and ``rows`` stay where they
-    are. A larger one is joined by shuffle, and the hot keys of ``rows`` are salted. Spark's own
-    skew handling cannot be relied on for that: it does not apply when the dimension comes straight
-    out of an aggregation on the same key. If ``rows`` are few, as in a micro-batch, their keys are
-    broadcast instead, so that only the matching part of the dimension is shuffled.
+    are. A larger one is joined by shuffle, after being cut down to the keys of ``rows`` if those
+    are few, as in a micro-batch.
+
+    Before a shuffle, the keys of ``rows`` are sampled at once, and the hot ones are salted. Spark's
+    own skew handling does not apply when the dimension comes straight out of an aggregation.
 
     Shuffling on ``few_keys``, such as product codes or countries, is so costly that the limit for
     broadcasting is then ``SMALL_TABLE_LIMIT``, whatever the session's threshold.

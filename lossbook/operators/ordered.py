@@ -37,17 +37,16 @@ def running_totals(
     ``block`` may give an expression that never falls along ``order`` and cuts a group into pieces
     of moderate size. Without one, the rows are range-partitioned and written once.
     """
+    # In a struct null equals null, so the window and the join below can share one shuffle.
+    rows = rows.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
     if block is None:
         rows = _in_ranges(rows, [*keys, *order])
     else:
         # A nullable block gets a filter on one side of the join, and the input is then run twice.
         rows = rows.withColumn(_BLOCK, F.coalesce(block, F.lit(0)))
-    # In a struct null equals null, so the window and the join below can share one shuffle.
-    group_key = [_GROUP] if keys else []
-    rows = rows.withColumns({name: F.struct(*keys) for name in group_key})
-    blocks = [_BLOCK, *group_key]
 
-    group = Window.partitionBy(*group_key)
+    blocks = [_BLOCK, _GROUP]
+    group = Window.partitionBy(_GROUP)
     earlier_blocks = group.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*[F.sum(name).over(earlier_blocks).alias(name) for name in values])
     offsets = (

@@ -80,8 +80,7 @@ def orphan_claim_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live and draft product version in order, with its range and overlap faults."""
-    sources = Tables(spark, data_dir).named("products", "product_drafts")
-    return stack("source", sources, versions.version_history)
+    return versions.version_history(Tables(spark, data_dir).named("products", "product_drafts"))
 
 
 def profile_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,25 @@
 """The product history, and what resolving versions does to the claims."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.ratios import sum_or_zero
 from lossbook.operators.joins import lookup
-from lossbook.operators.reshape import named
+from lossbook.operators.reshape import named, stack
 from lossbook.plans.fact import attach_versions, claims_by_day, claims_with_versions
 from lossbook.plans.products import join_versions_in_force, product_versions
 from lossbook.quality.checks import flag_version_faults
 
 
-def version_history(products: DataFrame) -> DataFrame:
-    """Every version, numbered in order, with the start of the next one and its faults."""
+def version_history(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The versions of each product table in order, with the start of the next and their faults."""
     order = ("product_code", "version", "effective_date", "end_date", "next_effective_date")
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return flag_version_faults(products).select(
-        position.alias("position"), *order, "invalid_range", "overlaps_next", "open_ended_overlap"
-    )
+    faults = ("invalid_range", "overlaps_next", "open_ended_overlap")
+    position = F.row_number().over(Window.partitionBy("source").orderBy(*order)).cast("bigint")
+    flagged = stack("source", sources, flag_version_faults)
+    return flagged.select("source", position.alias("position"), *order, *faults)
 
 
 def version_usage(claims: DataFrame, products: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ T = TypeVar("T")
 
 # Settings that only affect speed; no result depends on them.
 TUNING = {
-    # Join by hash instead of by sorting when every measured partition of one side is small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Sketches are kept for a few thousand groups; the default sorts the input beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -64,11 +64,20 @@ class KeyedTable:
         return self._apply(*self._open(version))
 
     def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``. Few keys are found without a shuffle."""
+        """The stored rows whose key occurs in ``wanted``.
+
+        Few keys are found without a shuffle, and Parquet skips whatever lies outside their range.
+        Where ids grow with time, a feed about recent records thus never reads the old ones.
+        """
         keys = wanted.select(self.keys).distinct()
+        in_range = F.lit(True)
+        if not self.null_keys:
+            leading = F.col(self.keys[0])
+            in_range = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first())
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return lookup(rows, keys, self.keys, "left_semi", null_safe=self.null_keys)
+            candidates = rows.where(in_range)
+            return lookup(candidates, keys, self.keys, "left_semi", null_safe=self.null_keys)
 
         snapshot, changes = self._open(version)
         return self._apply(narrow(snapshot), None if changes is None else narrow(changes))

@@ -16,7 +16,7 @@ from lossbook.sources import keyed_table, schemas
 from lossbook.sources.csv import read_csv_file, write_csv_file
 from lossbook.sources.keyed_table import KeyedTable
 from lossbook.sources.tables import MissingColumnsError, as_source
-from tests.comparison import assert_same_rows, file_states
+from tests.comparison import assert_same_rows, file_states, plan_of
 from tests.deliveries import claim, frame, table_of
 
 
@@ -108,6 +108,10 @@ class TestKeyedTable:
         assert_same_rows(table.read(1).collect(), [(1, "e"), (3, "f"), (3, "g"), (None, "d")])
         assert_same_rows(table.rows_for(rows((1, ""), (3, ""), (3, ""))).collect(), [(3, "h")])
 
+    def test_the_range_of_the_wanted_keys_reaches_the_scan(self, table, rows):
+        assert "GreaterThanOrEqual(key,2)" in plan_of(table.rows_for(rows((2, ""), (9, ""))))
+        assert table.rows_for(rows()).isEmpty() and table.rows_for(rows((None, ""))).isEmpty()
+
     def test_null_can_be_a_key(self, spark, table, rows):
         with_nulls = KeyedTable(spark, table.path, ["key"], null_keys=True)
         with_nulls.upsert(rows((None, "e")))
