@@ -4,11 +4,11 @@ This is the marginal-totals method of Bailey (1963), which equals a Poisson regr
 link. Its input is one row per combination of levels, however many claims lie behind it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
@@ -16,8 +16,7 @@ from lossbook.operators.reshape import stack
 from lossbook.runtime.scratch import materialize
 
 # A rating table of up to this size is solved in memory. A larger one is balanced on the cluster.
-MAX_LOCAL_CELLS = 100_000
-MAX_LOCAL_LEVELS = 2_000
+MAX_LOCAL_CELLS = 500_000
 # The largest relative change of a fitted value at which the factors count as settled.
 TOLERANCE = 1e-11
 MAX_PASSES = 1_000
@@ -31,54 +30,74 @@ def balance_factors(
     A cell's fitted total is its ``rows`` times the factors of its levels. Null is a level.
     """
     cells = cells.select(*dimensions, F.col(rows).alias("_rows"), F.col(total).alias("_total"))
-    table = cells.take(MAX_LOCAL_CELLS + 1)
-    levels = list(dict.fromkeys((name, cell[name]) for name in dimensions for cell in table))
-    if len(table) > MAX_LOCAL_CELLS or len(levels) > MAX_LOCAL_LEVELS:
+    if cells.count() > MAX_LOCAL_CELLS:
         return _balance_on_cluster(cells, dimensions)
-    factors = _solve_in_memory(table, dimensions, levels) if table else []
-    columns = {
-        "dimension": pa.array([dimension for dimension, _ in levels], pa.string()),
-        "level": pa.array([level for _, level in levels], pa.string()),
-        "factor": pa.array(factors, pa.float64()),
-    }
-    return cells.sparkSession.createDataFrame(pa.table(columns))
+    return cells.sparkSession.createDataFrame(_balance_in_memory(cells.toArrow(), dimensions))
 
 
-def _solve_in_memory(
-    table: list[Row], dimensions: Sequence[str], levels: list[tuple[str, str | None]]
-) -> np.ndarray:
-    """Rescale each dimension in turn, then take a Newton step, until nothing moves.
+def _balance_in_memory(cells: pa.Table, dimensions: Sequence[str]) -> pa.Table:
+    coded = [cells[name].combine_chunks().dictionary_encode("encode") for name in dimensions]
+    sizes = [len(column.dictionary) for column in coded]
+    starts = np.cumsum([0, *sizes])
+    members = np.array([column.indices.to_numpy() + start for column, start in zip(coded, starts)])
+    factors = solve_factors(members, cells["_rows"].to_numpy(), cells["_total"].to_numpy())
+    levels = pa.concat_arrays([column.dictionary for column in coded])
+    return pa.table({"dimension": np.repeat(dimensions, sizes), "level": levels, "factor": factors})
 
-    Rescaling alone crawls when levels almost always occur together. Newton's method does not.
-    """
-    numbers = {level: number for number, level in enumerate(levels)}
-    members = np.array([[numbers[name, cell[name]] for cell in table] for name in dimensions])
-    rows, totals = np.array([(cell["_rows"], cell["_total"]) for cell in table], dtype=float).T
-    logs = np.zeros(len(levels))
 
-    def fitted() -> np.ndarray:
-        return rows * np.exp(logs[members].sum(axis=0))
+def solve_factors(members: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The factor of each level. ``members`` holds a level's number per dimension and cell.
+
+    Each pass rescales the dimensions in turn and then takes a Newton step. Rescaling alone crawls
+    when levels almost always occur together, and Newton's method alone can overshoot.
+    """
 
     def per_level(values: np.ndarray) -> np.ndarray:
-        return np.bincount(members.ravel(), np.tile(values, len(dimensions)))
+        return np.bincount(members.ravel(), np.tile(values, len(members)))
+
+    def per_cell(values: np.ndarray) -> np.ndarray:
+        return values[members].sum(axis=0)
+
+    def newton_step(fitted: np.ndarray) -> np.ndarray:
+        def curvature(step: np.ndarray) -> np.ndarray:
+            return per_level(fitted * per_cell(step))
 
+        return _conjugate_gradients(curvature, per_level(fitted), per_level(totals - fitted))
+
+    targets = per_level(totals)
+    logs = np.zeros(len(targets))
     for _ in range(MAX_PASSES):
         for own in map(np.unique, members):
-            logs[own] += np.log(per_level(totals) / per_level(fitted()))[own]
-        gaps = per_level(totals - fitted())
-        curvature = np.zeros((len(levels), len(levels)))
-        np.add.at(curvature, (members[:, None], members[None, :]), fitted())
-        # The factors' scale is free, which makes the matrix singular without a little extra weight.
-        curvature[np.diag_indices(len(levels))] *= 1 + 1e-13
-        step = np.linalg.solve(curvature, gaps)
-        change = np.abs(step[members].sum(axis=0)).max()
+            logs[own] += np.log(targets / per_level(rows * np.exp(per_cell(logs))))[own]
+        fitted = rows * np.exp(per_cell(logs))
+        step = newton_step(fitted)
+        change = np.abs(per_cell(step)).max(initial=0.0)
         logs += step / max(1.0, change)
-        at_rounding_level = np.abs(gaps / per_level(totals)).max() < 1e-14
-        if change < TOLERANCE or at_rounding_level:
+        only_rounding_left = np.all(np.abs(per_level(totals - fitted)) < 1e-14 * targets)
+        if change < TOLERANCE or only_rounding_left:
             return np.exp(logs)
     raise ArithmeticError(f"the factors did not settle in {MAX_PASSES} passes")
 
 
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, residual: np.ndarray
+) -> np.ndarray:
+    """Solve ``multiply(x) = residual`` to six digits, or down to the level of rounding errors."""
+    solution, direction = np.zeros(len(residual)), residual / diagonal
+    good_enough = max(1e-6 * np.abs(direction).max(initial=0.0), np.finfo(float).eps)
+    energy = residual @ direction
+    for _ in range(10 * len(residual)):
+        if np.abs(residual / diagonal).max() <= good_enough:
+            break
+        # The factors' scale is free, which makes the matrix singular without a little extra weight.
+        image = multiply(direction) + 1e-13 * diagonal * direction
+        length = energy / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        previous, energy = energy, residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / previous * direction
+    return solution
+
+
 def _balance_on_cluster(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Rescale each dimension in turn, until no level needs it. Every cell carries its factors."""
     factors = {name: f"_factor_{name}" for name in dimensions}

@@ -24,28 +24,41 @@ def one_edit_pairs(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
     """
     length = F.char_length(text)
     # A text takes part as the longer of a pair, and as the shorter with one position missing.
-    whole = texts.select(*keys, text, F.explode(F.array(length, length + 1)).alias("_width"))
-    whole = whole.where(F.col("_width") > 0).withColumns(
-        {"_masked": F.col(text), "_form": F.xxhash64(*keys, "_width")}
+    roles = texts.select(*keys, text, F.explode(F.array(length, length + 1)).alias("_longer"))
+    whole = roles.where(F.col("_longer") > 0).withColumns(
+        {
+            "_form": F.xxhash64(*keys, "_longer"),
+            "_offset": F.lit(0),
+            "_width": F.col("_longer"),
+            "_masked": F.col(text),
+        }
     )
     segment_size = F.ceil(F.least(F.col("_width") / 2, 2 * F.sqrt("_width"))).cast("int")
     segments = _shared(_mask(whole, segment_size))
     positions = _shared(_mask(segments, F.lit(1)))
 
-    first, second = f"{text}_a", f"{text}_b"
+    def unmasked(name: str) -> Column:
+        after = F.col("_longer") - F.col("_offset") - 1
+        return F.concat(F.left(name, "_offset"), F.right(name, after))
+
+    # Forms are hashes, so a pair is confirmed on the texts themselves.
+    first, second, place = f"{text}_a", f"{text}_b", [*keys, "_form", "_longer", "_offset"]
     pairs = lookup(
-        positions.select(*keys, "_form", F.col(text).alias(first)),
-        positions.select(*keys, "_form", F.col(text).alias(second)),
-        [*keys, "_form"],
+        positions.select(*place, F.col(text).alias(first)),
+        positions.select(*place, F.col(text).alias(second)),
+        place,
         "inner",
-        where=F.col(first) < F.col(second),
+        where=(F.col(first) < F.col(second)) & (unmasked(first) == unmasked(second)),
     )
-    # Forms are hashes, so a pair is confirmed on the texts themselves.
-    return pairs.drop("_form").distinct().where(F.levenshtein(first, second, 1) == 1)
+    return pairs.select(*keys, first, second).distinct()
 
 
 def _mask(forms: DataFrame, size: Column) -> DataFrame:
-    """Narrow each masked stretch of ``_width`` positions down to each of its pieces of ``size``."""
+    """Narrow the mask of each form down to each of its pieces of ``size`` positions.
+
+    A mask covers ``_width`` positions from ``_offset`` and hides the text ``_masked``, which is one
+    shorter for the shorter of a pair. ``_form`` is a hash of everything outside the mask.
+    """
     start = F.col("_start")
     width = F.least(size, F.col("_width") - start)
     hidden = width - (F.col("_width") - F.char_length("_masked"))
@@ -55,8 +68,9 @@ def _mask(forms: DataFrame, size: Column) -> DataFrame:
         .withColumns(
             {
                 "_form": F.xxhash64("_form", start, before, after),
-                "_masked": F.substr("_masked", start + 1, hidden),
+                "_offset": F.col("_offset") + start,
                 "_width": width,
+                "_masked": F.substr("_masked", start + 1, hidden),
             }
         )
         .drop("_start")

@@ -177,6 +177,17 @@ class TestRelativities:
         cells = {("a", "x", "G"): 10**6, ("b", "y", "G"): 10**6, ("a", "y", "G"): 1}
         self.assert_recovers_a_product(spark, cells | {("c", "z", None): 3})
 
+    def test_thousands_of_rare_levels_balance(self):
+        rng = np.random.default_rng(0)
+        drawn = [rng.integers(*span, size=6_000) for span in [(0, 5), (5, 900), (900, 5_000)]]
+        members = np.unique(drawn, return_inverse=True)[1].reshape(3, -1)
+        rows = rng.choice([1, 1, 1, 10_000], size=6_000)
+        totals = rows * rng.lognormal(7, 1, size=6_000)
+        fitted = rows * balancing.solve_factors(members, rows, totals)[members].prod(axis=0)
+        for levels in members:
+            actual = np.bincount(levels, totals)
+            np.testing.assert_allclose(np.bincount(levels, fitted), actual, rtol=1e-9)
+
     def test_a_table_too_large_for_memory_is_balanced_on_the_cluster(self, spark, monkeypatch):
         monkeypatch.setattr(balancing, "MAX_LOCAL_CELLS", 3)
         cells = {(t, c, k): 50 for t in "ab" for c in "xy" for k in ("G", None)}
