@@ -20,6 +20,7 @@ MAX_LOCAL_CELLS = 500_000
 # The largest relative change of a fitted value at which the factors count as settled.
 TOLERANCE = 1e-11
 MAX_PASSES = 1_000
+MAX_GRADIENT_STEPS = 300
 
 
 def balance_factors(
@@ -82,11 +83,11 @@ def solve_factors(members: np.ndarray, rows: np.ndarray, totals: np.ndarray) ->
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, residual: np.ndarray
 ) -> np.ndarray:
-    """Solve ``multiply(x) = residual`` to six digits, or down to the level of rounding errors."""
+    """Solve ``multiply(x) = residual`` to about six digits. The next pass mends the rest."""
     solution, direction = np.zeros(len(residual)), residual / diagonal
-    good_enough = max(1e-6 * np.abs(direction).max(initial=0.0), np.finfo(float).eps)
+    good_enough = max(1e-6 * np.abs(direction).max(initial=0.0), 1e-18)
     energy = residual @ direction
-    for _ in range(10 * len(residual)):
+    for _ in range(min(10 * len(residual), MAX_GRADIENT_STEPS)):
         if np.abs(residual / diagonal).max() <= good_enough:
             break
         # The factors' scale is free, which makes the matrix singular without a little extra weight.
