@@ -7,6 +7,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.catalog import all_queries
@@ -62,6 +63,17 @@ class UsageError(ValueError):
     """The options do not fit the chosen query or stream."""
 
 
+# Faults of the input or the options, which are reported as a message without a traceback.
+_REFUSALS = (
+    AnalysisException,
+    FileNotFoundError,
+    GateError,
+    MissingColumnsError,
+    RulesError,
+    UsageError,
+)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0, or 1 if the input, the rules or the options were refused."""
     args = _parser().parse_args(argv)
@@ -73,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(f"lossbook {args.command}", args.master), args)
-    except (GateError, MissingColumnsError, RulesError, UsageError, FileNotFoundError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     return 0

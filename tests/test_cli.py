@@ -58,6 +58,13 @@ def test_a_refused_fact_fails_the_command(data, tmp_path, caplog):
     assert not (tmp_path / "marts").exists()
 
 
+def test_a_missing_source_or_an_existing_output_fails_the_command(data, tmp_path, caplog):
+    assert main(["profile", *sources(data, "absent")]) == 1
+    assert "PATH_NOT_FOUND" in caplog.text
+    assert main(["query", "products_prepared", f"--data={data}", f"--output={tmp_path}"]) == 1
+    assert "PATH_ALREADY_EXISTS" in caplog.text
+
+
 def test_profile_reports_schemas_and_figures(data, capsys, caplog):
     assert main(["profile", *sources(data)]) == 0
     assert json.loads(capsys.readouterr().out)["total_amount"] == 300.0
