@@ -60,6 +60,26 @@ def copy_only_part(spark: SparkSession, folder: str, target: str) -> None:
     )
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It must not exist yet."""
+    file_system, location = _locate(spark, path)
+    overwrite = False
+    stream = file_system.create(location, overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def change_part_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the data files that Spark has just written into ``folder`` another suffix."""
+    file_system, pattern = _locate(spark, join_path(escape_glob(folder), f"part-*{old}"))
+    for part in file_system.globStatus(pattern) or []:
+        _, target = _locate(spark, part.getPath().toString().removesuffix(old) + new)
+        if not file_system.rename(part.getPath(), target):
+            raise OSError(f"cannot create {target}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     file_system, location = _locate(spark, path)
