@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
-from lossbook.runtime.scratch import materialize
+from lossbook.runtime.scratch import Rounds, materialize
 
 
 def link_by_key(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -31,9 +31,10 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """Each ``node`` that is linked to another, with the lowest node of its ``component``."""
     high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
     edges = edges.where(high != low).select(high.alias("high"), low.alias("low"))
-    edges = materialize(edges.distinct())
+    rounds = Rounds()
+    edges = rounds.advance(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = rounds.advance(_small_star(rounds.advance(_large_star(edges))))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)

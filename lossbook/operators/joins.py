@@ -1,17 +1,19 @@
 """Joins from a large, possibly skewed table to a dimension."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.reshape import union_all
-from lossbook.operators.skew import HotKeys, find_hot_keys
+from lossbook.operators.skew import HotKeys, HotKeySource, find_hot_keys
 
 # The size in bytes up to which a code list or a summary is broadcast.
 SMALL_TABLE_LIMIT = 16 * 1024 * 1024
 
 _SALT = "_salt"
+_EXPLODES = re.compile(r"^[ :+-]*Generate ", re.MULTILINE)
 
 
 def lookup(
@@ -23,6 +25,7 @@ def lookup(
     where: Column | None = None,
     null_safe: bool = False,
     few_keys: bool = False,
+    hot_keys: HotKeySource | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a dimension on ``keys``, which both sides name alike, and on ``where``.
 
@@ -32,6 +35,8 @@ def lookup(
 
     Before a shuffle, the keys of ``rows`` are sampled at once, and the hot ones are salted. Spark's
     own skew handling does not apply when the dimension comes straight out of an aggregation.
+    Sampling runs the plan of ``rows`` an extra time. Where that plan is a join, or the answer is
+    known, pass ``hot_keys`` instead.
 
     Shuffling on ``few_keys``, such as product codes or countries, is so costly that the limit for
     broadcasting is then ``SMALL_TABLE_LIMIT``, whatever the session's threshold.
@@ -46,7 +51,7 @@ def lookup(
     if fits_broadcast(rows):
         wanted = F.broadcast(rows.select(*keys).distinct())
         dimension = join_on(dimension, wanted, keys, "left_semi", null_safe=null_safe)
-    if hot := find_hot_keys(rows, keys):
+    if hot := hot_keys() if hot_keys else find_hot_keys(rows, keys):
         rows, dimension = _salted(rows, dimension, keys, hot)
         keys = [*keys, _SALT]
     return join_on(rows, dimension, keys, how, where=where, null_safe=null_safe).drop(_SALT)
@@ -76,11 +81,13 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """Whether the planner's size of the rows is within ``limit`` bytes.
 
     That size comes from the files read, takes no credit for filters or grouping, and is unlimited
-    when it is unknown.
+    when it is unknown. The planner does not see how far ``explode`` multiplies rows, so such a
+    plan never fits.
     """
     if limit is None:
         limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= limit and not _EXPLODES.search(plan.toString())
 
 
 def within(point: str, start: str, end: str) -> Column:

@@ -1,8 +1,9 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from lossbook.functions import ColumnOrName
 SAMPLE_FRACTION = 0.01
 # A key that is sampled less often than this is small, or cannot be told from chance.
 MIN_SAMPLED_ROWS = 20
-# Any key beyond the largest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 # A key is hot when its rows alone would fill this much of an average shuffle partition.
 HOT_PARTITION_SHARE = 0.5
 
@@ -30,6 +29,10 @@ class HotKeys:
         return F.xxhash64(*keys).isin(*self.hashes)
 
 
+# Answers which keys are hot, and is asked only if rows really have to be shuffled.
+HotKeySource = Callable[[], HotKeys | None]
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Look for hot keys in a sample of the key columns; ``None`` if there are none.
 
@@ -38,11 +41,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     frequent = sample.rollup("hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    counts = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No more keys than this can be hot. One more row holds the size of the sample.
+    most = math.ceil(partitions / HOT_PARTITION_SHARE)
+    counts = dict(frequent.orderBy(F.desc("count"), "hash").take(most + 1))
     limit = counts.pop(None, 0) / partitions * HOT_PARTITION_SHARE
     hot = {key: count for key, count in counts.items() if count > limit}
     if not hot:
         return None
     # Pieces fall on partitions at random, so they are cut well below the limit.
     return HotKeys(tuple(hot), pieces=math.ceil(4 * max(hot.values()) / limit))
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> HotKeySource:
+    """A table's hot keys, searched at most once for all joins of it or of any part of it."""
+    return cache(lambda: find_hot_keys(rows, keys))
+
+
+def no_hot_keys() -> None:
+    """The hot keys of a table in which no key repeats."""

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.runtime.session import overridden
-from lossbook.runtime.storage import join_path, make_temporary_folder
+from lossbook.runtime.storage import join_path, make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,10 +27,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors and cuts the lineage. It also tells the
     planner the true size of the rows, which decides whether they may be broadcast.
     """
-    spark = rows.sparkSession
-    path = join_path(scratch_folder(spark, "step"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Rounds:
+    """Materializes the states of an iteration, and keeps only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state. The one before can no longer be read afterwards."""
+        folder = scratch_folder(rows.sparkSession, "round")
+        state = _written(rows, folder)
+        if self._folder:
+            remove_temporary_folder(rows.sparkSession, self._folder)
+        self._folder = folder
+        return state
 
 
 @contextmanager
@@ -46,6 +59,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():

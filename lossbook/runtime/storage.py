@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,9 +31,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def folders_holding(spark: SparkSession, root: str, file_name: str) -> list[str]:
     """Names of the folders directly under ``root`` that hold a file of this name."""
-    file_system, pattern = _locate(spark, join_path(escape_glob(root), "*", file_name))
-    matches = file_system.globStatus(pattern) or []
-    return [match.getPath().getParent().getName() for match in matches]
+    return [folder for folder, _ in entries_named(spark, root, [file_name])]
+
+
+def entries_named(spark: SparkSession, root: str, names: Sequence[str]) -> list[tuple[str, str]]:
+    """Each folder directly under ``root`` that holds one of these plain names, with that name."""
+    if not names:
+        return []
+    any_name = "{" + ",".join(names) + "}"
+    file_system, pattern = _locate(spark, join_path(escape_glob(root), "*", any_name))
+    paths = [match.getPath() for match in file_system.globStatus(pattern) or []]
+    return [(path.getParent().getName(), path.getName()) for path in paths]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -89,6 +98,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` now. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        with_content = True
+        file_system.delete(location, with_content)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import union_all
+from lossbook.operators.skew import no_hot_keys
 from lossbook.runtime import storage
 
 # A new snapshot is due at this many change folders, or when they reach this share of its size.
@@ -41,6 +42,7 @@ class KeyedTable:
     """Rows stored under ``path`` and replaced by ``keys``.
 
     Stored rows with a null key are never replaced, unless ``null_keys`` makes null a key value.
+    ``unique`` promises one row per key, which spares every read the search for hot keys.
 
     The writing methods take an optional ``version``. The latest version is not written a second
     time, so a stream that passes its batch number can replay a batch without harm. An older version
@@ -48,12 +50,19 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], *, null_keys: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        *,
+        null_keys: bool = False,
+        unique: bool = False,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
         self.null_keys = null_keys
+        self._join = {"null_safe": null_keys, "hot_keys": no_hot_keys if unique else None}
 
     def latest_version(self) -> int:
         """The number of the last complete write; -1 if there is none."""
@@ -77,7 +86,7 @@ class KeyedTable:
 
         def narrow(rows: DataFrame) -> DataFrame:
             candidates = rows.where(in_range)
-            return lookup(candidates, keys, self.keys, "left_semi", null_safe=self.null_keys)
+            return lookup(candidates, keys, self.keys, "left_semi", **self._join)
 
         snapshot, changes = self._open(version)
         return self._apply(narrow(snapshot), None if changes is None else narrow(changes))
@@ -161,7 +170,7 @@ class KeyedTable:
         if changes is None:
             return snapshot
         changed = changes.select(self.keys)
-        kept = lookup(snapshot, changed, self.keys, "left_anti", null_safe=self.null_keys)
+        kept = lookup(snapshot, changed, self.keys, "left_anti", **self._join)
         return kept.unionByName(changes.where(~F.col(_DELETED)).select(snapshot.columns))
 
     def _snapshot_is_due(self, live: list[_Commit]) -> bool:
