@@ -1,26 +1,35 @@
 """Multiplicative factors under which fitted and actual totals agree on every level.
 
 This is the marginal-totals method of Bailey (1963), which equals a Poisson regression with a log
-link. Its input is one row per combination of levels, however many claims lie behind it.
+link. Rescaling one dimension after another crawls when levels almost always occur together, so the
+factors are found by Newton's method instead.
+
+The cells stay in Spark, however few or many they are. Each pass over them is one aggregation, and
+only a fixed number of sums per level reaches the application.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.joins import lookup
-from lossbook.operators.reshape import stack
-from lossbook.runtime.scratch import materialize
+from lossbook.runtime.scratch import cached
 
-# A rating table of up to this size is solved in memory. A larger one is balanced on the cluster.
-MAX_LOCAL_CELLS = 500_000
 # The largest relative change of a fitted value at which the factors count as settled.
 TOLERANCE = 1e-11
-MAX_PASSES = 1_000
-MAX_GRADIENT_STEPS = 300
+# Changes this small that no longer shrink are rounding error.
+ROUNDING_CHANGE = 1e-7
+# The sums of this many pairs of levels, per level, guide the search for a step. More save passes.
+PAIRS_PER_LEVEL = 16
+# The factors' scale is free, which makes the equations singular without a little extra weight.
+RIDGE = 1e-13
+
+_Operator = Callable[[np.ndarray], np.ndarray]
 
 
 def balance_factors(
@@ -30,95 +39,134 @@ def balance_factors(
 
     A cell's fitted total is its ``rows`` times the factors of its levels. Null is a level.
     """
-    cells = cells.select(*dimensions, F.col(rows).alias("_rows"), F.col(total).alias("_total"))
-    if cells.count() > MAX_LOCAL_CELLS:
-        return _balance_on_cluster(cells, dimensions)
-    return cells.sparkSession.createDataFrame(_balance_in_memory(cells.toArrow(), dimensions))
-
-
-def _balance_in_memory(cells: pa.Table, dimensions: Sequence[str]) -> pa.Table:
-    coded = [cells[name].combine_chunks().dictionary_encode("encode") for name in dimensions]
-    sizes = [len(column.dictionary) for column in coded]
-    starts = np.cumsum([0, *sizes])
-    members = np.array([column.indices.to_numpy() + start for column, start in zip(coded, starts)])
-    factors = solve_factors(members, cells["_rows"].to_numpy(), cells["_total"].to_numpy())
-    levels = pa.concat_arrays([column.dictionary for column in coded])
-    return pa.table({"dimension": np.repeat(dimensions, sizes), "level": levels, "factor": factors})
-
-
-def solve_factors(members: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The factor of each level. ``members`` holds a level's number per dimension and cell.
-
-    Each pass rescales the dimensions in turn and then takes a Newton step. Rescaling alone crawls
-    when levels almost always occur together, and Newton's method alone can overshoot.
-    """
-
-    def per_level(values: np.ndarray) -> np.ndarray:
-        return np.bincount(members.ravel(), np.tile(values, len(members)))
-
-    def per_cell(values: np.ndarray) -> np.ndarray:
-        return values[members].sum(axis=0)
-
-    def newton_step(fitted: np.ndarray) -> np.ndarray:
-        def curvature(step: np.ndarray) -> np.ndarray:
-            return per_level(fitted * per_cell(step))
-
-        return _conjugate_gradients(curvature, per_level(fitted), per_level(totals - fitted))
-
-    targets = per_level(totals)
-    logs = np.zeros(len(targets))
-    for _ in range(MAX_PASSES):
-        for own in map(np.unique, members):
-            logs[own] += np.log(targets / per_level(rows * np.exp(per_cell(logs))))[own]
-        fitted = rows * np.exp(per_cell(logs))
-        step = newton_step(fitted)
-        change = np.abs(per_cell(step)).max(initial=0.0)
-        logs += step / max(1.0, change)
-        only_rounding_left = np.all(np.abs(per_level(totals - fitted)) < 1e-14 * targets)
-        if change < TOLERANCE or only_rounding_left:
-            return np.exp(logs)
-    raise ArithmeticError(f"the factors did not settle in {MAX_PASSES} passes")
+    spark = cells.sparkSession
+    by_level = cells.unpivot([rows, total], list(dimensions), "dimension", "level")
+    sums = by_level.groupBy("dimension", "level").sum(rows, total).toArrow()
+    sums = sums.sort_by([("dimension", "ascending"), ("level", "ascending")])
+    levels = sums.select(["dimension", "level"])
+    counts, targets = (column.to_numpy() for column in sums.columns[2:])
+
+    numbered = spark.createDataFrame(levels.append_column("_number", [np.arange(len(levels))]))
+    for name in dimensions:
+        own = numbered.where(F.col("dimension") == name).select("level", "_number")
+        cells = lookup(cells, own.toDF(name, "_number"), [name], null_safe=True, few_keys=True)
+        cells = cells.withColumn(name, F.col("_number").cast("int")).drop("_number")
+    with cached(cells.select(*dimensions, rows, total)) as coded:
+        table = _RatingTable(coded, dimensions, F.col(rows), F.col(total), targets)
+        logs = _settle(table, np.log(targets / counts) / len(dimensions))
+    return spark.createDataFrame(levels.append_column("factor", [np.exp(logs)]))
+
+
+@dataclass(frozen=True)
+class _Margins:
+    """The fitted total and the shortfall of each level, and the fitted totals of some pairs."""
+
+    fitted: np.ndarray
+    shortfall: np.ndarray
+    pairs: np.ndarray
+    shared: np.ndarray
+    dimensions: int
+
+    def rough_step(self, shortfall: np.ndarray) -> np.ndarray:
+        """The Newton step if each pair that was left out weighed on its two levels alone."""
+        ends, others = self.pairs.ravel(), self.pairs[::-1].ravel()
+        weights, size = np.tile(self.shared, 2), len(self.fitted)
+        own = self.dimensions * self.fitted - np.bincount(ends, weights, size)
+
+        def response(step: np.ndarray) -> np.ndarray:
+            return own * step + np.bincount(ends, weights * step[others], size)
+
+        return _conjugate_gradients(response, lambda rest: rest / own, shortfall, own, 1e-7)
+
+
+@dataclass(frozen=True)
+class _RatingTable:
+    """Cells whose levels are numbers, and the passes over them."""
+
+    cells: DataFrame
+    dimensions: Sequence[str]
+    rows: Column
+    total: Column
+    targets: np.ndarray
+
+    def margins(self, logs: np.ndarray) -> _Margins:
+        """Sums for every level, and for the pairs that are the largest part of either level."""
+        fitted, targets = self._fitted(logs), _array(self.targets)
+        ends = combinations_with_replacement(map(F.col, self.dimensions), 2)
+        pairs = F.array(*(F.struct(one.alias("one"), other.alias("other")) for one, other in ends))
+        one, other = F.col("one"), F.col("other")
+        strength = F.col("fitted") / F.least(targets[one], targets[other])
+        sums = (
+            self.cells.select(fitted.alias("fitted"), self.total.alias("total"), F.inline(pairs))
+            .groupBy(one, other)
+            .agg(F.sum("fitted").alias("fitted"), F.sum(F.col("total") - F.col("fitted")))
+            .orderBy(F.when(one == other, one).asc_nulls_last(), strength.desc(), one, other)
+            .limit((1 + PAIRS_PER_LEVEL) * len(logs))
+        )
+        *numbers, totals, shortfalls = (column.to_numpy() for column in sums.toArrow().columns)
+        own, shared = slice(len(logs)), slice(len(logs), None)
+        kept = np.array(numbers)[:, shared]
+        return _Margins(totals[own], shortfalls[own], kept, totals[shared], len(self.dimensions))
+
+    def response(self, logs: np.ndarray, step: np.ndarray) -> np.ndarray:
+        """How fast each level's fitted total grows along a step."""
+        growth = (self._fitted(logs) * self._per_cell(step)).alias("growth")
+        by_level = self.cells.select(F.explode(F.array(*self.dimensions)).alias("level"), growth)
+        return by_level.groupBy("level").sum("growth").toArrow().sort_by("level")[1].to_numpy()
+
+    def extremes(self, step: np.ndarray) -> tuple[float, float]:
+        """The lowest and the highest change of any cell's logarithm under a step."""
+        change = self._per_cell(step)
+        return self.cells.agg(F.min(change), F.max(change)).first()
+
+    def _fitted(self, logs: np.ndarray) -> Column:
+        return self.rows * F.exp(self._per_cell(logs))
+
+    def _per_cell(self, values: np.ndarray) -> Column:
+        by_level = _array(values)
+        return sum((by_level[F.col(name)] for name in self.dimensions), F.lit(0.0))
+
+
+def _settle(table: _RatingTable, logs: np.ndarray) -> np.ndarray:
+    """Take Newton steps until nothing is left to gain. Each is damped so that it cannot do harm."""
+    previous = np.inf
+    while len(logs):
+        margins = table.margins(logs)
+        noise = 1e-15 * (1 + len(table.dimensions) * np.abs(logs).max())
+        if not np.any(np.abs(margins.shortfall) > noise * table.targets):
+            break
+        response = partial(table.response, logs)
+        step = _conjugate_gradients(
+            response, margins.rough_step, margins.shortfall, margins.fitted, 1e-3
+        )
+        lowest, highest = table.extremes(step)
+        logs = logs + step * (np.log1p(highest) / highest if highest > 0.5 else 1)
+        change = max(highest, -lowest)
+        if not change > TOLERANCE or previous <= change < ROUNDING_CHANGE:
+            break
+        previous = change
+    return logs
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, residual: np.ndarray
+    multiply: _Operator, guess: _Operator, wanted: np.ndarray, scale: np.ndarray, error: float
 ) -> np.ndarray:
-    """Solve ``multiply(x) = residual`` to about six digits. The next pass mends the rest."""
-    solution, direction = np.zeros(len(residual)), residual / diagonal
-    good_enough = max(1e-6 * np.abs(direction).max(initial=0.0), 1e-18)
-    energy = residual @ direction
-    for _ in range(min(10 * len(residual), MAX_GRADIENT_STEPS)):
-        if np.abs(residual / diagonal).max() <= good_enough:
+    """Solve ``multiply(x) = wanted`` to a relative ``error``; ``guess`` does so roughly."""
+    solution, direction, rest, energy = np.zeros(len(wanted)), 0.0, wanted, 1.0
+    good_enough = max(error * np.abs(wanted / scale).max(), 1e-18)
+    # Without rounding, as many steps as there are unknowns would do.
+    for _ in range(10 * len(wanted)):
+        if not np.abs(rest / scale).max() > good_enough:
             break
-        # The factors' scale is free, which makes the matrix singular without a little extra weight.
-        image = multiply(direction) + 1e-13 * diagonal * direction
-        length = energy / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        previous, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + energy / previous * direction
+        guessed = guess(rest)
+        previous, energy = energy, rest @ guessed
+        direction = guessed + energy / previous * direction
+        image = multiply(direction) + RIDGE * scale * direction
+        length = (rest @ direction) / (direction @ image)
+        solution, rest = solution + length * direction, rest - length * image
     return solution
 
 
-def _balance_on_cluster(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Rescale each dimension in turn, until no level needs it. Every cell carries its factors."""
-    factors = {name: f"_factor_{name}" for name in dimensions}
-    cells = cells.withColumns({factor: F.lit(1.0) for factor in factors.values()})
-    fitted = F.col("_rows")
-    for factor in factors.values():
-        fitted = fitted * F.col(factor)
-
-    for _ in range(MAX_PASSES):
-        change = 0.0
-        for name, factor in factors.items():
-            scales = cells.groupBy(name).agg((F.sum("_total") / F.sum(fitted)).alias("_scale"))
-            change = max(change, scales.agg(F.max(F.abs(F.log("_scale")))).first()[0])
-            scaled = lookup(cells, scales, [name], "inner", null_safe=True, few_keys=True)
-            scaled = scaled.withColumn(factor, F.col(factor) * F.col("_scale"))
-            cells = materialize(scaled.drop("_scale"))
-        if change < TOLERANCE:
-            by_dimension = {
-                name: cells.groupBy(F.col(name).alias("level")).agg(F.max(factor).alias("factor"))
-                for name, factor in factors.items()
-            }
-            return stack("dimension", by_dimension)
-    raise ArithmeticError(f"the factors did not settle in {MAX_PASSES} passes")
+def _array(values: np.ndarray) -> Column:
+    """A constant array. As one text it reaches the JVM in one call, and loses no digit."""
+    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
