@@ -1,7 +1,7 @@
 """What to expect of a new claim: whether it will be approved, and how much it will cost.
 
-Both models take claims with their customers. They learn from the claims before ``cutoff`` and score
-all claims from that day on, so a scored claim's own outcome never reaches the model.
+Both models learn from the claims before ``cutoff`` and score all claims from that day on, so a
+scored claim's own outcome never reaches the model.
 """
 
 from datetime import date
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.ratios import clamp
 from lossbook.models.linear import Predictors, fit_classes, fit_mean
+from lossbook.plans.fact import attach_customers, claims_by_day
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 
 # Predicted amounts are kept between a cent and about a trillion, as natural logarithms.
@@ -20,7 +21,7 @@ _TREND_YEARS = 10
 
 
 def approval_probabilities(
-    enriched: DataFrame, cutoff: date, rules: BusinessRules = DEFAULT_RULES
+    claims: DataFrame, conformed: DataFrame, cutoff: date, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """The chance of approval, by logistic regression on the approved and rejected claims.
 
@@ -28,46 +29,46 @@ def approval_probabilities(
     alone would make later claims look less likely to be approved.
     """
     amount, tenure = F.col("claim_amount"), F.datediff("claim_date", "registration_date")
-    described = enriched.withColumns(
-        {
-            "abroad": (F.col("claim_country") != F.col("customer_country")).cast("string"),
-            "tenure": F.when(tenure < 0, "not yet registered")
-            .when(tenure < 180, "first half year")
-            .when(tenure < 365, "second half year")
-            .when(tenure >= 365, "established"),
-            "has_amount": (amount > 0).cast("string"),
-            "log_thousands": F.coalesce(F.rint(F.log(amount / 1000) * 4) / 4, F.lit(0.0)),
-            "years": _years_since(cutoff),
-        }
-    )
+    described = {
+        "abroad": (F.col("claim_country") != F.col("customer_country")).cast("string"),
+        "tenure": F.when(tenure < 0, "not yet registered")
+        .when(tenure < 180, "first half year")
+        .when(tenure < 365, "second half year")
+        .when(tenure >= 365, "established"),
+        "has_amount": (amount > 0).cast("string"),
+        "log_thousands": F.coalesce(F.rint(F.log(amount / 1000) * 4) / 4, F.lit(0.0)),
+    }
     predictors = Predictors(
         factors=("claim_type", "claim_country", "tier", "abroad", "tenure", "has_amount"),
         numbers=("log_thousands", "years"),
     )
-    earlier, later = _split(described, cutoff)
-    scores = fit_classes(earlier, "status", (rules.rejected, rules.approved), predictors)
-    probability = 1 / (1 + F.exp(scores[rules.rejected] - scores[rules.approved]))
-    return later.select("claim_id", "status", probability.alias("approval_probability"))
+    decisions = (rules.rejected, rules.approved)
+    earlier, later = _split(claims, conformed, cutoff, F.col("status").isin(*decisions))
+    model = fit_classes(earlier.withColumns(described), "status", decisions, predictors)
+    probability = 1 / (1 + F.exp(F.col("scores")[0] - F.col("scores")[1]))
+    scored = model.apply(later.withColumns(described))
+    return scored.select("claim_id", "status", probability.alias("approval_probability"))
 
 
-def typical_amounts(enriched: DataFrame, cutoff: date) -> DataFrame:
+def typical_amounts(claims: DataFrame, conformed: DataFrame, cutoff: date) -> DataFrame:
     """The typical amount, by regression of the log amount on type, place, tier and inflation.
 
     Amounts are long-tailed, so this estimates their median. It is not an expected cost.
     """
-    described = enriched.withColumn("years", _years_since(cutoff))
     predictors = Predictors(factors=("claim_type", "claim_country", "tier"), numbers=("years",))
-    earlier, later = _split(described, cutoff)
-    paid = earlier.where(F.col("claim_amount") > 0)
-    log_amount = clamp(fit_mean(paid, F.log("claim_amount"), predictors), *_LOG_AMOUNT_RANGE)
-    predicted = F.exp(log_amount).alias("predicted_amount")
-    return later.select("claim_id", "claim_type", "claim_amount", predicted)
-
-
-def _years_since(cutoff: date) -> Column:
-    return clamp(F.year("claim_date") - cutoff.year, -_TREND_YEARS, _TREND_YEARS)
+    earlier, later = _split(claims, conformed, cutoff, F.col("claim_amount") > 0)
+    model = fit_mean(earlier, F.log("claim_amount"), predictors)
+    predicted = F.exp(clamp(F.col("scores")[0], *_LOG_AMOUNT_RANGE)).alias("predicted_amount")
+    return model.apply(later).select("claim_id", "claim_type", "claim_amount", predicted)
 
 
-def _split(claims: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col("claim_date") < F.lit(cutoff)
-    return claims.where(is_earlier), claims.where(~is_earlier)
+def _split(
+    claims: DataFrame, conformed: DataFrame, cutoff: date, is_example: Column
+) -> list[DataFrame]:
+    """The examples before the cutoff and all claims from then on, with customers and ``years``."""
+    dated, is_earlier = claims_by_day(claims), F.col("claim_date") < F.lit(cutoff)
+    years = clamp(F.year("claim_date") - cutoff.year, -_TREND_YEARS, _TREND_YEARS)
+    return [
+        attach_customers(dated.where(wanted), conformed).withColumn("years", years)
+        for wanted in (is_earlier & is_example, ~is_earlier)
+    ]

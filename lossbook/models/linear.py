@@ -1,23 +1,28 @@
-"""Linear and logistic regression on condensed rows, returned as column expressions."""
+"""Linear and logistic regression on condensed rows, applied through tables of effects.
+
+Every level of every factor has an effect of its own. Features are sparse, so a row costs the same
+however many levels there are.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.operators.joins import lookup
+from lossbook.operators.reshape import named, union_all
 from lossbook.runtime.scratch import materialize
 
-# Each factor's most frequent levels get an effect of their own. Rarer and unseen ones get none.
-MAX_LEVELS = 50
 # Effects are pulled towards zero as if by this many neutral rows, which steadies rare levels.
 PRIOR_ROWS = 3.0
 
-_Level = tuple[str, str | None]
-
 
 @dataclass(frozen=True)
 class Predictors:
@@ -28,84 +33,108 @@ class Predictors:
 
 
 @dataclass(frozen=True)
-class _Design:
-    """Weighted training cells, and the factor levels that become indicator features."""
-
-    cells: DataFrame
-    levels: list[_Level]
-    numbers: tuple[str, ...]
-    rows: int
-
-    def training_set(self) -> DataFrame:
-        indicators = [F.col(factor).eqNullSafe(level) for factor, level in self.levels]
-        features = F.concat(F.array(*indicators).cast("array<double>"), F.array(*self.numbers))
-        return self.cells.select("label", "weight", array_to_vector(features).alias("features"))
-
-    def settings(self) -> dict[str, object]:
-        return {"weightCol": "weight", "regParam": PRIOR_ROWS / self.rows, "standardization": False}
-
-    def score(self, intercept: float, coefficients: Sequence[float]) -> Column:
-        effects: dict[str, Column] = {}
-        for (factor, level), effect in zip(self.levels, coefficients):
-            when = effects[factor].when if factor in effects else F.when
-            effects[factor] = when(F.col(factor).eqNullSafe(level), float(effect))
-        slopes = zip(self.numbers, coefficients[len(self.levels) :])
-        terms = [effect.otherwise(0.0) for effect in effects.values()]
-        terms += [F.col(number) * float(slope) for number, slope in slopes]
-        return sum(terms, F.lit(float(intercept)))
-
-
-def fit_mean(rows: DataFrame, target: Column, predictors: Predictors) -> Column:
+class LinearModel:
+    """For one or more outputs: intercepts, slopes by number, and a table of effects by factor."""
+
+    intercepts: Sequence[float]
+    slopes: dict[str, Sequence[float]] = field(default_factory=dict)
+    effects: dict[str, pa.Table] = field(default_factory=dict)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``scores``, an array with one score per output. An unseen level has no effect."""
+        scores = [
+            sum((F.col(name) * slopes[n] for name, slopes in self.slopes.items()), F.lit(intercept))
+            for n, intercept in enumerate(self.intercepts)
+        ]
+        rows = rows.withColumn("scores", F.array(*scores))
+        added = [F.col("scores")[n] + F.zeroifnull(F.col("_effect")[n]) for n in range(len(scores))]
+        for factor, effects in self.effects.items():
+            table = rows.sparkSession.createDataFrame(effects).toDF(factor, "_effect")
+            rows = lookup(rows, table, [factor], null_safe=True, few_keys=True)
+            rows = rows.withColumn("scores", F.array(*added)).drop("_effect")
+        return rows
+
+
+def fit_mean(rows: DataFrame, target: Column, predictors: Predictors) -> LinearModel:
     """The least-squares prediction of ``target``; 0 if there are no rows to learn from."""
-    cells = rows.groupBy(*predictors.factors, *predictors.numbers).agg(
+    cells = rows.groupBy(*_cell_columns(predictors)).agg(
         F.avg(target).alias("label"), F.count("*").alias("weight")
     )
-    design = _design(cells, predictors)
-    lowest, highest = design.cells.agg(F.min("label"), F.max("label")).first()
-    if lowest is None or highest - lowest < 1e-6:
-        return F.lit(lowest or 0.0)
-    model = LinearRegression(solver="normal", **design.settings()).fit(design.training_set())
-    return design.score(model.intercept, model.coefficients.toArray())
+    cells = materialize(cells)
+    count, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    if not count or highest - lowest < 1e-6:
+        return LinearModel([lowest or 0.0])
+    design = _Design(cells, predictors)
+    model = LinearRegression(**_settings(count)).fit(design.features(cells))
+    return design.model([model.intercept], model.coefficients.toArray()[:, None])
 
 
 def fit_classes(
     rows: DataFrame, target: str, classes: Sequence[str], predictors: Predictors
-) -> dict[str, Column]:
+) -> LinearModel:
     """For each class, its log probability up to a constant that all classes share.
 
     Only rows whose ``target`` is one of the classes are used. Without any, all are equally likely.
     """
     label = (F.array_position(F.lit(list(classes)), F.col(target)) - 1).alias("label")
-    cells = (
+    cells = materialize(
         rows.where(F.col(target).isin(*classes))
-        .groupBy(*predictors.factors, *predictors.numbers, label)
+        .groupBy(*_cell_columns(predictors), label)
         .agg(F.count("*").alias("weight"))
     )
-    design = _design(cells, predictors)
-    if not design.rows:
-        return {name: F.lit(0.0) for name in classes}
-    # A fraction of a row of every class keeps the score of a class without examples finite.
-    training = design.training_set()
-    every_class = F.explode(F.sequence(F.lit(0), F.lit(len(classes) - 1)))
-    neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(design.levels) + len(design.numbers)))
-    anchors = rows.sparkSession.range(1, numPartitions=1).select(every_class, F.lit(0.5), neutral)
-    estimator = LogisticRegression(family="multinomial", tol=1e-4, **design.settings())
-    model = estimator.fit(training.union(anchors))
-    fitted = zip(classes, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
-    return {name: design.score(intercept, coefficients) for name, intercept, coefficients in fitted}
-
-
-def _design(cells: DataFrame, predictors: Predictors) -> _Design:
-    cells = materialize(cells)
-    of_factor = Window.partitionBy("factor")
-    frequent = (
-        cells.unpivot("weight", list(predictors.factors), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("weight").alias("rows"))
-        .withColumn("rank", F.row_number().over(of_factor.orderBy(F.desc("rows"), "level")))
-        .where(F.col("rank") <= MAX_LEVELS)
-        .collect()
+    (count,) = cells.agg(F.sum("weight")).first()
+    if not count:
+        return LinearModel([0.0] * len(classes))
+    # A fraction of a neutral row of every class keeps the score of a class without examples finite.
+    anchors = rows.sparkSession.range(len(classes), numPartitions=1).select(
+        F.col("id").alias("label"),
+        F.lit(0.5).alias("weight"),
+        *named(dict.fromkeys(predictors.numbers, F.lit(0))),
     )
-    frequent.sort(key=lambda level: (level.factor, level.rank))
-    rows = sum(level.rows for level in frequent if level.factor == predictors.factors[0])
-    return _Design(cells, [(row.factor, row.level) for row in frequent], predictors.numbers, rows)
+    design = _Design(cells, predictors)
+    estimator = LogisticRegression(family="multinomial", tol=1e-4, **_settings(count))
+    model = estimator.fit(design.features(union_all([cells, anchors])))
+    return design.model(model.interceptVector.toArray(), model.coefficientMatrix.toArray().T)
+
+
+class _Design:
+    """One indicator per level that the training cells hold, followed by the numbers."""
+
+    def __init__(self, cells: DataFrame, predictors: Predictors) -> None:
+        self.predictors = predictors
+        factors = list(predictors.factors)
+        indices, indicators = ([f"_{kind}_{name}" for name in factors] for kind in ("index", "is"))
+        steps = [
+            StringIndexer(
+                inputCols=factors,
+                outputCols=indices,
+                handleInvalid="keep",
+                stringOrderType="alphabetAsc",
+            ),
+            OneHotEncoder(inputCols=indices, outputCols=indicators),
+            VectorAssembler(inputCols=[*indicators, *predictors.numbers], outputCol="features"),
+        ]
+        self.encoder = Pipeline(stages=steps).fit(cells)
+
+    def features(self, cells: DataFrame) -> DataFrame:
+        return self.encoder.transform(cells).select("label", "weight", "features")
+
+    def model(self, intercepts: Sequence[float], coefficients: np.ndarray) -> LinearModel:
+        """The model whose coefficients are given as one row per feature."""
+        effects, rest = {}, coefficients.tolist()
+        for factor, labels in zip(self.predictors.factors, self.encoder.stages[0].labelsArray):
+            levels = pa.array([text[1:] if text[0] == "=" else None for text in labels], "string")
+            effects[factor] = pa.table({"level": levels, "effect": rest[: len(labels)]})
+            rest = rest[len(labels) :]
+        slopes = dict(zip(self.predictors.numbers, rest, strict=True))
+        return LinearModel(list(map(float, intercepts)), slopes, effects)
+
+
+def _cell_columns(predictors: Predictors) -> list[Column | str]:
+    """The predictors, with levels spelt so that MLlib takes null and empty text for levels too."""
+    labels = {name: F.nvl(F.concat(F.lit("="), name), F.lit("null")) for name in predictors.factors}
+    return [*named(labels), *predictors.numbers]
+
+
+def _settings(rows: int) -> dict[str, object]:
+    return {"weightCol": "weight", "regParam": PRIOR_ROWS / rows, "standardization": False}

@@ -15,7 +15,7 @@ from lossbook.models.frequency import expected_claims
 from lossbook.models.segments import segment_claimants
 from lossbook.models.tiers import impute_tiers
 from lossbook.plans.customers import conform_customers
-from lossbook.plans.fact import attach_customers, claims_by_day, claims_with_customers
+from lossbook.plans.fact import claims_with_customers
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.runtime.scratch import materialize, scratch_folder
 from lossbook.sources.tables import Tables
@@ -33,12 +33,12 @@ def claim_approval_model(
     year: int = HOLDOUT_YEAR,
 ) -> DataFrame:
     """The chance of approval of every claim from ``year`` on, learnt from earlier decisions."""
-    return approval_probabilities(_enriched(Tables(spark, data_dir)), date(year, 1, 1), rules)
+    return approval_probabilities(*_claims_and_customers(spark, data_dir), date(year, 1, 1), rules)
 
 
 def claim_severity_model(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """The typical amount of every claim from ``year`` on, learnt from earlier amounts."""
-    return typical_amounts(_enriched(Tables(spark, data_dir)), date(year, 1, 1))
+    return typical_amounts(*_claims_and_customers(spark, data_dir), date(year, 1, 1))
 
 
 def claim_frequency_model(
@@ -95,7 +95,7 @@ def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_claims(tables.claims, conform_customers(tables.customers), tables.products)
 
 
-def _enriched(tables: Tables) -> DataFrame:
-    """Claims with customers that are conformed once for both training and scoring."""
-    conformed = materialize(conform_customers(tables.customers))
-    return attach_customers(claims_by_day(tables.claims), conformed)
+def _claims_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The claims, and customers that are conformed once for both training and scoring."""
+    tables = Tables(spark, data_dir)
+    return tables.claims, materialize(conform_customers(tables.customers))

@@ -29,7 +29,7 @@ def impute_tiers(
     is_early = F.col("registration_date") < F.lit(cutoff)
     is_example = (F.col("tier").isin(*rules.customer_tiers) & is_early).eqNullSafe(True)
     predictors = Predictors(factors=("has_value", "country"), numbers=("log_thousands",))
-    scores = fit_classes(described.where(is_example), "tier", rules.customer_tiers, predictors)
-    ranked = [F.struct(score.alias("score"), F.lit(t).alias("tier")) for t, score in scores.items()]
-    predicted = F.greatest(*ranked)["tier"].alias("predicted_tier")
-    return described.where(~is_example).select("customer_id", "tier", predicted)
+    model = fit_classes(described.where(is_example), "tier", rules.customer_tiers, predictors)
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    predicted = F.element_at(F.lit(list(rules.customer_tiers)), best).alias("predicted_tier")
+    return model.apply(described.where(~is_example)).select("customer_id", "tier", predicted)
