@@ -7,8 +7,11 @@ from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.ratios import clamp, sum_or_zero
 from lossbook.operators.reshape import union_all
 from lossbook.rules import DEFAULT_RULES, BusinessRules
+from lossbook.runtime.scratch import materialize
 
-HISTORY_YEARS = 5
+# Each year weighs this much of the next. At no more than the lowest growth, no year can outweigh a
+# later one for having been grown further.
+YEARLY_DECAY = 0.5
 # A day with this many times its month's median, plus a margin for small counts, is a storm day.
 STORM_FACTOR, STORM_MARGIN = 3, 5
 # Growth is pulled towards none as if by this many claims, and is kept within these yearly factors.
@@ -21,32 +24,40 @@ def forecast_months(
 ) -> DataFrame:
     """Forecast and actual claims for each valid type and each month of ``year``.
 
-    A month's forecast is the mean of the same month in earlier years, each grown to ``year``. Storm
-    days count as ordinary days in the history, since a storm does not return on its anniversary.
+    A month's forecast is a weighted mean of the same month in all earlier years, each grown to
+    ``year``. Years weigh less with age, and in proportion to their volume, so that stray claims
+    from before records were kept do not pass for a quiet year. Storm days count as ordinary days in
+    the history, since a storm does not return on its anniversary.
     """
-    month = F.col("month")
+    month, history, weight = F.col("month"), F.col("history"), F.col("weight")
+    age = year - F.floor(month / 12)
     of_type = Window.partitionBy("claim_type")
     of_season = Window.partitionBy("claim_type", month % 12)
 
     first_month = F.min(F.when(F.col("actual_claims") > 0, month)).over(of_type)
-    history = F.when(month.between(first_month, year * 12 - 1), F.col("ordinary_claims"))
-    year_before = F.when(history.isNotNull(), F.lag("history", 12).over(of_type.orderBy(month)))
-    comparable = F.when(F.col("year_before").isNotNull(), F.col("history"))
+    recorded = F.when(month.between(first_month, year * 12 - 1), F.col("ordinary_claims"))
+    volume = F.avg(history).over(Window.partitionBy("claim_type", age))
+    fullness = F.when(history.isNotNull(), F.try_divide("volume", F.max("volume").over(of_type)))
+
+    year_before = F.lag(F.struct(history, "fullness"), 12).over(of_type.orderBy(month))
+    pair_weight = weight / YEARLY_DECAY * F.col("year_before.fullness")
     later, earlier = (
-        F.sum(counts).over(of_type) + GROWTH_PRIOR_CLAIMS for counts in (comparable, "year_before")
+        F.sum(pair_weight * counts).over(of_type) + GROWTH_PRIOR_CLAIMS
+        for counts in (history, F.col("year_before.history"))
     )
     growth = clamp(F.coalesce(later / earlier, F.lit(1.0)), *GROWTH_RANGE)
-    level = F.when(F.col("history").isNotNull(), growth ** (F.floor(month / 12) - year))
 
     def grown_mean(window: Window) -> Column:
-        return F.sum("history").over(window) / F.sum("level").over(window)
+        return F.try_divide(F.sum(weight * history).over(window), F.sum("level").over(window))
 
     forecast = F.coalesce(grown_mean(of_season), grown_mean(of_type), F.lit(0.0))
     return (
         _monthly_counts(claims, year, rules)
-        .withColumn("history", history)
-        .withColumn("year_before", year_before)
-        .withColumn("level", level)
+        .withColumn("history", recorded)
+        .withColumn("volume", volume)
+        .withColumn("fullness", fullness)
+        .withColumns({"weight": F.col("fullness") * YEARLY_DECAY**age, "year_before": year_before})
+        .withColumn("level", F.col("fullness") * (YEARLY_DECAY / growth) ** age)
         .withColumn("forecast_claims", forecast)
         .where(month >= year * 12)
         .withColumn("claim_month", month_label(month))
@@ -56,21 +67,21 @@ def forecast_months(
 
 def _monthly_counts(claims: DataFrame, year: int, rules: BusinessRules) -> DataFrame:
     """Claims with and without storms, for every type and month of the history and of ``year``."""
-    first, end = (year - HISTORY_YEARS) * 12, (year + 1) * 12
+    first, last = year * 12, year * 12 + 11
     count = F.col("actual_claims")
     median = F.median(count).over(Window.partitionBy("claim_type", "month"))
     ordinary = F.when(count > STORM_FACTOR * median + STORM_MARGIN, median).otherwise(count)
-    daily = (
+    daily = materialize(
         claims.where(F.col("claim_type").isin(*rules.claim_types))
         .groupBy("claim_type", F.col("claim_date").cast("date").alias("day"))
         .agg(F.count("*").alias("actual_claims"))
         .withColumn("month", month_number("day"))
-        .where(F.col("month").between(first, end - 1))
+        .where(F.col("month") <= last)
         .withColumn("ordinary_claims", ordinary)
     )
-    calendar = claims.sparkSession.range(first, end, numPartitions=1).select(
-        F.col("id").cast("int").alias("month"),
-        F.explode(F.lit(list(rules.claim_types))).alias("claim_type"),
+    span = daily.agg(F.sequence(F.least(F.min("month"), F.lit(first)), F.lit(last)).alias("months"))
+    calendar = span.select(F.explode("months").alias("month")).withColumn(
+        "claim_type", F.explode(F.lit(list(rules.claim_types)))
     )
     totals = [sum_or_zero(name).alias(name) for name in ("actual_claims", "ordinary_claims")]
     return union_all([daily, calendar]).groupBy("claim_type", "month").agg(*totals)

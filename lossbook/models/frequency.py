@@ -1,28 +1,37 @@
 """Next year's number of claims per customer, by credibility theory.
 
-Each customer is taken to claim at a steady rate of their own, which varies around that of their
-tier by a gamma distribution. The best estimate of the rate then mixes the tier's rate with the
-customer's record, and trusts the record the more, the longer it is.
+Each customer is taken to claim at a rate of their own, which varies around that of their tier. The
+best estimate of the rate mixes the tier's rate with the customer's record, and trusts the record
+the more, the longer it is. Every earlier claim counts, with a weight that fades with its age.
+
+Fleets and groups are unlike any tier, and have claims enough to show how their rate is changing. So
+the more claims an account has, the less it leans on its tier, the less it shapes that tier, and the
+more its recent claims count. All three change smoothly, through the account's ``ordinariness``.
 """
 
-from datetime import date, timedelta
+import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.operators.reshape import named
 from lossbook.plans.fact import claims_by_day
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.runtime.scratch import materialize
 
-# Only this much history is taken to say something about a customer's present rate.
-LOOKBACK = timedelta(days=5 * 365)
-# Accounts with this many claims are fleets or groups. They are scored, but do not set tier rates.
-GROUP_ACCOUNT_CLAIMS = 50
+# The years in which a claim loses half its weight, for an ordinary and for a very large account.
+HALF_LIVES = {"long": 4.0, "short": 0.5}
+# The weighted number of claims at which an account counts as half ordinary.
+FLEET_SCALE = 25.0
 # A tier's rate is pulled towards the overall rate as if by this many customer years.
 PRIOR_YEARS = 100.0
 # Customers are taken to differ at least this much, so that a long record always has a say.
 MIN_RATE_VARIANCE = 0.05
-MIN_EXPOSURE_DAYS = 30
+MIN_EXPOSURE_YEARS = 1 / 12
+# This share of the claims may be dated before records were kept in full. They count as claims, but
+# their time does not count as time without claims for everybody else.
+STRAY_SHARE = 0.005
 
 
 def expected_claims(
@@ -30,54 +39,69 @@ def expected_claims(
 ) -> DataFrame:
     """Predicted and actual claims in ``year`` of the customers who registered before it."""
     history = materialize(_history(claims, conformed, year, rules))
-    ordinary = history.where(F.col("recent") < GROUP_ACCOUNT_CLAIMS)
-    tier_rate = _tier_rate(ordinary)
-    record, usual = F.col("recent"), tier_rate * F.col("years")
-
-    # Whatever spread of the counts chance does not explain is the spread of the rates.
-    excess = F.try_divide(F.sum((record - usual) ** 2 - record), F.sum(usual**2))
-    shape = 1 / max(ordinary.agg(excess).first()[0] or 0.0, MIN_RATE_VARIANCE)
-    credible = tier_rate * (shape + record) / (shape + usual)
-    expected = F.when(record < GROUP_ACCOUNT_CLAIMS, credible).otherwise(F.col("last_year"))
+    tier_rate, weight = _tier_rate(history), F.col("ordinariness")
+    record, usual = F.col("record"), tier_rate * F.col("years")
+
+    # Whatever spread of the records chance does not explain is the spread of the rates.
+    unexplained = F.sum(weight * ((record - usual) ** 2 - F.col("chance")))
+    (variance,) = history.agg(F.try_divide(unexplained, F.sum(weight * usual**2))).first()
+    shape = weight / max(variance or 0.0, MIN_RATE_VARIANCE)
+    expected = tier_rate * (shape + record) / (shape + usual)
     return history.select(
         "customer_id", "prior_claims", "actual_claims", expected.alias("expected_claims")
     )
 
 
 def _history(claims: DataFrame, conformed: DataFrame, year: int, rules: BusinessRules) -> DataFrame:
-    """Per customer: a valid tier or null, claim counts, and the ``years`` of recent exposure."""
-    cutoff, day = date(year, 1, 1), F.col("claim_date")
-    is_prior = day < F.lit(cutoff)
-    is_recent = is_prior & (day >= F.lit(cutoff - LOOKBACK))
-    periods = {
-        "prior_claims": is_prior,
-        "recent": is_recent,
-        "last_year": F.year(day) == year - 1,
-        "actual_claims": F.year(day) == year,
-    }
+    """Per customer: a valid tier or null, claim counts, and weighted ``record`` and ``years``."""
+    cutoff = F.lit(date(year, 1, 1))
+
+    def years_since(day: str) -> Column:
+        return F.datediff(cutoff, day) / 365.25
+
     dated = claims_by_day(claims)
-    counts = dated.groupBy("customer_id").agg(
-        *[F.count_if(period).alias(name) for name, period in periods.items()]
-    )
-    first_recorded_day = dated.where(is_recent).agg(F.min(day)).scalar()
-    observed_since = F.greatest("registration_date", first_recorded_day)
-    exposure = F.greatest(F.datediff(F.lit(cutoff), observed_since), F.lit(MIN_EXPOSURE_DAYS))
+    age = F.when(F.col("claim_date") < cutoff, years_since("claim_date"))
+    sums = {
+        "prior_claims": F.count(age),
+        "actual_claims": F.count_if(F.year("claim_date") == year),
+        "chance": F.sum(0.25 ** (age / HALF_LIVES["long"])),
+        **{memory: F.sum(0.5 ** (age / life)) for memory, life in HALF_LIVES.items()},
+    }
+    ages = dated.groupBy(age.alias("age")).count()
+    recorded = ages.agg(F.percentile("age", 1 - STRAY_SHARE, F.col("count"))).scalar()
+    observed = F.least(years_since("registration_date"), recorded)
+
+    def exposure(life: float) -> Column:
+        years = F.greatest("observed", F.lit(MIN_EXPOSURE_YEARS))
+        return life / math.log(2) * (1 - 0.5 ** (years / life))
+
+    ordinariness = 1 / (1 + (F.col("long") / FLEET_SCALE) ** 4)
+
+    def blended(long: Column, short: Column) -> Column:
+        return ordinariness * long + (1 - ordinariness) * short
+
     return (
-        conformed.where(F.col("registration_date") < F.lit(cutoff))
-        .join(counts, "customer_id", "left")
-        .fillna(0, list(periods))
+        conformed.where(F.col("registration_date") < cutoff)
+        .withColumn("observed", observed)
+        .join(dated.groupBy("customer_id").agg(*named(sums)), "customer_id", "left")
+        .fillna(0, list(sums))
         .select(
             "customer_id",
             F.when(F.col("tier").isin(*rules.customer_tiers), F.col("tier")).alias("tier"),
-            (exposure / 365.25).alias("years"),
-            *periods,
+            "prior_claims",
+            "actual_claims",
+            "chance",
+            ordinariness.alias("ordinariness"),
+            blended(*map(F.col, HALF_LIVES)).alias("record"),
+            blended(*map(exposure, HALF_LIVES.values())).alias("years"),
         )
     )
 
 
 def _tier_rate(history: DataFrame) -> Column:
     """Claims per year of a customer of the row's tier."""
-    tiers = history.groupBy("tier").agg(F.sum("recent"), F.sum("years")).collect()
+    totals = [F.sum(F.col("ordinariness") * F.col(name)) for name in ("record", "years")]
+    tiers = history.groupBy("tier").agg(*totals).collect()
     all_years = sum(years for _, _, years in tiers)
     overall = sum(claims for _, claims, _ in tiers) / all_years if tiers else 0.0
     rates = [

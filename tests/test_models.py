@@ -13,7 +13,8 @@ from lossbook.models import balancing, queries, relativities
 from lossbook.rules import DEFAULT_RULES
 from lossbook.runtime.session import run_together
 from lossbook.sources.tables import Tables
-from tests.comparison import assert_same_rows, run_sql
+from lossbook.sql_definitions import sql_definition
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.deliveries import claim, customer, product, table_of, write_delivery
 
 
@@ -157,7 +158,10 @@ class TestRelativities:
 
     @pytest.mark.parametrize("delivery", ["sample_dir", "awkward_dir"])
     def test_fitted_amounts_balance_on_every_level(self, spark, request, delivery):
-        cells = queries.severity_relativities(spark, request.getfixturevalue(delivery)).toPandas()
+        self.assert_balanced(queries.severity_relativities(spark, request.getfixturevalue(delivery)))
+
+    def assert_balanced(self, fitted):
+        cells = fitted.toPandas()
         totals = cells[["actual_average", "fitted_average"]].mul(cells.claim_rows, axis=0)
         for dimension in relativities.DIMENSIONS:
             levels = totals.groupby(cells[dimension], dropna=False).sum()
@@ -177,23 +181,102 @@ class TestRelativities:
         cells = {("a", "x", "G"): 10**6, ("b", "y", "G"): 10**6, ("a", "y", "G"): 1}
         self.assert_recovers_a_product(spark, cells | {("c", "z", None): 3})
 
-    def test_thousands_of_rare_levels_balance(self):
+    def test_thousands_of_rare_levels_balance(self, spark):
         rng = np.random.default_rng(0)
         drawn = [rng.integers(*span, size=6_000) for span in [(0, 5), (5, 900), (900, 5_000)]]
-        members = np.unique(drawn, return_inverse=True)[1].reshape(3, -1)
         rows = rng.choice([1, 1, 1, 10_000], size=6_000)
         totals = rows * rng.lognormal(7, 1, size=6_000)
-        fitted = rows * balancing.solve_factors(members, rows, totals)[members].prod(axis=0)
-        for levels in members:
-            actual = np.bincount(levels, totals)
-            np.testing.assert_allclose(np.bincount(levels, fitted), actual, rtol=1e-9)
+        columns = [column.tolist() for column in (*np.array(drawn, str), rows, totals)]
+        cells = table_of(spark, f"{self.SCHEMA}, amount double", zip(*columns))
+        self.assert_balanced(relativities.fitted_averages(cells, relativities.fit_relativities(cells)))
+
+    def test_dense_blocks_joined_by_one_claim_are_solved(self, spark):
+        """These have more pairs of levels than are ever collected."""
+        rng, side = np.random.default_rng(0), 3 * balancing.PAIRS_PER_LEVEL
+        factors = rng.lognormal(0, 1, size=(2, 2 * side)).tolist()
+        blocks = [range(side), range(side, 2 * side)]
+        sizes = {(a, b): int(rng.integers(1, 200)) for block in blocks for a in block for b in block}
+        rows = [
+            (str(a), str(b), None, n, n * factors[0][a] * factors[1][b])
+            for (a, b), n in (sizes | {(0, side): 1}).items()
+        ]
+        cells = table_of(spark, f"{self.SCHEMA}, amount double", rows)
+        fitted = relativities.fitted_averages(cells, relativities.fit_relativities(cells)).toPandas()
+        np.testing.assert_allclose(fitted.fitted_average, fitted.actual_average, rtol=1e-7)
 
-    def test_a_table_too_large_for_memory_is_balanced_on_the_cluster(self, spark, monkeypatch):
-        monkeypatch.setattr(balancing, "MAX_LOCAL_CELLS", 3)
+    def test_a_nearly_balanced_table_is_solved(self, spark):
         cells = {(t, c, k): 50 for t in "ab" for c in "xy" for k in ("G", None)}
         self.assert_recovers_a_product(spark, cells | {("a", "x", "G"): 60})
 
 
+class TestNothingIsCutOff:
+    def test_each_of_sixty_countries_has_its_own_effect(self, spark, tmp_path):
+        claims = []
+        for n in range(60):
+            status, amount = ("REJECTED", "APPROVED")[n % 2], (1e3, 1e5, 1e4)[n % 3]
+            usual = {"country": f"C{n}", "status": status, "claim_amount": amount}
+            claims += [claim(n, "2024-06-01", **usual), *[claim(None, **usual)] * (300 - n)]
+        data_dir = write_delivery(tmp_path, claims=claims)
+        for row in queries.claim_severity_model(spark, data_dir).collect():
+            assert row.predicted_amount == pytest.approx(row.claim_amount, rel=0.05)
+        for row in queries.claim_approval_model(spark, data_dir).collect():
+            assert row.approval_probability == pytest.approx(row.claim_id % 2, abs=0.05)
+
+    def test_expected_claims_change_smoothly_and_remember_old_claims(self, spark, tmp_path):
+        claims = [claim(1, f"{2018 + n % 6}-07-01", customer_id=100 + n % 400) for n in range(900)]
+        claims += [claim(1, "2018-07-01", customer_id=1)] * 40
+        for count in range(2, 81):
+            claims += [claim(1, "2022-07-01", customer_id=count)] * count
+        customers = [customer(n, registration_date=date(2015, 1, 1)) for n in range(500)]
+        data_dir = write_delivery(tmp_path, claims=claims, customers=customers)
+        scored = queries.claim_frequency_model(spark, data_dir)
+        expected = dict(scored.select("customer_id", "expected_claims").collect())
+        assert all(0.97 < expected[n + 1] / expected[n] < 1.1 for n in range(20, 80))
+        assert expected[1] > 5 * expected[0] > 0
+
+    def test_the_forecast_uses_old_years_but_is_not_upset_by_stray_claims(self, spark, tmp_path):
+        def year_of(year, per_month):
+            return [claim(1, f"{year}-{m:02}-{d + 1:02}") for m in range(1, 13) for d in range(per_month)]
+
+        def yearly_forecast(name, older):
+            claims = older + [row for year in range(2019, 2024) for row in year_of(year, 10)]
+            data_dir = write_delivery(tmp_path / name, claims=claims)
+            forecast = queries.monthly_claims_forecast(spark, data_dir)
+            return forecast.agg(F.sum("forecast_claims")).first()[0]
+
+        strays = [claim(1, "0001-01-01"), claim(1, "2018-03-01")]
+        assert yearly_forecast("strays", strays) == pytest.approx(120, rel=0.002)
+        assert yearly_forecast("busier", year_of(2018, 20)) < 119
+
+
+EXACT_COLUMNS = {
+    queries.claim_frequency_model: """
+        SELECT customer_id, count(*) FILTER (year(claim_date) < 2024) AS prior_claims,
+               count(*) FILTER (year(claim_date) = 2024) AS actual_claims
+        FROM conformed LEFT JOIN claims USING (customer_id)
+        WHERE year(registration_date) < 2024 GROUP BY ALL""",
+    queries.customer_tier_imputation: """
+        SELECT customer_id, tier FROM conformed
+        WHERE (tier IN ('BRONZE', 'SILVER', 'GOLD', 'PLATINUM')
+               AND year(registration_date) < 2022) IS NOT TRUE""",
+    queries.customer_segments: """
+        SELECT customer_id, count(*) AS claim_rows, avg(claim_amount) AS average_claim_amount,
+               lifetime_value
+        FROM conformed JOIN claims USING (customer_id) WHERE claim_amount > 0 GROUP BY ALL""",
+    queries.severity_relativities: """
+        SELECT claim_type, claims.country AS claim_country, coalesce(tier, 'UNKNOWN') AS customer_tier,
+               count(*) AS claim_rows, avg(claim_amount) AS actual_average
+        FROM claims LEFT JOIN conformed USING (customer_id) WHERE claim_amount > 0 GROUP BY ALL""",
+}
+
+
+@pytest.mark.parametrize("query", EXACT_COLUMNS, ids=lambda query: query.__name__)
+def test_exact_columns_equal_the_data(spark, awkward_dir, query):
+    statement = f"WITH conformed AS ({sql_definition('customers_conformed')}) {EXACT_COLUMNS[query]}"
+    columns = run_sql(awkward_dir, statement).column_names
+    assert_matches_sql(query(spark, awkward_dir).select(columns), awkward_dir, statement)
+
+
 def test_planted_anomalies_come_first_and_name_their_signal(spark, tmp_path):
     rng = random.Random(0)
 
