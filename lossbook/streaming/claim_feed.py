@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.dates import hours_between
+from lossbook.operators.joins import lookup
 from lossbook.operators.survivors import last_row
 from lossbook.plans.feeds import with_first_decision
 from lossbook.rules import DEFAULT_RULES, BusinessRules
+from lossbook.runtime.scratch import cached
 from lossbook.sources.keyed_table import KeyedTable
 from lossbook.sources.schemas import CLAIM_UPDATES, CLAIMS, MESSAGE_ORDER
-from lossbook.streaming.job import BatchLog, StreamJob
+from lossbook.streaming.job import StreamJob
 
 
 class LatestClaimsStream(StreamJob):
@@ -19,7 +21,7 @@ class LatestClaimsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.claims = KeyedTable(spark, self.folder("claims"), ["claim_id"])
+        self.claims = KeyedTable(spark, self.folder("claims"), ["claim_id"], unique=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         first_seen = F.col("updated_at").alias("first_updated_at")
@@ -41,8 +43,9 @@ class LatestClaimsStream(StreamJob):
 class DecisionLatencyStream(StreamJob):
     """Pairs the first pending message of each claim with the first decision from then on.
 
-    An earlier opening can arrive at any time and make any earlier decision the first. So all
-    decisions are logged, and the claims that a batch mentions are paired again from the log.
+    An earlier opening can arrive at any time and make any earlier decision the first. So each
+    claim's decisions are kept up to its present first one, and a batch fetches only those of the
+    claims that it mentions.
     """
 
     schema = CLAIM_UPDATES
@@ -52,8 +55,8 @@ class DecisionLatencyStream(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.rules = rules
-        self.decisions = BatchLog(spark, self.folder("decisions"))
-        self.waits = KeyedTable(spark, self.folder("waits"), ["claim_id"])
+        self.decisions = KeyedTable(spark, self.folder("candidates"), ["claim_id"])
+        self.waits = KeyedTable(spark, self.folder("waits"), ["claim_id"], unique=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         milestones = (self.rules.pending, self.rules.approved, self.rules.rejected)
@@ -62,15 +65,20 @@ class DecisionLatencyStream(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_opening = F.col("status") == self.rules.pending
-        self.decisions.append(batch.where(~is_opening), number)
         opened_at = F.col("updated_at").alias("opened_at")
         openings = batch.where(is_opening).select("claim_id", opened_at)
+        decisions = batch.where(~is_opening)
         if number > 0:
-            openings = openings.unionByName(self.waits.rows_for(batch).select(openings.columns))
+            known = self.waits.rows_for(batch, number - 1)
+            openings = openings.unionByName(known.select(openings.columns))
+            decisions = decisions.unionByName(self.decisions.rows_for(batch, number - 1))
         opened = openings.groupBy("claim_id").agg(F.min("opened_at").alias("opened_at"))
-        paired = with_first_decision(opened, self.decisions.read())
-        wait = hours_between("opened_at", "decided_at")
-        self.waits.upsert(paired.withColumn("wait_hours", wait), number)
+        with cached(decisions), cached(with_first_decision(opened, decisions)) as paired:
+            wait = hours_between("opened_at", "decided_at")
+            self.waits.upsert(paired.withColumn("wait_hours", wait), number)
+            too_late = F.col("updated_at") > F.col("decided_at")
+            candidates = lookup(decisions, paired, ["claim_id"], "left_anti", where=too_late)
+            self.decisions.upsert(candidates.distinct(), number)
 
     def result(self) -> DataFrame:
         return self.waits.read()

@@ -18,7 +18,7 @@ class ConformedCustomersStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.customers = KeyedTable(spark, self.folder("customers"), ["customer_id"])
+        self.customers = KeyedTable(spark, self.folder("customers"), ["customer_id"], unique=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("record_count", F.lit(1).cast("bigint"))

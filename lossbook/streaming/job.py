@@ -1,16 +1,15 @@
 """What all streaming jobs share: the file source, the checkpoint and the trigger."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lossbook.runtime.session import overridden
-from lossbook.runtime.storage import escape_glob, is_file, join_path
+from lossbook.runtime.storage import entries_named, escape_glob, is_file, join_path
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -78,19 +77,38 @@ class StreamJob(ABC):
 
 
 class BatchLog:
-    """A Parquet table that grows by one partition per batch. A replayed batch replaces its own."""
+    """A Parquet table that grows by one partition per batch. A replayed batch replaces its own.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``partitions`` are further columns with folders of their own, which filters can then skip.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
+        self.partitions = list(partitions)
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Write the rows of a batch, and return them as written."""
-        partition = join_path(self.path, f"batch={number}")
-        rows.write.parquet(partition, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(partition)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        rows = self.spark.read.parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        folder = join_path(self.path, f"batch={number}")
+        gathered = rows.hint("rebalance", *self.partitions) if self.partitions else rows
+        writer = gathered.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=self.partitions)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.spark.read.parquet(self.path).drop("batch")
+
+    def read_partitions(self, values: Iterable[object], before: int) -> DataFrame | None:
+        """The rows of earlier batches whose first partition column has one of the values, if any.
+
+        No other partition is opened.
+        """
+        names = [f"{self.partitions[0]}={value}" for value in values]
+        found = entries_named(self.spark, self.path, names)
+        folders = [
+            join_path(self.path, batch, name)
+            for batch, name in found
+            if int(batch.removeprefix("batch=")) < before
+        ]
+        return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None

@@ -13,6 +13,7 @@ from lossbook.plans.customers import known_customer_ids
 from lossbook.plans.fact import attach_versions, claims_by_day
 from lossbook.quality.checks import claim_faults
 from lossbook.rules import DEFAULT_RULES, BusinessRules
+from lossbook.runtime.scratch import materialize
 from lossbook.sources.keyed_table import KeyedTable
 from lossbook.sources.schemas import CLAIM_UPDATES, MESSAGE_ORDER
 from lossbook.streaming.job import BatchLog, StreamJob
@@ -36,7 +37,7 @@ class PortfolioFiguresStream(StreamJob):
         super().__init__(spark, root)
         self.products = products
         self.rules = rules
-        self.claims = KeyedTable(spark, self.folder("claims"), ["claim_id"])
+        self.claims = KeyedTable(spark, self.folder("claims"), ["claim_id"], unique=True)
         self.figures = KeyedTable(spark, self.folder("figures"), ["portfolio", "claim_country"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ class QualityMonitorStream(StreamJob):
     """Keeps daily counts of deliveries, distinct messages, broken rules and unknown customers.
 
     A message can be delivered again after any time, so every message is logged. Copies share their
-    ``updated_at``, so only the stretch of the log that a batch spans is searched for them.
+    ``updated_at``, so the log has a folder per day, and a batch opens only the days that it holds.
+    The known customer ids are collected once per start.
     """
 
     schema = CLAIM_UPDATES
@@ -103,13 +105,14 @@ class QualityMonitorStream(StreamJob):
         rules: BusinessRules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, root)
-        self.customers = customers
+        self.known_ids = materialize(known_customer_ids(customers))
         self.faults = {"null_claim_ids": F.col("claim_id").isNull(), **claim_faults(rules)}
-        self.log = BatchLog(spark, self.folder("messages"))
+        self.log = BatchLog(spark, self.folder("messages"), ["epoch_day"])
         self.days = KeyedTable(spark, self.folder("days"), ["day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*MESSAGE_ORDER, "customer_id", *named(self.faults))
+        day = F.unix_date(F.col("updated_at").cast("date")).alias("epoch_day")
+        return stream.select("update_id", day, "customer_id", *named(self.faults))
 
     def store(self, batch: DataFrame, number: int) -> None:
         counts = [self._counts(self.log.append(self._messages(batch, number), number))]
@@ -125,21 +128,20 @@ class QualityMonitorStream(StreamJob):
     def _messages(self, batch: DataFrame, number: int) -> DataFrame:
         """The batch's distinct messages, with their ``deliveries`` and whether they are ``new``."""
         messages = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
-        if number == 0:
+        days = batch.select("epoch_day").distinct().collect() if number else []
+        earlier = self.log.read_partitions((day for (day,) in days), before=number)
+        if earlier is None:
             return messages.withColumn("new", F.lit(True))
-        span = batch.agg(*[bound("updated_at").cast("string") for bound in (F.min, F.max)]).first()
-        in_span = F.col("updated_at").between(*[F.lit(end).cast("timestamp_ntz") for end in span])
-        earlier = self.log.read(before=number).where(in_span & F.col("new"))
-        repeats = earlier.select("update_id", F.lit(False).alias("new"))
+        repeats = earlier.where("new").select("update_id", F.lit(False).alias("new"))
         return messages.join(repeats, "update_id", "left").fillna({"new": True})
 
     def _counts(self, messages: DataFrame) -> DataFrame:
         """What each message adds to its day. A repeat adds nothing but its deliveries."""
-        known = known_customer_ids(self.customers).withColumn("known", F.lit(True))
+        known = self.known_ids.withColumn("known", F.lit(True))
         flags = {name: F.col(name) for name in self.faults}
         flags |= {"messages": F.lit(True), "unmatched_customers": F.col("known").isNull()}
         return lookup(messages, known, ["customer_id"]).select(
-            F.col("updated_at").cast("date").alias("day"),
+            F.date_from_unix_date("epoch_day").alias("day"),
             "deliveries",
             *[(F.col("new") & flag).cast("int").alias(name) for name, flag in flags.items()],
         )
