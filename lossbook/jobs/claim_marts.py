@@ -5,6 +5,8 @@ The fact is never held row by row. It is condensed twice, and every mart is read
 * by product version, country, status and month, which needs no customer and no large shuffle;
 * by customer, country and product, and only then joined to the customers, so that an account with
   a third of all claims is a handful of rows.
+
+A third scan checks the claims, and is the only one that shuffles their ids.
 """
 
 import logging
@@ -92,18 +94,16 @@ def prepare_marts(
     rules: BusinessRules = DEFAULT_RULES,
 ) -> Iterator[PreparedMarts]:
     """Profile and gate a delivery. Its marts are cheap to compute until the block is left."""
-    fact = claims_with_versions(claims, products)
-    tallies = tally(fact, rules)
+    tallies = tally(claims_with_versions(claims, products), rules)
     by_product = condense(tallies, *_PRODUCT_GRAIN)
     by_customer = _by_customer(tallies, conform_customers(customers), rules)
     # Unlike a written copy, a cache keeps the partitioning by customer, which two marts reuse.
     with cached(by_customer), cached(by_product):
         quality = _report(
             claims.sparkSession,
-            claims=profiles.claims_profile(claims, rules),
-            customers=profiles.customers_profile(customers, rules),
-            products=profiles.products_profile(products),
-            fact=profiles.fact_profile(fact, claims, by_customer),
+            profiles.claims_and_fact_profile(claims, products, by_customer, rules),
+            profiles.customers_profile(customers, rules),
+            profiles.products_profile(products),
         )
         enforce_gate(quality)
         marts = {
@@ -167,8 +167,13 @@ def _by_customer(tallies: DataFrame, conformed: DataFrame, rules: BusinessRules)
     return joined.drop("customer_country", "registration_date")
 
 
-def _report(spark: SparkSession, **pending: DataFrame) -> QualityReport:
+def _report(
+    spark: SparkSession, claims_and_fact: DataFrame, customers: DataFrame, products: DataFrame
+) -> QualityReport:
+    pending = {"both": claims_and_fact, "customers": customers, "products": products}
     rows = run_together(spark, {name: profile.first for name, profile in pending.items()})
+    both = rows.pop("both")
+    rows = {"claims": both.claims, **rows, "fact": both.fact}
     quality = {name: row.asDict() for name, row in rows.items()}
     for name, profile in quality.items():
         log.info("%s profile: %s", name, profile)

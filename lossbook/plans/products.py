@@ -1,10 +1,11 @@
 """Product versions and the days on which they are in force."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.dates import day_of
 from lossbook.operators.joins import lookup, within
+from lossbook.operators.reshape import union_all
 
 
 def prepare_products(products: DataFrame) -> DataFrame:
@@ -37,3 +38,25 @@ def join_versions_in_force(claims: DataFrame, versions: DataFrame, how: str = "l
     """
     in_force = within("claim_date", "product_effective_date", "product_end_date")
     return lookup(claims, versions, ["claim_type"], how, where=in_force, few_keys=True)
+
+
+def count_versions_in_force(claims: DataFrame, products: DataFrame, name: str) -> DataFrame:
+    """Add to claims, dated by day, how many versions each would match, without multiplying them."""
+    start, end = F.unix_date("effective_date"), F.unix_date("end_date").cast("long")
+    versions = prepare_products(products).where(start <= F.coalesce(end, start))
+    events = union_all(
+        versions.select("product_code", day, F.lit(step)).toDF("claim_type", "_from", "step")
+        for day, step in ((start, 1), (end + 1, -1))
+    )
+    # The history is cut into stretches of days within which no version begins or ends.
+    history = Window.partitionBy("claim_type").orderBy("_from")
+    stretches = events.dropna().select(
+        "claim_type",
+        "_from",
+        (F.lead("_from").over(history) - 1).alias("_to"),
+        F.sum("step").over(history).alias(name),
+    )
+    numbered = claims.withColumn("_day", F.unix_date("claim_date"))
+    covers = within("_day", "_from", "_to")
+    counted = lookup(numbered, stretches, ["claim_type"], where=covers, few_keys=True)
+    return counted.drop("_day", "_from", "_to").fillna(0, [name])

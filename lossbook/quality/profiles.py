@@ -1,11 +1,15 @@
 """Quality profiles of the sources and of the fact. Each is one lazy row of counts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.ratios import sum_or_zero
-from lossbook.operators.reshape import count_rows, side_by_side
-from lossbook.plans.fact import UNMATCHED
+from lossbook.operators.reshape import count_rows, named, side_by_side
+from lossbook.plans.customers import known_customer_ids
+from lossbook.plans.fact import UNMATCHED, claims_by_day
+from lossbook.plans.products import count_versions_in_force
 from lossbook.quality import checks
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 
@@ -47,37 +51,96 @@ def products_profile(products: DataFrame) -> DataFrame:
     ).select("row_count", repeated, *faults, wrongly_flagged)
 
 
-def fact_profile(
-    fact: DataFrame, claims: DataFrame, by_customer: DataFrame | None = None
+def fact_profiles(
+    claims: DataFrame, customers: DataFrame, histories: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Reconcile the fact with the raw claims, and count the rows that a join left unmatched.
+    """For each product history, as its ``source``: the profile of the fact that it would give.
 
-    It is cheaper to condense the fact to ``n_rows`` per customer before joining the customers. Pass
-    that as ``by_customer``, and ``fact`` need not have any customer columns.
+    However many there are, the claims are scanned twice: to shuffle their ids, and their customers.
     """
-    if by_customer is None:
-        by_customer = fact.withColumn("n_rows", F.lit(1))
-    rows, unmatched = F.col("n_rows"), F.col("customer_match_status") == UNMATCHED
-    by_claim = fact.groupBy("claim_id").agg(
-        F.count("*").alias("n_rows"), F.count("product_code").alias("covered")
+    counted = _with_version_counts(claims, histories)
+    rows = {source: F.sum(_fact_rows(source)) for source in histories}
+    known = known_customer_ids(customers).withColumn("known", F.lit(True))
+    groups = counted.groupBy("customer_id").agg(*named(rows)).join(known, "customer_id", "left")
+    totals = side_by_side(
+        _claim_id_totals(counted, histories, {}),
+        _customer_totals(groups, histories, F.col("known").isNull()),
     )
-    reconciled = F.col("fact_row_count") == F.col("raw_claim_count")
-    return side_by_side(
-        count_rows(claims, "raw_claim_count"),
-        by_customer.agg(
-            sum_or_zero(rows).alias("fact_row_count"),
-            sum_or_zero(F.when(unmatched, rows)).alias("unmatched_customers"),
-        ),
-        by_claim.agg(
-            F.count_if(rows > 1).alias("duplicate_claim_ids"),
-            sum_or_zero(rows - F.col("covered")).alias("unmatched_products"),
-        ),
-    ).select(
-        "fact_row_count",
-        "raw_claim_count",
-        reconciled.alias("row_count_reconciliation"),
-        "duplicate_claim_ids",
-        "unmatched_products",
-        "unmatched_customers",
-        (reconciled & (F.col("duplicate_claim_ids") == 0)).alias("gate_passed"),
+    profiles = [F.struct(F.lit(name).alias("source"), *_fact_profile(name)) for name in histories]
+    return totals.select(F.inline(F.array(*profiles)))
+
+
+def claims_and_fact_profile(
+    claims: DataFrame,
+    products: DataFrame,
+    by_customer: DataFrame,
+    rules: BusinessRules = DEFAULT_RULES,
+) -> DataFrame:
+    """One row with both profiles, as the structs ``claims`` and ``fact``, from one more scan.
+
+    ``by_customer`` is the fact after both joins, condensed to ``n_rows``. So the rows that the
+    joins really produced are reconciled with a count of the claims that has seen neither.
+    """
+    faults, histories = checks.claim_faults(rules), {"products": products}
+    unmatched = F.col("customer_match_status") == UNMATCHED
+    totals = side_by_side(
+        _claim_id_totals(_with_version_counts(claims, histories), histories, faults),
+        _customer_totals(by_customer.withColumnRenamed("n_rows", "products"), histories, unmatched),
+    )
+    return totals.select(
+        F.struct("row_count", "duplicate_claim_ids", *faults).alias("claims"),
+        F.struct(*_fact_profile("products")).alias("fact"),
+    )
+
+
+def _with_version_counts(claims: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    counted = claims_by_day(claims)
+    for source, products in histories.items():
+        counted = count_versions_in_force(counted, products, source)
+    return counted
+
+
+def _fact_rows(source: str) -> Column:
+    """A claim is in the fact once per version in force, or once without any."""
+    return F.greatest(source, F.lit(1))
+
+
+def _claim_id_totals(
+    counted: DataFrame, sources: Collection[str], faults: Mapping[str, Column]
+) -> DataFrame:
+    """Repeated ids before and after each product join, with the row checks riding along."""
+    flagged = {**faults, **{f"{source}_uncovered": F.col(source) == 0 for source in sources}}
+    by_id = counted.groupBy("claim_id").agg(
+        F.count("*").alias("row_count"),
+        *named({source: F.sum(_fact_rows(source)) for source in sources}),
+        *named({name: F.count_if(check) for name, check in flagged.items()}),
+    )
+    return by_id.agg(
+        F.count_if(F.col("row_count") > 1).alias("duplicate_claim_ids"),
+        *named({f"{source}_repeated": F.count_if(F.col(source) > 1) for source in sources}),
+        *named({name: sum_or_zero(name) for name in ("row_count", *flagged)}),
+    )
+
+
+def _customer_totals(groups: DataFrame, sources: Collection[str], unmatched: Column) -> DataFrame:
+    totals = {}
+    for source in sources:
+        totals[f"{source}_rows"] = sum_or_zero(source)
+        totals[f"{source}_orphans"] = sum_or_zero(F.when(unmatched, F.col(source)))
+    return groups.agg(*named(totals))
+
+
+def _fact_profile(source: str) -> list[Column]:
+    reconciled = F.col(f"{source}_rows") == F.col("row_count")
+    repeated = F.col(f"{source}_repeated")
+    return named(
+        {
+            "fact_row_count": F.col(f"{source}_rows"),
+            "raw_claim_count": F.col("row_count"),
+            "row_count_reconciliation": reconciled,
+            "duplicate_claim_ids": repeated,
+            "unmatched_products": F.col(f"{source}_uncovered"),
+            "unmatched_customers": F.col(f"{source}_orphans"),
+            "gate_passed": reconciled & (repeated == 0),
+        }
     )

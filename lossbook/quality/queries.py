@@ -1,11 +1,8 @@
 """Quality profiles of a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossbook.operators.reshape import stack
-from lossbook.plans.customers import conform_customers
-from lossbook.plans.fact import attach_customers, claims_with_versions
 from lossbook.quality import checks, profiles
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.sources.tables import Tables
@@ -36,15 +33,8 @@ def dq_products_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fact would pass the gate under the live products and under the drafts."""
     tables = Tables(spark, data_dir)
-    conformed = conform_customers(tables.customers)
-
-    def profile(products: DataFrame) -> DataFrame:
-        fact = claims_with_versions(tables.claims, products)
-        groups = fact.groupBy("customer_id").agg(F.count("*").alias("n_rows"))
-        matched = attach_customers(groups, conformed, grouped=True)
-        return profiles.fact_profile(fact, tables.claims, matched)
-
-    return stack("source", tables.named("products", "product_drafts"), profile)
+    histories = tables.named("products", "product_drafts")
+    return profiles.fact_profiles(tables.claims, tables.customers, histories)
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
