@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.money import rounded_cents
+from lossbook.incremental.applied import applied_messages, unapplied
 from lossbook.incremental.changes import DELETED, INSERTED, UPDATED
 from lossbook.marts.customers import customer_mart
 from lossbook.operators.joins import join_on, lookup
-from lossbook.plans.feeds import current_claims, latest_claim_messages, replaced_claims
+from lossbook.operators.reshape import union_all
+from lossbook.operators.skew import HotKeySource, hot_keys_of, no_hot_keys
+from lossbook.plans.feeds import latest_claim_messages
 from lossbook.runtime.scratch import materialize
+from lossbook.runtime.storage import join_path
 from lossbook.sources.keyed_table import KeyedTable
 
 _GROUP = ["customer_id", "claim_country"]
@@ -18,7 +22,17 @@ _REPORTED = {"claims": "claim_count", "amount": "total_claim_amount", "latest":
 
 def customer_mart_table(spark: SparkSession, path: str) -> KeyedTable:
     """The customer mart, in which claims without a customer or country form groups too."""
-    return KeyedTable(spark, path, _GROUP, null_keys=True)
+    return KeyedTable(spark, path, _GROUP, null_keys=True, unique=True)
+
+
+def store_customer_mart(
+    table: KeyedTable, claims: DataFrame, conformed: DataFrame, products: DataFrame
+) -> None:
+    """Start the mart from an extract, to which no message has been applied."""
+    applied = _applied_to(table)
+    if applied.latest_version() >= 0:
+        applied.replace(applied.read().limit(0))
+    table.replace(customer_mart(claims, conformed, products))
 
 
 def refresh_customer_mart(
@@ -30,18 +44,54 @@ def refresh_customer_mart(
 ) -> DataFrame:
     """Insert, update and delete mart rows as the feed demands, and return a report of the changes.
 
-    ``claims`` is the extract from which the mart was first built, and ``claim_updates`` all
-    messages since. A latest claim date cannot be taken back by subtraction, so each group that a
-    claim has left, entered or passed through is computed again from all of its current claims.
+    ``claims`` is the extract from which the mart was first built. Messages that an earlier refresh
+    has applied may be left out, and are ignored if they are not. After a stop, pass the same ones
+    again. Without new messages, the claims are not read and nothing is written.
+
+    A latest claim date cannot be taken back by subtraction, so each group that a claim has left,
+    entered or passed through is computed again from all of its current claims.
     """
-    latest = materialize(latest_claim_messages(claim_updates))
+    applied = _applied_to(table)
+    messages = materialize(unapplied(claim_updates, applied))
+    if messages.isEmpty():
+        nothing = table.read().limit(0)
+        return _report(_differences(nothing, nothing))
+    latest = materialize(latest_claim_messages(messages))
+    earlier = applied.read() if applied.latest_version() >= 0 else latest.limit(0)
+    hot_ids = hot_keys_of(claims, ["claim_id"])
+
+    def by_id(rows: DataFrame, how: str, others: DataFrame, hot_keys: HotKeySource) -> DataFrame:
+        ids = others.select("claim_id")
+        return lookup(rows, ids, ["claim_id"], how, few_keys=True, hot_keys=hot_keys)
+
+    left = by_id(claims, "left_semi", latest, hot_ids)
+    passed = by_id(earlier, "left_semi", latest, no_hot_keys)
     group = ["customer_id", "country"]
-    left, mentioned = replaced_claims(claims, latest).select(group), claim_updates.select(group)
-    touched = materialize(left.unionByName(mentioned).distinct())
-    members = current_claims(lookup(claims, touched, group, "left_semi", null_safe=True), latest)
+    touched = materialize(union_all([left, passed, messages]).select(group).distinct())
 
+    def in_touched(rows: DataFrame) -> DataFrame:
+        return lookup(rows, touched, group, "left_semi", null_safe=True, few_keys=True)
+
+    unmentioned = by_id(in_touched(claims), "left_anti", earlier.unionByName(latest), hot_ids)
+    unchanged = by_id(in_touched(earlier), "left_anti", latest, no_hot_keys)
+    members = union_all([unmentioned, unchanged, latest]).select(claims.columns)
+    ids = touched.select("customer_id")
+    owners = lookup(conformed, ids, ids.columns, "left_semi", few_keys=True, hot_keys=no_hot_keys)
     before = table.rows_for(touched.toDF(*_GROUP))
-    after = customer_mart(members, conformed, products)
+    changes = materialize(_differences(before, customer_mart(members, owners, products)))
+
+    gone = F.col("after").isNull()
+    deleted = changes.where(gone).select("before.*")
+    table.upsert(changes.where(~gone).select("after.*"), deleted=deleted)
+    applied.upsert(latest)
+    return _report(changes)
+
+
+def _applied_to(table: KeyedTable) -> KeyedTable:
+    return applied_messages(table.spark, join_path(table.path, "applied"))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     compared = join_on(
         before.select(*_GROUP, F.struct(*after.columns).alias("before")),
         after.select(*_GROUP, F.struct(*after.columns).alias("after")),
@@ -49,13 +99,7 @@ def refresh_customer_mart(
         "full",
         null_safe=True,
     )
-    differs = ~F.col("before").eqNullSafe(F.col("after"))
-    changes = materialize(compared.where(differs).select("before", "after"))
-
-    gone = F.col("after").isNull()
-    deleted = changes.where(gone).select("before.*")
-    table.upsert(changes.where(~gone).select("after.*"), deleted=deleted)
-    return _report(changes)
+    return compared.where(~F.col("before").eqNullSafe(F.col("after"))).select("before", "after")
 
 
 def _report(changes: DataFrame) -> DataFrame:

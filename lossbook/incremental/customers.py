@@ -12,7 +12,7 @@ from lossbook.sources.schemas import CUSTOMERS
 
 def customers_table(spark: SparkSession, path: str) -> KeyedTable:
     """The conformed customers, each with the ``change`` that last wrote it."""
-    return KeyedTable(spark, path, ["customer_id"])
+    return KeyedTable(spark, path, ["customer_id"], unique=True)
 
 
 def store_customers(table: KeyedTable, customers: DataFrame) -> None:
@@ -35,6 +35,11 @@ def merge_customer_feed(table: KeyedTable, customer_updates: DataFrame) -> None:
     table.merge(as_delivered(customer_updates.select(CUSTOMERS.names)), combine)
 
 
+def changed_customers(table: KeyedTable) -> DataFrame:
+    """The stored customers that a feed has inserted or updated."""
+    return table.read().where(F.col("change") != UNCHANGED)
+
+
 def write_tier_history(customers: DataFrame, customer_updates: DataFrame, path: str) -> None:
     """Replace the Parquet table of dated tier versions."""
     tier_history(customers, customer_updates).write.parquet(path, mode="overwrite")

@@ -1,16 +1,32 @@
-"""The claim fact as one Parquet folder per claim month, refreshed month by month."""
+"""The claim fact as one Parquet folder per claim month, refreshed month by month.
+
+A refresh works from the stored rows, so it needs neither the extract nor earlier messages. It first
+writes the new content of the months that it touches beside the fact, notes which they are, and only
+then replaces them. A refresh that stopped after that note is completed by the next one. Its files
+lie in a folder that readers of the fact pass over::
+
+    claim_month=2024-01/
+    _refresh/layout/      the fact's columns, for when no month has any rows
+    _refresh/applied/     the last applied message about each claim
+    _refresh/rows/        the new content of the months of the latest refresh
+    _refresh/messages/    the messages that it applies
+    _refresh/months/      its months, under the version that ``applied`` has once it is done
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import money_sum
-from lossbook.plans.fact import attach_customers, attach_versions, claims_by_day, join_dimensions
-from lossbook.plans.feeds import current_claims, latest_claim_messages, replaced_claims
+from lossbook.incremental.applied import applied_messages, unapplied
+from lossbook.operators.joins import lookup
+from lossbook.operators.skew import hot_keys_of
+from lossbook.plans.fact import attach_customers, attach_versions, claims_by_day, customer_columns
+from lossbook.plans.feeds import latest_claim_messages
 from lossbook.runtime.scratch import materialize
 from lossbook.runtime.storage import join_path
-from lossbook.sources.schemas import CLAIMS
+from lossbook.sources.keyed_table import KeyedTable
+from lossbook.sources.schemas import CLAIM_UPDATES, MESSAGE_ORDER
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -19,58 +35,106 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Months = set[str | None]
 
 
-def store_fact(path: str, claims: DataFrame, conformed: DataFrame, products: DataFrame) -> None:
-    """Replace everything under ``path`` by the fact of these claims."""
-    _write_months(path, claims, conformed, products, overwrite="static")
-
-
-def refresh_fact(
-    path: str,
-    claims: DataFrame,
-    claim_updates: DataFrame,
-    conformed: DataFrame,
-    products: DataFrame,
-) -> Months:
-    """Rebuild the months that the feed touches, and return them. No other file is changed.
-
-    ``claims`` is the extract from which the fact was first built, and ``claim_updates`` all
-    messages since. A claim whose date moves touches the month that it leaves and the one that it
-    enters. Months are rebuilt from these sources and never from the stored rows, so running again
-    repairs whatever a stopped refresh left behind.
-    """
-    latest = materialize(latest_claim_messages(claim_updates))
-    entered, left = _months_of(latest), _months_of(replaced_claims(claims, latest))
-    # An earlier refresh may have put a claim into the month of a message that is now outdated.
-    if passed_through := _months_of(claim_updates) - entered - left:
-        stored = read_fact(claims.sparkSession, path, claims_by_day(claims).schema)
-        suspects = stored.where(is_among(F.col("claim_month"), passed_through))
-        left |= _months_of(replaced_claims(suspects, latest))
-
-    touched = entered | left
-    in_touched = claims.where(is_among(_claim_month(), touched))
-    _write_months(path, current_claims(in_touched, latest), conformed, products, "dynamic")
-
-    # A dynamic overwrite does not reach a month for which it has no rows.
-    if only_left := left - entered:
-        remaining = current_claims(claims.where(is_among(_claim_month(), only_left)), latest)
-        for month in only_left - _months_of(remaining):
-            folder = join_path(path, f"claim_month={month or _NULL_PARTITION}")
-            no_rows = join_dimensions(claims.limit(0), conformed, products)
-            no_rows.write.parquet(folder, mode="overwrite")
-    return touched
-
-
-def read_fact(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Declared columns of the stored fact and its ``claim_month``, also if it has no files."""
-    month = StructField("claim_month", StringType())
-    return spark.read.schema(StructType([*columns, month])).parquet(path)
-
-
-def month_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The number of ``rows`` and their ``amount`` in each stored month."""
-    stored = read_fact(spark, path, StructType([CLAIMS["claim_amount"]]))
-    totals = [F.count("*").alias("rows"), money_sum("claim_amount").alias("amount")]
-    return stored.groupBy("claim_month").agg(*totals)
+class MonthlyFact:
+    """The fact under ``path``, which must have one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path)
+        self._applied = applied_messages(spark, self._folder("applied"))
+        self._planned = KeyedTable(spark, self._folder("months"), ["claim_month"])
+
+    def store(self, claims: DataFrame, conformed: DataFrame, products: DataFrame) -> None:
+        """Replace everything under the path by the fact of these claims."""
+        fact = _by_month(claims, conformed, products)
+        _write_months(fact, self.path, "static")
+        fact.limit(0).write.parquet(self._folder("layout"))
+
+    def read(self) -> DataFrame:
+        """The stored rows, with their ``claim_month``."""
+        return self._read(self.path)
+
+    def totals(self) -> DataFrame:
+        """The number of ``rows`` and their ``amount`` in each stored month."""
+        totals = [F.count("*").alias("rows"), money_sum("claim_amount").alias("amount")]
+        return self.read().groupBy("claim_month").agg(*totals)
+
+    def apply_claims(
+        self, claim_updates: DataFrame, conformed: DataFrame, products: DataFrame
+    ) -> Months:
+        """Apply the messages not yet applied, and return the months rewritten for them.
+
+        A claim whose date moves touches the month that it leaves and the one that it enters. Of all
+        other months only claim ids are read. Only the messages are joined to the dimensions.
+        """
+        finished = self._finish()
+        latest = materialize(latest_claim_messages(unapplied(claim_updates, self._applied)))
+        lowest, highest = latest.agg(F.min("claim_id"), F.max("claim_id")).first()
+        if lowest is None:
+            return finished
+        stored, ids = self.read(), latest.select("claim_id")
+        join = {"few_keys": True, "hot_keys": hot_keys_of(stored, ["claim_id"])}
+        in_range = stored.where(F.col("claim_id").between(lowest, highest))
+        left = lookup(in_range, ids, ["claim_id"], "left_semi", **join).select("claim_month")
+        touched = _months_of(left.union(latest.select(_claim_month())))
+        in_touched = stored.where(is_among(F.col("claim_month"), touched))
+        kept = lookup(in_touched, ids, ["claim_id"], "left_anti", **join)
+        arrived = _by_month(latest.drop(*MESSAGE_ORDER), conformed, products)
+        return finished | self._replace(touched, kept.unionByName(arrived), latest)
+
+    def apply_customers(self, conformed: DataFrame) -> Months:
+        """Give these customers' rows their present attributes, and return the months rewritten.
+
+        A month whose rows already have them is left alone, so this can be repeated.
+        """
+        finished = self._finish()
+        stored, attributes = self.read(), customer_columns(conformed)
+        names = attributes.drop("customer_id").columns
+        present = attributes.select("customer_id", F.struct(*names).alias("_present"))
+        join = {
+            "where": ~F.struct(*names).eqNullSafe(F.col("_present")),
+            "few_keys": True,
+            "hot_keys": hot_keys_of(stored, ["customer_id"]),
+        }
+        touched = _months_of(lookup(stored, present, ["customer_id"], "left_semi", **join))
+        if not touched:
+            return finished
+        in_touched = stored.where(is_among(F.col("claim_month"), touched))
+        chosen = F.coalesce("_present", F.struct(*names))
+        rows = lookup(in_touched, present, ["customer_id"], **join)
+        rows = rows.withColumns({name: chosen[name] for name in names}).drop("_present")
+        no_messages = self.spark.range(0).select(F.lit(None).cast(CLAIM_UPDATES).alias("message"))
+        return finished | self._replace(touched, rows, no_messages.select("message.*"))
+
+    def _replace(self, months: Months, rows: DataFrame, messages: DataFrame) -> Months:
+        _write_months(rows, self._folder("rows"), "static")
+        marks = messages.select("claim_id", *MESSAGE_ORDER)
+        marks.write.parquet(self._folder("messages"), mode="overwrite")
+        names = F.explode(F.lit(list(months)).cast("array<string>")).alias("claim_month")
+        version = self._applied.latest_version() + 1
+        self._planned.replace(self.spark.range(1, numPartitions=1).select(names), version)
+        return self._finish()
+
+    def _finish(self) -> Months:
+        """Put the prepared months in place, if there are any that are not, and return them."""
+        version = self._planned.latest_version()
+        if version <= self._applied.latest_version():
+            return set()
+        months, rows = _months_of(self._planned.read()), self._read(self._folder("rows"))
+        _write_months(rows, self.path, "dynamic")
+        # A dynamic overwrite does not reach a month for which it has no rows.
+        for month in months - _months_of(rows):
+            folder = join_path(self.path, f"claim_month={month or _NULL_PARTITION}")
+            rows.drop("claim_month").limit(0).write.parquet(folder, mode="overwrite")
+        self._applied.upsert(self.spark.read.parquet(self._folder("messages")), version)
+        return months
+
+    def _read(self, path: str) -> DataFrame:
+        layout = self.spark.read.parquet(self._folder("layout")).schema
+        return self.spark.read.schema(layout).parquet(path)
+
+    def _folder(self, name: str) -> str:
+        return join_path(self.path, "_refresh", name)
 
 
 def is_among(month: Column, months: Months) -> Column:
@@ -83,19 +147,19 @@ def _claim_month() -> Column:
     return month_label(month_number("claim_date"))
 
 
-def _months_of(claims: DataFrame) -> Months:
+def _months_of(rows: DataFrame) -> Months:
     """The calendar bounds how many there can be, so they are brought to the application."""
-    numbers = claims.select(month_number("claim_date").alias("month")).distinct()
-    return {month for (month,) in numbers.select(month_label("month")).collect()}
+    return {month for (month,) in rows.select("claim_month").distinct().collect()}
 
 
-def _write_months(
-    path: str, claims: DataFrame, conformed: DataFrame, products: DataFrame, overwrite: str
-) -> None:
+def _by_month(claims: DataFrame, conformed: DataFrame, products: DataFrame) -> DataFrame:
     enriched = attach_customers(claims_by_day(claims), conformed)
     # Rebalancing gives each month few, well-filled files, and splits a month that is too large. It
     # comes before the product join so that the product columns are not shuffled.
     by_month = enriched.withColumn("claim_month", _claim_month()).hint("rebalance", "claim_month")
-    fact = attach_versions(by_month.sortWithinPartitions("claim_month"), products)
+    return attach_versions(by_month.sortWithinPartitions("claim_month"), products)
+
+
+def _write_months(fact: DataFrame, path: str, overwrite: str) -> None:
     writer = fact.write.option("partitionOverwriteMode", overwrite)
     writer.parquet(path, mode="overwrite", partitionBy="claim_month")

@@ -1,12 +1,16 @@
 """Trial runs of the incremental jobs: store the extract, apply the feed, read the result back."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.ratios import sum_or_zero
-from lossbook.incremental import claims, customers, fact_months, quarantine
-from lossbook.incremental.customer_mart import customer_mart_table, refresh_customer_mart
-from lossbook.marts.customers import customer_mart
+from lossbook.incremental import claims, customer_mart, customers, quarantine
+from lossbook.incremental.changes import INSERTED, UNCHANGED, UPDATED
+from lossbook.incremental.fact_months import MonthlyFact, is_among
+from lossbook.operators.joins import lookup
 from lossbook.operators.reshape import union_all
 from lossbook.plans.customers import conform_customers
 from lossbook.rules import DEFAULT_RULES, BusinessRules
@@ -51,31 +55,61 @@ def claim_updates_quarantine(
 
 def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the stored fact before and after the feed, and whether it was rewritten."""
-    tables, path = Tables(spark, data_dir), scratch_folder(spark, "fact")
-    dimensions = materialize(conform_customers(tables.customers)), tables.products
+    tables = Tables(spark, data_dir)
+    return _refreshed_months(tables, [tables.claim_updates]).drop("refresh")
 
-    def totals(side: str) -> DataFrame:
-        names = {name: f"{name}_{side}" for name in ("rows", "amount")}
-        return fact_months.month_totals(spark, path).withColumnsRenamed(names)
-
-    fact_months.store_fact(path, tables.claims, *dimensions)
-    before = materialize(totals("before"))
-    touched = fact_months.refresh_fact(path, tables.claims, tables.claim_updates, *dimensions)
-    return (
-        union_all([before, totals("after")])
-        .groupBy("claim_month")
-        .agg(
-            *[sum_or_zero(name).alias(name) for name in ("rows_before", "rows_after")],
-            *[F.max(name).alias(name) for name in ("amount_before", "amount_after")],
-        )
-        .withColumn("rewritten", fact_months.is_among(F.col("claim_month"), touched))
-    )
+
+def fact_partition_refresh_twice(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Each month of the stored fact around a refresh in the middle of ``year`` and one after it."""
+    tables = Tables(spark, data_dir)
+    is_early = F.col("updated_at").cast("date") < F.lit(date(year, 7, 1))
+    feed = tables.claim_updates
+    return _refreshed_months(tables, [feed.where(is_early), feed.where(~is_early)])
+
+
+def fact_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after the customer feed, each row labelled by what that changed."""
+    tables, fact = Tables(spark, data_dir), MonthlyFact(spark, scratch_folder(spark, "fact"))
+    stored = customers.customers_table(spark, scratch_folder(spark, "customers"))
+    customers.store_customers(stored, tables.customers)
+    fact.store(tables.claims, stored.read(), tables.products)
+    customers.merge_customer_feed(stored, tables.customer_updates)
+    changed = materialize(customers.changed_customers(stored))
+    fact.apply_customers(changed)
+    change = F.when(F.col("change") == INSERTED, "NEWLY_MATCHED").otherwise(UPDATED)
+    labels = changed.select("customer_id", change.alias("change"))
+    labelled = lookup(fact.read().drop("claim_month"), labels, ["customer_id"])
+    return labelled.fillna(UNCHANGED, ["change"])
 
 
 def customer_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored customer mart that the claim feed inserts, updates or deletes."""
     tables = Tables(spark, data_dir)
     dimensions = materialize(conform_customers(tables.customers)), tables.products
-    stored = customer_mart_table(spark, scratch_folder(spark, "customer-mart"))
-    stored.replace(customer_mart(tables.claims, *dimensions))
-    return refresh_customer_mart(stored, tables.claims, tables.claim_updates, *dimensions)
+    stored = customer_mart.customer_mart_table(spark, scratch_folder(spark, "customer-mart"))
+    customer_mart.store_customer_mart(stored, tables.claims, *dimensions)
+    sources = tables.claims, tables.claim_updates
+    return customer_mart.refresh_customer_mart(stored, *sources, *dimensions)
+
+
+def _refreshed_months(tables: Tables, deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Store the fact, apply the deliveries in turn, and compare its months around each."""
+    spark = tables.claims.sparkSession
+    fact = MonthlyFact(spark, scratch_folder(spark, "fact"))
+    dimensions = materialize(conform_customers(tables.customers)), tables.products
+    fact.store(tables.claims, *dimensions)
+    reports, after = [], materialize(fact.totals())
+    for number, delivery in enumerate(deliveries, start=1):
+        touched = fact.apply_claims(delivery, *dimensions)
+        before, after = after, materialize(fact.totals())
+        sides = union_all(
+            totals.toDF("claim_month", f"rows_{side}", f"amount_{side}")
+            for side, totals in (("before", before), ("after", after))
+        )
+        months = sides.groupBy("claim_month").agg(
+            *[sum_or_zero(name).alias(name) for name in ("rows_before", "rows_after")],
+            *[F.max(name).alias(name) for name in ("amount_before", "amount_after")],
+        )
+        rewritten = is_among(F.col("claim_month"), touched).alias("rewritten")
+        reports.append(months.select(F.lit(number).alias("refresh"), "*", rewritten))
+    return union_all(reports)

@@ -24,24 +24,28 @@ def claims_by_day(claims: DataFrame) -> DataFrame:
     return dated.withColumnRenamed("country", "claim_country")
 
 
-def attach_customers(rows: DataFrame, conformed: DataFrame, *, grouped: bool = False) -> DataFrame:
-    """Add the conformed customer's attributes, and whether there is one, to each row.
-
-    Set ``grouped`` if the rows are already aggregated by customer. No key is hot then, and the
-    search for one is skipped.
-    """
-    attributes = conformed.select(
+def customer_columns(conformed: DataFrame) -> DataFrame:
+    """Conformed customers as the fact holds them."""
+    return conformed.select(
         "customer_id",
         F.col("name").alias("customer_name"),
         F.col("country").alias("customer_country"),
         "registration_date",
         "tier",
         "lifetime_value",
-        F.lit(True).alias("_found"),
+        F.lit(MATCHED).alias("customer_match_status"),
     )
-    joined = (join_on if grouped else lookup)(rows, attributes, ["customer_id"], "left")
-    status = F.when(F.col("_found"), MATCHED).otherwise(UNMATCHED)
-    return joined.withColumn("customer_match_status", status).drop("_found")
+
+
+def attach_customers(rows: DataFrame, conformed: DataFrame, *, grouped: bool = False) -> DataFrame:
+    """Add the conformed customer's attributes, and whether there is one, to each row.
+
+    Set ``grouped`` if the rows are already aggregated by customer. No key is hot then, and the
+    search for one is skipped.
+    """
+    join = join_on if grouped else lookup
+    joined = join(rows, customer_columns(conformed), ["customer_id"], "left")
+    return joined.fillna(UNMATCHED, ["customer_match_status"])
 
 
 def attach_versions(rows: DataFrame, products: DataFrame) -> DataFrame:

@@ -16,11 +16,6 @@ def latest_claim_messages(claim_updates: DataFrame) -> DataFrame:
     return last_row(identified, ["claim_id"], MESSAGE_ORDER)
 
 
-def replaced_claims(claims: DataFrame, latest: DataFrame) -> DataFrame:
-    """The claims rows that one of the :func:`latest_claim_messages` replaces."""
-    return lookup(claims, latest.select("claim_id"), ["claim_id"], "left_semi")
-
-
 def current_claims(claims: DataFrame, latest: DataFrame) -> DataFrame:
     """The claims after each of the :func:`latest_claim_messages` has replaced its id's rows."""
     untouched = lookup(claims, latest.select("claim_id"), ["claim_id"], "left_anti")

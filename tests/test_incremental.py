@@ -1,5 +1,6 @@
 """Feeds merged in parts, out of order, twice, and after a stop."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lossbook.incremental import claims, customers, fact_months, quarantine
@@ -59,7 +60,9 @@ def test_every_message_is_stored_once_and_a_rerun_replaces_both_folders(spark, t
     assert (len(stored("accepted")), stored("quarantined")) == (1, [])
 
 
-def test_a_fact_refresh_rewrites_only_touched_months_and_repairs_a_stopped_one(spark, tmp_path):
+def test_a_fact_refresh_rewrites_only_touched_months_and_repairs_a_stopped_one(
+    spark, tmp_path, monkeypatch
+):
     days = {1: "2024-01-05", 2: "2024-02-05", 3: "2024-03-05", 4: "2024-03-06", 5: None}
     extract = frame(spark, "claims", [claim(*entry) for entry in days.items()])
     moves = [message(n, "2025-01-01", claim(n, "2024-04-01")) for n in (2, 3, 5, 6)]
@@ -68,17 +71,43 @@ def test_a_fact_refresh_rewrites_only_touched_months_and_repairs_a_stopped_one(s
     dimensions = conformed, frame(spark, "products", [product("AUTO")])
     rebuilt = join_dimensions(current_claims(extract, latest_claim_messages(feed)), *dimensions)
 
-    fact_months.store_fact(path, extract, *dimensions)
+    fact, write_months = fact_months.MonthlyFact(spark, path), fact_months._write_months
+    fact.store(extract, *dimensions)
     untouched = file_states(tmp_path / "claim_month=2024-01")
-    # A refresh that stopped while swapping folders has left March without its rows.
-    rebuilt.limit(0).write.parquet(f"{path}/claim_month=2024-03", mode="overwrite")
-    for _ in range(2):
-        touched = fact_months.refresh_fact(path, extract, feed, *dimensions)
-        assert touched == {"2024-02", "2024-03", "2024-04", None}
+
+    def stop_while_preparing(rows, folder, overwrite):
+        write_months(rows.limit(1), folder, overwrite)
+        raise InterruptedError
+
+    def stop_while_swapping(rows, folder, overwrite):
+        if folder != path:
+            return write_months(rows, folder, overwrite)
+        # March is left without its rows.
+        rebuilt.limit(0).write.parquet(f"{path}/claim_month=2024-03", mode="overwrite")
+        raise InterruptedError
+
+    for stop in (stop_while_preparing, stop_while_swapping):
+        with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+            stopping.setattr(fact_months, "_write_months", stop)
+            fact.apply_claims(feed, *dimensions)
+    for touched in ({"2024-02", "2024-03", "2024-04", None}, set()):
+        assert fact.apply_claims(feed, *dimensions) == touched
         assert_same_rows(spark.read.parquet(path).drop("claim_month").collect(), rebuilt.collect())
     assert untouched and file_states(tmp_path / "claim_month=2024-01") == untouched
 
 
+def test_changed_customers_rewrite_only_their_months_and_only_once(spark, tmp_path):
+    extract = frame(spark, "claims", [claim(1, "2024-01-05"), claim(2, None, customer_id=2)])
+    fact = fact_months.MonthlyFact(spark, tmp_path)
+    fact.store(extract, frame(spark, "customers", [customer(1)]), frame(spark, "products", []))
+    present = frame(spark, "customers", [customer(1), customer(2, tier=None)])
+    assert fact.apply_customers(present) == {None}
+    files = file_states(tmp_path)
+    assert fact.apply_customers(present) == set() and file_states(tmp_path) == files
+    stored = fact.read().select("customer_name", "tier", "customer_match_status").collect()
+    assert_same_rows(stored, [("Customer_1", "GOLD", "MATCHED"), ("Customer_2", None, "MATCHED")])
+
+
 def test_the_refreshed_customer_mart_equals_a_rebuild(spark, awkward_dir, tmp_path):
     tables, stored = Tables(spark, awkward_dir), customer_mart_table(spark, tmp_path)
     dimensions = conform_customers(tables.customers), tables.products
@@ -109,13 +138,14 @@ def test_refreshes_follow_a_claim_that_moves_again_as_the_feed_grows(spark, tmp_
         message(2, "2025-01-02", claim(1, "2024-03-05", customer_id=3)),
     ]
     dimensions = frame(spark, "customers", []), frame(spark, "products", [])
-    fact, mart = str(tmp_path / "fact"), customer_mart_table(spark, tmp_path / "mart")
-    fact_months.store_fact(fact, extract, *dimensions)
+    fact = fact_months.MonthlyFact(spark, tmp_path / "fact")
+    mart = customer_mart_table(spark, tmp_path / "mart")
+    fact.store(extract, *dimensions)
     mart.replace(customer_mart(extract, *dimensions))
-    for so_far in (messages[:1], messages):
-        feed = frame(spark, "claim_updates", so_far)
-        fact_months.refresh_fact(fact, extract, feed, *dimensions)
+    for delivery in (messages[:1], messages[1:], messages[:1], messages):
+        feed = frame(spark, "claim_updates", delivery)
+        fact.apply_claims(feed, *dimensions)
         refresh_customer_mart(mart, extract, feed, *dimensions)
 
-    assert fact_months.month_totals(spark, fact).collect() == [("2024-03", 1, 100.0)]
+    assert fact.totals().collect() == [("2024-03", 1, 100.0)]
     assert [row.customer_id for row in mart.read().collect()] == [3]
