@@ -11,13 +11,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.catalog import all_queries
-from lossbook.incremental import claims, customers, fact_months, quarantine
-from lossbook.incremental.customer_mart import customer_mart_table, refresh_customer_mart
+from lossbook.incremental import claims, customers, quarantine
+from lossbook.incremental.customer_mart import (
+    customer_mart_table,
+    refresh_customer_mart,
+    store_customer_mart,
+)
+from lossbook.incremental.fact_months import MonthlyFact
 from lossbook.jobs import portfolio_export
 from lossbook.jobs.claim_marts import run_claim_marts
+from lossbook.jobs.month_end import close_months
 from lossbook.jobs.source_profiling import profile_sources
+from lossbook.jobs.star_schema import member_usage, publish_star
 from lossbook.marts import portfolios
-from lossbook.marts.customers import customer_mart
 from lossbook.plans.customers import conform_customers
 from lossbook.quality.gate import GateError
 from lossbook.rules import RulesError, load_rules
@@ -52,6 +58,7 @@ _OPTIONS = {
     "marts": "output root of the marts command",
     "export": "output folder of the export command",
     "table": "folder of the stored table",
+    "merged": "folder of the table that merge-customers keeps",
     "output": "folder to write to",
     "rules": "JSON file of business rules, instead of the built-in ones",
     "every": "keep running, at an interval such as '5 minutes'",
@@ -141,22 +148,43 @@ def _merge_customers(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the months of the stored fact that the claim feed since the extract touches."""
-    tables = Tables(spark, args.data)
+    """Rewrite the months of the stored fact that new messages of the claim feed touch."""
+    tables, fact = Tables(spark, args.data), MonthlyFact(spark, args.table)
     dimensions = conform_customers(tables.customers), tables.products
     if args.init:
-        fact_months.store_fact(args.table, tables.claims, *dimensions)
+        fact.store(tables.claims, *dimensions)
         return
-    months = fact_months.refresh_fact(args.table, tables.claims, tables.claim_updates, *dimensions)
+    months = fact.apply_claims(tables.claim_updates, *dimensions)
+    log.info("rewrote the months %s", sorted(months, key=str))
+
+
+def _refresh_fact_customers(spark: SparkSession, args: Namespace) -> None:
+    """Give the stored fact the attributes of the customers that merge-customers has changed."""
+    changed = customers.changed_customers(customers.customers_table(spark, args.merged))
+    months = MonthlyFact(spark, args.table).apply_customers(materialize(changed))
     log.info("rewrote the months %s", sorted(months, key=str))
 
 
+def _close(spark: SparkSession, args: Namespace) -> None:
+    """Write the claims ledger and the reconciled roll-forward of every month of the claim feed."""
+    tables = Tables(spark, args.data)
+    close_months(tables.claims, tables.claim_updates, args.output, load_rules(args.rules))
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Gate the claims and publish them as a star schema."""
+    tables = Tables(spark, args.data)
+    publish_star(tables.claims, tables.customers, tables.products, args.output)
+    members = member_usage(spark, args.output).groupBy("dimension").count()
+    log.info("members: %s", dict(members.collect()))
+
+
 def _refresh_customer_mart(spark: SparkSession, args: Namespace) -> None:
-    """Update the rows of the stored customer mart that the claim feed since the extract touches."""
+    """Update the rows of the stored customer mart that new messages of the claim feed touch."""
     tables, stored = Tables(spark, args.data), customer_mart_table(spark, args.table)
     dimensions = materialize(conform_customers(tables.customers)), tables.products
     if args.init:
-        stored.replace(customer_mart(tables.claims, *dimensions))
+        store_customer_mart(stored, tables.claims, *dimensions)
         return
     report = refresh_customer_mart(stored, tables.claims, tables.claim_updates, *dimensions)
     log.info("changed rows: %s", dict(report.groupBy("change").count().collect()))
@@ -217,6 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, ["marts", "output"])
     add("dashboard", _dashboard, ["export"])
     add("quarantine", _quarantine, ["data", "output"], ["rules"])
+    add("close", _close, ["data", "output"], ["rules"])
+    add("star", _star, ["data", "output"])
+    add("refresh-fact-customers", _refresh_fact_customers, ["merged", "table"])
     for command in (
         add("merge-claims", _merge_claims, ["data", "table"]),
         add("merge-customers", _merge_customers, ["data", "table"]),

@@ -5,12 +5,14 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.jobs import portfolio_export
+from lossbook.jobs import portfolio_export, star_schema
 from lossbook.jobs.claim_marts import published_totals, refused_totals, run_claim_marts
+from lossbook.jobs.month_end import close_months
 from lossbook.jobs.source_profiling import profile_sources
 from lossbook.marts import portfolios
 from lossbook.operators.reshape import stack
 from lossbook.quality.gate import GateError, QualityReport
+from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.runtime.scratch import scratch_folder
 from lossbook.runtime.storage import join_path
 from lossbook.sources.tables import Tables
@@ -26,6 +28,24 @@ def claim_marts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_totals(spark, output_root)
 
 
+def claims_month_end_close(
+    spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
+    """Close every month of the claim feed, and return the roll-forward of booked claim cost."""
+    tables = Tables(spark, data_dir)
+    return close_months(tables.claims, tables.claim_updates, scratch_folder(spark, "close"), rules)
+
+
+def claims_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a star schema and list each member with its claims; nothing if the gate refuses."""
+    tables, root = Tables(spark, data_dir), scratch_folder(spark, "star")
+    try:
+        star_schema.publish_star(tables.claims, tables.customers, tables.products, root)
+    except GateError:
+        return spark.createDataFrame([], star_schema.USAGE_COLUMNS).limit(0)
+    return star_schema.member_usage(spark, root)
+
+
 def claim_marts_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job under ``regrouped_rules.json`` and list the figures that rules govern."""
     output_root = scratch_folder(spark, "marts")
