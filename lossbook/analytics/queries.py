@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.analytics import claimants, estimates, handling, reserving, review, severity, trends
+from lossbook.analytics.cost_bridge import cost_bridge
+from lossbook.analytics.simulation import simulate_years
 from lossbook.plans.feeds import current_claims, latest_claim_messages
 from lossbook.rules import DEFAULT_RULES, BusinessRules
 from lossbook.runtime.scratch import scratch_folder
@@ -22,6 +24,21 @@ def loss_ratio_by_product_month(
     return trends.loss_ratios(tables.claims, tables.products, rules)
 
 
+def portfolio_cost_bridge(
+    spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each portfolio's yearly change in claim cost, split into volume, mix and severity."""
+    tables = Tables(spark, data_dir)
+    return cost_bridge(tables.claims, tables.customers, tables.products, rules)
+
+
+def annual_loss_simulation(
+    spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
+    """A thousand simulated years of approved losses per claim type, ranked from the worst."""
+    return simulate_years(Tables(spark, data_dir).claims, rules)
+
+
 def claim_surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a claim type has four times its recent daily volume, as after a storm."""
     return trends.surge_days(Tables(spark, data_dir).claims)

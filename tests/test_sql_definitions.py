@@ -15,6 +15,7 @@ QUERIES = all_queries()
 
 # Samples, estimates and models, which other test modules hold to their error bounds.
 WITHOUT_SQL = {
+    "annual_loss_simulation",
     "approx_amount_quantiles",
     "approx_rolling_claimants",
     "approx_unique_customers",
