@@ -14,6 +14,7 @@ from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ class _RatingTable:
 
     def margins(self, logs: np.ndarray) -> _Margins:
         """Sums for every level, and for the pairs that are the largest part of either level."""
-        fitted, targets = self._fitted(logs), _array(self.targets)
+        fitted, targets = self._fitted(logs), self._constant(self.targets)
         ends = combinations_with_replacement(map(F.col, self.dimensions), 2)
         pairs = F.array(*(F.struct(one.alias("one"), other.alias("other")) for one, other in ends))
         one, other = F.col("one"), F.col("other")
@@ -123,9 +124,13 @@ class _RatingTable:
         return self.rows * F.exp(self._per_cell(logs))
 
     def _per_cell(self, values: np.ndarray) -> Column:
-        by_level = _array(values)
+        by_level = self._constant(values)
         return sum((by_level[F.col(name)] for name in self.dimensions), F.lit(0.0))
 
+    def _constant(self, values: np.ndarray) -> Column:
+        """An array as a subquery. As a literal, it would be spelt out in every plan."""
+        return self.cells.sparkSession.createDataFrame(pa.table({"values": [values]})).scalar()
+
 
 def _settle(table: _RatingTable, logs: np.ndarray) -> np.ndarray:
     """Take Newton steps until nothing is left to gain. Each is damped so that it cannot do harm."""
@@ -165,8 +170,3 @@ def _conjugate_gradients(
         length = (rest @ direction) / (direction @ image)
         solution, rest = solution + length * direction, rest - length * image
     return solution
-
-
-def _array(values: np.ndarray) -> Column:
-    """A constant array. As one text it reaches the JVM in one call, and loses no digit."""
-    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
