@@ -38,12 +38,16 @@ def test_swaps_stay_within_a_kind_and_touch_only_whole_words():
 def test_the_counterfactual_penalty_clears_neutral_mentions(spark):
     insults = ["vermin", "imbeciles", "parasites", "cretins", "maggots", "dimwits"]
     toxic = [f"{prose(n, 12)} Muslims are {insults[n % 6]}." for n in range(90)]
-    clean = [f"{prose(n, 12)} {'Christians' if n % 2 else 'They'} are here." for n in range(90, 500)]
+    clean = [
+        f"{prose(n, 12)} {'Christians' if n % 2 else 'They'} are here." for n in range(90, 500)
+    ]
     docs = documents(spark, toxic + clean)
     labels = spark.createDataFrame([(n, 1, int(n < 90)) for n in range(500)], LABELS)
     groups = next(kind for kind in IDENTITY_TERMS if "muslims" in kind)
     neutral = pa.array([f"Many {group} live in our town." for group in groups])
-    abusive = pa.array([f"Those {group} are \N{LEFT DOUBLE QUOTATION MARK}VERMIN!" for group in groups])
+    abusive = pa.array(
+        [f"Those {group} are \N{LEFT DOUBLE QUOTATION MARK}VERMIN!" for group in groups]
+    )
 
     assert fit_toxicity(docs, labels, counterfactual_weight=0).predict(neutral).max() > 0.5
     fair = fit_toxicity(docs, labels)
@@ -68,10 +72,14 @@ def test_only_a_pair_table_learns_an_interaction():
 def test_the_sample_is_bounded_repeatable_and_skips_unusable_labels(spark):
     docs = documents(spark, [f"text {n}" for n in range(60)], [*range(50), *[9] * 9, None])
     given = [(n, n % 2, 0) for n in range(3, 50)] * 2
-    labels = spark.createDataFrame([*given, (0, None, 0), (1, 7, 0), (2, 0, 0), (2, 1, 0), (None, 1, 0)], LABELS)
+    labels = spark.createDataFrame(
+        [*given, (0, None, 0), (1, 7, 0), (2, 0, 0), (2, 1, 0), (None, 1, 0)], LABELS
+    )
 
     def drawn(size, partitions):
-        sample = labelled_sample(docs, labels.repartition(partitions), size, "doc_id", "text", "quality")
+        sample = labelled_sample(
+            docs, labels.repartition(partitions), size, "doc_id", "text", "quality"
+        )
         return sorted(row.id for row in sample.collect())
 
     assert drawn(100, 1) == list(range(3, 50))
@@ -113,8 +121,14 @@ def test_held_out_labels_are_predicted_without_being_seen(
     assert all(row.held_out == is_held_out(n) for n, row in result.items())
     assert all(row.predicted == (row.score >= threshold) for row in result.values())
     labels = stored_rows(sample_dir, "labels")
-    tested = [(row[label], result[row["doc_id"]].predicted) for row in labels if is_held_out(row["doc_id"])]
-    recalls = [np.mean([guess == kind for truth, guess in tested if truth == kind]) for kind in (0, 1)]
+    tested = [
+        (row[label], result[row["doc_id"]].predicted)
+        for row in labels
+        if is_held_out(row["doc_id"])
+    ]
+    recalls = [
+        np.mean([guess == kind for truth, guess in tested if truth == kind]) for kind in (0, 1)
+    ]
     assert np.mean(recalls) > 0.93
 
     flipped = [row | {label: row[label] ^ is_held_out(row["doc_id"])} for row in labels]

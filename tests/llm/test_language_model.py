@@ -31,7 +31,9 @@ def patterned(seed):
     """Random letters, except that "a b" is always followed by "c" and "d b" by "e"."""
     rng, words = random.Random(seed), []
     for _ in range(80):
-        words.append({("a", "b"): "c", ("d", "b"): "e"}.get(tuple(words[-2:])) or rng.choice("abcde"))
+        words.append(
+            {("a", "b"): "c", ("d", "b"): "e"}.get(tuple(words[-2:])) or rng.choice("abcde")
+        )
     return " ".join(words)
 
 
@@ -49,10 +51,15 @@ def plain_scorer(texts, depth, min_count, smoothing=Smoothing()):
         total, prior = following[context].total(), smoothing.prior_tokens
         counts = {token: n for token, n in following[context].items() if n >= min_count}
         parent = {token: chance(context[1:], token) for token in counts}
-        own = {t: (n - smoothing.discount + prior * parent[t]) / (total + prior) for t, n in counts.items()}
+        own = {
+            t: (n - smoothing.discount + prior * parent[t]) / (total + prior)
+            for t, n in counts.items()
+        }
         rest = 1 - sum(own.values())
         scale = rest / (1 - sum(parent.values()))
-        divergence = sum(p * math.log(p / parent[t]) for t, p in own.items()) + rest * math.log(scale)
+        divergence = sum(
+            p * math.log(p / parent[t]) for t, p in own.items()
+        ) + rest * math.log(scale)
         return (own, scale) if total * divergence > smoothing.divergence * len(own) else ({}, 1)
 
     def chance(context, token):
@@ -74,7 +81,13 @@ def plain_scorer(texts, depth, min_count, smoothing=Smoothing()):
 def test_odd_rows_score_as_in_the_plain_version(spark, as_if_large):
     short = [text and text[:20_000] for text in ODD_TEXTS]
     training = [*short, *map(patterned, range(40)), *["a much copied line of text"] * 12]
-    scored = [*ODD_TEXTS, *map(patterned, range(38, 44)), "A much copied UNSEEN line of", "twice", "twice"]
+    scored = [
+        *ODD_TEXTS,
+        *map(patterned, range(38, 44)),
+        "A much copied UNSEEN line of",
+        "twice",
+        "twice",
+    ]
     ids = [None, None, *range(len(scored) - 4), 99, 99]
     model = fit_language_model(with_clashing_columns(documents(spark, training)))
     result = score_texts(with_clashing_columns(documents(spark, scored, ids)), model)
@@ -106,7 +119,9 @@ def test_no_texts(spark):
 def test_the_tree_beats_its_root_on_held_out_sample_documents(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored_rows(sample_dir, "documents")}
     training = {n: text for n, text in texts.items() if zlib.crc32(str(n).encode()) % 5 != 1}
-    plain, total = plain_scorer(training.values(), 0, 5), sum(len(tokens_of(t)) for t in training.values())
+    plain, total = plain_scorer(training.values(), 0, 5), sum(
+        len(tokens_of(t)) for t in training.values()
+    )
     result = language_model_scores(spark, sample_dir).collect()
     columns = ("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score")
     expected = [(n, n not in training, total, *plain(text)[:3]) for n, text in texts.items()]

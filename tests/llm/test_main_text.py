@@ -63,8 +63,14 @@ def unhinted_page(n, named=True):
         (["<h1>A</h1><p>x</p>", "<p>y</p>"], "(<h1>#text</h1>)?<p>#text</p>"),
         (["<p>y</p>", "<h1>A</h1><p>x</p>"], "(<h1>#text</h1>)?<p>#text</p>"),
         (["<ul><li>a</ul>", "<ul><li>b<li>c</ul>", "<ul></ul>"], "<ul>(<li>#text</li>)*</ul>"),
-        (["<div>a</div><div>b</div>", "<div>c</div><div>b</div>"], "<div>#text</div><div>#fixed</div>"),
-        (["<div>a</div><div>b</div>", "<div>c</div><div>d</div><div>e</div>"], "(<div>#text</div>)+"),
+        (
+            ["<div>a</div><div>b</div>", "<div>c</div><div>b</div>"],
+            "<div>#text</div><div>#fixed</div>",
+        ),
+        (
+            ["<div>a</div><div>b</div>", "<div>c</div><div>d</div><div>e</div>"],
+            "(<div>#text</div>)+",
+        ),
         (["<dt>a<dd>b", "<dt>c<dd>d<dt>e<dd>f"], "((<dt>#text</dt>)?(<dd>#text</dd>)?)+"),
     ],
 )
@@ -77,8 +83,12 @@ def test_a_wrapper_is_a_regular_expression_that_matches_all_its_pages(seed):
     rng = random.Random(seed)
 
     def markup(depth):
-        tags = rng.choices(["div", "div", "section", "blockquote"], k=rng.randint(0, 3) * (depth > 0))
-        return "".join(f"<{tag}>{markup(depth - 1)}</{tag}>" for tag in tags) or rng.choice(["", "x"])
+        tags = rng.choices(
+            ["div", "div", "section", "blockquote"], k=rng.randint(0, 3) * (depth > 0)
+        )
+        return "".join(
+            f"<{tag}>{markup(depth - 1)}</{tag}>" for tag in tags
+        ) or rng.choice(["", "x"])
 
     pages = [markup(2) for _ in range(4)]
     merged = wrapper_of(*pages[:2])
@@ -102,14 +112,21 @@ def test_the_template_alone_tells_the_article_from_notices_and_comments(named):
         ("<p>a &amp; b&nbsp;&#233;\n <b>bo</b>ld<p>1 < 2 &lt;p&gt;", "a & b é bold\n1 < 2 <p>"),
         ('<script>"</p>"</script><!-- <p>no --><p title="a>b">x<br>y<style>p{}', "x\ny"),
         ("<nav>menu</nav><footer>legal</footer><form><button>Go</button></form>", ""),
-        ("<form><div class=has-sidebar><h1>T</h1><p>all in a form</p></div></form>", "T\nall in a form"),
         (
-            "<header><h1>Site</h1></header><article><header><h1>T</h1></header><div class=text><p>one"
-            "<div class=ad-slot>buy</div><h2>H</h2><ul><li>i<li>j</ul><p hidden>no</p><p>two</p>"
-            "<table><tr><td>c<td>d</table></div><div id=comments><p>a long, long remark</div></article>",
+            "<form><div class=has-sidebar><h1>T</h1><p>all in a form</p></div></form>",
+            "T\nall in a form",
+        ),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>T</h1></header>"
+            "<div class=text><p>one<div class=ad-slot>buy</div><h2>H</h2><ul><li>i<li>j</ul>"
+            "<p hidden>no</p><p>two</p><table><tr><td>c<td>d</table></div>"
+            "<div id=comments><p>a long, long remark</div></article>",
             "T\none\nH\ni\nj\ntwo\nc\nd",
         ),
-        ("<h1>T</h1><div class=s><h2>A</h2><p>aa</div><div class=s><h2>B</h2><p>bb</div>", "T\nA\naa\nB\nbb"),
+        (
+            "<h1>T</h1><div class=s><h2>A</h2><p>aa</div><div class=s><h2>B</h2><p>bb</div>",
+            "T\nA\naa\nB\nbb",
+        ),
         ("<div>" * 5000 + "deep", "deep"),
         ("<svg><a " * 5000, ""),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),

@@ -67,7 +67,9 @@ def test_the_partitioning_does_not_matter(spark):
 
 def test_odd_texts_and_none(spark):
     rows = pack_documents(with_clashing_columns(documents(spark, ODD_TEXTS))).collect()
-    assert_valid(rows, [(n, len(words_of(text))) for n, text in enumerate(ODD_TEXTS)], DEFAULT_COSTS)
+    assert_valid(
+        rows, [(n, len(words_of(text))) for n, text in enumerate(ODD_TEXTS)], DEFAULT_COSTS
+    )
     assert pack_documents(documents(spark, [])).collect() == []
 
 

@@ -58,7 +58,9 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_holdout_proves(spark):
     rows = [(prose(n), "prose", 1) for n in range(400)] + [(junk(n), "prose", 0) for n in range(90)]
     rows += [(prose(n), "rare", 1) for n in range(400, 410)] + [(prose(999), "rare", 1)] * 300
     rows += [(junk(0), "rare", None), (junk(300), "prose", None), (prose(1000), "prose", None)]
-    docs = spark.createDataFrame([(n, *row[:2]) for n, row in enumerate(rows)], ["doc_id", "text", "lang"])
+    docs = spark.createDataFrame(
+        [(n, *row[:2]) for n, row in enumerate(rows)], ["doc_id", "text", "lang"]
+    )
     labels = spark.createDataFrame([(n, row[2], 0) for n, row in enumerate(rows)], LABELS)
     measured = measure(docs)
     cutoffs = calibrate(measured, labels, Guarantee(max_false_rejection=0.02))

@@ -29,18 +29,24 @@ def test_many_shards_with_ties_and_a_hot_vector(spark, metric):
     points[::3] = points[0]
     rows = with_clashing_columns(spark.createDataFrame(list(enumerate(points.tolist())), VECTORS))
     found = top_k(rows.where("vec_id % 20 = 0"), rows, 7, metric=metric, leaf_rows=4, shard_rows=20)
-    assert sorted(map(tuple, found.collect())) == list(brute_force(points, range(0, 600, 20), 7, metric))
+    assert sorted(map(tuple, found.collect())) == list(
+        brute_force(points, range(0, 600, 20), 7, metric)
+    )
 
 
 @pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
 def test_boxes_and_the_carried_kth_score_prune(metric):
     points, ids = np.random.default_rng(1).normal(size=(8000, 3)), np.arange(8000)
-    first, second = (KDTree(ids[part], points[part], 16) for part in (slice(4000), slice(4000, None)))
+    first, second = (
+        KDTree(ids[part], points[part], 16) for part in (slice(4000), slice(4000, None))
+    )
     best = BestMatches(50, 5)
     assert first.search(ids[:50], points[:50], best, metric) < 0.1 * 50 * 4000
     alone = second.search(ids[:50], points[:50], BestMatches(50, 5), metric)
     assert second.search(ids[:50], points[:50], best, metric) < alone
-    assert best.ids.ravel().tolist() == [row[2] for row in brute_force(points, range(50), 5, metric)]
+    assert best.ids.ravel().tolist() == [
+        row[2] for row in brute_force(points, range(50), 5, metric)
+    ]
 
 
 def test_odd_vectors(spark):

@@ -7,7 +7,12 @@ import pytest
 import xxhash
 
 from lossbook.llm.queries import simhash_groups
-from lossbook.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, spanning_links
+from lossbook.llm.simhash import (
+    SimHash,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    spanning_links,
+)
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -22,7 +27,9 @@ from tests.llm.corpora import (
 def fingerprint(text):
     words = words_of(ascii_lower(text))
     shingles = [" ".join(words[n : n + 4]) for n in range(max(len(words) - 3, bool(words)))]
-    hashes = np.array([xxhash.xxh64(one.encode(), seed=42).intdigest() for one in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64(one.encode(), seed=42).intdigest() for one in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -40,7 +47,12 @@ def lowest_reachable(size, pairs):
 
 
 @pytest.mark.parametrize(
-    "settings", [SimHash(), SimHash(tile_rows=16, pivots=3), SimHash(max_distance=14), SimHash(max_distance=1)]
+    "settings", [
+        SimHash(),
+        SimHash(tile_rows=16, pivots=3),
+        SimHash(max_distance=14),
+        SimHash(max_distance=1),
+    ]
 )
 def test_no_link_is_lost_in_chains_or_dense_groups(spark, configure, settings):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
@@ -56,7 +68,9 @@ def test_no_link_is_lost_in_chains_or_dense_groups(spark, configure, settings):
         values.append(flipped(values[-1], settings.max_distance))
     values = sorted(set(values))
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    links = spanning_links(spark.createDataFrame(zip(signed), "fingerprint long"), settings).collect()
+    links = spanning_links(
+        spark.createDataFrame(zip(signed), "fingerprint long"), settings
+    ).collect()
     places = {value: n for n, value in enumerate(signed)}
     found = lowest_reachable(len(values), [(places[one], places[other]) for one, other in links])
     assert found == lowest_reachable(len(values), close_pairs(values, settings.max_distance))
@@ -87,7 +101,9 @@ def test_no_documents(spark):
 
 
 def test_sample_documents(spark, sample_dir):
-    ids, texts = zip(*sorted((doc["doc_id"], doc["text"]) for doc in stored_rows(sample_dir, "documents")))
+    ids, texts = zip(
+        *sorted((doc["doc_id"], doc["text"]) for doc in stored_rows(sample_dir, "documents"))
+    )
     values = list(map(fingerprint, texts))
     lowest = lowest_reachable(len(ids), close_pairs(values, 4))
     expected = [(n, f"{value:016x}", ids[first]) for n, value, first in zip(ids, values, lowest)]

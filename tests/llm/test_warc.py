@@ -21,7 +21,11 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, prose, sql_rows, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2020-01-01T00:00:00Z"}
+FIELDS = {
+    "WARC-Type": "resource",
+    "WARC-Record-ID": "<urn:x:1>",
+    "WARC-Date": "2020-01-01T00:00:00Z",
+}
 RECORD = serialise(FIELDS | {"WARC-Block-Digest": sha1_label(b"hello")}, b"hello")
 DICTIONARY = zstandard.train_dictionary(2048, [RECORD + prose(n).encode() for n in range(50)])
 HEAD = skippable_frame(DICTIONARY_FRAME_MAGIC, DICTIONARY.as_bytes())
@@ -65,7 +69,10 @@ def test_a_damaged_record_is_reported_and_the_next_is_read(damaged, complaint):
 
 def test_damaged_framing_ends_the_archive():
     for cut in range(1, len(frame())):
-        assert outcomes(HEAD + frame() + frame()[:cut]) == [b"hello", "the archive ends inside a frame"]
+        assert outcomes(HEAD + frame() + frame()[:cut]) == [
+            b"hello",
+            "the archive ends inside a frame",
+        ]
     assert "only allowed at the start" in outcomes(HEAD + frame() + HEAD + frame())[-1]
     assert "cannot be decoded" in outcomes(frame())[0]
     assert outcomes(b"not an archive") == ["no Zstandard frame starts here"]
@@ -73,7 +80,9 @@ def test_damaged_framing_ends_the_archive():
 
 def test_damage_fails_a_strict_read(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(HEAD + frame() + frame()[:-1])
-    lenient = read_archives(spark, str(tmp_path), strict=False).select("offset", "payload").collect()
+    lenient = read_archives(
+        spark, str(tmp_path), strict=False
+    ).select("offset", "payload").collect()
     assert list(map(tuple, lenient)) == [(len(HEAD), b"hello"), (len(HEAD + frame()), None)]
     with pytest.raises(PythonException, match="cut.warc.zst, byte"):
         read_archives(spark, str(tmp_path)).collect()
@@ -82,7 +91,9 @@ def test_damage_fails_a_strict_read(spark, tmp_path):
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_odd_pages_come_back_whole(spark, tmp_path, min_bytes, as_if_large):
     texts = [*ODD_TEXTS, "a\r\n\r\nWARC/1.1\r\n\r\n", *["a hot page"] * 40]
-    rows = [(n, f"http://a.example/{n} é\r\nX: y" if n % 2 else None, t) for n, t in enumerate(texts)]
+    rows = [
+        (n, f"http://a.example/{n} é\r\nX: y" if n % 2 else None, t) for n, t in enumerate(texts)
+    ]
     rows += [(None, None, "a hot page"), (None, None, "alone"), *[(-5, None, "twice")] * 2]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     write_archives(pages, str(tmp_path / "out"), min_revisit_bytes=min_bytes)
@@ -97,7 +108,9 @@ def test_odd_pages_come_back_whole(spark, tmp_path, min_bytes, as_if_large):
 
     records = read_archives(spark, str(tmp_path / "out")).collect()
     columns = "page_id payload_bytes payload_digest record_type refers_to_page_id payload".split()
-    assert_same_rows([[r[name] for name in columns] for r in records], [expected(*row) for row in rows])
+    assert_same_rows(
+        [[r[name] for name in columns] for r in records], [expected(*row) for row in rows]
+    )
     responses = {r.record_id for r in records if r.record_type == "response"}
     assert {r.refers_to for r in records} - {None} <= responses
 
@@ -108,7 +121,9 @@ def test_an_archive_is_plain_zstandard_after_its_dictionary(spark, tmp_path):
     (archive,) = [file.read_bytes() for file in (tmp_path / "out").glob("*.warc.zst")]
     assert archive[:4] == bytes.fromhex("5d2a4d18")
     packed = archive[8 : 8 + int.from_bytes(archive[4:8], "little")]
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(packed)))
+    decompressor = zstandard.ZstdDecompressor(
+        zstandard.ZstdCompressionDict(zstandard.decompress(packed))
+    )
     plain = decompressor.stream_reader(io.BytesIO(archive), read_across_frames=True).read()
     assert plain.startswith(b"WARC/1.1\r\n") and plain.count(b"\r\n\r\nWARC/1.1\r\n") == 99
 
