@@ -7,16 +7,13 @@ from pathlib import Path
 
 import duckdb
 
-from tests.deliveries import SCHEMAS
-
 
 def run_sql(data_dir, statement):
-    """The result of a statement over the source tables of a delivery, as an Arrow table."""
+    """The result of a statement over the tables of a delivery, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

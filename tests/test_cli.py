@@ -88,6 +88,25 @@ def test_stored_tables_are_built_and_then_updated(spark, data, tmp_path, command
         assert stored.count() == count
 
 
+def test_merged_customers_reach_the_stored_fact(spark, data, tmp_path):
+    merged, fact = tmp_path / "customers", tmp_path / "fact"
+    assert main(["refresh-fact", f"--data={data}", f"--table={fact}", "--init"]) == 0
+    for flags in (["--init"], []):
+        assert main(["merge-customers", f"--data={data}", f"--table={merged}", *flags]) == 0
+    assert main(["refresh-fact-customers", f"--merged={merged}", f"--table={fact}"]) == 0
+    known = spark.read.parquet(str(fact)).join(customers_table(spark, merged).read(), "customer_id")
+    assert {row.customer_match_status for row in known.collect()} == {"MATCHED"}
+
+
+@pytest.mark.parametrize(
+    ("command", "tables"),
+    [("close", {"ledger", "roll_forward"}), ("star", {"fact", "customer", "product", "calendar"})],
+)
+def test_close_and_star_write_their_tables(spark, data, tmp_path, command, tables):
+    assert main([command, f"--data={data}", f"--output={tmp_path}/out"]) == 0
+    assert {marker.parent.name for marker in tmp_path.glob("out/*/_SUCCESS")} == tables
+
+
 def test_quarantine_writes_both_folders(data, tmp_path):
     assert main(["quarantine", f"--data={data}", f"--output={tmp_path}/messages"]) == 0
     written = {marker.parent.name for marker in tmp_path.glob("messages/*/_SUCCESS")}

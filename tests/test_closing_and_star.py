@@ -9,9 +9,13 @@ from tests.comparison import assert_same_rows, file_states
 from tests.deliveries import claim, customer, frame, message, product
 
 
-def test_a_second_close_books_nothing_twice_and_a_wrong_ledger_is_refused(spark, tmp_path, monkeypatch):
+def test_a_second_close_books_nothing_twice_and_a_wrong_ledger_is_refused(
+    spark, tmp_path, monkeypatch
+):
     claims = frame(spark, "claims", [claim(1)])
-    feed = frame(spark, "claim_updates", [message(1, "2025-01-09", claim(1, claim_type="HOME"))] * 2)
+    feed = frame(
+        spark, "claim_updates", [message(1, "2025-01-09", claim(1, claim_type="HOME"))] * 2
+    )
     for _ in range(2):
         month_end.close_months(claims, feed, str(tmp_path))
     entries = [("2025-01", 1, "AUTO", "revised", -100.0), ("2025-01", 1, "HOME", "revised", 100.0)]
@@ -25,7 +29,9 @@ def test_a_second_close_books_nothing_twice_and_a_wrong_ledger_is_refused(spark,
 
 
 def test_a_refused_star_leaves_the_old_one_and_a_dangling_key_is_found(spark, tmp_path):
-    dimensions = frame(spark, "customers", [customer(1)]), frame(spark, "products", [product("AUTO")])
+    dimensions = frame(spark, "customers", [customer(1)]), frame(
+        spark, "products", [product("AUTO")]
+    )
     publish_star(frame(spark, "claims", [claim(1)]), *dimensions, str(tmp_path))
     published = file_states(tmp_path)
     with pytest.raises(GateError):

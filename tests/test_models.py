@@ -158,7 +158,9 @@ class TestRelativities:
 
     @pytest.mark.parametrize("delivery", ["sample_dir", "awkward_dir"])
     def test_fitted_amounts_balance_on_every_level(self, spark, request, delivery):
-        self.assert_balanced(queries.severity_relativities(spark, request.getfixturevalue(delivery)))
+        self.assert_balanced(
+            queries.severity_relativities(spark, request.getfixturevalue(delivery))
+        )
 
     def assert_balanced(self, fitted):
         cells = fitted.toPandas()
@@ -188,20 +190,26 @@ class TestRelativities:
         totals = rows * rng.lognormal(7, 1, size=6_000)
         columns = [column.tolist() for column in (*np.array(drawn, str), rows, totals)]
         cells = table_of(spark, f"{self.SCHEMA}, amount double", zip(*columns))
-        self.assert_balanced(relativities.fitted_averages(cells, relativities.fit_relativities(cells)))
+        self.assert_balanced(
+            relativities.fitted_averages(cells, relativities.fit_relativities(cells))
+        )
 
     def test_dense_blocks_joined_by_one_claim_are_solved(self, spark):
         """These have more pairs of levels than are ever collected."""
         rng, side = np.random.default_rng(0), 3 * balancing.PAIRS_PER_LEVEL
         factors = rng.lognormal(0, 1, size=(2, 2 * side)).tolist()
         blocks = [range(side), range(side, 2 * side)]
-        sizes = {(a, b): int(rng.integers(1, 200)) for block in blocks for a in block for b in block}
+        sizes = {
+            (a, b): int(rng.integers(1, 200)) for block in blocks for a in block for b in block
+        }
         rows = [
             (str(a), str(b), None, n, n * factors[0][a] * factors[1][b])
             for (a, b), n in (sizes | {(0, side): 1}).items()
         ]
         cells = table_of(spark, f"{self.SCHEMA}, amount double", rows)
-        fitted = relativities.fitted_averages(cells, relativities.fit_relativities(cells)).toPandas()
+        fitted = relativities.fitted_averages(
+            cells, relativities.fit_relativities(cells)
+        ).toPandas()
         np.testing.assert_allclose(fitted.fitted_average, fitted.actual_average, rtol=1e-7)
 
     def test_a_nearly_balanced_table_is_solved(self, spark):
@@ -236,7 +244,11 @@ class TestNothingIsCutOff:
 
     def test_the_forecast_uses_old_years_but_is_not_upset_by_stray_claims(self, spark, tmp_path):
         def year_of(year, per_month):
-            return [claim(1, f"{year}-{m:02}-{d + 1:02}") for m in range(1, 13) for d in range(per_month)]
+            return [
+                claim(1, f"{year}-{m:02}-{d + 1:02}")
+                for m in range(1, 13)
+                for d in range(per_month)
+            ]
 
         def yearly_forecast(name, older):
             claims = older + [row for year in range(2019, 2024) for row in year_of(year, 10)]
@@ -264,7 +276,8 @@ EXACT_COLUMNS = {
                lifetime_value
         FROM conformed JOIN claims USING (customer_id) WHERE claim_amount > 0 GROUP BY ALL""",
     queries.severity_relativities: """
-        SELECT claim_type, claims.country AS claim_country, coalesce(tier, 'UNKNOWN') AS customer_tier,
+        SELECT claim_type, claims.country AS claim_country,
+               coalesce(tier, 'UNKNOWN') AS customer_tier,
                count(*) AS claim_rows, avg(claim_amount) AS actual_average
         FROM claims LEFT JOIN conformed USING (customer_id) WHERE claim_amount > 0 GROUP BY ALL""",
 }
@@ -272,7 +285,8 @@ EXACT_COLUMNS = {
 
 @pytest.mark.parametrize("query", EXACT_COLUMNS, ids=lambda query: query.__name__)
 def test_exact_columns_equal_the_data(spark, awkward_dir, query):
-    statement = f"WITH conformed AS ({sql_definition('customers_conformed')}) {EXACT_COLUMNS[query]}"
+    conformed = sql_definition("customers_conformed")
+    statement = f"WITH conformed AS ({conformed}) {EXACT_COLUMNS[query]}"
     columns = run_sql(awkward_dir, statement).column_names
     assert_matches_sql(query(spark, awkward_dir).select(columns), awkward_dir, statement)
 

@@ -13,7 +13,11 @@ def test_simulated_years_have_the_models_moments_and_repeat(spark):
         for kind, own in amounts.items()
         for n, amount in enumerate(own)
     ]
-    claims += [claim(2, None), claim(3, "2010-01-01", status="PENDING"), claim(4, claim_amount=-1.0)]
+    claims += [
+        claim(2, None),
+        claim(3, "2010-01-01", status="PENDING"),
+        claim(4, claim_amount=-1.0),
+    ]
     rows = frame(spark, "claims", claims)
     years, again = (
         simulate_years(part).orderBy("claim_type", "loss_rank").toPandas()
@@ -26,7 +30,10 @@ def test_simulated_years_have_the_models_moments_and_repeat(spark):
         assert trials.total_loss.is_monotonic_decreasing
         assert sorted(trials.trial) == list(trials.loss_rank) == list(range(1, 1001))
         assert set(trials.largest_loss) <= {0.0, *own}
-        for drawn, sizes in ((trials.claim_count, np.ones(len(own))), (trials.total_loss, np.array(own))):
+        for drawn, sizes in (
+            (trials.claim_count, np.ones(len(own))),
+            (trials.total_loss, np.array(own)),
+        ):
             mean, variance, fourth = ((sizes**power).sum() / 4 for power in (1, 2, 4))
             assert abs(drawn.mean() - mean) < 4 * np.sqrt(variance / 1000)
             assert abs(drawn.var() - variance) < 4 * np.sqrt((fourth + 2 * variance**2) / 1000)

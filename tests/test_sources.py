@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from lossbook.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from lossbook.runtime.storage import join_path
+from lossbook.runtime.scratch import CHECKPOINT_SETTING, Rounds, materialize, scratch_folder
+from lossbook.runtime.storage import exists, join_path, remove_temporary_folder
 from lossbook.sources import keyed_table, schemas
 from lossbook.sources.csv import read_csv_file, write_csv_file
 from lossbook.sources.keyed_table import KeyedTable
@@ -154,3 +154,13 @@ class TestKeyedTable:
     def test_a_table_that_was_never_written_says_so(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="no complete version"):
             KeyedTable(spark, tmp_path / "absent", ["key"]).read()
+
+
+def test_only_the_latest_round_stays_on_disk_and_no_other_folder_can_be_removed(spark, tmp_path):
+    rounds = Rounds()
+    first = rounds.advance(spark.range(3))
+    files = first.inputFiles()
+    assert rounds.advance(first.where("id > 0")).count() == 2
+    assert files and not any(exists(spark, file) for file in files)
+    remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()

@@ -64,20 +64,21 @@ def test_a_refresh_costs_what_its_new_messages_do(spark, tables, tmp_path, kind)
     ("kind", "static", "log"),
     [(DecisionLatencyStream, [], "candidates"), (QualityMonitorStream, ["customers"], "messages")],
 )
-def test_a_new_claim_on_a_new_day_reads_none_of_the_old_log(spark, tables, tmp_path, kind, static, log):
+def test_a_new_claim_on_a_new_day_reads_none_of_the_old_log(
+    spark, tables, tmp_path, kind, static, log
+):
     job, inbox = kind(spark, tmp_path / "job", **tables.named(*static)), str(tmp_path / "inbox")
     tables.claim_updates.where("month(updated_at) = 1").write.parquet(inbox)
     job.catch_up(inbox)
     decided = frame(spark, "claim_updates", [message(-1, "2026-06-01", claim(2**62))])
 
-    def log_rows_read():
+    def older_rows_read(batch):
         decided.write.parquet(inbox, mode="append")
         with measured(spark, tmp_path) as work:
             job.catch_up(inbox)
         assert not work.scans(r"customers\.parquet")
-        return sum(work.scans(f"/job/{log}/"))
+        return sum(work.scans(f"/job/{log}(?!/batch={batch})"))
 
-    own_rows = log_rows_read()
-    assert own_rows <= 1
-    # Delivered again, the message finds its first copy and nothing else.
-    assert own_rows < log_rows_read() <= 4
+    assert older_rows_read(1) == 0
+    # Delivered again, the message finds its first copy, which several scans may each read.
+    assert 0 < older_rows_read(2) <= 4

@@ -29,6 +29,10 @@ def costing(*amounts, on="2023-06-15", **changes):
     return [claim(n, on, claim_amount=float(amount), **changes) for n, amount in enumerate(amounts)]
 
 
+def dated(*times):
+    return [claim(n, f"2023-{at}") for n, at in enumerate(times)]
+
+
 def pending(claim_id, **changes):
     return claim(claim_id, status="PENDING", **changes)
 
@@ -92,7 +96,12 @@ EXAMPLES = {
     ),
     "loss_ratio_by_product_month": Example(
         {
-            "claims": [*costing(900, on="2022-12-01"), *costing(500, on="2023-01-01"), pending(7), claim(None)],
+            "claims": [
+                *costing(900, on="2022-12-01"),
+                *costing(500, on="2023-01-01"),
+                pending(7),
+                claim(None),
+            ],
             "products": [product("AUTO")],
         },
         "claim_month estimated_premium approved_amount loss_ratio ytd_loss_ratio",
@@ -103,7 +112,7 @@ EXAMPLES = {
         ],
     ),
     "claim_surge_days": Example(
-        {"claims": [claim(1, "2023-01-01")] * 35 + [claim(2, "2023-01-29")] * 5 + [claim(3, "2023-03-01")] * 4},
+        {"claims": dated("01-01") * 35 + dated("01-29") * 5 + dated("03-01") * 4},
         "claim_day claim_rows prior_28d_rows total_claim_amount claimants",
         [(day("2023-01-29"), 5, 35, 500.0, 1)],
     ),
@@ -113,18 +122,27 @@ EXAMPLES = {
             "claim_updates": feed(("01-01", claim(1)), ("01-03", pending(1, claim_amount=7.0))),
         },
         "day pending_claims pending_amount",
-        [(day("2025-01-01"), 1, 100.0), (day("2025-01-02"), 1, 100.0), (day("2025-01-03"), 2, 107.0)],
+        [
+            (day("2025-01-01"), 1, 100.0),
+            (day("2025-01-02"), 1, 100.0),
+            (day("2025-01-03"), 2, 107.0),
+        ],
     ),
     "top_customers_by_country": Example(
         {
-            "claims": [*costing(60, 40), *costing(100, customer_id=2), *costing(101, customer_id=3), pending(9)],
+            "claims": [
+                *costing(60, 40),
+                *costing(100, customer_id=2),
+                *costing(101, customer_id=3),
+                pending(9),
+            ],
             "customers": [customer(1)],
         },
         "position customer_id tier claim_rows approved_amount",
         [(1, 3, None, 1, 101.0), (2, 1, "GOLD", 2, 100.0), (3, 2, None, 1, 100.0)],
     ),
     "customer_concentration": Example(
-        {"claims": [*costing(10, 10, -5), *costing(20, customer_id=2), *costing(60, customer_id=3)]},
+        {"claims": costing(10, 10, -5) + costing(20, customer_id=2) + costing(60, customer_id=3)},
         "position customer_id cumulative_share percentile",
         [(1, 3, 0.6, 34), (2, 1, 0.8, 67), (3, 2, 1.0, 100)],
     ),
@@ -137,12 +155,14 @@ EXAMPLES = {
         [(2020, 0, 2, 1, 1, 0.5), (2020, 3, 2, 3, 1, 1.5)],
     ),
     "customer_claim_velocity": Example(
-        {"claims": [*costing(5, -1, on="2023-01-01"), claim(3, "2023-03-31"), claim(4, "2023-04-01")]},
+        {"claims": costing(5, -1, on="2023-01-01") + dated("03-31", "04-01")},
         "day_claims claims_90d amount_90d days_since_previous",
         [(2, 2, 5.0, None), (1, 3, 105.0, 89), (1, 2, 200.0, 1)],
     ),
     "claims_by_tier_at_claim_date": Example(
-        TIER_CHANGES | {"claims": [claim(1, "2025-01-31 23:59"), claim(2, "2025-02-01"), claim(3, None)]},
+        TIER_CHANGES | {
+            "claims": [claim(1, "2025-01-31 23:59"), claim(2, "2025-02-01"), claim(3, None)]
+        },
         "tier_at_claim current_tier claim_rows",
         [("GOLD", "SILVER", 1), ("SILVER", "SILVER", 1), ("UNKNOWN", "SILVER", 1)],
     ),
@@ -203,15 +223,27 @@ EXAMPLES = {
         {
             "claims": [claim(0, None), claim(1, claim_type="auto")]
             + [claim(year, f"{year}-12-31") for year in range(2019, 2024)],
-            "products": [product("AUTO", "2020", "2020-12-31"), product("AUTO", "2022", "2022-12-31")],
+            "products": [
+                product("AUTO", "2020", "2020-12-31"),
+                product("AUTO", "2022", "2022-12-31"),
+            ],
         },
         "claim_id reason",
-        [(0, "NO_DATE"), (1, "UNKNOWN_PRODUCT"), (2019, "BEFORE_FIRST"), (2021, "GAP"), (2023, "AFTER_LAST")],
+        [
+            (0, "NO_DATE"),
+            (1, "UNKNOWN_PRODUCT"),
+            (2019, "BEFORE_FIRST"),
+            (2021, "GAP"),
+            (2023, "AFTER_LAST"),
+        ],
     ),
     "orphan_claim_recovery": Example(
         {
             "claims": [claim(1, customer_id=n) for n in (1, 2, 2, 3, 4, None)],
-            "customers": [customer(1), *(customer(None, name=f"Customer_{n}") for n in ("2", "3", "04"))],
+            "customers": [
+                customer(1),
+                *(customer(None, name=f"Customer_{n}") for n in ("2", "3", "04")),
+            ],
             "customer_updates": feed(("02-01", customer(2)), ("01-01", customer(2))),
         },
         "customer_id claim_rows first_update_at named_records recovery",
@@ -222,7 +254,7 @@ EXAMPLES = {
         ],
     ),
     "suspected_duplicate_claims": Example(
-        {"claims": [claim(n, f"2023-01-{at}") for n, at in enumerate(["01", "02", "09", "16 00:01"])] * 2},
+        {"claims": dated("01-01", "01-02", "01-09", "01-16 00:01") * 2},
         "claim_id previous_claim_id",
         [(1, 0), (2, 1)],
     ),
