@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from lossbook.llm.prefix_bpe import PrefixEncoder
-from lossbook.llm.text import Words, numbered, offsets_of, raw_bytes
+from lossbook.llm.text import Words, numbered, offsets_of, raw_bytes, structs_of
 from lossbook.llm.workers import map_texts, prepare_workers
 
 # Vocabulary files spell these bytes as the characters of the same number, the others from U+0100.
@@ -195,6 +195,19 @@ class Tokenizer:
 
         return rows.withColumn(text_col, decoded(ids_col))
 
+    def round_trip(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``ids`` and ``decoded`` as ``encode`` and ``decode`` do, with one worker per task."""
+        vocabulary = self._vocabulary
+
+        def both(texts: pa.StringArray) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            return structs_of({"ids": ids, "decoded": vocabulary.value.decode(ids)})
+
+        schema = "ids array<int>, decoded string"
+        result = map_texts(docs.sparkSession, text_col, both, schema, _PIECE_BYTES)
+        parts = {name: F.col("ids")[name] for name in ("ids", "decoded")}
+        return docs.withColumn("ids", result).withColumns(parts)
+
 
 def ids_digest(ids_col: str) -> Column:
     """The SHA-256 of the decimal ids joined by spaces, for comparing encodings."""

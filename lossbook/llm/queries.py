@@ -59,7 +59,7 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = Tokenizer(spark, path)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_digest("ids").alias("ids_sha256"),

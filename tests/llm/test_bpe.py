@@ -44,7 +44,9 @@ def test_any_merge_table_encodes_as_merging_pair_by_pair_does(seed, monkeypatch)
     for _ in range(60):
         tokens = rng.choices([0, 1], [1, seed % 4 + 1], k=rng.randint(0, 24))
         word = "".join(map(chr, tokens))
-        while found := [(merges[pair], n) for n, pair in enumerate(pairwise(tokens)) if pair in merges]:
+        while found := [
+            (merges[pair], n) for n, pair in enumerate(pairwise(tokens)) if pair in merges
+        ]:
             token, place = min(found)
             tokens[place : place + 2] = [token]
         expected[word] = tokens
@@ -65,8 +67,9 @@ def test_odd_rows(spark):
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, "twice", "twice"]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)))
     tokenizer = Tokenizer(spark, PATH)
-    result = tokenizer.decode(tokenizer.encode(docs)).select("ids", "decoded")
-    assert list(map(tuple, result.collect())) == list(map(library_result, texts))
+    expected = list(map(library_result, texts))
+    for result in (tokenizer.decode(tokenizer.encode(docs)), tokenizer.round_trip(docs)):
+        assert list(map(tuple, result.select("ids", "decoded").collect())) == expected
     assert tokenizer.decode(tokenizer.encode(documents(spark, []))).collect() == []
 
 
@@ -84,7 +87,9 @@ def test_sample_documents(spark, small_dir):
     def digests(doc):
         ids, decoded = library_result(doc["text"])
         texts = " ".join(map(str, ids)), decoded
-        return doc["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        return doc["doc_id"], len(ids), *(
+            hashlib.sha256(text.encode()).hexdigest() for text in texts
+        )
 
     expected = map(digests, stored_rows(small_dir, "documents"))
     assert sorted(map(tuple, token_digests(spark, small_dir).collect())) == sorted(expected)
