@@ -16,7 +16,7 @@ MAX_STEP = 1.0
 
 
 class Sparse(NamedTuple):
-    """The filled cells of a matrix."""
+    """The filled cells of a matrix. The values of a cell that is listed twice add up."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -28,6 +28,11 @@ class Sparse(NamedTuple):
         bounds = np.searchsorted(self.columns[order], np.arange(1, width))
         return list(zip(np.split(self.rows[order], bounds), np.split(self.values[order], bounds)))
 
+    def plus_diagonal(self, values: np.ndarray) -> "Sparse":
+        """The matrix with these values added to its diagonal."""
+        places = np.arange(len(values))
+        return Sparse(*map(np.concatenate, zip(self, (places, places, values))))
+
 
 def fit_nonnegative(
     matrix: Sparse, labels: np.ndarray, width: int, sparsity: float, penalty: Sparse

@@ -6,8 +6,10 @@ another group, and the squared change in log odds is added to the loss (Garg et
 Fairness in Text Classification through Robustness", 2019).
 
 The classifier is a sparse logistic regression over words and word stems. Its weights cannot be
-negative, so friendly words do not cancel an insult. As it is linear, the penalty of all pairs is
-one quadratic form, which Spark adds up without collecting a sentence.
+negative, so friendly words do not cancel an insult. A word that few toxic texts share can earn only
+a small weight, so a wrong label does not turn a harmless word into an insult. As the model is
+linear, the penalty of all pairs is one quadratic form, which Spark adds up without collecting a
+sentence.
 """
 
 from collections.abc import Iterator, Sequence
@@ -74,7 +76,8 @@ def fit_toxicity(
     *,
     max_rows: int = 30_000,
     max_features: int = 20_000,
-    sparsity: float = 0.2,
+    sparsity: float = 0.05,
+    shrinkage: float = 2.0,
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     id_col: str = "doc_id",
@@ -85,17 +88,20 @@ def fit_toxicity(
 
     The ``max_features`` words and stems that lean most clearly towards toxic texts are candidates.
     The loss is the summed log loss, plus ``sparsity`` times the sum of the weights, plus
-    ``counterfactual_weight`` times the summed squared change of the swapped sentences.
+    ``counterfactual_weight`` times the summed squared change of the swapped sentences. Each feature
+    adds ``shrinkage`` times the square of its weight over its support: the number of its toxic
+    texts, times a cautious estimate of their share among all its texts.
 
     Null and contradicting labels are ignored, and a repeated id counts once. Without labels, the
     model gives every text 1/3.
     """
     prepare_workers(docs.sparkSession)
     sample = materialize(labelled_sample(docs, labels, max_rows, id_col, text_col, label_col))
-    features = _candidates(sample, max_features)
+    features, support = _candidates(sample, max_features)
     evidence, targets = _training_matrix(sample, features)
     changes = _change_products(sample, features, Swapper(identity_terms))
-    penalty = changes._replace(values=counterfactual_weight * changes.values)
+    fairness = changes._replace(values=counterfactual_weight * changes.values)
+    penalty = fairness.plus_diagonal(shrinkage / support**2)
     intercept, weights = fit_nonnegative(evidence, targets, len(features), sparsity, penalty)
     return ToxicityModel(intercept, features.filter(pa.array(weights > 0)), weights[weights > 0])
 
@@ -156,8 +162,8 @@ def _evidence(texts: pa.StringArray, features: pa.StringArray) -> Sparse:
     return found._replace(values=np.log2(1 + found.values) / damping[found.rows])
 
 
-def _candidates(sample: DataFrame, limit: int) -> pa.StringArray:
-    """The features that are most clearly commoner among toxic texts than among the others."""
+def _candidates(sample: DataFrame, limit: int) -> tuple[pa.StringArray, np.ndarray]:
+    """The features that are most clearly commoner among toxic texts, and the support of each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,9 +188,11 @@ def _candidates(sample: DataFrame, limit: int) -> pa.StringArray:
         .groupBy("feature")
         .agg(leaning.alias("leaning"), toxic.alias("toxic"))
         .where(F.col("leaning") > 2 * toxic_share / (1 + toxic_share))
-        .orderBy(F.desc(F.col("leaning") * F.col("toxic")), "feature")
+        .select("feature", (F.col("leaning") * F.col("toxic")).alias("support"))
+        .orderBy(F.desc("support"), "feature")
     )
-    return ranked.limit(limit).toArrow()["feature"].combine_chunks().cast(pa.string())
+    chosen = ranked.limit(limit).toArrow()
+    return chosen["feature"].combine_chunks().cast(pa.string()), chosen["support"].to_numpy()
 
 
 def _training_matrix(sample: DataFrame, features: pa.StringArray) -> tuple[Sparse, np.ndarray]:

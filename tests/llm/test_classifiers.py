@@ -57,6 +57,17 @@ def test_the_counterfactual_penalty_clears_neutral_mentions(spark):
     assert fair.predict(pa.array([buried, prose(1, 3000)])).round().tolist() == [1, 0]
 
 
+def test_a_few_wrong_labels_do_not_make_a_harmless_word_toxic(spark):
+    toxic = [f"{prose(n, 12)} Vermin!" for n in range(60)]
+    mislabelled = [f"{prose(n, 12)} Quince jam." for n in range(60, 63)]
+    docs = documents(spark, [*toxic, *mislabelled, *(prose(n, 12) for n in range(63, 400))])
+    labels = spark.createDataFrame([(n, 1, int(n < 63)) for n in range(400)], LABELS)
+    texts = pa.array(["We made quince jam.", "They are vermin."])
+
+    assert fit_toxicity(docs, labels, shrinkage=0).predict(texts).round().tolist() == [1, 1]
+    assert fit_toxicity(docs, labels).predict(texts).round().tolist() == [0, 1]
+
+
 def test_only_a_pair_table_learns_an_interaction():
     values = np.random.default_rng(0).random((4000, 4))
     labels = ((values[:, 1] > 0.5) != (values[:, 3] > 0.5)).astype(int)
