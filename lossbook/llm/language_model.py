@@ -5,13 +5,14 @@ table. The tree only considers sequences that make up a stated share of all toke
 at most one over that share entries at any size of corpus, and the tree can be broadcast.
 
 For a word that is too rare for the tree, every state predicts a fixed multiple of what the root
-does. Its score is therefore completed by a join with the vocabulary, and as only rare words are
-joined, common ones cannot skew that join. Texts are never shuffled.
+does. Its score is therefore completed by a join with the vocabulary. A word that was rare in
+training may still fill the scored texts, so that join is salted. Texts are never shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from lossbook.llm.text import (
     structs_of,
 )
 from lossbook.llm.workers import BATCH_BYTES, map_texts, prepare_workers
+from lossbook.operators.joins import lookup
 from lossbook.runtime.scratch import materialize
 
 # The token that ends every text. No word is empty.
@@ -38,8 +40,8 @@ END = ""
 PSEUDO_COUNT = 0.5
 # Words up to this much rarer than the tree needs are numbered too, which only saves joining them.
 NUMBERED_RARITY = 4
-# Longer words are left to the vocabulary table, so that the broadcast is bounded in bytes too.
-MAX_NUMBERED_BYTES = 64
+# Longer words go by their digest, so that the broadcast is bounded in bytes too.
+MAX_SPELT_BYTES = 64
 
 _END_NUMBER = 1
 _PIECE_BYTES = 4 * 1024 * 1024
@@ -114,8 +116,7 @@ def score_texts(
     smoothed = F.coalesce("count", F.lit(0)) + PSEUDO_COUNT
     log_root = F.log10(smoothed / _smoothed_total(model.tokens, model.distinct_tokens))
     rare = (
-        rows.select("row", F.explode("rare").alias("token"))
-        .join(model.vocabulary, "token", "left")
+        lookup(rows.select("row", F.explode("rare").alias("token")), model.vocabulary, ["token"])
         .groupBy("row")
         .agg(F.count("count").alias("rare_known"), F.sum(log_root).alias("rare_score"))
     )
@@ -136,18 +137,28 @@ def _smoothed_total(tokens: int, distinct: int) -> float:
     return tokens + PSEUDO_COUNT * (distinct + 1)
 
 
+def _words(texts: pa.StringArray) -> Words:
+    """The words in lower case. The digest of a long one starts with a space, as no word does."""
+    words = Words(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(words.values), MAX_SPELT_BYTES)
+    if is_long.true_count:
+        spelt = words.values.filter(is_long).cast(pa.binary()).to_pylist()
+        digests = pa.array([f" {sha256(word).hexdigest()}" for word in spelt])
+        words.values = pc.replace_with_mask(words.values, is_long, digests)
+    return words
+
+
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         yield pa.record_batch({"token": [END], "count": [len(batch)]})
         for texts in pieces(batch["text"], 2 * BATCH_BYTES):
-            tokens, counts = Words(pc.ascii_lower(texts)).values.value_counts().flatten()
+            tokens, counts = _words(texts).values.value_counts().flatten()
             yield pa.record_batch({"token": tokens, "count": counts})
 
 
 def _numbered_tokens(vocabulary: DataFrame, min_count: int) -> tuple[pa.StringArray, np.ndarray]:
     """The names and counts of the start, the end and then the common words, commonest first."""
-    common = (F.col("count") >= min_count) & (F.octet_length("token") <= MAX_NUMBERED_BYTES)
-    rows = vocabulary.where(common | (F.col("token") == END)).toArrow()
+    rows = vocabulary.where((F.col("count") >= min_count) | (F.col("token") == END)).toArrow()
     is_end = pc.field("token") == END
     texts = sum(rows.filter(is_end)["count"].to_pylist())
     words = rows.filter(~is_end).sort_by([("count", "descending"), ("token", "ascending")])
@@ -169,7 +180,7 @@ def _numbered_texts(texts: DataFrame, names: pa.StringArray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(names)
 
     def packed(texts: pa.StringArray) -> pa.Array:
-        words = Words(pc.ascii_lower(texts))
+        words = _words(texts)
         starts = (4 * offsets_of(words.counts + 2)).astype(np.int32)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(_number(words, shared.value))]
         return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
@@ -196,7 +207,7 @@ def _frequent_sequences(numbered: DataFrame, tree: SuffixTree, min_count: int) -
 
 
 def _partial_scores(texts: pa.StringArray, names: pa.StringArray, tree: SuffixTree) -> pa.Array:
-    words = Words(pc.ascii_lower(texts))
+    words = _words(texts)
     tokens = _number(words, names)
     starts = offsets_of(words.counts + 2)[:-1]
     root, longest = tree.predict(tokens)

@@ -95,6 +95,16 @@ def test_odd_rows_score_as_in_the_plain_version(spark, as_if_large):
     assert_same_rows(result.collect(), [(n, *plain(text)) for n, text in zip(ids, scored)])
 
 
+def test_long_words_are_contexts_and_hot_unseen_ones_are_salted(spark, as_if_large):
+    long_word = "x" * 100
+    training = [f"{patterned(n)} {long_word}" for n in range(10)]
+    scored = [f"{patterned(n)} {f'unseen {long_word} ' * 200}" for n in range(40)]
+    result = score_texts(documents(spark, scored), fit_language_model(documents(spark, training)))
+    assert "_salt" in result._jdf.queryExecution().optimizedPlan().toString()
+    plain = plain_scorer(training, 3, 5)
+    assert_same_rows(result.collect(), [(n, *plain(text)) for n, text in enumerate(scored)])
+
+
 def test_only_contexts_that_matter_are_kept_and_all_states_are_distributions(spark):
     model = fit_language_model(documents(spark, list(map(patterned, range(300)))))
     tree, names = model.tree, model.names.to_pylist()
