@@ -36,20 +36,22 @@ class ArticleReader:
         self._slots: dict[Term, dict[Term, set]] = {}
 
     def read(self, page: Term) -> str | None:
-        """The article's blocks, one per line; ``None`` if most of the page does not match."""
+        """The article's blocks, one per line; ``None`` if more text than that has no slot."""
         present, texts = {self.wrapper}, []
         self._match(self.wrapper, page, present, texts)
-        if 2 * sum(len(text) for slot, text in texts if not slot.is_text) > page.chars:
-            return None
         body = next(path for path in self._bodies if path[-1] in present)
         if body[-1] not in self._slots:
             self._slots[body[-1]] = self._article_slots(body)
         slots = self._slots[body[-1]]
-        return "\n".join(
-            text
+        blocks = [
+            (slot, text)
             for slot, text in texts
             if slot in slots and not (slots[slot] and text_key(text) in slots[slot])
-        )
+        ]
+        unmatched = sum(len(text) for slot, text in texts if not slot.is_text)
+        if unmatched > sum(len(text) for slot, text in blocks if slot.is_text):
+            return None
+        return "\n".join(text for _, text in blocks)
 
     def _match(self, term: Term, part: Term, present: set, texts: list[tuple[Term, str]]) -> None:
         """Note the slot of every text. A text that has none goes with the element around it."""

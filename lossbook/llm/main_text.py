@@ -5,7 +5,7 @@ those small wrappers are shuffled and merged, so a host with a third of all page
 The second pass matches every page against the wrapper of its host.
 """
 
-import pickle
+import json
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -59,7 +59,7 @@ def extract_main_text(
     Character references are decoded, and white space within a block becomes one space. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
 
-    ``wrappers`` are inferred from these pages unless given; they are pickles, so use only your own.
+    ``wrappers`` are inferred from these pages unless given, for instance from an earlier crawl.
     A null or empty page gives empty text. A page without a host, or unlike the others of its host,
     is read through a wrapper of its own. Repeated rows are all returned; other columns are ignored.
     """
@@ -82,9 +82,18 @@ def host_of(url_col: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.col(url_col).cast("string"), _HOST, 1)), F.lit(""))
 
 
+def dump_wrapper(wrapper: Term) -> bytes:
+    """A wrapper as compressed JSON.
+
+    Equal wrappers give equal bytes. These decide where a wrapper is merged, so a task that is run
+    again after losing its executor must repeat them.
+    """
+    return zlib.compress(json.dumps(wrapper.to_lists()).encode())
+
+
 def load_wrapper(stored: bytes) -> Term:
     """A wrapper from its serialised form."""
-    return pickle.loads(zlib.decompress(stored))
+    return Term.from_lists(json.loads(zlib.decompress(stored)))
 
 
 def _from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +123,7 @@ def _merged(wrappers: Iterator[Term]) -> Term:
 def _stored(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
     rows = []
     for host, wrapper in wrappers:
-        rows.append({"host": host, "wrapper": zlib.compress(pickle.dumps(wrapper))})
+        rows.append({"host": host, "wrapper": dump_wrapper(wrapper)})
         if len(rows) == _WRAPPERS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(rows)
             rows = []

@@ -69,6 +69,24 @@ class Term:
             yield (term := waiting.pop())
             waiting += reversed(term.terms)
 
+    def to_lists(self) -> list:
+        """A wrapper as nested lists of plain values, in an order that depends on nothing else."""
+        marks = [self.optional, self.repeated, self.joined]
+        sizes = [self.count, self.pages, self.chars]
+        inner = [term.to_lists() for term in self.terms]
+        return [self.label, marks, sizes, sorted(self.constants), inner]
+
+    @classmethod
+    def from_lists(cls, lists: list) -> Term:
+        """The inverse of ``to_lists``."""
+        label, marks, sizes, constants, inner = lists
+        term = cls(label)
+        term.optional, term.repeated, term.joined = marks
+        term.count, term.pages, term.chars = sizes
+        term.constants = set(map(tuple, constants))
+        term.terms = list(map(cls.from_lists, inner))
+        return term
+
     def pattern(self) -> str:
         """The terms inside as a regular expression; ``#fixed`` is a text that never varied."""
         groups: list[list[str]] = []

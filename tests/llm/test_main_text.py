@@ -8,7 +8,7 @@ import pytest
 
 from lossbook.llm import main_text
 from lossbook.llm.article import ArticleReader
-from lossbook.llm.main_text import extract_main_text, infer_wrappers, load_wrapper
+from lossbook.llm.main_text import dump_wrapper, extract_main_text, infer_wrappers, load_wrapper
 from lossbook.llm.queries import page_main_text
 from lossbook.llm.wrappers import as_wrapper, generalise, parse
 from tests.llm.corpora import prose, stored_rows, with_clashing_columns
@@ -150,6 +150,22 @@ def test_a_host_without_a_template_has_a_bounded_wrapper_and_loses_no_page():
     assert [main_text._article(pages[n], stored) for n in (0, 999)] == ["story 0", "story 999"]
 
 
+def test_a_short_article_in_a_new_layout_is_not_lost_among_known_furniture():
+    menu = f"<nav>{line('menu', 200)}</nav>"
+    earlier = [f"{menu}<div class=old><p>{line(n, 40)}</p></div>" for n in range(5)]
+    redesigned = f"{menu}<div class=new><h1>Brief</h1><p>Only a few words.</p></div>"
+    stored = dump_wrapper(wrapper_of(*earlier))
+    assert main_text._article(redesigned, stored) == "Brief\nOnly a few words."
+
+
+def test_a_stored_wrapper_reads_alike_and_is_stored_as_the_same_bytes():
+    pages, expected = zip(*map(unhinted_page, range(12)))
+    stored = dump_wrapper(wrapper_of(*pages))
+    assert dump_wrapper(load_wrapper(stored)) == stored
+    reader = ArticleReader(load_wrapper(stored))
+    assert [reader.read(parse(page)) for page in pages] == list(expected)
+
+
 def test_odd_rows_and_wrappers_merged_across_tasks(spark):
     long = [f"paragraph {n}" for n in range(20_000)]
     cases = [(n, f"https://Site.example:80/{n}", *unhinted_page(n)) for n in range(24)] + [
