@@ -15,7 +15,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.text import Words
@@ -91,6 +91,44 @@ def pack(
     return packed.drop("shard").withColumnRenamed("id", id_col)
 
 
+def pack_tokens(
+    encoded: DataFrame,
+    costs: Mapping[int, float] = DEFAULT_COSTS,
+    *,
+    pad_id: int = 0,
+    id_col: str = "doc_id",
+    ids_col: str = "ids",
+) -> DataFrame:
+    """``pack`` lists of token ids, and return the finished sequences, one per row.
+
+    A sequence's ``ids`` are filled up to its ``capacity`` with ``pad_id``. Its ``pieces`` say in
+    order whose tokens lie where, so that a trainer can keep attention within a document.
+
+    Null and empty lists are in no sequence. Repeated rows and null ids are packed like any others,
+    pieces of equal length in the order of the input. Other columns are ignored. Tokens are shuffled
+    piece by piece, so a long document is no burden on any one task.
+    """
+    given = encoded.select(F.monotonically_increasing_id(), F.col(id_col), F.col(ids_col))
+    rows = materialize(given.toDF("row", "id", "ids"))
+    sizes = rows.select("row", F.array_size("ids").alias("n_tokens"))
+    places = pack(sizes.where(F.col("n_tokens") > 0), costs, id_col="row")
+    longest = max(costs)
+    cuts = F.transform(
+        _piece_starts(F.array_size("ids"), longest),
+        lambda start: F.struct(
+            start.alias("doc_offset"), F.slice("ids", start + 1, longest).alias("ids")
+        ),
+    )
+    placed = rows.select("row", "id", F.inline(cuts)).join(places, ["row", "doc_offset"])
+    piece = F.struct("sequence_offset", F.col("id").alias(id_col), "doc_offset", "n_tokens")
+    parts = F.sort_array(F.collect_list(F.struct(piece.alias("piece"), "ids")))
+    sequences = placed.groupBy("sequence_id", "capacity").agg(parts.alias("parts"))
+    tokens = F.flatten("parts.ids")
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.size(tokens)).cast("int"))
+    filled = {"ids": F.concat(tokens, padding), "pieces": F.col("parts.piece")}
+    return sequences.withColumns(filled).drop("parts")
+
+
 def best_fit(
     lengths: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,10 +160,14 @@ def best_fit(
     return tuple(np.array(values, np.int64) for values in (sequences, offsets, sizes))
 
 
+def _piece_starts(length: Column, longest: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(longest))
+
+
 def _cut(items: DataFrame, longest: int, id_col: str, length_col: str) -> DataFrame:
     length = F.greatest(F.col(length_col).cast("long"), F.lit(0))
     sized = items.select(F.col(id_col).alias("id"), length.alias("length"))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
+    starts = _piece_starts(F.col("length"), longest)
     return sized.select("*", F.explode(starts).alias("doc_offset")).select(
         "id",
         "doc_offset",

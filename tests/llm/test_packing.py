@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
-from lossbook.llm.packing import DEFAULT_COSTS, best_fit, pack, pack_documents
+from lossbook.llm.packing import DEFAULT_COSTS, best_fit, pack, pack_documents, pack_tokens
 from lossbook.llm.queries import packed_sequences
 from tests.llm.corpora import ODD_TEXTS, documents, stored_rows, with_clashing_columns, words_of
 
@@ -79,3 +79,24 @@ def test_sample_documents_leave_little_padding(spark, sample_dir):
     assert_valid(rows, [(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs], DEFAULT_COSTS)
     room = sum({row.sequence_id: row.capacity or 0 for row in rows}.values())
     assert sum(row.n_tokens for row in rows) > 0.99 * room
+
+
+def test_finished_sequences_give_back_every_token(spark, as_if_large):
+    rng = random.Random(0)
+    lists = [(n, rng.choices(range(100), k=rng.randint(1, 40))) for n in range(50)]
+    lists += [(60, None), (61, []), (None, [1, 2]), (62, [3]), (62, [3]), (62, [4, 5])]
+    lists += [(63, list(range(5000)))]
+    encoded = with_clashing_columns(spark.createDataFrame(lists, "doc_id long, tokens array<int>"))
+    found = Counter()
+    for row in pack_tokens(encoded, COSTS, pad_id=-1, ids_col="tokens").collect():
+        used = sum(piece.n_tokens for piece in row.pieces)
+        assert len(row.ids) == row.capacity == min(size for size in COSTS if size >= used)
+        assert set(row.ids[used:]) <= {-1}
+        for start, doc_id, offset, length in row.pieces:
+            found[doc_id, offset, *row.ids[start : start + length]] += 1
+    assert found == Counter(
+        (n, start, *ids[start : start + 16])
+        for n, ids in lists
+        for start in range(0, len(ids or []), 16)
+    )
+    assert pack_tokens(encoded.limit(0), ids_col="tokens").collect() == []
