@@ -2,7 +2,11 @@
 
 Vectors are dealt to shards by the hash of their id, so copies of one vector spread evenly. Each
 tree is built once. A task takes one block of queries through a few trees, and carries every query's
-kth score from tree to tree to prune the next. It then emits only k rows per query.
+kth score from tree to tree to prune the next.
+
+The kth score also passes between tasks. Of F such forests, the square root are searched first. The
+others start from each query's kth match among those, and emit only what beats it. A query thus
+yields about 2k times the root of F rows, not k times F.
 
 Boxes prune well if the vectors are clustered or have few effective dimensions. On vectors spread
 evenly over many dimensions they hardly do, and the cost nears that of scoring every pair.
@@ -20,11 +24,14 @@ from lossbook.llm.kd_tree import EUCLIDEAN, INNER_PRODUCT, BestMatches, KDTree
 from lossbook.llm.workers import prepare_workers
 from lossbook.runtime.scratch import materialize
 
-# With the default sizes, a task holds at most about 32 MB of trees and 4 MB of queries.
+# With the default sizes, a task holds at most about 32 MB each of trees and of queries.
 SHARD_VALUES = 2**19
 TREES_PER_TASK = 8
 MAX_SHARD_ROWS = 16_384
 
+# A query's bar is the match that others must beat. This one stands in until it has k of them.
+_NO_BAR = {"bar_id": 0, "bar_score": -math.inf}
+
 
 def top_k(
     queries: DataFrame,
@@ -62,10 +69,10 @@ def top_k(
 
     shard_rows = shard_rows or min(MAX_SHARD_ROWS, math.ceil(SHARD_VALUES / width))
     # However small the input, the grid of tasks is made large enough to fill the cluster.
-    side = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))
+    side = max(2, math.ceil(math.sqrt(spark.sparkContext.defaultParallelism)))
     shards = max(side, math.ceil(n_vectors / shard_rows))
     forests = max(side, math.ceil(shards / TREES_PER_TASK))
-    blocks = max(side, math.ceil(n_queries / shard_rows))
+    blocks = max(side, math.ceil(n_queries / (shard_rows * TREES_PER_TASK)))
 
     def build(rows: pa.Table) -> pa.Table:
         tree = KDTree(rows["id"].to_numpy(), _matrix(rows["vector"], width), leaf_rows)
@@ -73,25 +80,27 @@ def top_k(
         return pa.table({"forest": [forest], "tree": [pickle.dumps(tree)]})
 
     def search(block: pa.Table, forest: pa.Table) -> pa.Table:
-        ids, matrix = block["id"].to_numpy(), _matrix(block["vector"], width)
-        best = BestMatches(len(ids), k)
-        for tree in forest["tree"]:
-            pickle.loads(tree.as_buffer()).search(ids, matrix, best, metric)
-        found = np.nonzero(best.scores > -np.inf)
-        columns = [ids[found[0]], best.ids[found], best.scores[found]]
-        return pa.table(columns, names=["query_id", "id", "score"])
+        trees = [pickle.loads(tree.as_buffer()) for tree in forest["tree"]]
+        parts = (block.slice(start, shard_rows) for start in range(0, len(block) or 1, shard_rows))
+        return pa.concat_tables(_matches(part, trees, k, width, metric) for part in parts)
 
     sharded = both.where(~is_query).select("id", "vector", _bucket(shards).alias("shard"))
-    trees = sharded.groupBy("shard").applyInArrow(build, "forest long, tree binary")
-    asked = both.where(is_query).select(
-        "id", "vector", _bucket(blocks).alias("block"), _each(forests).alias("forest")
-    )
-    offered = trees.withColumn("block", _each(blocks))
-    tasks = asked.groupBy("block", "forest").cogroup(offered.groupBy("block", "forest"))
-    matches = tasks.applyInArrow(search, "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = matches.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
-    return ranked.where(F.col("rank") <= k)
+
+    def matches_in(chosen: range, asked: DataFrame) -> DataFrame:
+        own = sharded.where((F.col("shard") % forests).between(chosen[0], chosen[-1]))
+        trees = own.groupBy("shard").applyInArrow(build, "forest long, tree binary")
+        offered = trees.withColumn("block", _each(range(blocks)))
+        dealt = asked.select("*", _bucket(blocks).alias("block"), _each(chosen).alias("forest"))
+        tasks = dealt.groupBy("block", "forest").cogroup(offered.groupBy("block", "forest"))
+        return tasks.applyInArrow(search, "query_id long, id long, score double")
+
+    scouts = math.isqrt(forests)
+    asked = both.where(is_query).select("id", "vector")
+    fresh = asked.withColumns({name: F.lit(value) for name, value in _NO_BAR.items()})
+    early = materialize(_best(matches_in(range(scouts), fresh), k))
+    bars = early.where(F.col("rank") == k).drop("rank").toDF("id", *_NO_BAR)
+    late = matches_in(range(scouts, forests), asked.join(bars, "id", "left").fillna(_NO_BAR))
+    return _best(early.drop("rank").unionByName(late), k).withColumnRenamed("id", id_col)
 
 
 def quantised(vector_col: str, scale: int) -> Column:
@@ -100,6 +109,24 @@ def quantised(vector_col: str, scale: int) -> Column:
     return F.when(_all_finite(vector), F.transform(vector, lambda x: F.floor(scale * x)))
 
 
+def _matches(queries: pa.Table, trees: list[KDTree], k: int, width: int, metric: str) -> pa.Table:
+    """Each query's ``k`` best vectors in the trees, as far as they beat its bar."""
+    ids, matrix = queries["id"].to_numpy(), _matrix(queries["vector"], width)
+    bar_ids, bar_scores = (queries[name].to_numpy()[:, None] for name in _NO_BAR)
+    best = BestMatches(len(ids), k)
+    best.ids[:], best.scores[:] = bar_ids, bar_scores
+    for tree in trees:
+        tree.search(ids, matrix, best, metric)
+    beats_bar = (best.scores > bar_scores) | (best.ids < bar_ids)
+    found = np.nonzero(beats_bar & (best.scores > -np.inf))
+    return pa.table({"query_id": ids[found[0]], "id": best.ids[found], "score": best.scores[found]})
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return matches.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col(vector_col).cast("array<double>")
     named = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
@@ -116,8 +143,8 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(buckets))
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _each(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

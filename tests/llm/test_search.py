@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lossbook.llm.kd_tree import EUCLIDEAN, INNER_PRODUCT, BestMatches, KDTree
 from lossbook.llm.queries import nearest_embeddings
-from lossbook.llm.search import quantised, top_k
+from lossbook.llm.search import _matches, quantised, top_k
 from lossbook.sql_definitions import sql_definition
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import sql_rows, with_clashing_columns
@@ -49,6 +50,14 @@ def test_boxes_and_the_carried_kth_score_prune(metric):
     ]
 
 
+def test_a_task_emits_only_what_beats_the_kth_match_of_earlier_tasks():
+    tree = KDTree(np.arange(10, 22, 2), np.array([[1.0], [2.0], [2.0], [3.0], [2.0], [2.0]]), 2)
+    bars = {"bar_id": [15, 1], "bar_score": [2.0, 3.0]}
+    queries = pa.table({"id": [1, 2], "vector": [[1.0], [1.0]], **bars})
+    found = _matches(queries, [tree], 4, 1, INNER_PRODUCT)
+    assert found.to_pydict() == {"query_id": [1, 1, 1], "id": [16, 12, 14], "score": [3, 2, 2]}
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, []), (None, [9.0, 9.0]), (3, None)]
     rows += [(4, [1.0, None]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [-0.01, 0.0])]
