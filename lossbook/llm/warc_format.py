@@ -75,7 +75,7 @@ def read_records(archive: memoryview) -> Iterator[tuple[int, Record | WarcError]
             if magic == DICTIONARY_FRAME_MAGIC:
                 if offset:
                     raise WarcError("a dictionary frame is only allowed at the start")
-                decompressor = zstandard.ZstdDecompressor(_dictionary(frame[8:]))
+                decompressor = _with_dictionary(frame[8:])
         except WarcError as error:
             yield offset, error
             return
@@ -113,12 +113,15 @@ def _number(data: memoryview, start: int, size: int) -> int:
     return int.from_bytes(data[start : start + size], "little")
 
 
-def _dictionary(content: memoryview) -> zstandard.ZstdCompressionDict:
+def _with_dictionary(content: memoryview) -> zstandard.ZstdDecompressor:
     if _number(content, 0, 4) == FRAME_MAGIC:
         content = memoryview(_decompress(zstandard.ZstdDecompressor(), content))
     if _number(content, 0, 4) != DICTIONARY_MAGIC:
         raise WarcError("the dictionary frame holds no dictionary")
-    return zstandard.ZstdCompressionDict(bytes(content))
+    try:
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
+    except zstandard.ZstdError as error:
+        raise WarcError("the dictionary is damaged") from error
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: memoryview) -> bytes:

@@ -78,6 +78,16 @@ def test_damaged_framing_ends_the_archive():
     assert outcomes(b"not an archive") == ["no Zstandard frame starts here"]
 
 
+def test_no_changed_byte_crashes_the_reader_or_passes_for_another_record():
+    archive, seen = HEAD + frame() * 2, set()
+    for place in range(len(archive)):
+        damaged = bytearray(archive)
+        damaged[place] ^= 255
+        seen.update(outcomes(bytes(damaged)))
+    assert "the dictionary is damaged" in seen
+    assert {outcome for outcome in seen if isinstance(outcome, bytes)} == {b"hello"}
+
+
 def test_damage_fails_a_strict_read(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(HEAD + frame() + frame()[:-1])
     lenient = read_archives(
