@@ -4,6 +4,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.runtime.scratch import materialize
+
+# Up to this many labels, their ids are sent to every executor.
+MAX_BROADCAST_LABELS = 1_000_000
+
 _DRAWS = 2**62
 
 
@@ -29,15 +34,27 @@ def usable_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     )
 
 
+def skip_unlabelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Spare a costly step the documents that a later join with the labels would drop anyway.
+
+    This never shuffles a text: with too many labels to broadcast, all documents are returned.
+    """
+    if labels.count() > MAX_BROADCAST_LABELS:
+        return docs
+    return docs.join(F.broadcast(labels.select(id_col)), id_col, "left_semi")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, id_col: str, text_col: str, label_col: str
 ) -> DataFrame:
     """The ``id``, whole ``text`` and ``label`` of at most ``max_rows`` labelled documents.
 
     Ids are drawn by their hash, so the sample does not depend on the partitioning. They are drawn
-    before the join, so no other text is shuffled. An id with several texts gives its lowest.
+    before the join, so no other text is shuffled. Labels of absent documents take no place in the
+    sample. An id with several texts gives its lowest.
     """
-    known = usable_labels(labels, id_col, label_col)
+    present = skip_unlabelled(docs.select(id_col), labels, id_col).distinct().toDF("id")
+    known = materialize(usable_labels(labels, id_col, label_col).join(present, "id", "left_semi"))
     draw = F.pmod(F.xxhash64("id"), F.lit(_DRAWS))
     # Thinning first keeps every partition from sending ``max_rows`` ids to the final sort.
     share = min(1.0, (1.1 * max_rows + 100) / max(known.count(), 1))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lossbook.llm.identity_terms import IDENTITY_TERMS, Swapper
-from lossbook.llm.labels import labelled_sample
+from lossbook.llm.labels import labelled_sample, skip_unlabelled
 from lossbook.llm.quality_model import boost, fit_quality, score_quality
 from lossbook.llm.queries import quality_scores, toxicity_scores
 from lossbook.llm.toxicity import fit_toxicity, score_toxicity
@@ -97,6 +97,20 @@ def test_the_sample_is_bounded_repeatable_and_skips_unusable_labels(spark):
     assert len(few := drawn(10, 1)) == 10 and few == drawn(10, 4)
 
 
+def test_labels_of_absent_documents_do_not_crowd_out_the_sample(spark):
+    docs = documents(spark, [f"text {n}" for n in range(30)])
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    assert labelled_sample(docs, labels, 20, "doc_id", "text", "quality").count() == 20
+
+
+@pytest.mark.parametrize(("limit", "left"), [(4, [1, 1, 3]), (3, [1, 1, 2, 3, None])])
+def test_skipping_unlabelled_rows_loses_and_repeats_no_other(spark, monkeypatch, limit, left):
+    monkeypatch.setattr("lossbook.llm.labels.MAX_BROADCAST_LABELS", limit)
+    docs = with_clashing_columns(documents(spark, "aabcd", [1, 1, 2, 3, None]))
+    labels = spark.createDataFrame([(n, 1, 0) for n in (1, 3, 3, None)], LABELS)
+    assert [row.doc_id for row in skip_unlabelled(docs, labels).collect()] == left
+
+
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
 def test_odd_rows_are_learnt_from_and_scored(spark, fit, score):
     texts = [*ODD_TEXTS, *map(prose, range(30)), *(f"{junk(n)} cretin" for n in range(30))]
