@@ -128,6 +128,30 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> Dat
     return files.select("path", "content").mapInArrow(records, from_arrow_schema(RECORDS))
 
 
+def pages_of(records: DataFrame) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of each response and revisit among ``RECORDS``.
+
+    A revisit takes the payload of a response with its digest, from any archive; without one its
+    HTML is null. Payloads are read as UTF-8, with invalid bytes replaced. A record that states no
+    page id gets the hash of its record id. Repeated records are all returned, damaged ones and
+    other types are not, and other columns are ignored.
+
+    The records are read three times, so pass a stored table. Payloads are shuffled only if they are
+    revisited, unless the digests of those are too many to broadcast.
+    """
+    page_id = F.coalesce("page_id", F.xxhash64("record_id")).alias("page_id")
+    digest = ["payload_digest"]
+    rows = records.select(page_id, "url", "record_type", "payload", *digest)
+    responses = rows.where(F.col("record_type") == "response")
+    revisits = materialize(rows.where(F.col("record_type") == "revisit").drop("payload"))
+    wanted = materialize(revisits.select(digest).distinct())
+    revisited = lookup(responses, wanted, digest, "left_semi", few_keys=True)
+    originals = materialize(revisited.select("payload", *digest).dropDuplicates(digest))
+    pages = responses.unionByName(lookup(revisits, originals, digest))
+    html = F.make_valid_utf8(F.col("payload").cast("string"))
+    return pages.select("page_id", "url", html.alias("html"))
+
+
 def _record(
     date: str, id: int | None, url: str | None, payload: bytes, content: bytes, original: int | None
 ) -> bytes:

@@ -7,7 +7,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from lossbook.llm.queries import archived_pages
-from lossbook.llm.warc import read_archives, write_archives
+from lossbook.llm.warc import pages_of, read_archives, write_archives
 from lossbook.llm.warc_format import (
     DICTIONARY_FRAME_MAGIC,
     Record,
@@ -138,9 +138,38 @@ def test_an_archive_is_plain_zstandard_after_its_dictionary(spark, tmp_path):
     assert plain.startswith(b"WARC/1.1\r\n") and plain.count(b"\r\n\r\nWARC/1.1\r\n") == 99
 
 
+def test_revisits_get_their_pages_back(spark, tmp_path, as_if_large):
+    texts = [*ODD_TEXTS, ODD_TEXTS[-1], *["a hot page"] * 40]
+    rows = [(n, f"http://a.example/{n}", text) for n, text in enumerate(texts)]
+    rows += rows[-2:]
+    write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "out"))
+    pages = pages_of(read_archives(spark, str(tmp_path / "out")).selectExpr("*", "0 AS html"))
+    assert_same_rows(pages.collect(), [(n, url, text or "") for n, url, text in rows])
+
+
+def test_pages_of_another_crawler(spark, tmp_path):
+    def record(number, kind, block, payload):
+        own = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:x:{number}>", "WARC-Target-URI": number}
+        return frame(serialise(FIELDS | own | {"WARC-Payload-Digest": sha1_label(payload)}, block))
+
+    records = [
+        record(1, "response", b"caf\xe9", b"caf\xe9"),
+        record(2, "revisit", b"", b"caf\xe9"),
+        record(3, "revisit", b"", b"in an earlier crawl"),
+        record(4, "request", b"", b""),
+        frame()[:-1],
+    ]
+    (tmp_path / "crawl.warc.zst").write_bytes(HEAD + b"".join(records))
+    pages = pages_of(read_archives(spark, str(tmp_path), strict=False)).collect()
+    mended = "caf\N{REPLACEMENT CHARACTER}"
+    assert {page.url: page.html for page in pages} == {"1": mended, "2": mended, "3": None}
+    assert len({page.page_id for page in pages} - {None}) == len(pages)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "out"))
-    assert read_archives(spark, str(tmp_path / "out")).collect() == []
+    records = read_archives(spark, str(tmp_path / "out"))
+    assert records.collect() == pages_of(records).collect() == []
 
 
 def test_sample_pages_match_sql(spark, sample_dir):
