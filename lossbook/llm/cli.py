@@ -1,34 +1,45 @@
-"""The command line of the corpus operators: each command reads its inputs and writes Parquet."""
+"""The command line of the corpus operators: each command reads its inputs and writes Parquet.
+
+A command that learns from labels or training texts can store its model with ``--save-model``. Given
+that folder as ``--model``, a later run applies the same model to other documents.
+"""
 
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.llm import model_store as store
 from lossbook.llm.bpe import Tokenizer
-from lossbook.llm.language_model import fit_language_model, score_texts
+from lossbook.llm.labels import skip_unlabelled
+from lossbook.llm.language_model import LanguageModel, fit_language_model, score_texts
 from lossbook.llm.main_text import extract_main_text
 from lossbook.llm.packing import pack_tokens
-from lossbook.llm.quality_model import fit_quality, score_quality
+from lossbook.llm.quality_model import AdditiveModel, fit_quality, score_quality
 from lossbook.llm.quality_rules import Guarantee, calibrate, judge, measure
 from lossbook.llm.search import top_k
 from lossbook.llm.simhash import SimHash, drop_near_duplicates
-from lossbook.llm.toxicity import fit_toxicity, score_toxicity
-from lossbook.llm.warc import read_archives
+from lossbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from lossbook.llm.warc import pages_of, read_archives
 from lossbook.runtime.session import build_session
 from lossbook.runtime.storage import exists
 
 log = logging.getLogger("lossbook")
 
+Model = TypeVar("Model")
+
 _PATHS = {
     "archives": "folder of .warc.zst files",
+    "records": "Parquet that unpack wrote",
     "pages": "Parquet with page_id, url and html",
     "documents": "Parquet with doc_id and text",
     "training": "Parquet with the text to learn from",
     "labels": "Parquet with doc_id, and quality or toxic as 0 or 1",
+    "model": "folder that --save-model wrote in an earlier run of this command",
     "vectors": "Parquet with vec_id and embedding",
     "queries": "Parquet with the vec_id and embedding to search for",
     "tokenizer": "JSON file of a BPE tokenizer with word ends",
@@ -49,6 +60,11 @@ def _unpack(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_archives(spark, args.archives, strict=False)
 
 
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn unpacked records into pages, giving every revisit the HTML of its response."""
+    return pages_of(spark.read.parquet(args.records))
+
+
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract the article of every page."""
     return extract_main_text(spark.read.parquet(args.pages))
@@ -56,27 +72,44 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _filter(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the documents that pass the calibrated quality rules."""
-    measured = measure(spark.read.parquet(args.documents), stratum_col=args.stratum)
-    guarantee = Guarantee(args.max_false_rejection)
-    cutoffs = calibrate(measured, spark.read.parquet(args.labels), guarantee)
-    return judge(measured, cutoffs).where("kept").select("doc.*")
+    docs = spark.read.parquet(args.documents)
+
+    def fit() -> DataFrame:
+        labels = spark.read.parquet(args.labels)
+        measured = measure(skip_unlabelled(docs, labels), stratum_col=args.stratum)
+        return calibrate(measured, labels, Guarantee(args.max_false_rejection))
+
+    cutoffs = _model(spark, args, fit, store.save_cutoffs, store.load_cutoffs)
+    return judge(measure(docs, stratum_col=args.stratum), cutoffs).where("kept").select("doc.*")
 
 
 def _toxicity(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add every document's probability of being toxic."""
     docs = spark.read.parquet(args.documents)
-    return score_toxicity(docs, fit_toxicity(docs, spark.read.parquet(args.labels)))
+
+    def fit() -> ToxicityModel:
+        return fit_toxicity(docs, spark.read.parquet(args.labels))
+
+    return score_toxicity(docs, _model(spark, args, fit, store.save_toxicity, store.load_toxicity))
 
 
 def _quality(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add every document's probability of being of good quality."""
     docs = spark.read.parquet(args.documents)
-    return score_quality(docs, fit_quality(docs, spark.read.parquet(args.labels)))
+
+    def fit() -> AdditiveModel:
+        return fit_quality(docs, spark.read.parquet(args.labels))
+
+    return score_quality(docs, _model(spark, args, fit, store.save_quality, store.load_quality))
 
 
 def _likelihood(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score every document under a language model of the training texts."""
-    model = fit_language_model(spark.read.parquet(args.training))
+
+    def fit() -> LanguageModel:
+        return fit_language_model(spark.read.parquet(args.training))
+
+    model = _model(spark, args, fit, store.save_language_model, store.load_language_model)
     return score_texts(spark.read.parquet(args.documents), model)
 
 
@@ -97,8 +130,22 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return top_k(spark.read.parquet(args.queries), spark.read.parquet(args.vectors), args.k)
 
 
+def _model(
+    spark: SparkSession,
+    args: Namespace,
+    fit: Callable[[], Model],
+    save: Callable[[SparkSession, Model, str], None],
+    load: Callable[[SparkSession, str], Model],
+) -> Model:
+    model = load(spark, args.model) if args.model else fit()
+    if args.save_model:
+        save(spark, model, args.save_model)
+    return model
+
+
 _COMMANDS = {
     "unpack": (_unpack, ["archives"]),
+    "pages": (_pages, ["records"]),
     "extract": (_extract, ["pages"]),
     "filter": (_filter, ["documents", "labels", "stratum", "max-false-rejection"]),
     "toxicity": (_toxicity, ["documents", "labels"]),
@@ -116,8 +163,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"lossbook-llm-{args.command}", args.master)
     try:
         # The models are fitted before anything is written, so Spark would notice this too late.
-        if exists(spark, args.output):
-            raise FileExistsError(f"{args.output} already exists")
+        for folder in filter(None, [args.output, args.save_model]):
+            if exists(spark, folder):
+                raise FileExistsError(f"{folder} already exists")
         args.run(spark, args).write.parquet(args.output)
     except (AnalysisException, OSError, ValueError) as error:
         log.error("%s", error)
@@ -131,9 +179,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, save_model=None)
         for option in (*options, "output"):
-            if option in _PATHS:
+            if option in ("labels", "training"):
+                either = command.add_mutually_exclusive_group(required=True)
+                for source in (option, "model"):
+                    either.add_argument(f"--{source}", help=_PATHS[source])
+                command.add_argument("--save-model", help="new folder to store the model in")
+            elif option in _PATHS:
                 command.add_argument(f"--{option}", required=True, help=_PATHS[option])
             else:
                 default, meaning = _SETTINGS[option]

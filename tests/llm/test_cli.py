@@ -59,11 +59,37 @@ def test_every_row_gets_its_result(run, small_dir, command, tables, rows_each):
     assert len(run(command, **paths)) == rows_each * len(given)
 
 
-def test_archives_are_unpacked(run, spark, small_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("command", "source", "table"),
+    [
+        ("filter", "labels", "labels"),
+        ("toxicity", "labels", "labels"),
+        ("quality", "labels", "labels"),
+        ("likelihood", "training", "documents"),
+    ],
+)
+def test_a_stored_model_replaces_learning(spark, sample_dir, tmp_path, command, source, table):
+    def status(output, *options):
+        documents = f"--documents={sample_dir}/documents.parquet"
+        return main([command, documents, *options, f"--output={tmp_path}/{output}.parquet"])
+
+    def scores(output):
+        return {row["doc_id"]: row.get("score", 1) for row in stored_rows(tmp_path, output)}
+
+    learning = f"--{source}={sample_dir}/{table}.parquet", f"--save-model={tmp_path}/model"
+    assert status("learnt", *learning) == status("applied", f"--model={tmp_path}/model") == 0
+    assert scores("applied") == pytest.approx(scores("learnt"), rel=1e-12)
+    assert status("overwritten", *learning) == 1
+
+
+def test_archives_are_unpacked_and_turned_into_pages(run, spark, small_dir, tmp_path):
     write_archives(read_table(spark, small_dir, "pages"), str(tmp_path / "archives"))
     records = run("unpack", archives=tmp_path / "archives")
     expected = {page["page_id"]: None for page in stored_rows(small_dir, "pages")}
     assert {record["page_id"]: record["error"] for record in records} == expected
+    pages = run("pages", records=tmp_path / "unpack.parquet")
+    expected = {page["page_id"]: page["html"] for page in stored_rows(small_dir, "pages")}
+    assert {page["page_id"]: page["html"] for page in pages} == expected
 
 
 def test_missing_input_and_existing_output_are_refused(spark, small_dir, tmp_path):
