@@ -7,6 +7,7 @@ two learn from the ``labels`` table of the same folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.labels import skip_unlabelled
 from lossbook.llm.packing import pack_documents
 from lossbook.llm.quality_rules import calibrate, judge, measure
 from lossbook.llm.queries import TOXIC_FROM, read_table
@@ -21,9 +22,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null, empty and short texts go. Other nulls do not matter, and repeated rows fare alike. Rows
     stay as they are, with any extra columns.
     """
-    measured = measure(docs)
-    cutoffs = calibrate(measured, read_table(spark, sf_dir, "labels"))
-    return judge(measured, cutoffs).where("kept").select("doc.*")
+    labels = read_table(spark, sf_dir, "labels")
+    cutoffs = calibrate(measure(skip_unlabelled(docs, labels)), labels)
+    return judge(measure(docs), cutoffs).where("kept").select("doc.*")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
