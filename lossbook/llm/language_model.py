@@ -1,18 +1,15 @@
 """Scoring texts with a word-level probabilistic suffix tree learnt from a corpus.
 
-Every word of every training text is counted. The vocabulary grows with the corpus, so it stays a
-table. The tree only considers sequences that make up a stated share of all tokens, so a level has
-at most one over that share entries at any size of corpus, and the tree can be broadcast.
+Every word of every training text is counted, and a sequence needs the same count at any size of
+corpus. The vocabulary and the tree therefore grow with the corpus, and both stay tables.
 
-For a word that is too rare for the tree, every state predicts a fixed multiple of what the root
-does. Its score is therefore completed by a join with the vocabulary. A word that was rare in
-training may still fill the scored texts, so that join is salted. Texts are never shuffled.
+A text's score is a sum over the words and sequences in it. The commonest are broadcast, as a
+shortcut. All others are looked up by a join, unless a sieve shows that the tree lacks them. What
+was rare in training may still fill the scored texts, so that join is salted.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,42 +17,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.suffix_tree import RARE, START, Smoothing, SuffixTree
-from lossbook.llm.text import (
-    Words,
-    lists_of,
-    offsets_of,
-    pieces,
-    positions_in,
-    raw_bytes,
-    structs_of,
+from lossbook.llm.sequences import (
+    END,
+    SEPARATOR,
+    START,
+    Sieve,
+    Tokens,
+    frequent_sequences,
+    hash_of,
+    lower_words,
 )
-from lossbook.llm.workers import BATCH_BYTES, map_texts, prepare_workers
+from lossbook.llm.suffix_tree import Smoothing, SuffixTree, grow_tree
+from lossbook.llm.text import lists_of, pieces, structs_of
+from lossbook.llm.workers import map_texts, prepare_workers
 from lossbook.operators.joins import lookup
 from lossbook.runtime.scratch import materialize
 
-# The token that ends every text. No word is empty.
-END = ""
 # Added to the count of every token, and of one more that stands for all unseen ones.
 PSEUDO_COUNT = 0.5
-# Words up to this much rarer than the tree needs are numbered too, which only saves joining them.
-NUMBERED_RARITY = 4
-# Longer words go by their digest, so that the broadcast is bounded in bytes too.
-MAX_SPELT_BYTES = 64
+# At most this many words and sequences are broadcast, which only saves joining them.
+HEAD_ENTRIES = 500_000
 
-_END_NUMBER = 1
-_PIECE_BYTES = 4 * 1024 * 1024
-_PARTIAL_SCORES = "n_tokens long, n_known long, base double, score double, rare array<string>"
+_COUNTED_BYTES, _SCORED_BYTES = 4 * 1024 * 1024, 1024 * 1024
+_TERMS = ("known", "base", "weight")
+_PARTIAL_SCORES = "n_tokens long, known double, base double, weight double, rare array<string>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of each ``token``, their sum and number, and the tree with its ``names``."""
+    """The ``count`` of each ``token``, their sum and number, and the tree."""
 
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
-    names: pa.StringArray
     tree: SuffixTree
 
 
@@ -63,7 +57,6 @@ def fit_language_model(
     docs: DataFrame,
     *,
     max_context: int = 3,
-    min_share: float = 2e-6,
     min_count: int = 5,
     smoothing: Smoothing = Smoothing(),
     text_col: str = "text",
@@ -71,28 +64,26 @@ def fit_language_model(
     """Learn from all whole texts, with A-Z in lower case and an end token after their words.
 
     Contexts have up to ``max_context`` tokens, the start of the text being one. A context and a
-    next token must together occur ``min_count`` times, and in ``min_share`` of all positions, to be
-    stored. Null texts are empty, and repeated rows count each time.
+    next token must together occur ``min_count`` times to be stored. Null texts are empty, and
+    repeated rows count each time. The texts are read once, and again for each length of context.
     """
-    if not (0 < min_share <= 1 and 0 < smoothing.discount < min_count):
-        raise ValueError("need 0 < min_share <= 1 and 0 < discount < min_count")
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    if not 0 < smoothing.discount < min_count:
+        raise ValueError("need 0 < discount < min_count")
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     counted = texts.mapInArrow(_token_counts, "token string, count long")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    threshold = max(min_count, math.ceil(min_share * total))
 
-    names, counts = _numbered_tokens(vocabulary, math.ceil(threshold / NUMBERED_RARITY))
-    tree = SuffixTree(counts, np.log10((counts + PSEUDO_COUNT) / _smoothed_total(total, distinct)))
-    numbered = materialize(_numbered_texts(texts, names))
-    for _ in range(max_context):
-        found = _frequent_sequences(numbered, tree, threshold)
-        if not len(found):
-            break
-        tree = tree.grown(found["key"].to_numpy(), found["count"].to_numpy(), smoothing)
-    return LanguageModel(vocabulary, total, distinct, names, tree)
+    words = vocabulary.where(F.col("count") >= min_count).toDF("sequence", "count")
+    start = words.where(F.col("sequence") == END).withColumn("sequence", F.lit(START))
+    root = words.union(start).withColumn("probability", _root_chance("count", total, distinct))
+
+    def levels(found: DataFrame) -> Iterator[DataFrame]:
+        for length in range(2, max_context + 2):
+            yield (found := frequent_sequences(texts, found, length, min_count, total))
+
+    return LanguageModel(vocabulary, total, distinct, grow_tree(root, levels(root), smoothing))
 
 
 def score_texts(
@@ -105,121 +96,110 @@ def score_texts(
     rows and null ids are scored one by one, and other columns are ignored. A model of no texts has
     only the unseen token, so it gives every text a score of 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.names, model.tree))
+    spark, entries, terms = docs.sparkSession, _entries(model), _terms(model)
+    common = _commonest(entries).withColumns({**terms, "hash": hash_of("sequence")})
+    head = _Head(common.select("sequence", "hash", "count", *_TERMS).toArrow())
+    sieve = Sieve.of(model.tree.weights(), model.tokens)
+    shared = spark.sparkContext.broadcast((head, sieve, model.tree.depth))
 
     def partial_scores(texts: pa.StringArray) -> pa.StructArray:
-        return _partial_scores(texts, *shared.value)
+        return _partial_scores(Tokens(texts), *shared.value)
 
-    scores = map_texts(docs.sparkSession, text_col, partial_scores, _PARTIAL_SCORES, _PIECE_BYTES)
+    scores = map_texts(spark, text_col, partial_scores, _PARTIAL_SCORES, _SCORED_BYTES)
     rows = docs.select(F.col(id_col).alias("id"), scores.alias("scores"))
     rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "id", "scores.*"))
-    smoothed = F.coalesce("count", F.lit(0)) + PSEUDO_COUNT
-    log_root = F.log10(smoothed / _smoothed_total(model.tokens, model.distinct_tokens))
+    wanted = rows.select("row", F.explode("rare").alias("sequence"))
     rare = (
-        lookup(rows.select("row", F.explode("rare").alias("token")), model.vocabulary, ["token"])
+        lookup(wanted, entries.drop("count"), ["sequence"])
         .groupBy("row")
-        .agg(F.count("count").alias("rare_known"), F.sum(log_root).alias("rare_score"))
+        .agg(*(F.sum(term).alias(f"rare_{name}") for name, term in terms.items()))
     )
-
-    def completed(partial: str, rest: str) -> Column:
-        return F.col(partial) + F.coalesce(rest, F.lit(0))
-
+    known, base, weight = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _TERMS)
     return rows.join(rare, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
-        completed("n_known", "rare_known").alias("n_known"),
-        completed("base", "rare_score").alias("base_score"),
-        completed("score", "rare_score").alias("score"),
+        known.cast("long").alias("n_known"),
+        base.alias("base_score"),
+        (base + weight).alias("score"),
     )
 
 
-def _smoothed_total(tokens: int, distinct: int) -> float:
-    return tokens + PSEUDO_COUNT * (distinct + 1)
-
-
-def _words(texts: pa.StringArray) -> Words:
-    """The words in lower case. The digest of a long one starts with a space, as no word does."""
-    words = Words(pc.ascii_lower(texts))
-    is_long = pc.greater(pc.binary_length(words.values), MAX_SPELT_BYTES)
-    if is_long.true_count:
-        spelt = words.values.filter(is_long).cast(pa.binary()).to_pylist()
-        digests = pa.array([f" {sha256(word).hexdigest()}" for word in spelt])
-        words.values = pc.replace_with_mask(words.values, is_long, digests)
-    return words
+def _root_chance(count: str, tokens: int, distinct: int) -> Column:
+    return (F.coalesce(count, F.lit(0)) + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct + 1))
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         yield pa.record_batch({"token": [END], "count": [len(batch)]})
-        for texts in pieces(batch["text"], 2 * BATCH_BYTES):
-            tokens, counts = _words(texts).values.value_counts().flatten()
+        for texts in pieces(batch["text"], _COUNTED_BYTES):
+            tokens, counts = lower_words(texts).values.value_counts().flatten()
             yield pa.record_batch({"token": tokens, "count": counts})
 
 
-def _numbered_tokens(vocabulary: DataFrame, min_count: int) -> tuple[pa.StringArray, np.ndarray]:
-    """The names and counts of the start, the end and then the common words, commonest first."""
-    rows = vocabulary.where((F.col("count") >= min_count) | (F.col("token") == END)).toArrow()
-    is_end = pc.field("token") == END
-    texts = sum(rows.filter(is_end)["count"].to_pylist())
-    words = rows.filter(~is_end).sort_by([("count", "descending"), ("token", "ascending")])
-    names = pa.concat_arrays([pa.array([None, END]), *words["token"].cast(pa.string()).chunks])
-    return names, np.concatenate([[texts, texts], words["count"].to_numpy()])
-
-
-def _number(words: Words, names: pa.StringArray) -> np.ndarray:
-    """The numbers of all tokens, with every text between a start and an end."""
-    tokens = np.full(len(words.values) + 2 * len(words.counts), _END_NUMBER, np.int32)
-    tokens[offsets_of(words.counts + 2)[:-1]] = START
-    places = np.arange(len(words.values)) + 2 * words.owners() + 1
-    tokens[places] = positions_in(words.values, names)
-    return tokens
-
-
-def _numbered_texts(texts: DataFrame, names: pa.StringArray) -> DataFrame:
-    """Each text as packed token numbers, so that further passes need not split it again."""
-    shared = texts.sparkSession.sparkContext.broadcast(names)
-
-    def packed(texts: pa.StringArray) -> pa.Array:
-        words = _words(texts)
-        starts = (4 * offsets_of(words.counts + 2)).astype(np.int32)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(_number(words, shared.value))]
-        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-
-    tokens = map_texts(texts.sparkSession, "text", packed, "binary", _PIECE_BYTES)
-    return texts.select(tokens.alias("tokens"))
-
-
-def _frequent_sequences(numbered: DataFrame, tree: SuffixTree, min_count: int) -> pa.Table:
-    """The sorted ``key`` and the ``count`` of the sequences that make up the tree's next level."""
-    shared = numbered.sparkSession.sparkContext.broadcast(tree)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = raw_bytes(batch["tokens"].cast(pa.binary()))[0].view(np.int32)
-            keys, counts = np.unique(shared.value.candidates(tokens, min_count), return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    counts = numbered.mapInArrow(count, "key long, count long")
-    totals = counts.groupBy("key").agg(F.sum("count").alias("count"))
-    found = totals.where(F.col("count") >= min_count).toArrow()
-    shared.destroy()
-    return found.sort_by("key")
-
-
-def _partial_scores(texts: pa.StringArray, names: pa.StringArray, tree: SuffixTree) -> pa.Array:
-    words = _words(texts)
-    tokens = _number(words, names)
-    starts = offsets_of(words.counts + 2)[:-1]
-    root, longest = tree.predict(tokens)
-    known = (tokens > START) & (tree.counts[tokens] > 0)
-    is_rare = tokens == RARE
-    rare_words = words.values.filter(is_rare[(tokens != START) & (tokens != _END_NUMBER)])
-    return structs_of(
-        {
-            "n_tokens": words.counts + 1,
-            "n_known": np.add.reduceat(known, starts, dtype=np.int64),
-            "base": np.add.reduceat(root, starts),
-            "score": np.add.reduceat(longest, starts),
-            "rare": lists_of(rare_words, np.add.reduceat(is_rare, starts, dtype=np.int64)),
-        }
-    )
+def _entries(model: LanguageModel) -> DataFrame:
+    """One row for each word or longer ``sequence`` that bears on a score."""
+    words = model.vocabulary.selectExpr("token AS sequence", "count", "count AS word_count")
+    both = words.unionByName(model.tree.weights(), allowMissingColumns=True)
+    counts = (F.max(name).alias(name) for name in ("count", "word_count"))
+    return materialize(both.groupBy("sequence").agg(*counts, F.sum("weight").alias("weight")))
+
+
+def _terms(model: LanguageModel) -> dict[str, Column]:
+    """What a sequence adds to the known tokens, to the root's score, and to the tree's on top."""
+    is_word = ~F.col("sequence").contains(SEPARATOR) & (F.col("sequence") != START)
+    chance = _root_chance("word_count", model.tokens, model.distinct_tokens)
+    return {
+        "known": F.col("word_count").isNotNull().cast("byte"),
+        "base": F.when(is_word, F.log10(chance)).otherwise(0.0),
+        "weight": F.coalesce("weight", F.lit(0.0)),
+    }
+
+
+def _commonest(entries: DataFrame) -> DataFrame:
+    """The entries above the lowest count that leaves at most ``HEAD_ENTRIES`` of them."""
+    room = HEAD_ENTRIES
+    for count, size in sorted(entries.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if (room := room - size) < 0:
+            return entries.where(F.col("count") > count)
+    return entries
+
+
+class _Head:
+    """Common entries by their hash. Of several with one slot, the rarer are left to the join."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        order = pc.sort_indices(entries, [("count", "descending"), ("sequence", "ascending")])
+        self._places = np.full(4 * len(entries) + 1, -1, np.int32)
+        hashes = entries["hash"].take(order).to_numpy().view(np.uint64)
+        slots, firsts = np.unique(hashes % len(self._places), return_index=True)
+        self._places[slots[np.argsort(firsts)]] = np.arange(len(slots))
+        kept = entries.take(order.take(np.sort(firsts)))
+        self._sequences = kept["sequence"].combine_chunks().cast(pa.string())
+        self.terms = {name: kept[name].to_numpy() for name in _TERMS}
+
+    def find(self, spelt: pa.StringArray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each sequence is here, and the places in ``terms`` of those that are."""
+        places = self._places[(hashes % len(self._places)).view(np.int64)]
+        same = pc.equal(self._sequences.take(pa.array(places, mask=places < 0)), spelt)
+        found = same.fill_null(False).to_numpy(zero_copy_only=False)
+        return found, places[found]
+
+
+def _partial_scores(tokens: Tokens, head: _Head, sieve: Sieve, depth: int) -> pa.Array:
+    """Each text's sums over the entries of the head, and its ``rare`` words and sequences."""
+    texts, rare, owners = len(tokens.counts), [], []
+    sums = {name: np.zeros(texts) for name in _TERMS}
+    for length in range(1, depth + 2):
+        hashes = tokens.hashes(length)
+        wanted = sieve.passes(hashes) if length > 1 else np.ones(len(hashes), bool)
+        starts = tokens.starts(wanted, length)
+        spelt, owner = tokens.spelt(starts, length), tokens.owners[starts]
+        found, places = head.find(spelt, hashes[starts])
+        for name in _TERMS if length == 1 else ["weight"]:
+            sums[name] += np.bincount(owner[found], head.terms[name][places], texts)
+        rare.append(spelt.filter(~found))
+        owners.append(owner[~found])
+    owner = np.concatenate(owners)
+    by_text = pa.concat_arrays(rare).take(np.argsort(owner, kind="stable"))
+    lists = lists_of(by_text, np.bincount(owner, minlength=texts))
+    return structs_of({"n_tokens": tokens.counts - 1, **sums, "rare": lists})

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.llm.language_model import LanguageModel
 from lossbook.llm.quality_model import FEATURES, AdditiveModel, Term
-from lossbook.llm.suffix_tree import Level, SuffixTree
+from lossbook.llm.suffix_tree import SuffixTree
 from lossbook.llm.toxicity import ToxicityModel
 from lossbook.runtime.storage import join_path
 
 _TERMS = "place int, features array<string>, edges array<array<double>>, log_odds array<double>"
 _TOTALS = "tokens long, distinct_tokens long, levels int"
-# The arrays of a tree's level: some have an entry per stored sequence, the others one per context.
-_LEVEL_TABLES = {
-    "sequences": ("keys", "counts", "log_probabilities", "suffixes"),
-    "contexts": ("log_backoffs", "retained"),
+_TREE_TABLES = {
+    "contexts": ("sequence", "count", "log_backoff", "retained"),
+    "sequences": ("sequence", "count", "log_gain"),
 }
 
 
@@ -75,39 +74,26 @@ def load_quality(spark: SparkSession, folder: str) -> AdditiveModel:
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
-    """Write the ``vocabulary``, which stays on the executors, and the tree level by level.
+    """Write the ``vocabulary`` and the tree's tables, which all stay on the executors.
 
     The ``totals`` come last, so a model whose writing was interrupted cannot be loaded.
     """
     model.vocabulary.write.parquet(join_path(folder, "vocabulary"))
-    tree = model.tree
-    root = {"token": model.names, "count": tree.counts, "log_probability": tree.log_probabilities}
-    _write_arrays(spark, join_path(folder, "root"), **root)
-    for depth, level in enumerate(tree.levels, start=1):
-        for table, fields in _LEVEL_TABLES.items():
-            arrays = {field: getattr(level, field) for field in fields}
-            _write_arrays(spark, join_path(folder, table, f"depth={depth}"), **arrays)
-    totals = [(model.tokens, model.distinct_tokens, len(tree.levels))]
+    for table in _TREE_TABLES:
+        getattr(model.tree, table).write.parquet(join_path(folder, table))
+    totals = [(model.tokens, model.distinct_tokens, model.tree.depth)]
     spark.createDataFrame(totals, _TOTALS).write.parquet(join_path(folder, "totals"))
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
-    """The model that ``save_language_model`` wrote. Its vocabulary is read where it lies."""
-    tokens, distinct_tokens, depths = spark.read.parquet(join_path(folder, "totals")).first()
-    root = join_path(folder, "root")
-    names, counts, logs = _read_arrays(spark, root, "token", "count", "log_probability")
-    levels = tuple(_load_level(spark, folder, depth) for depth in range(1, depths + 1))
-    tree = SuffixTree(np.array(counts), np.array(logs), levels)
+    """The model that ``save_language_model`` wrote. Its tables are read where they lie."""
+    tokens, distinct_tokens, depth = spark.read.parquet(join_path(folder, "totals")).first()
+    tables = {
+        table: spark.read.parquet(join_path(folder, table)).select(*columns)
+        for table, columns in _TREE_TABLES.items()
+    }
     vocabulary = spark.read.parquet(join_path(folder, "vocabulary"))
-    return LanguageModel(vocabulary, tokens, distinct_tokens, names.cast(pa.string()), tree)
-
-
-def _load_level(spark: SparkSession, folder: str, depth: int) -> Level:
-    arrays = {}
-    for table, fields in _LEVEL_TABLES.items():
-        stored = _read_arrays(spark, join_path(folder, table, f"depth={depth}"), *fields)
-        arrays.update(zip(fields, map(np.array, stored)))
-    return Level(**arrays)
+    return LanguageModel(vocabulary, tokens, distinct_tokens, SuffixTree(**tables, depth=depth))
 
 
 def _write_arrays(spark: SparkSession, folder: str, **arrays: pa.Array | np.ndarray) -> None:

@@ -1,20 +1,25 @@
-"""A probabilistic suffix tree over numbered tokens (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree held in tables (Ron, Singer and Tishby, 1996).
 
 A state is a context: the last few tokens. Its parent is the same context without its oldest token,
 and the root is the empty context. A context that is frequent enough becomes a state only if what
 follows it diverges from what its parent predicts. A token is predicted by the longest state that
 the text before it ends in.
 
-The tree is stored level by level. A frequent sequence of d + 1 tokens has a key made of the number
-of its first d tokens and its last token, and its own number is that key's place in its level.
+Each state is stored as its difference from its parent. A token's log probability is the root's,
+plus the ``log_backoff`` of every context that ends before it, plus the ``log_gain`` of every stored
+sequence that ends in it. Logarithms are to base 10.
 """
 
-from dataclasses import dataclass, replace
+import sys
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Token numbers: one for all tokens that are too rare to have their own, and the start of a text.
-RARE, START = -1, 0
+from lossbook.llm.sequences import SEPARATOR
+from lossbook.operators.joins import lookup
+from lossbook.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -32,92 +37,78 @@ class Smoothing:
 
 
 @dataclass(frozen=True)
-class Level:
-    """What follows the contexts of one length.
+class SuffixTree:
+    """Two tables, each with a ``sequence`` of tokens and its ``count``, and the longest context.
 
-    ``log_probabilities`` belong to the sorted ``keys``. Any other token has the probability that
-    the parent gives it, scaled by its context's entry in ``log_backoffs``. A context that is not
-    ``retained`` holds its parent's probabilities and a scale of 1. Logarithms are to base 10.
+    ``contexts`` have a ``log_backoff``, and ``sequences`` of a context and a next token have a
+    ``log_gain``. Both are 0 where the context is not ``retained``.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    log_probabilities: np.ndarray
-    log_backoffs: np.ndarray
-    retained: np.ndarray
-    # For each key, the number of the same sequence without its oldest token.
-    suffixes: np.ndarray
+    contexts: DataFrame
+    sequences: DataFrame
+    depth: int
 
+    def weights(self) -> DataFrame:
+        """What each occurrence of a ``sequence`` adds to a text's score, in one or two rows."""
+        backoffs = self.contexts.select("sequence", "count", F.col("log_backoff").alias("weight"))
+        gains = self.sequences.select("sequence", "count", "log_gain")
+        return backoffs.union(gains).where(F.col("weight") != 0)
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The root's ``counts`` and ``log_probabilities`` of numbered tokens, and the levels."""
-
-    counts: np.ndarray
-    log_probabilities: np.ndarray
-    levels: tuple[Level, ...] = ()
-
-    def candidates(self, tokens: np.ndarray, min_count: int) -> np.ndarray:
-        """The next level's keys in running texts, wherever both shorter sequences are frequent."""
-        sequences = np.where(self.counts[tokens] >= min_count, tokens, RARE)
-        for level in self.levels:
-            sequences = self._longer(level, sequences, tokens)
-        return self._keys(sequences, tokens)[1]
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> "SuffixTree":
-        """The tree with one more level, from that level's sorted frequent keys and their counts."""
-        above = self.levels[-1] if self.levels else self
-        contexts, suffixes = np.divmod(keys, len(self.counts))
-        if self.levels:
-            shorter = above.suffixes[contexts] * len(self.counts) + suffixes
-            suffixes = np.searchsorted(above.keys, shorter)
-        inherited = 10.0 ** above.log_probabilities[suffixes]
-        own = (counts - smoothing.discount + smoothing.prior_tokens * inherited) / (
-            above.counts[contexts] + smoothing.prior_tokens
-        )
 
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.counts))
-
-        rest = 1 - per_context(own)
-        backoffs = rest / np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-        divergences = per_context(own * np.log(own / inherited)) + rest * np.log(backoffs)
-        retained = above.counts * divergences > smoothing.divergence * per_context(None)
-        level = Level(
-            keys,
-            counts,
-            np.log10(np.where(retained[contexts], own, inherited)),
-            np.log10(np.where(retained, backoffs, 1)),
-            retained,
-            suffixes,
+def grow_tree(root: DataFrame, levels: Iterable[DataFrame], smoothing: Smoothing) -> SuffixTree:
+    """The tree from the ``count`` of each frequent ``sequence`` of two tokens, of three, and so on.
+
+    ``root`` has the same for single tokens, and their ``probability``.
+    """
+    nothing = root.select("sequence", "count").limit(0)
+    contexts = nothing.withColumns({"log_backoff": F.lit(0.0), "retained": F.lit(False)})
+    tree, above = SuffixTree(contexts, nothing.withColumn("log_gain", F.lit(0.0)), 0), root
+    for depth, counts in enumerate(levels, start=1):
+        contexts, above = _level(counts, above, depth, smoothing)
+        tree = SuffixTree(
+            tree.contexts.union(contexts.select(tree.contexts.columns)),
+            tree.sequences.union(above.select(tree.sequences.columns)),
+            depth,
         )
-        return replace(self, levels=(*self.levels, level))
-
-    def predict(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's log probability under the root, and under its longest state.
-
-        For a rare token both lack the root's term, which the caller has to look up and add.
-        """
-        root = np.where(tokens > START, self.log_probabilities[tokens], 0.0)
-        longest, sequences = root.copy(), tokens
-        for level in self.levels:
-            following = np.flatnonzero((sequences[:-1] != RARE) & (tokens[1:] != START)) + 1
-            longest[following] += level.log_backoffs[sequences[following - 1]]
-            sequences = self._longer(level, sequences, tokens)
-            stored = sequences != RARE
-            longest[stored] = level.log_probabilities[sequences[stored]]
-        return root, longest
-
-    def _keys(self, sequences: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where two known sequences overlap within a text, and the key of the two together."""
-        known = sequences != RARE
-        ends = np.flatnonzero(known[:-1] & known[1:] & (tokens[1:] != START)) + 1
-        return ends, sequences[ends - 1].astype(np.int64) * len(self.counts) + tokens[ends]
-
-    def _longer(self, level: Level, sequences: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """From the sequence that ends at each position, that of one token more; or ``RARE``."""
-        ends, keys = self._keys(sequences, tokens)
-        places = np.minimum(np.searchsorted(level.keys, keys), len(level.keys) - 1)
-        longer = np.full(len(tokens), RARE)
-        longer[ends] = np.where(level.keys[places] == keys, places, RARE)
-        return longer
+    return tree
+
+
+def _level(
+    counts: DataFrame, above: DataFrame, depth: int, smoothing: Smoothing
+) -> tuple[DataFrame, DataFrame]:
+    """The contexts of ``depth`` tokens, and the sequences that continue them."""
+    count, mass, inherited, total = map(F.col, ("count", "mass", "inherited", "total"))
+    parents = above.select("sequence", "probability").toDF("suffix", "inherited")
+    rows = counts.withColumn("suffix", F.substring_index("sequence", SEPARATOR, -depth))
+    rows = materialize(lookup(rows, parents, ["suffix"], "inner").drop("suffix")).withColumns(
+        {
+            "context": F.substring_index("sequence", SEPARATOR, depth),
+            "mass": count - smoothing.discount + smoothing.prior_tokens * inherited,
+        }
+    )
+    sums = rows.groupBy(F.col("context").alias("sequence")).agg(
+        F.count("*").alias("stored"),
+        F.sum(mass).alias("mass"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(mass * F.log(mass / inherited)).alias("surprise"),
+    )
+    # A stored token's own probability is its mass over the total of its context.
+    rest = 1 - mass / total
+    backoff = rest / F.greatest(1 - inherited, F.lit(sys.float_info.epsilon))
+    divergence = (F.col("surprise") - mass * F.log(total)) / total + rest * F.log(backoff)
+    contexts = materialize(
+        sums.join(above.select("sequence", "count"), "sequence")
+        .withColumn("total", count + smoothing.prior_tokens)
+        .withColumn("retained", count * divergence > smoothing.divergence * F.col("stored"))
+        .withColumn("log_backoff", F.when(F.col("retained"), F.log10(backoff)).otherwise(0.0))
+        .select("sequence", "count", "total", "log_backoff", "retained")
+    )
+    states = contexts.drop("count").withColumnRenamed("sequence", "context")
+    probability = F.when(F.col("retained"), mass / total).otherwise(inherited)
+    sequences = lookup(rows, states, ["context"], "inner").select(
+        "sequence",
+        "count",
+        probability.alias("probability"),
+        (F.log10(probability / inherited) - F.col("log_backoff")).alias("log_gain"),
+    )
+    return contexts, materialize(sequences)

@@ -7,11 +7,14 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lossbook.llm import language_model, sequences
 from lossbook.llm.language_model import fit_language_model, score_texts
 from lossbook.llm.queries import language_model_scores
-from lossbook.llm.suffix_tree import RARE, START, Smoothing
+from lossbook.llm.sequences import SEPARATOR, START
+from lossbook.llm.suffix_tree import Smoothing
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -107,17 +110,56 @@ def test_long_words_are_contexts_and_hot_unseen_ones_are_salted(spark, as_if_lar
 
 def test_only_contexts_that_matter_are_kept_and_all_states_are_distributions(spark):
     model = fit_language_model(documents(spark, list(map(patterned, range(300)))))
-    tree, names = model.tree, model.names.to_pylist()
-    pairs = [divmod(key, len(names)) for key in tree.levels[0].keys[tree.levels[1].retained]]
-    contexts = {(names[older], names[newer]) for older, newer in pairs}
+    states, stored = (
+        {tuple(row.sequence.split(SEPARATOR)): row for row in table.collect()}
+        for table in (model.tree.contexts, model.tree.sequences)
+    )
+    contexts = {tokens for tokens, row in states.items() if len(tokens) == 2 and row.retained}
     assert {("a", "b"), ("d", "b")} <= contexts and sum(newer != "b" for _, newer in contexts) <= 1
-    assert tree.levels[2].retained.mean() < 0.05
+    assert np.mean([row.retained for tokens, row in states.items() if len(tokens) == 3]) < 0.05
+
+    def chance(context, token, count):
+        ends = [context[n:] for n in range(len(context))]
+        logs = [states[end].log_backoff for end in ends if end in states]
+        logs += [stored[*end, token].log_gain for end in ends if (*end, token) in stored]
+        return (count + 0.5) / (model.tokens + 0.5 * (model.distinct_tokens + 1)) * 10 ** sum(logs)
 
-    unseen = 0.5 / (model.tokens + 0.5 * (model.distinct_tokens + 1))
+    counts = [("unseen", 0), *model.vocabulary.collect()]
     for context in ("", "b", "ab", "cdb", "eee"):
-        start = [START, *map(names.index, context)]
-        logs = [tree.predict(np.array([*start, n]))[1][-1] for n in (RARE, *range(1, len(names)))]
-        assert unseen * 10 ** logs[0] + sum(10**value for value in logs[1:]) == pytest.approx(1)
+        assert sum(chance((START, *context), *word) for word in counts) == pytest.approx(1)
+
+
+def test_a_passage_seen_five_times_has_contexts_among_millions_of_tokens(spark):
+    passage = "seven quiet herons crossed the marsh"
+    training = [*["x " * 100_000] * 30, *[passage] * 5, *["only four times"] * 4]
+    model = fit_language_model(documents(spark, training))
+    result = score_texts(documents(spark, [passage]), model)
+    assert_same_rows(result.collect(), [(0, *plain_scorer(training, 3, 5)(passage))])
+    kept = {row.sequence for row in model.tree.contexts.where("retained").collect()}
+    assert set(passage.split()) <= kept and "four" not in kept
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, as_if_large, monkeypatch):
+    full = sequences.Sieve(~np.zeros(1, np.uint64))
+    monkeypatch.setattr(sequences.Sieve, "of", lambda table, tokens: full)
+    monkeypatch.setattr(language_model, "HEAD_ENTRIES", 3)
+    training = [*map(patterned, range(40)), *[None, "a much copied line of text"] * 6]
+    scored = [*ODD_TEXTS[:-1], *training[-8:], patterned(99)]
+    result = score_texts(documents(spark, scored), fit_language_model(documents(spark, training)))
+    plain = plain_scorer(training, 3, 5)
+    assert_same_rows(result.collect(), [(n, *plain(text)) for n, text in enumerate(scored)])
+
+
+def test_a_sieve_passes_every_sequence_of_its_table(spark):
+    texts = [*ODD_TEXTS[1:-1], " ".join("\xe9" * (n // 2) + "y" * (n % 2) for n in range(1, 70))]
+    tokens, spelt, hashes = sequences.Tokens(pa.array(texts)), [], []
+    for length in range(1, 5):
+        starts = tokens.starts(np.ones(len(tokens.hashes(length))), length)
+        spelt += tokens.spelt(starts, length).to_pylist()
+        hashes.append(tokens.hashes(length)[starts])
+    sieve = sequences.Sieve.of(spark.createDataFrame(pa.table({"sequence": spelt})), 10_000)
+    assert sieve.passes(np.concatenate(hashes)).all()
+    assert sieve.passes(tokens.hashes(5)).mean() < 0.1
 
 
 def test_no_texts(spark):
