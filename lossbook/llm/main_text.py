@@ -1,13 +1,14 @@
-"""Extracting the article from web pages, with a wrapper inferred for each host.
+"""Extracting the article from web pages, with wrappers inferred for each host.
 
-Pages are read twice. The first pass aligns each task's pages into one wrapper per host, and only
-those small wrappers are shuffled and merged, so a host with a third of all pages is no hot spot.
-The second pass matches every page against the wrapper of its host.
+Pages are read twice. The first pass aligns each task's pages into wrappers, usually one per host.
+Only those are shuffled and merged, so a host with a third of all pages is no hot spot. The second
+pass reads every page through the wrapper of its host that matches it best.
 """
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -22,8 +23,8 @@ from lossbook.llm.wrappers import Term, as_wrapper, generalise, parse
 from lossbook.operators.joins import lookup
 from lossbook.runtime.scratch import materialize
 
-# The pages of a host without a common template would make its wrapper grow for ever. It stops at
-# this many terms, and a page that it does not describe is then read through its own wrapper.
+# Aligning gets slower as a wrapper grows. From this many terms on it takes only the layouts that it
+# has, and the others start a further wrapper.
 MAX_WRAPPER_TERMS = 2000
 # A host's partial wrappers are first merged in this many groups.
 MERGE_GROUPS = 64
@@ -34,7 +35,10 @@ _WRAPPERS_PER_BATCH = 512
 
 
 def infer_wrappers(pages: DataFrame, *, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One serialised ``wrapper`` per ``host``. Pages without a host or HTML take no part."""
+    """A row for each serialised ``wrapper`` of a ``host``, which has several if one gets full.
+
+    Pages without a host or HTML take no part. Every other page is in exactly one wrapper.
+    """
     prepare_workers(pages.sparkSession)
     hosted = pages.select(host_of(url_col), F.col(html_col).cast("string")).toDF("host", "html")
     wrappers = hosted.dropna().mapInArrow(_from_pages, _WRAPPERS)
@@ -60,8 +64,9 @@ def extract_main_text(
     headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
 
     ``wrappers`` are inferred from these pages unless given, for instance from an earlier crawl.
-    A null or empty page gives empty text. A page without a host, or unlike the others of its host,
-    is read through a wrapper of its own. Repeated rows are all returned; other columns are ignored.
+    A null or empty page gives empty text. A page is read through a wrapper of its own if its host
+    has none, or if the best one leaves more text unmatched than it finds in the article. Repeated
+    rows are all returned; other columns are ignored.
     """
     prepare_workers(pages.sparkSession)
     if wrappers is None:
@@ -73,7 +78,8 @@ def extract_main_text(
         host_of(url_col).alias("host"),
     )
     schema = rows.select("id", "url", F.col("html").alias("text")).schema
-    extracted = lookup(rows, wrappers, ["host"], few_keys=True).mapInArrow(_extract, schema)
+    sites = wrappers.groupBy("host").agg(F.sort_array(F.collect_list("wrapper")).alias("wrappers"))
+    extracted = lookup(rows, sites, ["host"], few_keys=True).mapInArrow(_extract, schema)
     return extracted.toDF(id_col, url_col, "text")
 
 
@@ -100,24 +106,45 @@ def _from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts = groupby(_rows([batch.sort_by("host")], "host", "html"), itemgetter(0))
         yield from _stored(
-            (host, _merged(as_wrapper(parse(html)) for _, html in pages)) for host, pages in hosts
+            (host, wrapper)
+            for host, pages in hosts
+            for wrapper in _merged(as_wrapper(parse(html)) for _, html in pages)
         )
 
 
 def _from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     groups = groupby(_rows(batches, "host", "group", "wrapper"), itemgetter(0, 1))
     return _stored(
-        (host, _merged(load_wrapper(row[2]) for row in rows)) for (host, _), rows in groups
+        (host, wrapper)
+        for (host, _), rows in groups
+        for wrapper in _merged(load_wrapper(row[2]) for row in rows)
     )
 
 
-def _merged(wrappers: Iterator[Term]) -> Term:
-    merged = next(wrappers)
+def _merged(wrappers: Iterable[Term]) -> list[Term]:
+    """Each wrapper joins one that has its layout, or else the newest if that is not yet full."""
+    layouts: dict[Term, set[str]] = {}
+    newest = None
     for wrapper in wrappers:
-        if sum(1 for _ in merged.walk()) >= MAX_WRAPPER_TERMS:
-            break
-        generalise(merged, wrapper)
-    return merged
+        paths = {path for path, _ in _paths(wrapper)}
+        alike = (merged for merged, known in layouts.items() if paths <= known)
+        if (home := next(alike, None)) is None:
+            if newest is None or sum(1 for _ in newest.walk()) >= MAX_WRAPPER_TERMS:
+                layouts[newest := wrapper] = paths
+                continue
+            home = newest
+        generalise(home, wrapper)
+        layouts[home] |= paths
+    return list(layouts)
+
+
+def _paths(page: Term) -> Iterator[tuple[str, Term]]:
+    """Every term of a page or wrapper, with the labels that lead to it."""
+    waiting = [("", page)]
+    while waiting:
+        path, term = waiting.pop()
+        yield path, term
+        waiting += [(f"{path} {inner.label}", inner) for inner in term.terms]
 
 
 def _stored(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
@@ -133,20 +160,44 @@ def _stored(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [_article(html or "", stored) for html, stored in _rows([batch], "html", "wrapper")]
+        pages = zip(batch["html"].to_pylist(), batch["wrappers"])
+        texts = [_article(html or "", stored.as_py()) for html, stored in pages]
         yield batch.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _article(html: str, stored: bytes | None) -> str:
-    text = _reader(stored).read(parse(html)) if stored else None
+def _article(html: str, stored: Sequence[bytes] | None) -> str:
+    text = _site(tuple(stored)).read(parse(html)) if stored else None
     if text is None:
         text = ArticleReader(as_wrapper(parse(html))).read(parse(html))
     return text or ""
 
 
+class _Site:
+    """Reads a page through the wrapper that has slots for most of its text.
+
+    Among equals, that is the one that has seen those slots on most pages.
+    """
+
+    def __init__(self, wrappers: Iterable[Term]) -> None:
+        self._readers = list(map(ArticleReader, wrappers))
+        self._seen: dict[str, dict[ArticleReader, int]] = defaultdict(dict)
+        for reader in self._readers if self._readers[1:] else ():
+            for path, term in _paths(reader.wrapper):
+                if term.is_text:
+                    self._seen[path][reader] = max(term.pages, self._seen[path].get(reader, 0))
+
+    def read(self, page: Term) -> str | None:
+        matched, doubt = Counter(), Counter()
+        for path, term in _paths(page) if self._seen else ():
+            for reader, pages in self._seen.get(path, {}).items():
+                matched[reader] += term.chars
+                doubt[reader] += term.chars / pages
+        return max(self._readers, key=lambda reader: (matched[reader], -doubt[reader])).read(page)
+
+
 @lru_cache(maxsize=128)
-def _reader(stored: bytes) -> ArticleReader:
-    return ArticleReader(load_wrapper(stored))
+def _site(stored: tuple[bytes, ...]) -> _Site:
+    return _Site(map(load_wrapper, stored))
 
 
 def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:

@@ -142,20 +142,33 @@ def test_copies_of_one_page_keep_their_article():
     assert articles(*[page] * 6) == ["T\nfirst part\nsecond part"] * 6
 
 
-def test_a_host_without_a_template_has_a_bounded_wrapper_and_loses_no_page():
+def test_a_host_without_a_template_has_bounded_wrappers_and_loses_no_page():
     pages = [f"<div class=k{n}x><p>story {n}</p></div>" for n in range(1000)]
-    wrapper = main_text._merged(as_wrapper(parse(page)) for page in pages)
-    assert len(list(wrapper.walk())) < main_text.MAX_WRAPPER_TERMS + 10
-    (stored,) = next(main_text._stored([("host", wrapper)]))["wrapper"].to_pylist()
+    wrappers = main_text._merged(as_wrapper(parse(page)) for page in pages)
+    assert all(len(list(wrapper.walk())) < main_text.MAX_WRAPPER_TERMS + 10 for wrapper in wrappers)
+    assert sum(wrapper.pages for wrapper in wrappers) == len(pages)
+    stored = next(main_text._stored(("host", each) for each in wrappers))["wrapper"].to_pylist()
     assert [main_text._article(pages[n], stored) for n in (0, 999)] == ["story 0", "story 999"]
 
 
+def test_layouts_in_and_after_a_full_wrapper_lose_their_template_text(spark):
+    menu = "".join(f"<div class=k{n}x>item</div>" for n in range(main_text.MAX_WRAPPER_TERMS // 2))
+    layouts = [f"<nav>{menu}</nav><div class=wide>", "<div class=narrow>"]
+    stories = [f"{line(n, 40)}\n{line(-n - 1, 40)}" for n in range(12)]
+    bodies = [story.replace("\n", "<p>Subscribe today.<p>") for story in stories]
+    rows = [(n, "//site.example", f"{layouts[n % 2]}<p>{body}") for n, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
+    wrappers = infer_wrappers(pages)
+    assert sum(load_wrapper(row.wrapper).pages for row in wrappers.collect()) == len(rows)
+    assert [row.text for row in sorted(extract_main_text(pages, wrappers).collect())] == stories
+
+
 def test_a_short_article_in_a_new_layout_is_not_lost_among_known_furniture():
     menu = f"<nav>{line('menu', 200)}</nav>"
     earlier = [f"{menu}<div class=old><p>{line(n, 40)}</p></div>" for n in range(5)]
     redesigned = f"{menu}<div class=new><h1>Brief</h1><p>Only a few words.</p></div>"
     stored = dump_wrapper(wrapper_of(*earlier))
-    assert main_text._article(redesigned, stored) == "Brief\nOnly a few words."
+    assert main_text._article(redesigned, [stored]) == "Brief\nOnly a few words."
 
 
 def test_a_stored_wrapper_reads_alike_and_is_stored_as_the_same_bytes():
