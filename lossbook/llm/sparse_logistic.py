@@ -1,5 +1,6 @@
 """Logistic regression with few, non-negative weights, fitted on a bounded sample."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +9,12 @@ from lossbook.llm.labels import prior_logit, probability
 
 # Features join the fit a few at a time, the most promising first. That is much faster than sweeping
 # over all of them, and lets one word explain a group of copied texts before its thousand rare ones.
-ROUNDS = 30
+# A large fit grows by a share of its size instead.
 NEWCOMERS = 40
+GROWTH = 0.25
 SWEEPS = 4
+# The fit ends when the summed loss falls by no more than this per unit of any weight.
+TOLERANCE = 1e-3
 # Newton steps are cut to this size, because the curvature vanishes where texts are well separated.
 MAX_STEP = 1.0
 
@@ -39,9 +43,11 @@ def fit_nonnegative(
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights w >= 0 for log loss + ``sparsity`` * sum(w) + w' ``penalty`` w.
 
-    ``penalty`` is symmetric. The method is coordinate descent on a growing set of features.
+    ``penalty`` is symmetric. The method is coordinate descent on a growing set of features. It
+    goes on until no feature, in that set or waiting, has a slope beyond ``TOLERANCE`` to follow.
     """
     columns, couplings = matrix.by_column(width), penalty.by_column(width)
+    reaches = [float(np.abs(values).max(initial=1)) for _, values in columns]
     intercept, weights = prior_logit(labels), np.zeros(width)
     logits = np.full(len(labels), intercept)
 
@@ -50,19 +56,23 @@ def fit_nonnegative(
         predicted = probability(logits[rows])
         slope = (predicted - labels[rows]) @ values + 2 * strengths @ weights[others] + sparsity
         curvature = (predicted * (1 - predicted)) @ values**2 + 2 * strengths @ (others == feature)
-        step = max(_newton_step(slope, curvature), -weights[feature])
+        step = max(_newton_step(slope, curvature, reaches[feature]), -weights[feature])
         weights[feature] += step
         logits[rows] += step * values
 
-    for _ in range(ROUNDS if width else 0):
+    while width:
         errors = probability(logits) - labels
         slopes = (
             np.bincount(matrix.columns, matrix.values * errors[matrix.rows], width)
             + 2 * np.bincount(penalty.columns, penalty.values * weights[penalty.rows], width)
             + sparsity
         )
-        waiting = np.flatnonzero((weights == 0) & (slopes < 0))
-        newcomers = waiting[np.argsort(slopes[waiting], kind="stable")[:NEWCOMERS]]
+        downhill = np.where(weights > 0, np.abs(slopes), -slopes)
+        if not (np.append(downhill, abs(errors.sum())) > TOLERANCE).any():
+            break
+        waiting = np.flatnonzero((weights == 0) & (downhill > TOLERANCE))
+        room = max(NEWCOMERS, int(GROWTH * np.count_nonzero(weights)))
+        newcomers = waiting[np.argsort(slopes[waiting], kind="stable")[:room]]
         active = [*np.flatnonzero(weights), *newcomers]
         for _ in range(SWEEPS):
             for feature in active:
@@ -74,5 +84,11 @@ def fit_nonnegative(
     return intercept, weights
 
 
-def _newton_step(slope: float, curvature: float) -> float:
-    return float(min(MAX_STEP, max(-MAX_STEP, -slope / (curvature + 1e-9))))
+def _newton_step(slope: float, curvature: float, reach: float = 1.0) -> float:
+    """A step that always lowers the loss, so that the fit cannot go round in circles.
+
+    A unit step moves no log odds by more than ``reach``, so it multiplies the curvature by at most
+    exp(``reach``). The logarithm allows for that.
+    """
+    size = math.log1p(reach * abs(slope) / (curvature + 1e-9)) / reach
+    return math.copysign(min(MAX_STEP, size), -slope)

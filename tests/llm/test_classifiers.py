@@ -57,6 +57,17 @@ def test_the_counterfactual_penalty_clears_neutral_mentions(spark):
     assert fair.predict(pa.array([buried, prose(1, 3000)])).round().tolist() == [1, 0]
 
 
+def test_every_word_of_a_broad_toxic_vocabulary_gets_a_weight(spark):
+    # Made-up insults, too short to share a stem.
+    insults = [f"{n:03x}" for n in range(1300)]
+    texts = [*insults * 8, *["good morning"] * 15_000]
+    labels = [(n, 1, int(n < 8 * len(insults))) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    assert sorted(model.features.to_pylist()) == insults
+    assert model.predict(pa.array(insults)).min() > 0.5
+    assert model.predict(pa.array(["good morning"]))[0] < 0.5
+
+
 def test_a_few_wrong_labels_do_not_make_a_harmless_word_toxic(spark):
     toxic = [f"{prose(n, 12)} Vermin!" for n in range(60)]
     mislabelled = [f"{prose(n, 12)} Quince jam." for n in range(60, 63)]
