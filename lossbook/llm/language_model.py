@@ -6,8 +6,12 @@ corpus. The vocabulary and the tree therefore grow with the corpus, and both sta
 A text's score is a sum over the words and sequences in it. The commonest are broadcast, as a
 shortcut. All others are looked up by a join, unless a sieve shows that the tree lacks them. What
 was rare in training may still fill the scored texts, so that join is salted.
+
+For the join, the model is cut into shards. Each run of texts sends a shard one compressed row of
+questions, and each text gets one sum back from it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lossbook.llm.parcels import pack_numbers, pack_sequences, unpack_numbers, unpack_sequences
 from lossbook.llm.sequences import (
     END,
     SEPARATOR,
@@ -26,21 +32,25 @@ from lossbook.llm.sequences import (
     frequent_sequences,
     hash_of,
     lower_words,
+    token_hashes,
 )
 from lossbook.llm.suffix_tree import Smoothing, SuffixTree, grow_tree
-from lossbook.llm.text import lists_of, pieces, structs_of
-from lossbook.llm.workers import map_texts, prepare_workers
-from lossbook.operators.joins import lookup
-from lossbook.runtime.scratch import materialize
+from lossbook.llm.text import numbered, offsets_of, pieces, positions_in
+from lossbook.llm.workers import prepare_workers
+from lossbook.runtime.scratch import materialize, short_lived_shuffles
 
 # Added to the count of every token, and of one more that stands for all unseen ones.
 PSEUDO_COUNT = 0.5
 # At most this many words and sequences are broadcast, which only saves joining them.
 HEAD_ENTRIES = 500_000
+# A task joins about so many entries to the questions from about so much text, some at a time.
+SHARD_ENTRIES, GROUP_BYTES, QUESTIONS_AT_ONCE = 400_000, 24 * 1024 * 1024, 1_000_000
 
 _COUNTED_BYTES, _SCORED_BYTES = 4 * 1024 * 1024, 1024 * 1024
 _TERMS = ("known", "base", "weight")
-_PARTIAL_SCORES = "n_tokens long, known double, base double, weight double, rare array<string>"
+_NO_TOKEN, _OTHER_TOKEN = -1, -2
+_SUMS = "row long, n_tokens long, known double, base double, weight double"
+_QUESTIONS = "shard long, size long, sequences binary, repeats binary, owners binary"
 
 
 @dataclass(frozen=True)
@@ -71,6 +81,13 @@ def fit_language_model(
         raise ValueError("need 0 < discount < min_count")
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    with short_lived_shuffles(docs.sparkSession):
+        return _fitted(texts, max_context, min_count, smoothing)
+
+
+def _fitted(
+    texts: DataFrame, max_context: int, min_count: int, smoothing: Smoothing
+) -> LanguageModel:
     counted = texts.mapInArrow(_token_counts, "token string, count long")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -96,36 +113,68 @@ def score_texts(
     rows and null ids are scored one by one, and other columns are ignored. A model of no texts has
     only the unseen token, so it gives every text a score of 0.
     """
-    spark, entries, terms = docs.sparkSession, _entries(model), _terms(model)
-    common = _commonest(entries).withColumns({**terms, "hash": hash_of("sequence")})
-    head = _Head(common.select("sequence", "hash", "count", *_TERMS).toArrow())
-    sieve = Sieve.of(model.tree.weights(), model.tokens)
-    shared = spark.sparkContext.broadcast((head, sieve, model.tree.depth))
-
-    def partial_scores(texts: pa.StringArray) -> pa.StructArray:
-        return _partial_scores(Tokens(texts), *shared.value)
-
-    scores = map_texts(spark, text_col, partial_scores, _PARTIAL_SCORES, _SCORED_BYTES)
-    rows = docs.select(F.col(id_col).alias("id"), scores.alias("scores"))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "id", "scores.*"))
-    wanted = rows.select("row", F.explode("rare").alias("sequence"))
-    rare = (
-        lookup(wanted, entries.drop("count"), ["sequence"])
-        .groupBy("row")
-        .agg(*(F.sum(term).alias(f"rare_{name}") for name, term in terms.items()))
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    with short_lived_shuffles(spark):
+        entries = _entries(model).withColumns({**_terms(model), "hash": hash_of("sequence")})
+        common = _commonest(entries).select("sequence", "hash", "count", *_TERMS)
+        head = _Head(common.toArrow(), model.tree.depth + 1)
+        shared = spark.sparkContext.broadcast((head, Sieve.of(model.tree.weights(), model.tokens)))
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = entries.count() // SHARD_ENTRIES + 1
+    groups = max(spark.sparkContext.defaultParallelism, text_bytes / GROUP_BYTES)
+    salts = max(1, round(groups / shards))
+    unseen = math.log10(PSEUDO_COUNT / _root_total(model.tokens, model.distinct_tokens))
+    sums = StructType.fromDDL(_SUMS).add("id", texts.schema["id"].dataType)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for piece in pieces(batch["text"], _SCORED_BYTES):
+                own, batch = batch[: len(piece)], batch[len(piece) :]
+                yield from _partial_scores(own, Tokens(piece), *shared.value, shards).to_batches()
+        pa.default_memory_pool().release_unused()
+
+    def answered(rows: pa.Table, shard: pa.Table) -> pa.Table:
+        return _answered(rows, shard, unseen).select(sums.names)
+
+    # After the sort, a task that is run again numbers its texts as it did before.
+    ordered = texts.sortWithinPartitions(F.xxhash64("id"), F.xxhash64("text"))
+    rows = (
+        ordered.withColumn("row", F.monotonically_increasing_id())
+        .mapInArrow(asked, StructType([*sums, *StructType.fromDDL(_QUESTIONS)]))
+        .withColumn("_salt", F.pmod(F.hash("row"), F.lit(salts)))
+    )
+    dealt = entries.select(
+        (F.shiftrightunsigned("hash", 32) % shards).alias("shard"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+        "sequence",
+        *_TERMS,
     )
-    known, base, weight = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _TERMS)
-    return rows.join(rare, "row", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        known.cast("long").alias("n_known"),
-        base.alias("base_score"),
-        (base + weight).alias("score"),
+    return (
+        rows.groupBy("shard", "_salt")
+        .cogroup(dealt.groupBy("shard", "_salt"))
+        .applyInArrow(answered, sums)
+        .groupBy("row")
+        .agg(
+            F.first("id", ignorenulls=True).alias("id"),
+            F.max("n_tokens").alias("n_tokens"),
+            F.sum("known").cast("long").alias("n_known"),
+            F.sum("base").alias("base_score"),
+            (F.sum("base") + F.sum("weight")).alias("score"),
+        )
+        .drop("row")
+        .withColumnRenamed("id", id_col)
     )
 
 
+def _root_total(tokens: int, distinct: int) -> float:
+    return tokens + PSEUDO_COUNT * (distinct + 1)
+
+
 def _root_chance(count: str, tokens: int, distinct: int) -> Column:
-    return (F.coalesce(count, F.lit(0)) + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct + 1))
+    return (F.coalesce(count, F.lit(0)) + PSEUDO_COUNT) / _root_total(tokens, distinct)
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,39 +216,110 @@ def _commonest(entries: DataFrame) -> DataFrame:
 class _Head:
     """Common entries by their hash. Of several with one slot, the rarer are left to the join."""
 
-    def __init__(self, entries: pa.Table) -> None:
+    def __init__(self, entries: pa.Table, longest: int) -> None:
         order = pc.sort_indices(entries, [("count", "descending"), ("sequence", "ascending")])
         self._places = np.full(4 * len(entries) + 1, -1, np.int32)
         hashes = entries["hash"].take(order).to_numpy().view(np.uint64)
         slots, firsts = np.unique(hashes % len(self._places), return_index=True)
         self._places[slots[np.argsort(firsts)]] = np.arange(len(slots))
         kept = entries.take(order.take(np.sort(firsts)))
-        self._sequences = kept["sequence"].combine_chunks().cast(pa.string())
         self.terms = {name: kept[name].to_numpy() for name in _TERMS}
-
-    def find(self, spelt: pa.StringArray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.longest = longest
+
+        # Entries are held as numbered tokens, so that a sequence is compared without being spelt.
+        tokens = pc.split_pattern(kept["sequence"].combine_chunks().cast(pa.string()), SEPARATOR)
+        numbers, names = numbered(tokens.flatten())
+        by_hash = np.argsort(name_hashes := token_hashes(names))
+        self._names, self._name_hashes = names.take(by_hash), name_hashes[by_hash]
+        filled = np.arange(longest + 1) < pc.list_value_length(tokens).to_numpy()[:, None]
+        self._tokens = np.full((len(kept) + 1, longest + 1), _NO_TOKEN, np.int32)
+        self._tokens[:-1][filled] = np.argsort(by_hash)[numbers]
+
+    def numbers(self, tokens: Tokens) -> np.ndarray:
+        """The number that each of the tokens has here."""
+        places = np.searchsorted(self._name_hashes, tokens.name_hashes)
+        names = self._names.take(pa.array(places, mask=places == len(self._names)))
+        same = pc.equal(names, tokens.names).fill_null(False).to_numpy(zero_copy_only=False)
+        return np.where(same, places, _OTHER_TOKEN).astype(np.int32)[tokens.numbers]
+
+    def find(
+        self, numbers: np.ndarray, hashes: np.ndarray, starts: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Whether each sequence is here, and the places in ``terms`` of those that are."""
-        places = self._places[(hashes % len(self._places)).view(np.int64)]
-        same = pc.equal(self._sequences.take(pa.array(places, mask=places < 0)), spelt)
-        found = same.fill_null(False).to_numpy(zero_copy_only=False)
+        places = self._places[(hashes[starts] % len(self._places)).view(np.int64)]
+        stored = self._tokens.take(places, axis=0)
+        found = stored[:, length] == _NO_TOKEN
+        for step in range(length):
+            found &= stored[:, step] == numbers[starts + step]
         return found, places[found]
 
 
-def _partial_scores(tokens: Tokens, head: _Head, sieve: Sieve, depth: int) -> pa.Array:
-    """Each text's sums over the entries of the head, and its ``rare`` words and sequences."""
-    texts, rare, owners = len(tokens.counts), [], []
-    sums = {name: np.zeros(texts) for name in _TERMS}
-    for length in range(1, depth + 2):
+def _partial_scores(
+    texts: pa.RecordBatch, tokens: Tokens, head: _Head, sieve: Sieve, shards: int
+) -> pa.Table:
+    """A row for each text with its sums over the head, and a row of questions for each shard."""
+    numbers, rare, owners, rare_hashes = head.numbers(tokens), [], [], []
+    sums = {name: np.zeros(len(texts)) for name in _TERMS}
+    for length in range(1, head.longest + 1):
         hashes = tokens.hashes(length)
         wanted = sieve.passes(hashes) if length > 1 else np.ones(len(hashes), bool)
         starts = tokens.starts(wanted, length)
-        spelt, owner = tokens.spelt(starts, length), tokens.owners[starts]
-        found, places = head.find(spelt, hashes[starts])
+        found, places = head.find(numbers, hashes, starts, length)
+        owner, missed = tokens.owners[starts[found]], starts[~found]
         for name in _TERMS if length == 1 else ["weight"]:
-            sums[name] += np.bincount(owner[found], head.terms[name][places], texts)
-        rare.append(spelt.filter(~found))
-        owners.append(owner[~found])
-    owner = np.concatenate(owners)
-    by_text = pa.concat_arrays(rare).take(np.argsort(owner, kind="stable"))
-    lists = lists_of(by_text, np.bincount(owner, minlength=texts))
-    return structs_of({"n_tokens": tokens.counts - 1, **sums, "rare": lists})
+            sums[name] += np.bincount(owner, head.terms[name][places], len(texts))
+        rare.append(tokens.spelt(missed, length))
+        owners.append(tokens.owners[missed])
+        rare_hashes.append(hashes[missed])
+    rows, shard = texts["row"].to_numpy(), (np.concatenate(rare_hashes) >> 32) % shards
+    scored = {"row": rows, "n_tokens": tokens.counts - 1, **sums, "id": texts["id"]}
+    questions = _questions(pa.concat_arrays(rare), np.concatenate(owners), shard, rows[0])
+    both = [pa.table({**scored, "shard": rows % shards}), questions]
+    return pa.concat_tables(both, promote_options="default")
+
+
+def _questions(rare: pa.Array, owners: np.ndarray, shards: np.ndarray, first_row: int) -> pa.Table:
+    """Per shard its distinct sequences, how often each occurs, and in which texts after ``row``."""
+    # NumPy sorts narrow numbers in linear time.
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    filled, firsts, sizes = np.unique(shards[order], return_index=True, return_counts=True)
+    # Sequences are numbered as they first appear, so those of a shard stay together.
+    numbers, sequences = numbered(rare.take(order))
+    distinct = np.diff(numbers[firsts], append=len(sequences))
+    return pa.table(
+        {
+            "row": np.full(len(filled), first_row),
+            "shard": filled.astype(np.int64),
+            "size": sizes,
+            "sequences": pack_sequences(sequences, distinct),
+            "repeats": pack_numbers(np.bincount(numbers), distinct),
+            "owners": pack_numbers(owners[order][np.argsort(numbers, kind="stable")], sizes),
+        }
+    )
+
+
+def _answered(rows: pa.Table, shard: pa.Table, unseen: float) -> pa.Table:
+    """The rows of texts as they came, and in place of the questions their sums for each text."""
+    is_question = pc.field("size").is_valid()
+    answers = [rows.filter(~is_question).select(["row", "id", "n_tokens", *_TERMS])]
+    questions = rows.filter(is_question)
+    turns = offsets_of(questions["size"].to_numpy())[:-1] // QUESTIONS_AT_ONCE
+    for start, size in zip(*np.unique(turns, return_index=True, return_counts=True)[1:]):
+        answers.append(_rare_sums(questions.slice(start, size), shard, unseen))
+    return pa.concat_tables(answers, promote_options="default")
+
+
+def _rare_sums(questions: pa.Table, shard: pa.Table, unseen: float) -> pa.Table:
+    """A sequence that the shard lacks adds nothing, but a word adds ``unseen`` to the base."""
+    sequences = unpack_sequences(questions["sequences"])
+    places = positions_in(sequences, shard["sequence"].combine_chunks().cast(pa.string()))
+    terms = {name: np.append(shard[name].to_numpy(), 0.0)[places] for name in _TERMS}
+    lacking = sequences.take(absent := np.flatnonzero(places < 0))
+    no_word = pc.or_(pc.match_substring(lacking, SEPARATOR), pc.equal(lacking, START))
+    terms["base"][absent[~no_word.to_numpy(zero_copy_only=False)]] = unseen
+
+    first_rows = np.repeat(questions["row"].to_numpy(), questions["size"].to_numpy())
+    owners, rows = numbered(first_rows + unpack_numbers(questions["owners"]))
+    repeats = unpack_numbers(questions["repeats"])
+    sums = {name: np.bincount(owners, np.repeat(term, repeats)) for name, term in terms.items()}
+    return pa.table({"row": rows, **sums})

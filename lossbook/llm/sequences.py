@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.text import Words, lists_of, numbered, offsets_of, owners_of, pieces
+from lossbook.llm.parcels import pack_numbers, pack_sequences, unpack_numbers, unpack_sequences
+from lossbook.llm.text import Words, numbered, offsets_of, owners_of, pieces
 from lossbook.runtime.scratch import materialize
 
 # The tokens around every text, and what stands between the tokens of a sequence. No word is empty
@@ -30,7 +30,6 @@ PIECE_BYTES = 1024 * 1024
 # The size of Spark's bitmaps in cells of 64 bits, and the seed of its xxhash64.
 _BLOCK_CELLS, _SEED = 512, 42
 _ROTATION = 7
-_BETWEEN_SEQUENCES = "\r"
 
 
 def lower_words(texts: pa.StringArray) -> Words:
@@ -44,10 +43,17 @@ def lower_words(texts: pa.StringArray) -> Words:
     return words
 
 
+def token_hashes(tokens: pa.StringArray) -> np.ndarray:
+    """The bits of Spark's ``xxhash64`` for each token."""
+    spelt = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, spelt, repeat(_SEED)), np.uint64)
+
+
 class Tokens:
     """The tokens of some texts in one run, with every text between a start and an end.
 
-    ``counts`` says how many each text has, and ``owners`` to which text each belongs.
+    ``counts`` says how many each text has, and ``owners`` to which text each belongs. ``numbers``
+    are their places among the distinct ``names``, which have the ``name_hashes``.
     """
 
     def __init__(self, texts: pa.StringArray) -> None:
@@ -55,13 +61,12 @@ class Tokens:
         numbers, names = numbered(words.values)
         self.counts = words.counts + 2
         self.owners = owners_of(self.counts)
-        self._names = pa.concat_arrays([pa.array([START, END]), names])
-        self._numbers = np.ones(len(self.owners), np.int32)
-        self._numbers[offsets_of(self.counts)[:-1]] = 0
-        self._numbers[np.arange(len(numbers)) + 2 * words.owners() + 1] = numbers + 2
-        spelt = self._names.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelt, repeat(_SEED)), np.uint64)
-        self._hashes = hashes[self._numbers]
+        self.names = pa.concat_arrays([pa.array([START, END]), names])
+        self.numbers = np.ones(len(self.owners), np.int32)
+        self.numbers[offsets_of(self.counts)[:-1]] = 0
+        self.numbers[np.arange(len(numbers)) + 2 * words.owners() + 1] = numbers + 2
+        self.name_hashes = token_hashes(self.names)
+        self._hashes = self.name_hashes[self.numbers]
 
     def hashes(self, length: int) -> np.ndarray:
         """The hash of the ``length`` tokens from each place on, even if they span two texts."""
@@ -78,7 +83,7 @@ class Tokens:
 
     def spelt(self, starts: np.ndarray, length: int) -> pa.StringArray:
         """The sequences of ``length`` tokens from these places on."""
-        tokens = [self._names.take(self._numbers[starts + step]) for step in range(length)]
+        tokens = [self.names.take(self.numbers[starts + step]) for step in range(length)]
         return pc.binary_join_element_wise(*tokens, SEPARATOR) if tokens[1:] else tokens[0]
 
 
@@ -149,7 +154,7 @@ def frequent_sequences(
     def frequent(group: pa.Table) -> pa.Table:
         return _summed_counts(group).filter(pc.field("count") >= min_count)
 
-    packed = texts.mapInArrow(dealt, "group long, sequences binary, counts array<int>")
+    packed = texts.mapInArrow(dealt, "group long, sequences binary, counts binary")
     counted = packed.groupBy("group").applyInArrow(frequent, "sequence string, count long")
     found = materialize(counted)
     sieve.destroy()
@@ -165,17 +170,16 @@ def _packed_counts(tokens: Tokens, shorter: Sieve, length: int, groups: int) ->
     group[numbers] = (tokens.hashes(length)[starts] >> 32) % groups
     order = np.argsort(group)
     filled, sizes = np.unique(group, return_counts=True)
-    joined = pc.binary_join(lists_of(sequences.take(order), sizes), _BETWEEN_SEQUENCES)
-    packed = map(zstandard.ZstdCompressor(level=1).compress, joined.cast(pa.binary()).to_pylist())
-    counts = lists_of(np.bincount(numbers)[order].astype(np.int32), sizes)
     return pa.record_batch(
-        {"group": filled, "sequences": pa.array(packed, pa.binary()), "counts": counts}
+        {
+            "group": filled,
+            "sequences": pack_sequences(sequences.take(order), sizes),
+            "counts": pack_numbers(np.bincount(numbers)[order], sizes),
+        }
     )
 
 
 def _summed_counts(group: pa.Table) -> pa.Table:
-    joined = map(zstandard.ZstdDecompressor().decompress, group["sequences"].to_pylist())
-    lists = pc.split_pattern(pa.array(joined, pa.binary()), _BETWEEN_SEQUENCES)
-    numbers, sequences = numbered(lists.flatten())
-    counts = np.bincount(numbers, pc.list_flatten(group["counts"]).to_numpy())
-    return pa.table({"sequence": sequences.view(pa.string()), "count": counts.astype(np.int64)})
+    numbers, sequences = numbered(unpack_sequences(group["sequences"]))
+    counts = np.bincount(numbers, unpack_numbers(group["counts"]))
+    return pa.table({"sequence": sequences, "count": counts.astype(np.int64)})

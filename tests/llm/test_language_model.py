@@ -24,6 +24,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tests.work import measured
 
 
 def tokens_of(text):
@@ -150,6 +151,20 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, as_if_large, monke
     assert_same_rows(result.collect(), [(n, *plain(text)) for n, text in enumerate(scored)])
 
 
+def test_rare_sequences_are_not_shuffled_one_by_one(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "HEAD_ENTRIES", 3)
+    monkeypatch.setattr(language_model, "SHARD_ENTRIES", 10)
+    monkeypatch.setattr(language_model, "QUESTIONS_AT_ONCE", 100)
+    training = list(map(patterned, range(40)))
+    scored = [f"{patterned(n)} unseen{n % 7} " * 10 for n in range(50)]
+    model = fit_language_model(documents(spark, training), max_context=1)
+    with measured(spark, tmp_path) as work:
+        result = score_texts(documents(spark, scored), model).collect()
+    plain = plain_scorer(training, 1, 5)
+    assert_same_rows(result, [(n, *plain(text)) for n, text in enumerate(scored)])
+    assert sum(work.shuffles()) < 0.1 * sum(row.n_tokens for row in result)
+
+
 def test_a_sieve_passes_every_sequence_of_its_table(spark):
     texts = [*ODD_TEXTS[1:-1], " ".join("\xe9" * (n // 2) + "y" * (n % 2) for n in range(1, 70))]
     tokens, spelt, hashes = sequences.Tokens(pa.array(texts)), [], []
