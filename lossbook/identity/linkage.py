@@ -22,6 +22,7 @@ from lossbook.functions.hashing import row_hash
 from lossbook.operators.components import connected_components, link_by_key
 from lossbook.operators.joins import lookup
 from lossbook.runtime.scratch import materialize
+from lossbook.runtime.tasks import bounded_tasks
 from lossbook.sources.schemas import CUSTOMERS
 
 # A name is compared in two parts, so that a typing error spoils only one of them.
@@ -56,6 +57,12 @@ def link_records(
     link to a record that does not share its id, and null if there is no such link. ``twin_share``
     is the share of records expected to have one.
     """
+    # The largest shuffle has a row for every field of every record.
+    with bounded_tasks(customers.sparkSession, len(FIELDS) * customers.count()):
+        return materialize(_linked(customers, min_probability, twin_share))
+
+
+def _linked(customers: DataFrame, min_probability: float, twin_share: float) -> DataFrame:
     records = materialize(_prepare(customers))
     values = records.select("record", F.posexplode("values").alias("field", "value")).dropna()
     holders = values.groupBy("field", "value").agg(F.count("*").alias("holders"))

@@ -5,9 +5,11 @@ from datetime import date, timedelta
 
 from lossbook.identity.linkage import link_records
 from lossbook.identity.queries import customer_probabilistic_linkage
+from lossbook.runtime import tasks
 from lossbook.sources.schemas import CUSTOMERS
 from tests.comparison import assert_matches_sql
 from tests.deliveries import customer, frame
+from tests.work import measured
 
 
 def invented_people(rng, count):
@@ -57,6 +59,18 @@ def test_altered_copies_find_their_customer_and_strangers_stay_apart(spark):
     assert len(found) >= 0.95 * len(strays)
 
 
+def test_records_are_spread_over_more_tasks_than_the_session_has_partitions(
+    spark, as_if_large, configure, monkeypatch, tmp_path
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(tasks, "ROWS_PER_PARTITION", 1_000)
+    people = frame(spark, "customers", list(invented_people(random.Random(0), 1_000)))
+    with measured(spark, tmp_path) as work:
+        assert len(link_records(people).collect()) == 1_000
+    assert max(work.task_rows) < 3_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_every_distinct_record_gets_one_entity_and_an_id_is_never_split(spark, awkward_dir):
     linked = customer_probabilistic_linkage(spark, awkward_dir)
     records = "FROM customers UNION SELECT * EXCLUDE (update_id, updated_at) FROM customer_updates"

@@ -10,9 +10,13 @@ from pathlib import Path
 
 @dataclass
 class Work:
-    """The rows that each scan gave and each shuffle took, with the plan node's description."""
+    """The rows that each scan gave and each shuffle took, with the plan node's description.
+
+    ``task_rows`` has the rows that each task read from shuffles.
+    """
 
     nodes: list[tuple[str, int]] = field(default_factory=list)
+    task_rows: list[int] = field(default_factory=list)
 
     def scans(self, pattern=""):
         return self._rows(f"FileScan .*{pattern}")
@@ -53,6 +57,8 @@ def measured(spark, folder):
         if "sparkPlanInfo" in event:
             counters.update(_row_counters(event["sparkPlanInfo"]))
         if event["Event"] == "SparkListenerTaskEnd":
+            if metrics := event.get("Task Metrics"):
+                work.task_rows.append(metrics["Shuffle Read Metrics"]["Total Records Read"])
             for update in event["Task Info"]["Accumulables"]:
                 if update["ID"] in counters:
                     rows[update["ID"]] = rows.get(update["ID"], 0) + int(update["Update"])
