@@ -13,6 +13,8 @@ lie in a folder that readers of the fact pass over::
     _refresh/months/      its months, under the version that ``applied`` has once it is done
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +22,23 @@ from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import money_sum
 from lossbook.incremental.applied import applied_messages, unapplied
 from lossbook.operators.joins import lookup
+from lossbook.operators.key_filter import SparseLookup
 from lossbook.operators.skew import hot_keys_of
 from lossbook.plans.fact import attach_customers, attach_versions, claims_by_day, customer_columns
 from lossbook.plans.feeds import latest_claim_messages
 from lossbook.runtime.scratch import materialize
 from lossbook.runtime.storage import join_path
+from lossbook.runtime.tasks import bounded_tasks
 from lossbook.sources.keyed_table import KeyedTable
 from lossbook.sources.schemas import CLAIM_UPDATES, MESSAGE_ORDER
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# In this order, product columns form runs, and customers suit Parquet's delta encodings.
+_FILE_ORDER = ("claim_month", "claim_type", "customer_id")
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Enough for a well-filled file, and little enough to be sorted in memory.
+_SHUFFLE_BYTES = 32 * 1024 * 1024
 
 # Months as ``yyyy-MM``, with ``None`` for the month of claims without a date.
 Months = set[str | None]
@@ -46,8 +55,9 @@ class MonthlyFact:
 
     def store(self, claims: DataFrame, conformed: DataFrame, products: DataFrame) -> None:
         """Replace everything under the path by the fact of these claims."""
-        fact = _by_month(claims, conformed, products)
-        _write_months(fact, self.path, "static")
+        with self._tasks_for(claims):
+            fact = _by_month(claims, conformed, products)
+            _write_months(fact, self.path, "static")
         fact.limit(0).write.parquet(self._folder("layout"))
 
     def read(self) -> DataFrame:
@@ -90,21 +100,22 @@ class MonthlyFact:
         finished = self._finish()
         stored, attributes = self.read(), customer_columns(conformed)
         names = attributes.drop("customer_id").columns
-        present = attributes.select("customer_id", F.struct(*names).alias("_present"))
-        join = {
-            "where": ~F.struct(*names).eqNullSafe(F.col("_present")),
-            "few_keys": True,
-            "hot_keys": hot_keys_of(stored, ["customer_id"]),
-        }
-        touched = _months_of(lookup(stored, present, ["customer_id"], "left_semi", **join))
-        if not touched:
-            return finished
-        in_touched = stored.where(is_among(F.col("claim_month"), touched))
-        chosen = F.coalesce("_present", F.struct(*names))
-        rows = lookup(in_touched, present, ["customer_id"], **join)
-        rows = rows.withColumns({name: chosen[name] for name in names}).drop("_present")
-        no_messages = self.spark.range(0).select(F.lit(None).cast(CLAIM_UPDATES).alias("message"))
-        return finished | self._replace(touched, rows, no_messages.select("message.*"))
+        own = F.struct(*names)
+        present = attributes.select("customer_id", own.alias("_present"))
+        differs, chosen = ~own.eqNullSafe(F.col("_present")), F.coalesce("_present", own)
+        nothing = self.spark.range(0).select(F.lit(None).cast(CLAIM_UPDATES).alias("message"))
+        with self._tasks_for(stored):
+            customers = SparseLookup(stored, present, "customer_id")
+            touched = _months_of(customers.join(stored, "left_semi", differs))
+            if not touched:
+                return finished
+            in_touched = stored.where(is_among(F.col("claim_month"), touched))
+            rows = customers.join(in_touched, where=differs)
+            rows = rows.withColumns({name: chosen[name] for name in names}).drop("_present")
+            return finished | self._replace(touched, rows, nothing.select("message.*"))
+
+    def _tasks_for(self, rows: DataFrame) -> AbstractContextManager[None]:
+        return bounded_tasks(self.spark, rows.count(), _SHUFFLE_BYTES)
 
     def _replace(self, months: Months, rows: DataFrame, messages: DataFrame) -> Months:
         _write_months(rows, self._folder("rows"), "static")
@@ -157,9 +168,10 @@ def _by_month(claims: DataFrame, conformed: DataFrame, products: DataFrame) -> D
     # Rebalancing gives each month few, well-filled files, and splits a month that is too large. It
     # comes before the product join so that the product columns are not shuffled.
     by_month = enriched.withColumn("claim_month", _claim_month()).hint("rebalance", "claim_month")
-    return attach_versions(by_month.sortWithinPartitions("claim_month"), products)
+    return attach_versions(by_month, products)
 
 
 def _write_months(fact: DataFrame, path: str, overwrite: str) -> None:
-    writer = fact.write.option("partitionOverwriteMode", overwrite)
+    ordered = fact.sortWithinPartitions(*_FILE_ORDER)
+    writer = ordered.write.options(partitionOverwriteMode=overwrite, **_FILE_OPTIONS)
     writer.parquet(path, mode="overwrite", partitionBy="claim_month")

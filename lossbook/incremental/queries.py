@@ -10,7 +10,7 @@ from lossbook.functions.ratios import sum_or_zero
 from lossbook.incremental import claims, customer_mart, customers, quarantine
 from lossbook.incremental.changes import INSERTED, UNCHANGED, UPDATED
 from lossbook.incremental.fact_months import MonthlyFact, is_among
-from lossbook.operators.joins import lookup
+from lossbook.operators.key_filter import SparseLookup
 from lossbook.operators.reshape import union_all
 from lossbook.plans.customers import conform_customers
 from lossbook.rules import DEFAULT_RULES, BusinessRules
@@ -78,7 +78,8 @@ def fact_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fact.apply_customers(changed)
     change = F.when(F.col("change") == INSERTED, "NEWLY_MATCHED").otherwise(UPDATED)
     labels = changed.select("customer_id", change.alias("change"))
-    labelled = lookup(fact.read().drop("claim_month"), labels, ["customer_id"])
+    rows = fact.read().drop("claim_month")
+    labelled = SparseLookup(rows, labels, "customer_id").join(rows)
     return labelled.fillna(UNCHANGED, ["change"])
 
 
