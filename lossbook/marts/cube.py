@@ -9,6 +9,8 @@ from lossbook.marts.tallies import COUNTERS, condense, measures, tally
 from lossbook.plans.customers import conform_customers
 from lossbook.plans.fact import attach_customers, claims_with_versions, reported_tier
 from lossbook.rules import DEFAULT_RULES, BusinessRules
+from lossbook.runtime.scratch import materialize
+from lossbook.runtime.tasks import bounded_tasks
 
 # A row's level is the sum of the weights of the dimensions that it totals over.
 LEVEL_WEIGHTS = {"product_code": 8, "claim_country": 4, "customer_tier": 2, "claim_year": 1}
@@ -39,6 +41,9 @@ def build_cube(
         .groupBy(*LEVEL_WEIGHTS)
         .agg(*[F.sum(name).alias(name) for name in (*COUNTERS, *(f"first_{n}" for n in marks))])
     )
+    # One task holds its customers' rows in the sorts of the join and of all three windows.
+    with bounded_tasks(claims.sparkSession, claims.count() + customers.count()):
+        finest = materialize(finest)
     varying_level = F.grouping_id().bitwiseAND(~LEVEL_WEIGHTS["customer_tier"])
     claimants = [F.when(varying_level == level, F.sum(f"first_{level}")) for level in marks]
     cube = finest.cube(*LEVEL_WEIGHTS).agg(

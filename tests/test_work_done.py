@@ -9,8 +9,10 @@ from lossbook.incremental.customer_mart import (
 )
 from lossbook.incremental.fact_months import MonthlyFact
 from lossbook.jobs.queries import claim_marts_batch
+from lossbook.marts.queries import portfolio_cube
 from lossbook.plans.customers import conform_customers
 from lossbook.quality.queries import dq_fact_profile
+from lossbook.runtime import tasks
 from lossbook.runtime.scratch import materialize
 from lossbook.sources.tables import Tables
 from lossbook.streaming.claim_feed import DecisionLatencyStream
@@ -34,6 +36,16 @@ def test_claim_ids_are_shuffled_once(spark, tables, sample_dir, tmp_path, query,
     assert len(work.shuffles("claim_id")) == 1
 
 
+def test_the_cube_takes_as_many_tasks_as_its_claims_need(
+    spark, as_if_large, small_dir, configure, monkeypatch, tmp_path
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(tasks, "ROWS_PER_PARTITION", 500)
+    with measured(spark, tmp_path) as work:
+        portfolio_cube(spark, small_dir)
+    assert 0 < max(work.task_rows, default=0) < 1_000
+
+
 @pytest.mark.parametrize("kind", ["fact", "customer mart"])
 def test_a_refresh_costs_what_its_new_messages_do(spark, tables, tmp_path, kind):
     dimensions = materialize(conform_customers(tables.customers)), tables.products
