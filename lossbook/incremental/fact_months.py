@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import money_sum
 from lossbook.incremental.applied import applied_messages, unapplied
-from lossbook.operators.joins import lookup
 from lossbook.operators.key_filter import SparseLookup
-from lossbook.operators.skew import hot_keys_of
 from lossbook.plans.fact import attach_customers, attach_versions, claims_by_day, customer_columns
 from lossbook.plans.feeds import latest_claim_messages
 from lossbook.runtime.scratch import materialize
@@ -78,19 +76,20 @@ class MonthlyFact:
         other months only claim ids are read. Only the messages are joined to the dimensions.
         """
         finished = self._finish()
-        latest = materialize(latest_claim_messages(unapplied(claim_updates, self._applied)))
+        with bounded_tasks(self.spark, shuffle_bytes=_SHUFFLE_BYTES):
+            latest = materialize(latest_claim_messages(unapplied(claim_updates, self._applied)))
         lowest, highest = latest.agg(F.min("claim_id"), F.max("claim_id")).first()
         if lowest is None:
             return finished
-        stored, ids = self.read(), latest.select("claim_id")
-        join = {"few_keys": True, "hot_keys": hot_keys_of(stored, ["claim_id"])}
-        in_range = stored.where(F.col("claim_id").between(lowest, highest))
-        left = lookup(in_range, ids, ["claim_id"], "left_semi", **join).select("claim_month")
-        touched = _months_of(left.union(latest.select(_claim_month())))
-        in_touched = stored.where(is_among(F.col("claim_month"), touched))
-        kept = lookup(in_touched, ids, ["claim_id"], "left_anti", **join)
-        arrived = _by_month(latest.drop(*MESSAGE_ORDER), conformed, products)
-        return finished | self._replace(touched, kept.unionByName(arrived), latest)
+        stored = self.read()
+        with self._tasks_for(stored):
+            replaced = SparseLookup(stored, latest.select("claim_id"), "claim_id")
+            in_range = stored.where(F.col("claim_id").between(lowest, highest))
+            left = replaced.join(in_range, "left_semi").select("claim_month")
+            touched = _months_of(left.union(latest.select(_claim_month())))
+            kept = replaced.join(stored.where(is_among(F.col("claim_month"), touched)), "left_anti")
+            arrived = _by_month(latest.drop(*MESSAGE_ORDER), conformed, products)
+            return finished | self._replace(touched, kept.unionByName(arrived), latest)
 
     def apply_customers(self, conformed: DataFrame) -> Months:
         """Give these customers' rows their present attributes, and return the months rewritten.

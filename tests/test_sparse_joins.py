@@ -7,7 +7,7 @@ from lossbook.incremental.fact_months import MonthlyFact
 from lossbook.operators import joins, key_filter
 from lossbook.plans.fact import join_dimensions
 from tests.comparison import assert_same_rows
-from tests.deliveries import claim, customer, frame, product, table_of
+from tests.deliveries import claim, customer, frame, message, product, table_of
 from tests.work import measured
 
 CLAIMS = [claim(n, customer_id=n) for n in range(2_000)]
@@ -55,3 +55,13 @@ def test_only_the_rows_of_changed_customers_are_shuffled(spark, fact, keys_too_l
         assert fact.apply_customers(frame(spark, "customers", changed)) == {"2023-06"}
     assert 0 < sum(work.shuffles("customer_id")) < 200
     assert_is_rebuild(fact, CLAIMS, changed + CUSTOMERS[19:])
+
+
+def test_refreshes_in_a_row_shuffle_only_replaced_claims(spark, fact, keys_too_large, tmp_path):
+    for number, day in enumerate(["2023-07-01", "2023-08-01"]):
+        moved = [claim(n, day) for n in range(10)]
+        feed = frame(spark, "claim_updates", [message(number, "2025-01-01", row) for row in moved])
+        with measured(spark, tmp_path) as work:
+            fact.apply_claims(feed, *dimensions(spark))
+        assert 0 < sum(work.shuffles("claim_id")) < 200
+    assert_is_rebuild(fact, moved + CLAIMS[10:])
