@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.dates import month_label, month_number
 from lossbook.functions.money import money_sum
 from lossbook.incremental.applied import applied_messages, unapplied
-from lossbook.operators.key_filter import SparseLookup
+from lossbook.operators.key_filter import SparseLookup, narrowed_to
 from lossbook.plans.fact import attach_customers, attach_versions, claims_by_day, customer_columns
 from lossbook.plans.feeds import latest_claim_messages
 from lossbook.runtime.scratch import materialize
@@ -88,7 +88,8 @@ class MonthlyFact:
             left = replaced.join(in_range, "left_semi").select("claim_month")
             touched = _months_of(left.union(latest.select(_claim_month())))
             kept = replaced.join(stored.where(is_among(F.col("claim_month"), touched)), "left_anti")
-            arrived = _by_month(latest.drop(*MESSAGE_ORDER), conformed, products)
+            claimants = narrowed_to(conformed, latest, "customer_id")
+            arrived = _by_month(latest.drop(*MESSAGE_ORDER), claimants, products)
             return finished | self._replace(touched, kept.unionByName(arrived), latest)
 
     def apply_customers(self, conformed: DataFrame) -> Months:

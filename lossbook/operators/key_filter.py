@@ -81,6 +81,13 @@ class SparseLookup:
         return joined
 
 
+def narrowed_to(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A large dimension without most of the keys that a join from ``rows`` would not ask for."""
+    if not _worth_filtering(rows, dimension, key):
+        return dimension
+    return KeyFilter.of(rows, key).passed(dimension)
+
+
 def _worth_filtering(rows: DataFrame, dimension: DataFrame, key: str) -> bool:
     # Equal numbers of different types hash differently.
     same_type = rows.schema[key].dataType == dimension.schema[key].dataType

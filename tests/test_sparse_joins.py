@@ -65,3 +65,12 @@ def test_refreshes_in_a_row_shuffle_only_replaced_claims(spark, fact, keys_too_l
             fact.apply_claims(feed, *dimensions(spark))
         assert 0 < sum(work.shuffles("claim_id")) < 200
     assert_is_rebuild(fact, moved + CLAIMS[10:])
+
+
+def test_arriving_claims_shuffle_only_their_own_customers(spark, fact, keys_too_large, tmp_path):
+    new = [claim(5_000 + n, customer_id=owner) for n, owner in enumerate([None, 0, 7, 7, 8])]
+    feed = frame(spark, "claim_updates", [message(1, "2025-01-01", row) for row in new])
+    with measured(spark, tmp_path) as work:
+        fact.apply_claims(feed, *dimensions(spark))
+    assert 0 < sum(work.shuffles("customer_id")) < 200
+    assert_is_rebuild(fact, CLAIMS + new)
